@@ -1,0 +1,46 @@
+"""Whether every sender delivered to every feed that expects it, day by day."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from leadweave.functions.numbers import or_zero
+from leadweave.operators.rows import stack_labelled
+from leadweave.sources.scratch import materialize
+
+_DELIVERY = ["load_date", "feed", "source_system"]
+
+
+def feed_readiness(lead_feed: DataFrame, conversion_feed: DataFrame, systems: DataFrame) -> DataFrame:
+    """One row per expected delivery on every day from the first landing to the last."""
+    landing = [F.to_date("ingested_at").alias("load_date"), "source_system"]
+    records = {
+        "lead_feed": lead_feed.select(*landing),
+        "conversion_feed": conversion_feed.select(*landing),
+    }
+    landed = materialize(
+        stack_labelled("feed", records).groupBy(*_DELIVERY).agg(F.count("*").alias("row_count"))
+    )
+    senders = {
+        "lead_feed": systems.where("expects_leads"),
+        "conversion_feed": systems.where("expects_conversions"),
+    }
+    days = landed.agg(F.sequence(F.min("load_date"), F.max("load_date"))).scalar()
+    arrived = F.col("row_count").isNotNull()
+    return (
+        stack_labelled("feed", senders)
+        .withColumn("days", days)
+        .withColumn("load_date", F.explode("days"))
+        .join(landed, _DELIVERY, "left")
+        .select(
+            *_DELIVERY,
+            "owner_team",
+            or_zero("row_count").alias("row_count"),
+            arrived.alias("arrived"),
+            F.bool_and(arrived).over(Window.partitionBy("load_date")).alias("day_ready"),
+        )
+    )
+
+
+def missing_deliveries(readiness: DataFrame) -> DataFrame:
+    """An alert record, naming the owner, for each delivery that did not arrive."""
+    return readiness.where(~F.col("arrived")).select(*_DELIVERY, "owner_team")
