@@ -1,30 +1,32 @@
 """Suggested leads for the conversions that the attribution rules leave unmatched.
 
-Direct matches teach what a true pair looks like: how long after the lead a contract of each vertical
-is signed, and at what premium. They can't teach how far to trust a lead id or a similar address,
-since both always agree there. That trust is estimated per kind of clue from the candidates
-themselves, by how many of them look like true pairs (Saerens, Latinne and Decaestecker, 2002).
+Direct matches teach what a true pair looks like: which verticals and sources tend to convert, how
+long after the lead, and at what premium. They can't teach how far to trust a lead id or a similar
+address, since both always agree there. That trust is estimated per kind of clue from how many of
+its candidates look like true pairs (Saerens, Latinne and Decaestecker, 2002).
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadweave.functions.dates import days_between
 from leadweave.functions.numbers import or_zero
 from leadweave.functions.text import label_or_unknown
 from leadweave.learning.regression import TEST, TRAIN, Learned, learn_probability, magnitude, traits
-from leadweave.models.attribution import DIRECT, UNMATCHED, matchable_leads
-from leadweave.operators.asof import asof_join
+from leadweave.models.attribution import DIRECT, UNMATCHED
+from leadweave.operators.asof import asof_join, up_to_day
 from leadweave.operators.joins import lookup
 from leadweave.operators.rows import stack
 from leadweave.operators.typos import one_edit_pairs
-from leadweave.sources.scratch import Scratch, materialize
+from leadweave.sources.scratch import materialize
 
 _CONTRACT = ("conversion_id", "lead_id", "email_normalized", "premium", "signed_date")
-_CANDIDATE = ("suggested_lead_id", "lead_email", "vertical", "created_date")
+_CANDIDATE = ("suggested_lead_id", "lead_email", "vertical", "source", "created_date")
+# Doubling this often spans the whole calendar.
+_LAG_BANDS = 22
+_DECOYS = 8
 _HELD_OUT_SHARE = 0.1
-_MAX_LOG_RATIO = 20.0
 _TRUST_ITERATIONS = 200
 
 
@@ -39,17 +41,21 @@ def suggest_leads(attribution: DataFrame, leads: DataFrame) -> Learned:
     unmatched = contracts.where(F.col("match_method") == UNMATCHED).select(*_CONTRACT)
     unmatched = unmatched.where(F.isnotnull("conversion_id"))
 
-    examples = materialize(_true_and_false_pairs(_with_named_lead(trusted, leads)))
+    labels = label_or_unknown("vertical"), label_or_unknown("source")
+    leads = leads.select("lead_id", "email_normalized", *labels, "created_date").toDF(*_CANDIDATE)
+    leads = leads.dropna(subset=["suggested_lead_id", "created_date"])
+
+    examples = materialize(_true_and_false_pairs(trusted, leads))
     learned = learn_probability(examples, baseline_by=["vertical"])
-    candidates = materialize(_weigh(find_candidates(unmatched, leads), learned, examples))
+    candidates = materialize(_weigh(_find_candidates(unmatched, leads), learned, examples))
 
     odds = F.exp("log_ratio") * _prior_odds(candidates)
     lag = days_between("created_date", "signed_date").alias("days_to_conversion")
     ranked = F.struct(odds, "created_date", "suggested_lead_id", "lead_email", "clue", lag)
     choices = candidates.groupBy("conversion_id").agg(
         F.max(ranked).alias("best"),
-        (F.max(odds) / (1 + F.sum(odds))).alias("confidence"),
-        F.count("*").alias("candidate_count"),
+        (F.max(odds) / (1 + F.sum(odds * F.col("alike")))).alias("confidence"),
+        F.sum("alike").alias("candidate_count"),
     )
     suggestions = unmatched.join(choices, "conversion_id", "left").select(
         "conversion_id",
@@ -64,59 +70,70 @@ def suggest_leads(attribution: DataFrame, leads: DataFrame) -> Learned:
     return learned._replace(results=suggestions)
 
 
-def find_candidates(contracts: DataFrame, leads: DataFrame) -> DataFrame:
-    """Pair each contract with the earlier lead it names, and with those at addresses one edit away."""
-    pairs = stack([_with_named_lead(contracts, leads), _with_similar_leads(contracts, leads)])
+def _find_candidates(contracts: DataFrame, leads: DataFrame) -> DataFrame:
+    """Pair each contract with the earlier lead it names, and those at addresses one edit away."""
     distance = F.levenshtein("email_normalized", "lead_email", 1)
     clue = (
-        F.when(~F.col("lead_id").eqNullSafe(F.col("suggested_lead_id")), "similar_email")
-        .when(distance.isNull(), "lead_id_without_email")
+        F.when(distance.isNull(), "lead_id_without_email")
         .when(distance >= 0, "lead_id_and_similar_email")
         .otherwise("lead_id_with_other_email")
     )
-    return pairs.distinct().withColumn("clue", clue)
+    named = _with_named_lead(contracts, leads).withColumns({"clue": clue, "alike": F.lit(1)})
+    is_named = F.col("lead_id").eqNullSafe(F.col("suggested_lead_id"))
+    similar = _with_similar_leads(contracts, leads).where(~is_named)
+    return stack([named, similar.withColumn("clue", F.lit("similar_email"))])
 
 
 def _with_named_lead(contracts: DataFrame, leads: DataFrame) -> DataFrame:
-    named = leads.select(
-        "lead_id", "lead_id", "email_normalized", label_or_unknown("vertical"), "created_date"
-    ).toDF("lead_id", *_CANDIDATE)
+    named = leads.withColumn("lead_id", F.col("suggested_lead_id"))
     pairs = lookup(contracts, named, ["lead_id"], "inner")
     return pairs.where(F.col("created_date") <= F.col("signed_date"))
 
 
 def _with_similar_leads(contracts: DataFrame, leads: DataFrame) -> DataFrame:
-    """As in the email fallback, the latest earlier lead speaks for an address, here per vertical."""
-    scratch = Scratch(leads.sparkSession)
-    leads = matchable_leads(leads).withColumnRenamed("email_normalized", "lead_email")
+    """All earlier leads at similar addresses, without a row for each.
+
+    The model can't tell apart an address's leads that share their labels and their band of lag. So
+    the latest of them stands for all, and ``alike`` says how many they are.
+    """
     asked = contracts.where(F.col("email_normalized").contains("@")).select("email_normalized")
     known = leads.where(F.col("lead_email").contains("@")).select("lead_email")
-    similar = scratch.keep(
+    similar = materialize(
         one_edit_pairs(asked.distinct(), "email_normalized", known.distinct(), "lead_email")
     )
-    line = ["lead_email", "vertical"]
-    timeline = scratch.keep(
+    kind = ["lead_email", "vertical", "source"]
+    timeline = materialize(
         lookup(leads, similar.select("lead_email").distinct(), ["lead_email"], "semi")
-        .groupBy("lead_email", label_or_unknown("vertical"), "day", "created_date")
-        .agg(F.max("lead_id").alias("suggested_lead_id"))
+        .groupBy(*kind, "created_date", F.col("created_date").alias("day"))
+        .agg(F.max("suggested_lead_id").alias("suggested_lead_id"), F.count("*").alias("so_far"))
+        .withColumn("so_far", F.sum("so_far").over(up_to_day(kind)))
+    )
+    kinds = similar.join(timeline.select(*kind).distinct(), "lead_email")
+    bands = (
+        lookup(contracts, kinds, ["email_normalized"], "inner")
+        .withColumn("shortest_lag", F.explode(F.lit([2**band - 1 for band in range(_LAG_BANDS)])))
+        .withColumn("band_end", F.date_sub("signed_date", "shortest_lag"))
+    )
+    by_lag = Window.partitionBy("conversion_id", *kind).orderBy("shortest_lag")
+    return (
+        asof_join(materialize(bands), timeline, kind, "band_end", "conversion_id")
+        .withColumn("alike", F.col("so_far") - or_zero(F.lead("so_far").over(by_lag)))
+        .where(F.col("alike") > 0)
+        .select(*_CONTRACT, *_CANDIDATE, "alike")
     )
-    lines = similar.join(timeline.select(*line).distinct(), "lead_email")
-    asking = lookup(contracts, lines, ["email_normalized"], "inner")
-    found = asof_join(asking, timeline, line, "signed_date", "conversion_id")
-    return found.where(F.isnotnull("suggested_lead_id"))
 
 
-def _true_and_false_pairs(true_pairs: DataFrame) -> DataFrame:
-    """The true pairs, and about as many contracts paired with the lead of an unrelated one."""
-    slots = F.lit(max(true_pairs.count(), 1))
+def _true_and_false_pairs(trusted: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each trusted contract with its own lead and with a few unrelated ones, drawn by hash."""
+    slots = F.lit(leads.count() // _DECOYS + 1)
 
-    def in_slots(draw: str, *columns: str) -> DataFrame:
-        slot = F.pmod(F.xxhash64(F.lit(draw), "conversion_id"), slots)
-        return true_pairs.select(slot.alias("slot"), *columns)
+    def in_slots(rows: DataFrame, row_id: str) -> DataFrame:
+        return rows.withColumn("slot", F.pmod(F.xxhash64(F.lit(row_id), row_id), slots))
 
+    true_pairs = _with_named_lead(trusted, leads)
     false_pairs = (
-        in_slots("contract", *_CONTRACT)
-        .join(in_slots("lead", *_CANDIDATE), "slot")
+        in_slots(trusted, "conversion_id")
+        .join(in_slots(leads, "suggested_lead_id"), "slot")
         .where(F.col("lead_id") != F.col("suggested_lead_id"))
         .where(F.col("created_date") <= F.col("signed_date"))
     )
@@ -131,7 +148,13 @@ def _true_and_false_pairs(true_pairs: DataFrame) -> DataFrame:
 def _pair_traits() -> Column:
     lag = magnitude(days_between("created_date", "signed_date"))
     premium = magnitude(F.col("premium"), steps_per_doubling=2)
-    return traits(lag=lag, pace=F.struct("vertical", lag), price=F.struct("vertical", premium))
+    return traits(
+        vertical=F.col("vertical"),
+        source=F.col("source"),
+        lag=lag,
+        pace=F.struct("vertical", lag),
+        price=F.struct("vertical", premium),
+    )
 
 
 def _weigh(candidates: DataFrame, learned: Learned, examples: DataFrame) -> DataFrame:
@@ -141,15 +164,14 @@ def _weigh(candidates: DataFrame, learned: Learned, examples: DataFrame) -> Data
         return candidates.withColumn("log_ratio", F.lit(0.0))
     chance = F.col("prediction")
     log_ratio = F.log(chance / (1 - chance) * sizes[False] / sizes[True])
-    bounded = F.least(F.greatest(log_ratio, F.lit(-_MAX_LOG_RATIO)), F.lit(_MAX_LOG_RATIO))
     scored = learned.model.transform(candidates.select("*", _pair_traits()))
-    return scored.select(*candidates.columns, bounded.alias("log_ratio"))
+    return scored.select(*candidates.columns, log_ratio.alias("log_ratio"))
 
 
 def _prior_odds(candidates: DataFrame) -> Column:
     """The odds that a candidate is right given only its clue, by expectation-maximisation.
 
-    It runs on a histogram of the bounded ratios, which has a few hundred bins per clue.
+    Predictions are never certain, so the histogram it runs on has a few hundred bins per clue.
     """
     bins = candidates.groupBy("clue", F.round("log_ratio", 1)).count().collect()
     odds = F.lit(1.0)

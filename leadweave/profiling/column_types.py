@@ -12,7 +12,8 @@ _KINDS = ("empty", "integer", "decimal", "text")
 def infer_column_types(lines: DataFrame, field_count: int = 6) -> DataFrame:
     """Per file and column position, how many values are of each kind and the type that fits all.
 
-    Every line with ``field_count`` fields is used. No column name or type is assumed.
+    ``lines`` come without their headers. Every one with ``field_count`` fields is used, and no
+    column name or type is assumed.
     """
     positions = [f"field_{number}" for number in range(field_count)]
     fields = (

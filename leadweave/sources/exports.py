@@ -5,6 +5,7 @@ line is rejected only if it has the wrong number of fields or an id that is no 6
 unreadable dates and premiums are staging's business.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,13 +21,9 @@ WRONG_FIELD_COUNT = "field_count"
 BAD_ID = "bad_id"
 
 _MALFORMED = "_malformed"
-_DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _MALFORMED,
-}
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED}
+# No line holds a carriage return, so with these the CSV reader drops headers and keeps lines whole.
+_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "", "recursiveFileLookup": "true"}
 
 
 class Load(NamedTuple):
@@ -46,49 +43,37 @@ def load_exports(draft: Draft, folder: str, tables: Sequence[str] = EXPORTED_TAB
 
 
 def read_exports(spark: SparkSession, folder: str, table: str) -> Load:
-    """Read a table's files anywhere under ``folder``, without a shuffle, keeping ``file_name``."""
-    names = list(COLUMN_TYPES[table])
-    fields = (
-        spark.read.options(**_DIALECT, header=True, recursiveFileLookup=True)
-        .option("pathGlobFilter", f"{table}_*")
-        # A parser that skips unused columns can't notice that a line has too few or too many.
-        .option("columnPruning", False)
-        .schema(_text_schema(names))
-        .csv(folder)
-    )
-    line_text = F.coalesce(_MALFORMED, F.to_csv(F.struct(*names), _DIALECT))
-    placed = fields.select("_metadata.file_name", line_text.alias("line_text"), "*")
-    return _sort_out(placed, table, ["file_name"])
+    """Parse a table's files anywhere under ``folder``, keeping each line's ``file_name``."""
+    return _parse(read_record_lines(spark, folder, f"{table}_*"), table)
 
 
 def parse_lines(lines: DataFrame, table: str) -> Load:
-    """Like :func:`read_exports` for numbered lines, keeping ``file_name`` and ``line_no``."""
-    own_lines = lines.where(F.col("file_name").startswith(f"{table}_"))
-    return _sort_out(split_lines(own_lines, COLUMN_TYPES[table]), table, ["file_name", "line_no"])
+    """Parse a table's numbered lines, keeping each one's ``file_name`` and ``line_no``."""
+    records = lines.where(F.col("file_name").startswith(f"{table}_") & (F.col("line_no") > 1))
+    return _parse(records, table)
 
 
-def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add a text column per name to each line that is neither a file's first nor blank."""
-    fields = F.from_csv("line_text", _text_schema(names), _DIALECT)
-    # As a generator, the parse isn't repeated inside every filter on its fields.
-    return lines.where((F.col("line_no") > 1) & (F.trim("line_text") != "")).select(
-        "*", F.inline(F.array(fields))
-    )
+def read_record_lines(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """``file_name`` and ``line_text`` of the lines below the header, in files matching a glob."""
+    reader = spark.read.options(**_WHOLE_LINES, pathGlobFilter=names).schema("line_text string")
+    return reader.csv(folder).select(_file_name(), "line_text")
 
 
-def has_all_fields() -> Column:
-    """Over :func:`split_lines`: whether the line has exactly as many fields as there are names."""
-    return F.col(_MALFORMED).isNull()
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``path`` of the non-empty files under ``folder``, without reading them."""
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return listing.select(_file_name(), "path")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line under ``folder`` as ``file_name``, ``line_no`` (from 1) and ``line_text``.
+def read_numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every line of some files as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
     Large files are read in blocks by many tasks. One pass counts each block's lines, which tells
     the second where the block's numbering starts, so no file has to go through a single task.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        "_metadata.file_name",
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    lines = spark.read.text(literal_paths).select(
+        _file_name(),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("serial"),
@@ -105,18 +90,36 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(shifts, block, "left").select("file_name", line_no, "line_text")
 
 
-def _text_schema(names: Sequence[str]) -> str:
-    """Ids are read as text too, so that a bad id can be told from a bad field count."""
-    return ", ".join(f"{name} string" for name in [*names, _MALFORMED])
+def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Split each line that isn't blank into one text column per name. Empty fields are null."""
+    schema = ", ".join(f"{name} string" for name in [*names, _MALFORMED])
+    # As a generator, the parse isn't repeated inside every filter on its fields.
+    fields = F.inline(F.array(F.from_csv("line_text", schema, _DIALECT)))
+    # Spark takes an opening quote for data if the line is cut off right behind it.
+    last = F.col(names[-1])
+    is_only_opened = F.col("line_text").endswith(',"') & last.eqNullSafe('"')
+    split = lines.where(F.trim("line_text") != "").select("*", fields)
+    return split.withColumn(names[-1], F.when(~is_only_opened, last))
+
+
+def has_all_fields() -> Column:
+    """Over :func:`split_lines`: whether the line has exactly as many fields as there are names."""
+    return F.col(_MALFORMED).isNull()
+
+
+def _file_name() -> Column:
+    """Spark reports names percent-encoded, with a plus standing for itself."""
+    return F.url_decode(F.regexp_replace("_metadata.file_name", "[+]", "%2B")).alias("file_name")
 
 
-def _sort_out(fields: DataFrame, table: str, place: Sequence[str]) -> Load:
+def _parse(lines: DataFrame, table: str) -> Load:
     types = COLUMN_TYPES[table]
     ids = {name: parse_integer(F.col(name)) for name, kind in types.items() if kind == "bigint"}
     reason = F.when(~has_all_fields(), WRONG_FIELD_COUNT)
     for name, number in ids.items():
         reason = reason.when(F.col(name).isNotNull() & number.isNull(), BAD_ID)
-    judged = fields.withColumn("reason", reason)
+    judged = split_lines(lines, list(types)).withColumn("reason", reason)
+    place = lines.drop("line_text").columns
     return Load(
         accepted=judged.where(F.col("reason").isNull()).withColumns(ids).select(*place, *types),
         rejected=judged.where(F.col("reason").isNotNull()).select(*place, "line_text", "reason"),

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leadweave.operators.rows import stack
-from leadweave.sources.exports import EXPORTED_TABLES, load_exports, parse_lines, read_lines
-from leadweave.sources.raw_layer import append_new_files
+from leadweave.sources.exports import EXPORTED_TABLES, load_exports, parse_lines
+from leadweave.sources.raw_layer import append_new_files, read_new_files
 from leadweave.sources.tables import read_table
 from leadweave.sources.warehouse import Warehouse
 
@@ -27,8 +27,9 @@ def append_raw_layer(
     spark: SparkSession, csv_dir: str, output_dir: str, run_id: str, ingested_at: datetime
 ) -> DataFrame:
     """Append newly delivered files to the immutable raw layer, loading no file twice."""
-    lines = read_lines(spark, csv_dir)
-    return append_new_files(Warehouse(spark, output_dir), lines, run_id, ingested_at)
+    warehouse = Warehouse(spark, output_dir)
+    lines = read_new_files(warehouse.snapshot(), csv_dir)
+    return append_new_files(warehouse, lines, run_id, ingested_at)
 
 
 def csv_rejected_lines(

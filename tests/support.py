@@ -1,17 +1,30 @@
 """Building small input tables, and comparing Spark results with plain SQL."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from leadweave.models.catalog import CATALOG
+from leadweave.session import start_session
 from leadweave.sources.tables import COLUMN_TYPES, declared_schema
 
+# One made-up customer whose records pass every check.
+CLEAN_TABLES = {
+    "leads": [(1, "ada@example.com", "motor", "search", "2024-01-10", "North")],
+    "conversions": [(10, 1, "ada@example.com", "100.50", "2024-02-10", "active")],
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -23,6 +36,19 @@ _ARROW_TYPES = {
 _SPARK_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def local_session() -> SparkSession:
+    """A small session. Its zone has clock changes, which no result may depend on."""
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.log.level": "ERROR",
+        "spark.sql.session.timeZone": "Europe/Vienna",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return start_session("leadweave tests", settings)
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -31,10 +57,10 @@ def sample_dir(scale: str) -> str:
 def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows in the declared schema of an input table."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in COLUMN_TYPES[table].items()])
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    return _as_arrow(schema, rows)
 
 
-def frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+def input_frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
     """:func:`arrow_table` as a DataFrame."""
     return spark.createDataFrame(arrow_table(table, rows), declared_schema(table))
 
@@ -47,6 +73,19 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def make_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows in any schema as a DataFrame."""
+    return spark.createDataFrame(_as_arrow(to_arrow_schema(StructType.fromDDL(schema)), rows))
+
+
+def break_model(
+    patch: pytest.MonkeyPatch, name: str, fault: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Pass a model's rows through ``fault`` wherever it is built."""
+    model = CATALOG[name]
+    patch.setitem(CATALOG, name, model._replace(build=lambda *rows: fault(model.build(*rows))))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in a fixed order."""
     return in_order(result.select(*columns or result.columns).collect())
@@ -87,6 +126,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result.collect(), rows)
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that was executed."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def _as_arrow(schema: pa.Schema, rows: Iterable[Sequence]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
