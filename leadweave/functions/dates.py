@@ -1,51 +1,36 @@
 """Reading of dates that arrive in mixed layouts."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-class DateLayout(NamedTuple):
-    """One way of writing a day."""
-
-    label: str
-    pattern: str
-    iso_order: str
-
-
-_YEAR = "(?!0000)([0-9]{4})"
-_PART = "([0-9]{1,2})"
-
 # The layouts that the sources use. The separator alone decides the order of day and month.
-DATE_LAYOUTS = (
-    DateLayout("YYYY-MM-DD", f"{_YEAR}-{_PART}-{_PART}", "$1-$2-$3"),
-    DateLayout("DD.MM.YYYY", rf"{_PART}\.{_PART}\.{_YEAR}", "$3-$2-$1"),
-    DateLayout("MM/DD/YYYY", f"{_PART}/{_PART}/{_YEAR}", "$3-$1-$2"),
-)
-ISO_LAYOUT = DATE_LAYOUTS[0].label
+ISO_LAYOUT = "YYYY-MM-DD"
+DATE_LAYOUTS = (ISO_LAYOUT, "DD.MM.YYYY", "MM/DD/YYYY")
 OTHER_LAYOUT = "OTHER"
 
+_ASCII_WHITE_SPACE = " \t\n\v\f\r"
+
 
 def parse_date(text: Column) -> Column:
     """Read a day in any known layout, ignoring outer ASCII white space; null if unreadable.
 
-    The layout is recognised before anything is parsed. Trying one format after another would cost
-    a Java exception per miss, and its result would depend on the session's parser policy.
+    Day and month may lack their leading zero. The layout is recognised before anything is parsed,
+    because trying one format after another would cost a Java exception for every miss.
     """
-    readings = []
-    for layout in DATE_LAYOUTS:
-        whole = rf"\A\s*{layout.pattern}\s*\z"
-        readings.append(F.when(text.rlike(whole), F.regexp_replace(text, whole, layout.iso_order)))
-    return F.coalesce(*readings).try_cast("date")
+    shapes = "|".join(_shape(layout, "(?!0000)[0-9]{4}", "[0-9]{1,2}") for layout in DATE_LAYOUTS)
+    bare = F.btrim(text, F.lit(_ASCII_WHITE_SPACE))
+    day = (
+        F.when(text.contains("."), F.try_to_date(bare, "d.M.yyyy"))
+        .when(text.contains("/"), F.try_to_date(bare, "M/d/yyyy"))
+        .otherwise(text.try_cast("date"))
+    )
+    return F.when(text.rlike(rf"\A\s*(?:{shapes})\s*\z"), day)
 
 
 def date_layout(text: Column) -> Column:
     """Name the layout whose exact, zero-padded shape the text has, else 'OTHER'."""
-    labels = []
-    for layout in DATE_LAYOUTS:
-        shape = "".join("[0-9]" if mark.isalpha() else f"[{mark}]" for mark in layout.label)
-        labels.append(F.when(text.rlike(rf"\A{shape}\z"), layout.label))
+    shapes = {layout: _shape(layout, "[0-9]{4}", "[0-9]{2}") for layout in DATE_LAYOUTS}
+    labels = [F.when(text.rlike(rf"\A{shape}\z"), layout) for layout, shape in shapes.items()]
     return F.coalesce(*labels, F.lit(OTHER_LAYOUT))
 
 
@@ -57,3 +42,8 @@ def month_start(day: Column | str) -> Column:
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Whole days from ``start`` to ``end``, negative if ``end`` comes first."""
     return F.datediff(end, start).cast("bigint")
+
+
+def _shape(layout: str, year: str, day_or_month: str) -> str:
+    pattern = layout.replace(".", "[.]").replace("YYYY", year)
+    return pattern.replace("MM", day_or_month).replace("DD", day_or_month)

@@ -1,6 +1,6 @@
 """Reading of amounts and identifiers from text, and the arithmetic that the marts share."""
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +18,10 @@ def parse_amount(text: Column) -> Column:
     A comma is never a grouping mark: '1,234' is 1.234 and '1.234,56' is unreadable. The pattern
     keeps out what a plain cast would let in, such as '85d', 'NaN' and hexadecimal.
     """
-    numeral = F.replace(trim_spaces(text), F.lit(","), F.lit("."))
-    amount = F.when(numeral.rlike(rf"\A\s*{_DECIMAL}\s*\z"), numeral.try_cast("double"))
-    return F.when(F.abs(amount) <= sys.float_info.max, amount)
+    dotted = F.replace(text, F.lit(","), F.lit("."))
+    is_numeral = dotted.rlike(rf"\A\p{{Zs}}*+\s*+{_DECIMAL}\s*+\p{{Zs}}*+\z")
+    amount = F.when(is_numeral, trim_spaces(dotted).try_cast("double"))
+    return F.nullif(F.nullif(amount, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_integer(text: Column) -> Column:

@@ -12,7 +12,9 @@ UNKNOWN = "unknown"
 
 def trim_spaces(text: Column) -> Column:
     """Remove space separators from both ends. Spaces alone become empty text, not null."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+    # Nearly all values are ASCII, where the plain trim does the same several times faster.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
 
 
 def normalize_text(text: Column) -> Column:

@@ -6,7 +6,9 @@ distinct questions (key, day, salt) are sorted into the timeline, so the calenda
 even the hottest key. The salt then spreads the facts of one key and day when they fetch the answer.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 _SALTS = 128
 
 
-def up_to_day(keys: Sequence[str], day: str = "day") -> WindowSpec:
+def up_to_day(keys: Sequence[Column | str], day: str = "day") -> WindowSpec:
     """A running window for rows that are already aggregated per key and day."""
     return Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
 
@@ -51,13 +53,19 @@ def _answer(
 ) -> DataFrame:
     question = [*keys, on, "_salt"]
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    # Timeline rows have no salt, so they sort ahead of the questions of their own day.
-    so_far = up_to_day(keys).orderBy(on, F.asc_nulls_first("_salt"))
+
+    # Sorts are fastest when keys differ in their first bytes, so a hash leads here and in the join.
+    # Timeline rows have no salt, which puts them ahead of the questions of their own day.
+    in_order = [F.asc_nulls_last(on), F.asc_nulls_first("_salt")]
+    so_far = up_to_day([F.xxhash64(*keys), *keys]).orderBy(*in_order)
+    is_complete = reduce(operator.and_, [F.isnotnull(name) for name in (*keys, on)])
+
+    # Joining on a struct keeps Spark from inferring null filters that would repeat the cleaning.
+    asked = {"_hash": F.xxhash64(*question), "_question": F.struct(*question)}
     answers = (
         timeline.withColumnRenamed("day", on)
         .unionByName(salted.select(*question).distinct(), allowMissingColumns=True)
-        .where(F.col(on).isNotNull())
-        .select(*question, aggregate.over(so_far).alias("_answer"))
-        .where(F.col("_salt").isNotNull())
+        .withColumns({**asked, "_answer": F.when(is_complete, aggregate.over(so_far))})
+        .where(F.isnotnull("_salt"))
     )
-    return salted.join(answers, question, "left")
+    return salted.withColumns(asked).join(answers.select(*asked, "_answer"), list(asked), "left")

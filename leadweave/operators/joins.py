@@ -28,9 +28,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, where a key may be hot, to a ``dimension`` with few rows per key."""
     hot = _hot_keys(facts, keys, LOOKUP_ROWS_PER_PIECE)
-    # A retried task sees the same rows under the same partition id, which a random salt can't
-    # promise. It also parts exact copies, which a hash of the row can't.
-    left = _to_one_piece(facts, keys, hot, F.spark_partition_id(), "_piece")
+    left = _to_one_piece(facts, keys, hot, "_piece")
     right = _to_every_piece(dimension, keys, hot, "_piece")
     on = [*keys, "_piece"]
     joined = join_null_safe(left, right, on, how) if nulls_match else left.join(right, on, how)
@@ -52,8 +50,8 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """
     hot_left = _hot_keys(left, keys, PAIRED_ROWS_PER_PIECE)
     hot_right = _hot_keys(right, keys, PAIRED_ROWS_PER_PIECE)
-    left = _to_one_piece(left, keys, hot_left, _row_spread(left), "_row")
-    right = _to_one_piece(right, keys, hot_right, _row_spread(right), "_column")
+    left = _to_one_piece(left, keys, hot_left, "_row")
+    right = _to_one_piece(right, keys, hot_right, "_column")
     return (
         _to_every_piece(left.dropna(subset=keys), keys, hot_right, "_column")
         .join(
@@ -84,9 +82,13 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> Data
     )
 
 
-def _to_one_piece(
-    rows: DataFrame, keys: Sequence[str], hot: DataFrame, spread: Column, name: str
-) -> DataFrame:
+def _to_one_piece(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+    """Pick a piece by the first other column, usually an id, and by the input partition.
+
+    The partition parts exact copies. Unlike a random salt, both stay the same if a task is retried.
+    """
+    others = [column for column in rows.columns if column not in keys]
+    spread = F.hash(F.spark_partition_id(), *others[:1])
     piece = F.pmod(spread, F.coalesce("_pieces", F.lit(1))).cast("int")
     return _beside_hot_keys(rows, keys, hot).select(*rows.columns, piece.alias(name))
 
@@ -98,7 +100,3 @@ def _to_every_piece(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name:
 
 def _beside_hot_keys(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     return rows.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
-
-
-def _row_spread(rows: DataFrame) -> Column:
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)

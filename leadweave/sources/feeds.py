@@ -1,13 +1,14 @@
 """The two feeds of landed records, as streams or as a backlog of deliveries."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadweave.operators.rows import stack
-from leadweave.sources.tables import declared_schema
+from leadweave.operators.rows import stack, stack_labelled
+from leadweave.sources.tables import COLUMN_TYPES, declared_schema
+
+FEEDS = ("lead_feed", "conversion_feed")
 
 
 def stream_feed(
@@ -20,15 +21,25 @@ def stream_feed(
     return reader.parquet(f"{landing_dir}/{feed}")
 
 
+def combine_feeds(lead_records: DataFrame, conversion_records: DataFrame) -> DataFrame:
+    """Both feeds as one stream, so that a batch of each can be handled in a single commit."""
+    return stack_labelled("feed", dict(zip(FEEDS, (lead_records, conversion_records))))
+
+
+def separate_feeds(combined: DataFrame) -> list[DataFrame]:
+    """Undo :func:`combine_feeds`."""
+    return [combined.where(F.col("feed") == feed).select(*COLUMN_TYPES[feed]) for feed in FEEDS]
+
+
 def landing_periods(feeds: Sequence[DataFrame], count: int) -> list[Column]:
     """Conditions that cut a backlog into ``count`` periods of landing days, oldest first.
 
     Every record meets exactly one of them, so a backlog can be worked off in restartable steps.
     """
-    day = F.to_date("ingested_at")
-    first, last = stack(feed.select("ingested_at") for feed in feeds).agg(F.min(day), F.max(day)).first()
+    day = F.unix_date(F.to_date("ingested_at"))
+    landings = stack(feed.select("ingested_at") for feed in feeds)
+    first, last = landings.agg(F.min(day), F.max(day)).first()
     if first is None:
-        first = last = date.today()
-    days = (last - first).days + 1
-    period = F.floor(F.datediff(day, F.lit(first)) * count / days)
+        return []
+    period = F.floor((day - first) * count / (last - first + 1))
     return [period == number for number in range(count)]

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadweave.incremental.jobs import merge_leads_canonical
 from leadweave.incremental.marts import MONTHLY
-from leadweave.sources.feeds import stream_feed
+from leadweave.sources.feeds import FEEDS, stream_feed
 from leadweave.sources.tables import read_tables
 from leadweave.sources.warehouse import Warehouse
-from leadweave.streaming import live_tables, transforms
+from leadweave.streaming import live_tables, matches
 from leadweave.streaming.sinks import catch_up, to_files
-
-_FEEDS = ("lead_feed", "conversion_feed")
+from leadweave.streaming.transforms import stage_landed_leads
 
 
 def stream_stage_leads(
@@ -25,8 +24,10 @@ def stream_stage_leads(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Clean lead records as they land, and append each once to a staged table."""
-    records = stream_feed(spark, landing_dir, "lead_feed", files_per_batch)
-    return _append(transforms.stage_landed_leads(records), output_dir, "staged_leads")
+    warehouse = Warehouse(spark, output_dir)
+    staged = stage_landed_leads(stream_feed(spark, landing_dir, "lead_feed", files_per_batch))
+    catch_up(to_files(staged, warehouse, "staged_leads"))
+    return spark.read.schema(staged.schema).parquet(f"{warehouse.root}/staged_leads")
 
 
 def stream_dedup_conversions(
@@ -36,8 +37,10 @@ def stream_dedup_conversions(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Pass each distinct contract version on once as it lands, dropping exact resends."""
+    warehouse = Warehouse(spark, output_dir)
     records = stream_feed(spark, landing_dir, "conversion_feed", files_per_batch)
-    return _append(transforms.distinct_versions(records), output_dir, "contract_versions")
+    catch_up(live_tables.pass_on_versions(warehouse, records))
+    return warehouse.snapshot()[live_tables.VERSIONS]
 
 
 def stream_direct_matches(
@@ -45,11 +48,12 @@ def stream_direct_matches(
     landing_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Match contract and lead records by validated lead id, whichever lands first."""
-    feeds = [stream_feed(spark, landing_dir, feed, files_per_batch) for feed in _FEEDS]
-    return _append(transforms.direct_matches(*feeds, max_lateness), output_dir, "direct_matches")
+    warehouse = Warehouse(spark, output_dir)
+    feeds = [stream_feed(spark, landing_dir, feed, files_per_batch) for feed in FEEDS]
+    catch_up(matches.match_on_landing(warehouse, *feeds))
+    return warehouse.snapshot()[matches.MATCHES]
 
 
 def stream_lead_conflicts(
@@ -103,12 +107,6 @@ def stream_monthly_kpi(
     """Keep the monthly mart fresh from both feeds, starting from the history in ``data_dir``."""
     warehouse = Warehouse(spark, output_dir)
     history = read_tables(spark, data_dir, "leads", "conversions")
-    feeds = [stream_feed(spark, landing_dir, feed, files_per_batch) for feed in _FEEDS]
+    feeds = [stream_feed(spark, landing_dir, feed, files_per_batch) for feed in FEEDS]
     catch_up(live_tables.track_monthly_kpi(warehouse, *history, *feeds))
     return warehouse.snapshot()[MONTHLY]
-
-
-def _append(stream: DataFrame, output_dir: str | None, table: str) -> DataFrame:
-    warehouse = Warehouse(stream.sparkSession, output_dir)
-    catch_up(to_files(stream, warehouse, table))
-    return warehouse.spark.read.schema(stream.schema).parquet(f"{warehouse.root}/{table}")

@@ -22,15 +22,18 @@ from leadweave.models.marts import rate_cohorts
 from leadweave.models.resolution import lead_attribute_values
 from leadweave.models.staging import stage_conversions, stage_leads
 from leadweave.operators.joins import lookup
-from leadweave.operators.rows import literal_rows, stack, stack_labelled, top_per_key
+from leadweave.operators.rows import literal_rows, top_per_key
+from leadweave.sources.feeds import combine_feeds, separate_feeds
 from leadweave.sources.scratch import Scratch
+from leadweave.sources.tables import declared_schema
 from leadweave.sources.warehouse import Draft, Warehouse
-from leadweave.streaming.sinks import to_commits
-from leadweave.streaming.transforms import hourly_quality
+from leadweave.streaming.sinks import to_appended_table, to_commits
+from leadweave.streaming.transforms import hourly_quality, new_versions
 
 CONFLICTS = KeyedTable("lead_conflicts", ["lead_id"])
 HOURLY_QUALITY = KeyedTable("hourly_quality", ["window_start", "source_system"])
 ATTRIBUTED = "attributed_records"
+VERSIONS = "contract_versions"
 SIGHTINGS = "lead_value_sightings"
 
 _CONFLICT_SCHEMA = "lead_id bigint, attribute string, value_count bigint, conflict_since timestamp_ntz"
@@ -40,6 +43,13 @@ _ATTRIBUTED_SCHEMA = (
 )
 
 
+def pass_on_versions(warehouse: Warehouse, conversion_records: DataFrame) -> DataStreamWriter:
+    """Append each distinct contract version to a table when it is first seen."""
+    versions, schema = new_versions(conversion_records), declared_schema("conversions")
+    writer = to_appended_table(versions, warehouse, VERSIONS, schema, lambda _, __, batch: batch)
+    return writer.outputMode("update")
+
+
 def track_quality(warehouse: Warehouse, conversion_records: DataFrame) -> DataStreamWriter:
     """Keep hourly defect counts. A late record revises its hour; the state is one row per count."""
     counts = hourly_quality(conversion_records)
@@ -72,21 +82,16 @@ def attribute_on_landing(
     warehouse: Warehouse, conversion_records: DataFrame, leads: DataFrame
 ) -> DataStreamWriter:
     """Append every contract record, attributed on its own values against the canonical leads."""
-    draft = warehouse.draft()
-    if ATTRIBUTED not in draft:
-        draft.append(ATTRIBUTED, literal_rows(draft.spark, [], _ATTRIBUTED_SCHEMA))
-        draft.commit()
     leads = leads.select("lead_id", "email_normalized", "created_date")
 
-    def step(draft: Draft, scratch: Scratch, records: DataFrame) -> None:
+    def attribute(_draft: Draft, scratch: Scratch, records: DataFrame) -> DataFrame:
         emails = records.select("email_normalized").distinct()
         candidates = scratch.keep(of_customers(leads, emails))
         attributed = attribute_conversions(records, candidates, row_id="record_id")
-        draft.append(
-            ATTRIBUTED, attributed.select("record_id", "conversion_id", "status", *MATCH_COLUMNS)
-        )
+        return attributed.select("record_id", "conversion_id", "status", *MATCH_COLUMNS)
 
-    return to_commits(stage_conversions(conversion_records), warehouse, ATTRIBUTED, step)
+    staged = stage_conversions(conversion_records)
+    return to_appended_table(staged, warehouse, ATTRIBUTED, _ATTRIBUTED_SCHEMA, attribute)
 
 
 def track_monthly_kpi(
@@ -105,16 +110,11 @@ def track_monthly_kpi(
         store_history(draft, leads, conversions)
         draft.replace(**{MONTHLY: rate_cohorts(cohort_counts(*current_records(draft)))})
         draft.commit()
-    feeds = {"lead_feed": lead_records, "conversion_feed": conversion_records}
 
     def step(draft: Draft, scratch: Scratch, records: DataFrame) -> None:
-        deliveries = [
-            records.where(F.col("feed") == name).select(*feed.columns)
-            for name, feed in feeds.items()
-        ]
-        draft.replace(**{MONTHLY: revise_cohorts(draft, scratch, *deliveries)})
+        draft.replace(**{MONTHLY: revise_cohorts(draft, scratch, *separate_feeds(records))})
 
-    return to_commits(stack_labelled("feed", feeds), warehouse, MONTHLY, step)
+    return to_commits(combine_feeds(lead_records, conversion_records), warehouse, MONTHLY, step)
 
 
 def _create_empty(warehouse: Warehouse, table: KeyedTable, schema: str) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from leadweave.operators.rows import literal_rows
 from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft, Warehouse
 
@@ -38,6 +39,23 @@ def to_commits(
     return _checkpointed(stream, warehouse, name).foreachBatch(apply)
 
 
+def to_appended_table(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    schema: str,
+    new_rows: Callable[[Draft, Scratch, DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Append what ``new_rows`` makes of each batch to a table, which starts out empty."""
+    if name not in warehouse.snapshot():
+        warehouse.store(**{name: literal_rows(warehouse.spark, [], schema)})
+
+    def step(draft: Draft, scratch: Scratch, batch: DataFrame) -> None:
+        draft.append(name, new_rows(draft, scratch, batch))
+
+    return to_commits(stream, warehouse, name, step)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has landed since the last run, batch by batch, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

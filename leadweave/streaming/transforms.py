@@ -1,7 +1,5 @@
 """Transformations of raw feed records. They work on streams and on tables alike."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +8,6 @@ from leadweave.functions.statuses import has_accepted_status
 from leadweave.models.staging import stage_conversions, stage_leads
 from leadweave.sources.tables import COLUMN_TYPES
 
-MATCH_HORIZON = timedelta(days=7)
-_MATCH_KEY = ("lead_id", "email_normalized")
-
 
 def stage_landed_leads(records: DataFrame) -> DataFrame:
     """Cleaned lead records beside their raw values, with their load date and how late they were."""
@@ -20,9 +15,21 @@ def stage_landed_leads(records: DataFrame) -> DataFrame:
     return staged.withColumn("days_late", days_between("created_date", "load_date"))
 
 
-def distinct_versions(records: DataFrame) -> DataFrame:
-    """Each untouched contract version once. A resend may come at any time, so none is forgotten."""
-    return records.select(*COLUMN_TYPES["conversions"]).dropDuplicates()
+def new_versions(records: DataFrame) -> DataFrame:
+    """Each untouched contract version once. As a stream in update mode: when it is first seen.
+
+    ``dropDuplicates`` would send every copy in a storm of resends to one task, whereas an aggregate
+    combines them first. A version is new while all its copies carry the time of a single batch. A
+    resend may come at any time, so no version is ever forgotten.
+    """
+    version = list(COLUMN_TYPES["conversions"])
+    return (
+        records.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*version)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*version)
+    )
 
 
 def hourly_quality(records: DataFrame) -> DataFrame:
@@ -44,53 +51,3 @@ def hourly_quality(records: DataFrame) -> DataFrame:
         )
         .select(F.col("window.start").alias("window_start"), "source_system", "row_count", *defects)
     )
-
-
-def direct_matches(
-    lead_records: DataFrame, conversion_records: DataFrame, max_lateness: str | None = None
-) -> DataFrame:
-    """Pair contract and lead records by validated lead id if they landed within a week.
-
-    By default the join remembers every record, so that no pair is missed however late one side is
-    read. Where senders guarantee a ``max_lateness``, such as '3 days', older state is dropped.
-    """
-    leads = _join_side(stage_leads(lead_records), "lead", ["created_date"], max_lateness)
-    conversions = _join_side(
-        stage_conversions(conversion_records),
-        "conversion",
-        ["conversion_id", "signed_date"],
-        max_lateness,
-    )
-    conditions = [
-        *[conversions[name] == leads[name] for name in _MATCH_KEY],
-        F.col("created_date") <= F.col("signed_date"),
-        F.col("lead_landed") >= F.col("conversion_landed") - MATCH_HORIZON,
-        F.col("lead_landed") <= F.col("conversion_landed") + MATCH_HORIZON,
-    ]
-    if max_lateness:
-        # A day wider than the horizon, so that a session zone's clock change can't cut into it.
-        reach, instant = MATCH_HORIZON + timedelta(days=1), F.col("conversion_time")
-        conditions.append(F.col("lead_time").between(instant - reach, instant + reach))
-    return conversions.join(leads, conditions).select(
-        "conversion_record_id",
-        "lead_record_id",
-        "conversion_id",
-        conversions["lead_id"],
-        days_between("created_date", "signed_date").alias("days_to_conversion"),
-    )
-
-
-def _join_side(
-    staged: DataFrame, side: str, columns: list[str], max_lateness: str | None
-) -> DataFrame:
-    rows = staged.select(
-        *_MATCH_KEY,
-        *columns,
-        F.col("record_id").alias(f"{side}_record_id"),
-        F.col("ingested_at").alias(f"{side}_landed"),
-    )
-    if not max_lateness:
-        return rows
-    # Watermarks need an instant, and landing times are UTC without a zone.
-    instant = F.concat(F.col(f"{side}_landed").cast("string"), F.lit("Z")).cast("timestamp")
-    return rows.withColumn(f"{side}_time", instant).withWatermark(f"{side}_time", max_lateness)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadweave.plain_sql import plain_sql
-from leadweave.sources.tables import read_tables
+from leadweave.sources.tables import read_table
 from leadweave.sources.warehouse import Draft
 from leadweave.streaming import jobs, transforms
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
@@ -78,24 +78,29 @@ def contract_record(record_id, landed, conversion_id=10, lead_id=1):
 
 
 @pytest.mark.parametrize(
-    ("job", "transform", "feeds"),
+    ("job", "transform", "feed"),
     [
-        (jobs.stream_stage_leads, transforms.stage_landed_leads, ["lead_feed"]),
-        (jobs.stream_dedup_conversions, transforms.distinct_versions, ["conversion_feed"]),
-        (jobs.stream_direct_matches, transforms.direct_matches, ["lead_feed", "conversion_feed"]),
-        (jobs.stream_quality_windows, transforms.hourly_quality, ["conversion_feed"]),
+        (jobs.stream_stage_leads, transforms.stage_landed_leads, "lead_feed"),
+        (jobs.stream_quality_windows, transforms.hourly_quality, "conversion_feed"),
     ],
 )
 def test_a_restarted_stream_equals_the_batch_result(
-    spark, landing, run, odd_rows, odd_dir, job, transform, feeds
+    spark, landing, run, odd_rows, odd_dir, job, transform, feed
 ):
     for delivery in halves(odd_rows):
-        for feed in feeds:
-            landing.drop(feed, delivery[feed])
+        landing.drop(feed, delivery[feed])
         result = run(job)
-    expected = transform(*read_tables(spark, odd_dir, *feeds)).collect()
-    assert expected
-    assert_same_rows(result.collect(), expected)
+    assert_same_rows(result.collect(), transform(read_table(spark, odd_dir, feed)).collect())
+
+
+def test_versions_are_remembered_across_a_crash(landing, run, crash_after_commit, odd_rows):
+    records = odd_rows["conversion_feed"]
+    landing.drop("conversion_feed", records[:300])
+    crash_after_commit(jobs.stream_dedup_conversions)
+    landing.drop("conversion_feed", records[100:])
+    landing.drop("conversion_feed", records)
+    versions = run(jobs.stream_dedup_conversions, files_per_batch=1)
+    assert_same_rows(versions.collect(), {record[1:7] for record in records})
 
 
 def test_the_live_monthly_mart_survives_a_crash_and_equals_a_rebuild(
@@ -136,11 +141,19 @@ def test_a_late_record_moves_the_start_of_a_conflict(landing, run):
     assert rows_of(run(jobs.stream_lead_conflicts)) == [(1, "source", 3, NOON)]
 
 
-@pytest.mark.parametrize("max_lateness", [None, "3 days"])
-def test_direct_matches_reach_exactly_one_week_either_way(landing, run, max_lateness):
+def test_direct_matches_reach_exactly_one_week_either_way(landing, run):
     week, tick = 168 * HOUR, timedelta(microseconds=1)
     offsets = [-week - tick, -week, week, week + tick]
-    landing.drop("lead_feed", [lead_record(1, NOON)])
     landing.drop("conversion_feed", [contract_record(n, NOON + by) for n, by in enumerate(offsets)])
-    matches = run(jobs.stream_direct_matches, max_lateness=max_lateness)
-    assert rows_of(matches) == [(1, 1, 10, 1, 5), (2, 1, 10, 1, 5)]
+    assert run(jobs.stream_direct_matches).isEmpty()
+    landing.drop("lead_feed", [lead_record(1, NOON)])
+    assert rows_of(run(jobs.stream_direct_matches)) == [(1, 1, 10, 1, 5), (2, 1, 10, 1, 5)]
+
+
+def test_each_direct_match_is_made_once_whichever_side_lands_first(landing, run, crash_after_commit):
+    for record_id, attempt in [(1, crash_after_commit), (2, run)]:
+        landing.drop("lead_feed", [lead_record(record_id, NOON)])
+        landing.drop("conversion_feed", [contract_record(record_id, NOON)])
+        matches = attempt(jobs.stream_direct_matches)
+    pairs = rows_of(matches, "conversion_record_id", "lead_record_id")
+    assert pairs == [(1, 1), (1, 2), (2, 1), (2, 2)]
