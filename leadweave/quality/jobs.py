@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadweave.models.catalog import CATALOG, MART, RESOLVED, Models, in_layers
-from leadweave.models.jobs import stg_conversions, stg_leads
+from leadweave.models.jobs import conversions_deduplicated, stg_conversions, stg_leads
 from leadweave.operators.duplicates import repeated_keys
 from leadweave.operators.rows import stack, stack_labelled
-from leadweave.quality import audits, rules
-from leadweave.quality.readiness import feed_readiness, missing_deliveries
+from leadweave.quality import audits, deliveries, lookalikes, rules
 from leadweave.quality.report import Report, find_violations, require_none
 from leadweave.sources.tables import read_table, read_tables
 from leadweave.sources.warehouse import Warehouse
@@ -99,12 +98,28 @@ def check_feed_readiness(
 ) -> DataFrame:
     """Tell for each day whether all expected deliveries arrived, storing an alert per gap."""
     tables = read_tables(spark, data_dir, "lead_feed", "conversion_feed", "source_systems")
-    readiness = feed_readiness(*tables)
+    readiness = deliveries.feed_readiness(*tables)
     stored = Warehouse(spark, output_dir).store(
-        feed_readiness=readiness, delivery_alerts=missing_deliveries(readiness)
+        feed_readiness=readiness, delivery_alerts=deliveries.missing_deliveries(readiness)
     )
     return stored["feed_readiness"]
 
 
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each sender's records land, and how many reopen an earlier month."""
+    return deliveries.lateness(*read_tables(spark, data_dir, "lead_feed", "conversion_feed"))
+
+
+def suspected_double_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find conversions with different ids but the same email, signing day and premium."""
+    return lookalikes.double_contracts(conversions_deduplicated(spark, data_dir))
+
+
+def repeat_enquiry_rates(spark: SparkSession, data_dir: str, max_gap_days: int = 14) -> DataFrame:
+    """Show how far repeated leads of one enquiry pull the conversion rate down."""
+    lead_mart = Models.read(spark, data_dir)["mart_lead_conversion"]
+    return lookalikes.enquiry_rates(lead_mart, max_gap_days)
+
+
 def _built_models(spark: SparkSession, data_dir: str) -> Models:
     return Models.read(spark, data_dir).keep_intermediate().keep("mart_lead_conversion")

@@ -22,7 +22,7 @@ def stream_feed(
 
 
 def combine_feeds(lead_records: DataFrame, conversion_records: DataFrame) -> DataFrame:
-    """Both feeds as one stream, so that a batch of each can be handled in a single commit."""
+    """Rows of both feeds as one table or stream, told apart by the column ``feed``."""
     return stack_labelled("feed", dict(zip(FEEDS, (lead_records, conversion_records))))
 
 
