@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadweave.operators.joins import join_null_safe
+from leadweave.operators.joins import join_null_safe, lookup
 from leadweave.operators.rows import stack
 from leadweave.sources.warehouse import Draft, Snapshot
 
@@ -18,8 +18,8 @@ class KeyedTable:
     """A table stored as a large settled part and a small part of recent changes.
 
     A batch rewrites the changes only. Reading drops the changed keys from the settled part with a
-    broadcast, so that part is never shuffled. Every write measures those keys and folds the changes
-    into the settled part before they exceed ``broadcast_bytes``. Null keys equal each other.
+    broadcast, so that part is never shuffled. Every write measures those keys, and if they exceed
+    ``broadcast_bytes`` it folds the changes into the settled part. Null keys equal each other.
     """
 
     name: str
@@ -37,13 +37,16 @@ class KeyedTable:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current rows."""
-        settled = snapshot[self._settled]
         if self._changes not in snapshot:
-            return settled
-        changes = snapshot[self._changes]
-        stale = F.broadcast(self._changed_keys(changes))
-        fresh = changes.where(F.isnull("_changed_key")).drop("_changed_key")
-        return join_null_safe(settled, stale, self.keys, "anti").unionByName(fresh)
+            return snapshot[self._settled]
+        stale = F.broadcast(self._changed_keys(snapshot))
+        standing = join_null_safe(snapshot[self._settled], stale, self.keys, "anti")
+        return standing.unionByName(self._changed_rows(snapshot))
+
+    def read_keys(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``."""
+        keys = wanted.select(*self.keys).distinct()
+        return join_null_safe(self.read(snapshot), keys, self.keys, "semi")
 
     def replace_keys(self, draft: Draft, touched: DataFrame, rows: DataFrame) -> None:
         """Delete the rows of the keys in ``touched`` and insert ``rows``, which have only those."""
@@ -53,10 +56,11 @@ class KeyedTable:
             changes.append(join_null_safe(draft[self._changes], touched, self.keys, "anti"))
         draft.replace(**{self._changes: stack(changes)})
 
+        stale = self._changed_keys(draft)
         size = F.sum(F.octet_length(F.concat_ws("", *self.keys)) + _BYTES_PER_KEY)
-        key_bytes = self._changed_keys(draft[self._changes]).agg(size).first()[0] or 0
-        if key_bytes > self.broadcast_bytes:
-            self.create(draft, self.read(draft))
+        if (stale.agg(size).first()[0] or 0) > self.broadcast_bytes:
+            standing = lookup(draft[self._settled], stale, self.keys, "anti", nulls_match=True)
+            self.create(draft, standing.unionByName(self._changed_rows(draft)))
 
     @property
     def _settled(self) -> str:
@@ -66,5 +70,8 @@ class KeyedTable:
     def _changes(self) -> str:
         return f"{self.name}_changes"
 
-    def _changed_keys(self, changes: DataFrame) -> DataFrame:
-        return changes.where("_changed_key").select(*self.keys)
+    def _changed_keys(self, snapshot: Snapshot) -> DataFrame:
+        return snapshot[self._changes].where("_changed_key").select(*self.keys)
+
+    def _changed_rows(self, snapshot: Snapshot) -> DataFrame:
+        return snapshot[self._changes].where(F.isnull("_changed_key")).drop("_changed_key")

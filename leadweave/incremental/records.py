@@ -14,8 +14,7 @@ from leadweave.models.resolution import (
     deduplicate_conversions,
 )
 from leadweave.models.staging import stage_conversions, stage_leads
-from leadweave.operators.joins import join_null_safe
-from leadweave.operators.rows import stack
+from leadweave.operators.rows import spread_if_unsplit, stack
 from leadweave.session import run_together
 from leadweave.sources.raw_layer import append_unseen
 from leadweave.sources.warehouse import Draft
@@ -32,7 +31,7 @@ _RECENCY = ("ingested_at", "record_id")
 def store_lead_history(draft: Draft, leads: DataFrame) -> None:
     """Start the canonical leads from the raw table, unless that has been done."""
     if not LEADS.exists(draft):
-        canonical = canonicalize_leads(stage_leads(leads))
+        canonical = canonicalize_leads(stage_leads(spread_if_unsplit(leads, "lead_id")))
         LEADS.create(draft, canonical.withColumn("change", F.lit("kept")))
 
 
@@ -58,8 +57,7 @@ def merge_leads(draft: Draft, records: DataFrame) -> DataFrame:
     """
     fresh = append_unseen(draft, MERGED_RECORDS, records)
     delivered = canonicalize_leads(stage_leads(fresh)).withColumn("change", F.lit("inserted"))
-    stored = join_null_safe(LEADS.read(draft), fresh, LEADS.keys, "semi")
-    parts = stored.unionByName(delivered)
+    parts = LEADS.read_keys(draft, fresh).unionByName(delivered)
     LEADS.replace_keys(draft, fresh, combine_canonical_leads(parts, change=_combined_change()))
     return parts
 
@@ -70,8 +68,7 @@ def upsert_conversions(draft: Draft, records: DataFrame) -> DataFrame:
     Records without a conversion id can't be told from each other and go to a quarantine table.
     """
     delivered = delivered_versions(records)
-    stored = CONVERSIONS.read(draft).join(delivered.select("conversion_id"), "conversion_id", "semi")
-    versions = stored.unionByName(delivered)
+    versions = CONVERSIONS.read_keys(draft, delivered).unionByName(delivered)
     steps = [
         lambda: CONVERSIONS.replace_keys(draft, delivered, latest_versions(versions)),
         lambda: append_unseen(draft, QUARANTINE, records.where(F.isnull("conversion_id"))),

@@ -9,6 +9,7 @@ from leadweave.models.attribution import attribute_conversions
 from leadweave.models.marts import COHORT, customer_mart, lead_mart, monthly_mart
 from leadweave.models.resolution import canonicalize_leads, deduplicate_conversions
 from leadweave.models.staging import stage_conversions, stage_leads
+from leadweave.operators.rows import spread_if_unsplit
 from leadweave.sources.scratch import Scratch
 from leadweave.sources.tables import read_tables
 from leadweave.sources.warehouse import Draft
@@ -63,7 +64,7 @@ class Models(dict[str, DataFrame]):
     def read(cls, spark: SparkSession, data_dir: str) -> "Models":
         """The models over the raw ``leads`` and ``conversions`` tables in a folder."""
         leads, conversions = read_tables(spark, data_dir, "leads", "conversions")
-        return cls(leads=leads, conversions=conversions)
+        return cls(leads=spread_if_unsplit(leads, "lead_id"), conversions=conversions)
 
     def __missing__(self, name: str) -> DataFrame:
         model = CATALOG[name]

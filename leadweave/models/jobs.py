@@ -7,13 +7,14 @@ from leadweave.models.marts import in_cohort_order
 from leadweave.models.precedence import settle_by_precedence
 from leadweave.models.resolution import canonicalize_leads, deduplicate_conversions
 from leadweave.models.staging import stage_conversions, stage_leads
+from leadweave.operators.rows import spread_if_unsplit
 from leadweave.sources.tables import read_table, read_tables
 from leadweave.sources.warehouse import Warehouse
 
 
 def stg_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize lead emails, categories and dates, keeping every row and its raw values."""
-    return stage_leads(read_table(spark, data_dir, "leads"))
+    return stage_leads(spread_if_unsplit(read_table(spark, data_dir, "leads"), "lead_id"))
 
 
 def stg_conversions(spark: SparkSession, data_dir: str) -> DataFrame:

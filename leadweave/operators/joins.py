@@ -26,11 +26,16 @@ def lookup(
     *,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``facts``, where a key may be hot, to a ``dimension`` with few rows per key."""
-    hot = _hot_keys(facts, keys, LOOKUP_ROWS_PER_PIECE)
-    left = _to_one_piece(facts, keys, hot, "_piece")
-    right = _to_every_piece(dimension, keys, hot, "_piece")
-    on = [*keys, "_piece"]
+    """Join ``facts``, where a key may be hot, to a ``dimension`` with few rows per key.
+
+    A dimension small enough for Spark to broadcast moves no facts, so only larger ones are salted.
+    """
+    left, right, on = facts, dimension, list(keys)
+    if not _is_within_broadcast_limit(dimension):
+        hot = _hot_keys(facts, keys, LOOKUP_ROWS_PER_PIECE)
+        left = _to_one_piece(facts, keys, hot, "_piece")
+        right = _to_every_piece(dimension, keys, hot, "_piece")
+        on.append("_piece")
     joined = join_null_safe(left, right, on, how) if nulls_match else left.join(right, on, how)
     added = [name for name in dimension.columns if name not in keys and how in ("left", "inner")]
     return joined.select(*facts.columns, *added)
@@ -69,6 +74,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def _is_within_broadcast_limit(rows: DataFrame) -> bool:
+    """Spark's own test: the planned size against ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
     """The hashes of the most frequent keys, each with the number of pieces it needs."""
     pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES)).cast("int")

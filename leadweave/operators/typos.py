@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadweave.operators.joins import lookup
+
 _COARSE_WIDTH = 8
 
 
@@ -16,16 +18,17 @@ def one_edit_pairs(queries: DataFrame, query: str, known: DataFrame, candidate:
     characters, where the alphabet bounds how many texts can share a key.
     """
     wide_starts = F.sequence(F.lit(0), F.length(candidate) - 1, F.lit(_COARSE_WIDTH))
-    suspects = (
-        known.withColumn("_start", F.explode(wide_starts))
-        .withColumn("_key", _outside(candidate, F.lit(_COARSE_WIDTH)))
-        .join(_probes(queries, query, _COARSE_WIDTH).select("_key").distinct(), "_key", "semi")
-    )
+    windows = known.withColumn("_start", F.explode(wide_starts))
+    windows = windows.withColumn("_key", _outside(candidate, F.lit(_COARSE_WIDTH)))
+    wanted = _probes(queries, query, _COARSE_WIDTH).select("_key").distinct()
+    suspects = lookup(windows, wanted, ["_key"], "semi")
+
     last_start = F.least(F.col("_start") + _COARSE_WIDTH, F.length(candidate)) - 1
     return (
         suspects.withColumn("_start", F.explode(F.sequence("_start", last_start)))
         .withColumn("_key", _outside(candidate, F.lit(1)))
-        .join(_probes(queries, query, 1), "_key")
+        # Spark's size estimates ignore explosions, so it must not choose to broadcast here.
+        .join(_probes(queries, query, 1).hint("merge"), "_key")
         .where(F.levenshtein(query, candidate, 1) == 1)
         .select(*queries.columns, *known.columns)
         .distinct()

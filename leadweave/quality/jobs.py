@@ -111,7 +111,7 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspected_double_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find conversions with different ids but the same email, signing day and premium."""
+    """Find conversions with different ids but the same email and premium, to the cent."""
     return lookalikes.double_contracts(conversions_deduplicated(spark, data_dir))
 
 

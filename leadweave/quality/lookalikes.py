@@ -3,30 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadweave.functions.dates import month_start
-from leadweave.functions.numbers import or_zero
+from leadweave.functions.dates import days_between, month_start
 from leadweave.functions.statuses import is_active, is_conversion
 from leadweave.functions.text import label_or_unknown
 from leadweave.operators.asof import up_to_day
 
 
 def double_contracts(conversions: DataFrame) -> DataFrame:
-    """Groups of deduplicated conversions with the same email, signing day and premium.
+    """Groups of deduplicated conversions with the same email and the same positive premium.
 
     ``surplus_active_premium`` is what the marts overstate if a group is really one contract.
     """
-    likeness = ["email_normalized", "signed_date", "premium"]
-    surplus = F.when(F.count_if(is_active()) > 1, (F.count_if(is_active()) - 1) * F.col("premium"))
+    surplus_contracts = F.greatest(F.count_if(is_active()) - 1, F.lit(0))
     return (
-        conversions.groupBy(*likeness)
+        conversions.where(is_conversion() & (F.col("premium") > 0))
+        .groupBy("email_normalized", "premium")
         .agg(
-            F.count_if(is_conversion()).alias("conversion_count"),
-            F.min(F.when(is_conversion(), F.col("conversion_id"))).alias("first_conversion_id"),
-            F.max(F.when(is_conversion(), F.col("conversion_id"))).alias("last_conversion_id"),
-            or_zero(surplus).alias("surplus_active_premium"),
+            F.count("email_normalized").alias("conversion_count"),
+            F.min("conversion_id").alias("first_conversion_id"),
+            F.max("conversion_id").alias("last_conversion_id"),
+            days_between(F.min("signed_date"), F.max("signed_date")).alias("days_apart"),
+            (surplus_contracts * F.col("premium")).alias("surplus_active_premium"),
         )
         .where(F.col("conversion_count") > 1)
-        .dropna(subset=likeness)
     )
 
 

@@ -1,11 +1,11 @@
 SELECT
-    email_normalized, signed_date, premium,
+    email_normalized, premium,
     count() AS conversion_count,
     min(conversion_id) AS first_conversion_id,
     max(conversion_id) AS last_conversion_id,
+    max(signed_date) - min(signed_date) AS days_apart,
     greatest(count() FILTER (status = 'active') - 1, 0) * premium AS surplus_active_premium
 FROM {{conversions_deduplicated}}
-WHERE status IN ('active', 'cancelled')
-    AND email_normalized IS NOT NULL AND signed_date IS NOT NULL AND premium IS NOT NULL
-GROUP BY email_normalized, signed_date, premium
+WHERE status IN ('active', 'cancelled') AND email_normalized IS NOT NULL AND premium > 0
+GROUP BY email_normalized, premium
 HAVING conversion_count > 1

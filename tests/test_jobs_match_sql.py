@@ -23,9 +23,12 @@ JOBS = {job.__name__: job for job in all_jobs() if job.__name__ in SQL_NAMES}
 def comparisons(request, spark, odd_dir):
     """The selected comparisons, started several at a time because each leaves most cores idle."""
     folders = {"sample": sample_dir("sf0.001"), "odd": odd_dir}
+    # Without broadcasts, the odd tables take the salted routes that large ones take.
+    sessions = {"sample": spark, "odd": spark.newSession()}
+    sessions["odd"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def compare(job, tables):
-        result = JOBS[job](spark, folders[tables])
+        result = JOBS[job](sessions[tables], folders[tables])
         assert_matches_sql(result, plain_sql(SQL_NAMES[job]), folders[tables])
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]

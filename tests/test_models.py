@@ -46,6 +46,14 @@ def models(spark):
     return build(spark, LEADS, CONVERSIONS)
 
 
+@pytest.fixture
+def large_models(spark, odd_dir, configure):
+    """Models that are planned as for tables of many splits, too large to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    return Models.read(spark, odd_dir)
+
+
 def test_staging_keeps_every_raw_value(models):
     assert_same_rows(as_received(models["stg_leads"], LEAD_RULES).collect(), LEADS)
 
@@ -136,15 +144,14 @@ def test_customer_mart_counts_unmatched_contracts_and_keeps_unknown_premium_null
 
 
 @pytest.mark.parametrize("name", ["leads_canonical", "conversions_deduplicated"])
-def test_duplicates_are_resolved_by_one_combining_shuffle(spark, odd_dir, name):
-    plan = final_plan(Models.read(spark, odd_dir)[name])
+def test_duplicates_are_resolved_by_one_combining_shuffle(large_models, name):
+    plan = final_plan(large_models[name])
     assert plan.count("Exchange") == 1
     assert "partial_min" in plan and "Window" not in plan and "Expand" not in plan
 
 
-def test_attribution_scans_each_table_once_and_only_the_columns_it_needs(spark, odd_dir, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plan = final_plan(Models.read(spark, odd_dir)["conversion_attribution"])
+def test_attribution_scans_each_table_once_and_only_the_columns_it_needs(large_models):
+    plan = final_plan(large_models["conversion_attribution"])
     assert plan.count("FileScan") == 2
     assert "ReadSchema: struct<lead_id:bigint,email:string,created_at:string>" in plan
     assert not any(slow in plan for slow in ("Python", "Cartesian", "NestedLoop"))
