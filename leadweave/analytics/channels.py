@@ -1,4 +1,4 @@
-"""What each marketing source contributes, judged from customers' whole histories."""
+"""What each marketing source contributes, going by customers' whole histories."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

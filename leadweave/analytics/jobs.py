@@ -14,7 +14,7 @@ def match_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say why a conversion's lead id was not trusted and, if unmatched, why its email didn't help."""
+    """Say why a conversion's lead id wasn't trusted and, if unmatched, why its email failed."""
     models = Models.read(spark, data_dir).keep(*RESOLVED)
     return matching.failure_reasons(models["conversion_attribution"], models["leads_canonical"])
 

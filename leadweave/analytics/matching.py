@@ -27,7 +27,7 @@ def method_shares(attribution: DataFrame) -> DataFrame:
 
 
 def failure_reasons(attribution: DataFrame, leads: DataFrame) -> DataFrame:
-    """For each conversion not matched directly, the first reason why each way of matching failed."""
+    """For each conversion not matched directly, the first reason why each method failed."""
     method, email, signed = map(F.col, ("match_method", "email_normalized", "signed_date"))
     failures = materialize(
         attribution.where(F.col("conversion_id").isNotNull() & (method != DIRECT)).select(

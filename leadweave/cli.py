@@ -57,7 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in all_jobs():
         summary = inspect.getdoc(job).splitlines()[0]
-        command = commands.add_parser(job.__name__, help=summary.replace("%", "%%"), description=summary)
+        escaped = summary.replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=escaped, description=summary)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
@@ -83,4 +84,5 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name, type=parse)
     else:
         option = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
+        hint = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(option, type=parse, default=parameter.default, help=hint)

@@ -56,12 +56,13 @@ def merge_customers(customer_mart: DataFrame, address_clusters: DataFrame) -> Da
     customers = customer_mart.dropna(subset=["customer_id"]).join(clusters, "customer_id", "left")
     alone = F.when(F.isnull("cluster_id"), F.col("customer_id")).alias("alone")
     # A 0 that only says "no active contract" must not hide that all active premiums are unknown.
-    premium = F.sum(F.when(F.col("has_active_contract"), F.col("total_active_premium")))
+    active = F.col("has_active_contract")
+    premium = F.sum(F.when(active, F.col("total_active_premium")))
     merged = customers.groupBy("cluster_id", alone).agg(
         F.min("customer_id").alias("customer_id"),
         F.count("*").alias("email_count"),
         *[F.sum(name).alias(name) for name in ("lead_count", *CONTRACT_COUNTS)],
-        F.when(F.bool_or("has_active_contract"), premium).otherwise(0).alias("total_active_premium"),
+        F.when(F.bool_or(active), premium).otherwise(0).alias("total_active_premium"),
         F.min("first_lead_date").alias("first_lead_date"),
         F.max("latest_lead_date").alias("latest_lead_date"),
     )

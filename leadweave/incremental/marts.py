@@ -37,8 +37,9 @@ def restate_attribution(draft: Draft, lead_records: DataFrame) -> DataFrame:
     The conversions whose lead changed are appended to an audit log, and returned.
     """
     old_names = {name: f"old_{name}" for name in MATCH_COLUMNS}
+    merged = merge_leads(draft, lead_records)
     with Scratch(draft.spark) as scratch:
-        emails = scratch.keep(merge_leads(draft, lead_records).select("email_normalized").distinct())
+        emails = scratch.keep(merged.select("email_normalized").distinct())
         leads, stored = scratch.keep_all(
             of_customers(LEADS.read(draft), emails), of_customers(ATTRIBUTION.read(draft), emails)
         )

@@ -108,7 +108,8 @@ def historical_versions(conversions: DataFrame) -> DataFrame:
 def delivered_versions(records: DataFrame) -> DataFrame:
     """The raw feed records that have a conversion id, cleaned."""
     identified = stage_conversions(records.where(F.col("conversion_id").isNotNull()))
-    return identified.select("conversion_id", *_CONTRACT, *_RECENCY, F.lit("inserted").alias("change"))
+    versions = identified.select("conversion_id", *_CONTRACT, *_RECENCY)
+    return versions.withColumn("change", F.lit("inserted"))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:

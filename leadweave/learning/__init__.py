@@ -1 +1 @@
-"""Scores, segments and forecasts learned from the models. They inform reviews and change no mart."""
+"""Scores, segments and forecasts learned from the models. They advise, and change no mart."""

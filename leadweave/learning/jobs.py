@@ -66,7 +66,9 @@ def customer_segments(
     return stored["customer_segments"]
 
 
-def cohort_rate_forecast(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+def cohort_rate_forecast(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Forecast each monthly cohort's final conversion rate, with a 95% range."""
     return forecast_rates(Models.read(spark, data_dir)["mart_lead_conversion"], as_of)
 

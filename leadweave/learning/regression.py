@@ -1,8 +1,8 @@
 """Ridge regression on categorical traits, which all the scores share.
 
-*Examples* have ``traits``, a ``label`` and a ``split``; only 'train' rows are learned from, and only
-'test' rows are judged. Rows with equal traits are aggregated first, so the solver iterates over a
-table that grows with the variety of the data and not with its size.
+*Examples* have ``traits``, a ``label`` and a ``split``. Only 'train' rows are learned from, and
+only 'test' rows are measured. Rows with equal traits are aggregated first, so the solver iterates
+over a table that grows with the variety of the data and not with its size.
 """
 
 from collections.abc import Callable, Sequence
@@ -49,7 +49,7 @@ def magnitude(value: Column, steps_per_doubling: int = 1) -> Column:
 
 
 def split_at(day: str, cutoff: date) -> Column:
-    """'train' before the cutoff and 'test' from it on, so that models are judged on the future."""
+    """'train' before the cutoff and 'test' from it on, so that models are decided on the future."""
     return F.when(F.col(day) < cutoff, TRAIN).otherwise(TEST)
 
 

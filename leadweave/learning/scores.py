@@ -26,11 +26,9 @@ _MANY_LEADS = 16
 
 def score_leads(lead_mart: DataFrame, cutoff: date) -> Learned:
     """The chance that each dated lead converts, from what was known on the day it was created."""
-    leads = materialize(
-        lead_mart.dropna(subset=["lead_id", "created_date"]).select(
-            "lead_id", "customer_id", "vertical", "source", "region", "created_date", "has_conversion"
-        )
-    )
+    known = ["lead_id", "customer_id", "vertical", "source", "region", "created_date"]
+    dated = lead_mart.dropna(subset=["lead_id", "created_date"])
+    leads = materialize(dated.select(*known, "has_conversion"))
     from_next_day = leads.groupBy("customer_id", F.date_add("created_date", 1).alias("day")).count()
     counted = asof_total(leads, from_next_day, ["customer_id"], "created_date", "lead_id", "count")
     earlier_leads = F.least(or_zero("count"), F.lit(_MANY_LEADS))
@@ -56,7 +54,7 @@ def score_cancellations(attribution: DataFrame, leads: DataFrame, cutoff: date)
     """The risk that each contract gets cancelled. Pending and undated ones are only scored."""
     contracts = attribution.where(F.isnotnull("conversion_id") & has_accepted_status())
     unlabelled = is_pending() | F.isnull("signed_date")
-    examples = with_lead_attributes(contracts, leads).select(
+    examples = _with_lead_attributes(contracts, leads).select(
         "conversion_id",
         "vertical",
         F.when(unlabelled, "score").otherwise(split_at("signed_date", cutoff)).alias("split"),
@@ -73,9 +71,10 @@ def score_cancellations(attribution: DataFrame, leads: DataFrame, cutoff: date)
 
 
 def estimate_premiums(attribution: DataFrame, leads: DataFrame, cutoff: date) -> Learned:
-    """The usual premium of each matched contract. Missing and non-positive ones are for 'review'."""
+    """The usual premium of each matched contract. Only positive ones are learned from."""
     usable = F.col("premium") > 0
-    examples = with_lead_attributes(attribution.where(F.isnotnull("matched_lead_id")), leads).select(
+    matched = attribution.where(F.isnotnull("matched_lead_id"))
+    examples = _with_lead_attributes(matched, leads).select(
         "conversion_id",
         "vertical",
         F.when(usable, split_at("signed_date", cutoff)).otherwise("review").alias("split"),
@@ -86,7 +85,7 @@ def estimate_premiums(attribution: DataFrame, leads: DataFrame, cutoff: date) ->
     return _named(learned, "conversion_id", "premium", "expected_premium")
 
 
-def with_lead_attributes(attribution: DataFrame, leads: DataFrame) -> DataFrame:
+def _with_lead_attributes(attribution: DataFrame, leads: DataFrame) -> DataFrame:
     """Cleaned attribution rows with the vertical, source and region of their matched lead."""
     cleaned = materialize(attribution.drop(*[c for c in attribution.columns if c.endswith("_raw")]))
     return lookup(cleaned, as_matched(leads, "vertical", "source", "region"), ["matched_lead_id"])

@@ -26,9 +26,9 @@ def reach_without(
 ) -> DataFrame:
     """Per ``state``, the chance of ever reaching the goal: ``reach``, and ``reach_without`` it.
 
-    ``steps`` has the ``count`` of each move from ``origin`` to ``target``; a null target ends a walk
-    in failure. Only the ``dense_states`` busiest states form a matrix in memory. Detours through
-    rarer ones are folded into it exactly, by sparse products on Spark.
+    ``steps`` has the ``count`` of each move from ``origin`` to ``target``; a null target ends a
+    walk in failure. Only the ``dense_states`` busiest states form a matrix in memory. Detours
+    through rarer ones are folded into it exactly, by sparse products on Spark.
     """
     scratch = Scratch(steps.sparkSession)
     steps = scratch.keep(steps)
@@ -78,7 +78,7 @@ def _dense_visits(moves: DataFrame, states: Sequence[str]) -> DataFrame:
 def _visits_with_detours(
     scratch: Scratch, moves: DataFrame, core: list[str], rare: DataFrame, start: str
 ) -> DataFrame:
-    """N among the core and, for rare states, its entries from the start, to the core and to self."""
+    """N among the core, plus each rare state's entries from the start, to the core and itself."""
     leaves_core, enters_core = F.col("origin").isin(core), F.col("target").isin(core)
     back_to_core = moves.where(~leaves_core & enters_core)
     among_rare = _path_sums(scratch, moves.where(~leaves_core & ~enters_core), rare)

@@ -33,7 +33,7 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> D
 
 
 def spread_if_unsplit(table: DataFrame, key: str) -> DataFrame:
-    """Partition a table scan by ``key`` if its files would otherwise be cleaned by two tasks at most.
+    """Partition a table scan by ``key`` if at most two tasks would otherwise clean all of it.
 
     A later aggregation by ``key`` then needs no shuffle of its own. Larger tables are left alone.
     """

@@ -45,9 +45,10 @@ def control_totals(models: Models) -> DataFrame:
     totals = {}
     for name, model in CATALOG.items():
         rows = models[name]
+        summed = [column for column in _CONTROL_SUMS if column in rows.columns]
         totals[name] = rows.agg(
             F.lit(model.layer).alias("layer"),
             F.count("*").alias("row_count"),
-            *[or_zero(F.sum(total)).alias(total) for total in _CONTROL_SUMS if total in rows.columns],
+            *[or_zero(F.sum(column)).alias(column) for column in summed],
         )
     return stack_labelled("model", totals)

@@ -39,8 +39,8 @@ def publish_if_valid(
     draft = warehouse.draft()
     report = Report(draft.append(CHECK_VIOLATIONS, stamped(find_violations(models))), severities)
     draft.append(CHECK_RESULTS, stamped(report.rows()))
-    for check, _, violations in report.failed(WARNING):
-        log.warning("run %s: %s has %d violations", run_id, check.name, violations)
+    for found in report.failed(WARNING):
+        log.warning("run %s: %s has %d violations", run_id, found.check_name, found.violations)
     if report.failed(CRITICAL):
         draft.append(ALERTS, stamped(report.alerts()))
     else:

@@ -48,7 +48,8 @@ def overview(rows: DataFrame, id_column: str, date_column: str) -> DataFrame:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Per column, its nulls beside the table's rows. Empty text and words like NA are values."""
-    counted = rows.agg(F.count("*").alias("row_count"), *[F.count(c).alias(c) for c in rows.columns])
+    filled = [F.count(name).alias(name) for name in rows.columns]
+    counted = rows.agg(F.count("*").alias("row_count"), *filled)
     return counted.unpivot("row_count", rows.columns, "column_name", "filled").select(
         "column_name", (F.col("row_count") - F.col("filled")).alias("null_count"), "row_count"
     )

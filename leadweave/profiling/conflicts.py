@@ -17,7 +17,8 @@ def conflicting_values(leads: DataFrame) -> DataFrame:
     """
     repeated = lookup(leads, repeated_keys(leads, ["lead_id"]), ["lead_id"], "semi")
     dispute = ["lead_id", "attribute"]
-    votes = materialize(key_counts(lead_attribute_values(stage_leads(repeated)), [*dispute, "value"]))
+    values = lead_attribute_values(stage_leads(repeated))
+    votes = materialize(key_counts(values, [*dispute, "value"]))
     turnout = (
         votes.groupBy(*dispute)
         .agg(F.count("*").alias("rivals"), F.sum(RECORD_COUNT).alias("turnout"))

@@ -73,6 +73,5 @@ def later_leads(leads: DataFrame, cases: DataFrame) -> DataFrame:
     known = namesakes.select("email_normalized").distinct()
     found = join_many(unresolved, namesakes, ["email_normalized"])
     not_found = lookup(unresolved, known, ["email_normalized"], "anti")
-    return stack(
-        [found.withColumn("lead_found", F.lit(True)), not_found.withColumn("lead_found", F.lit(False))]
-    ).select(*_CASE, "lead_found", "lead_id", "created_date")
+    listed = stack([found.withColumn("lead_found", F.lit(True)), not_found])
+    return listed.fillna(False).select(*_CASE, "lead_found", "lead_id", "created_date")

@@ -67,11 +67,10 @@ def frequent_emails(staged: DataFrame, share: float = 0.002) -> DataFrame:
         .toDF("suspects")
         .select(F.explode("suspects").alias("suspect"))
     )
-    counts = emails.join(F.broadcast(suspects), email == F.col("suspect"), "left").groupBy("suspect")
     return (
-        counts.agg(F.count("*").alias("count_estimate"))
-        .agg(F.sum("count_estimate").alias("email_rows"), F.collect_list(F.struct("*")).alias("all"))
-        .select(F.inline("all"), "email_rows")
-        .withColumnRenamed("suspect", "email_normalized")
-        .where(email.isNotNull() & (F.col("count_estimate") / F.col("email_rows") >= share))
+        emails.join(F.broadcast(suspects), email == F.col("suspect"), "semi")
+        .groupBy(email)
+        .agg(F.count("*").alias("count_estimate"))
+        .withColumn("email_rows", emails.agg(F.count("*")).scalar())
+        .where(F.col("count_estimate") / F.col("email_rows") >= share)
     )

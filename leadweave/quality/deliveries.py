@@ -11,7 +11,9 @@ from leadweave.sources.scratch import materialize
 _DELIVERY = ["load_date", "feed", "source_system"]
 
 
-def feed_readiness(lead_feed: DataFrame, conversion_feed: DataFrame, systems: DataFrame) -> DataFrame:
+def feed_readiness(
+    lead_feed: DataFrame, conversion_feed: DataFrame, systems: DataFrame
+) -> DataFrame:
     """One row per expected delivery on every day from the first landing to the last."""
     records = _landings(lead_feed, conversion_feed)
     landed = materialize(records.groupBy(*_DELIVERY).agg(F.count("*").alias("row_count")))
@@ -55,8 +57,8 @@ def lateness(lead_feed: DataFrame, conversion_feed: DataFrame) -> DataFrame:
 
 
 def _landings(lead_feed: DataFrame, conversion_feed: DataFrame) -> DataFrame:
-    def landings(feed: DataFrame, date_text: str) -> DataFrame:
+    def dated(feed: DataFrame, date_text: str) -> DataFrame:
         day = parse_date(F.col(date_text)).alias("day")
         return feed.select("source_system", F.to_date("ingested_at").alias("load_date"), day)
 
-    return combine_feeds(landings(lead_feed, "created_at"), landings(conversion_feed, "signed_date"))
+    return combine_feeds(dated(lead_feed, "created_at"), dated(conversion_feed, "signed_date"))

@@ -45,12 +45,18 @@ def check_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_values_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every supplied date and premium that could not be read."""
     leads, conversions = stg_leads(spark, data_dir), stg_conversions(spark, data_dir)
-    return stack([rules.unparsed_dates(leads, conversions), rules.unparsed_premiums(conversions)])
+    in_contracts = [rules.unparsed_signing_dates(conversions), rules.unparsed_premiums(conversions)]
+    unparsed = {"leads": rules.unparsed_lead_dates(leads), "conversions": stack(in_contracts)}
+    return stack_labelled("table_name", unparsed)
 
 
 def check_required_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that lack their own id and would collapse into one row downstream."""
-    return rules.missing_ids(stg_leads(spark, data_dir), stg_conversions(spark, data_dir))
+    without_id = {
+        "leads": rules.leads_without_id(stg_leads(spark, data_dir)),
+        "conversions": rules.conversions_without_id(stg_conversions(spark, data_dir)),
+    }
+    return stack_labelled("table_name", without_id)
 
 
 def check_unique_grains(spark: SparkSession, data_dir: str) -> DataFrame:

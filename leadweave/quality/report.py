@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from leadweave.models.catalog import CATALOG, INTERMEDIATE, MART, STAGING, Models, in_layers
 from leadweave.operators.duplicates import repeated_keys
-from leadweave.operators.rows import literal_rows, stack, stack_labelled
+from leadweave.operators.rows import literal_rows, stack
 from leadweave.quality import rules
 
 log = logging.getLogger(__name__)
 
+Rule = Callable[[DataFrame], DataFrame]
+
 CRITICAL = "critical"
 WARNING = "warning"
 
@@ -36,69 +39,59 @@ def require_none(violations: DataFrame, check_name: str) -> None:
 
 
 class Check(NamedTuple):
-    """A named rule. It is called with the ``models`` in their order and returns violating rows."""
+    """A named check: for each model of one layer that it looks at, the rule to apply."""
 
     name: str
-    models: Sequence[str]
-    rule: Callable[..., DataFrame]
+    rules: Mapping[str, Rule]
 
     @property
     def layer(self) -> str:
-        """The layer of the models that it looks at."""
-        return CATALOG[self.models[0]].layer
+        """The layer of its models."""
+        return CATALOG[next(iter(self.rules))].layer
 
 
 class Outcome(NamedTuple):
     """How one check went."""
 
-    check: Check
+    check_name: str
+    layer: str
     severity: str
     violations: int
 
 
-def _on_each(name: str, models: Sequence[str], rule: Callable[[str, DataFrame], DataFrame]) -> Check:
-    def apply(*frames: DataFrame) -> DataFrame:
-        found = {model: rule(model, rows) for model, rows in zip(models, frames)}
-        return stack_labelled("model", found)
-
-    return Check(name, models, apply)
-
-
-def _repeated_grain(model: str, rows: DataFrame) -> DataFrame:
-    return repeated_keys(rows, CATALOG[model].grain)
+def _unique_grain(*models: str) -> dict[str, Rule]:
+    return {model: partial(repeated_keys, keys=CATALOG[model].grain) for model in models}
 
 
-def _repeated_customers(mart: DataFrame) -> DataFrame:
-    """The two rows without a customer id are by design."""
-    return repeated_keys(mart.where(F.col("customer_id").isNotNull()), ["customer_id"])
+def _on_staged(leads: Rule, conversions: Rule) -> dict[str, Rule]:
+    return {"stg_leads": leads, "stg_conversions": conversions}
 
 
 CHECKS = (
-    Check("status_accepted", ["stg_conversions"], rules.unknown_statuses),
-    Check("dates_parsed", ["stg_leads", "stg_conversions"], rules.unparsed_dates),
-    Check("premiums_parsed", ["stg_conversions"], rules.unparsed_premiums),
-    Check("ids_present", ["stg_leads", "stg_conversions"], rules.missing_ids),
-    _on_each("conversions_unique", ["conversions_deduplicated"], _repeated_grain),
-    _on_each("leads_unique", ["leads_canonical"], _repeated_grain),
-    _on_each("attribution_unique", ["conversion_attribution"], _repeated_grain),
-    Check("match_consistent", ["conversion_attribution"], rules.mislabelled_matches),
-    _on_each(
-        "grain_unique", ["mart_lead_conversion", "mart_monthly_conversion_kpi"], _repeated_grain
-    ),
-    _on_each("counts_non_negative", in_layers(MART), lambda _, mart: rules.negative_counts(mart)),
-    Check("rate_in_range", ["mart_monthly_conversion_kpi"], rules.impossible_rates),
-    Check("customers_unique", ["mart_customer"], _repeated_customers),
+    Check("status_accepted", {"stg_conversions": rules.unknown_statuses}),
+    Check("dates_parsed", _on_staged(rules.unparsed_lead_dates, rules.unparsed_signing_dates)),
+    Check("premiums_parsed", {"stg_conversions": rules.unparsed_premiums}),
+    Check("ids_present", _on_staged(rules.leads_without_id, rules.conversions_without_id)),
+    Check("conversions_unique", _unique_grain("conversions_deduplicated")),
+    Check("leads_unique", _unique_grain("leads_canonical")),
+    Check("attribution_unique", _unique_grain("conversion_attribution")),
+    Check("match_consistent", {"conversion_attribution": rules.mislabelled_matches}),
+    Check("grain_unique", _unique_grain("mart_lead_conversion", "mart_monthly_conversion_kpi")),
+    Check("counts_non_negative", dict.fromkeys(in_layers(MART), rules.negative_counts)),
+    Check("rate_in_range", {"mart_monthly_conversion_kpi": rules.impossible_rates}),
+    Check("customers_unique", {"mart_customer": rules.repeated_customers}),
 )
 
 
 def find_violations(models: Models, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """Every violating row of every check, as ``check_name`` and a JSON ``record``."""
+    """Every violating row of every check, as ``check_name``, ``model`` and a JSON ``record``."""
     record = F.to_json(F.struct("*")).alias("record")
     return stack(
-        check.rule(*[models[name] for name in check.models]).select(
-            F.lit(check.name).alias("check_name"), record
+        rule(models[model]).select(
+            F.lit(check.name).alias("check_name"), F.lit(model).alias("model"), record
         )
         for check in checks
+        for model, rule in check.rules.items()
     )
 
 
@@ -112,8 +105,11 @@ class Report:
         checks: Sequence[Check] = CHECKS,
     ):
         counts = dict(violations.groupBy("check_name").count().collect())
-        self._spark = violations.sparkSession
-        self.outcomes = [Outcome(c, policy[c.layer], counts.get(c.name, 0)) for c in checks]
+        self._violations = violations
+        self.outcomes = [
+            Outcome(check.name, check.layer, policy[check.layer], counts.get(check.name, 0))
+            for check in checks
+        ]
 
     def failed(self, severity: str) -> list[Outcome]:
         """The checks of one severity that found violations."""
@@ -122,27 +118,21 @@ class Report:
     def raise_if_critical(self) -> None:
         """Raise :class:`CheckFailed` if any critical check failed."""
         if failures := self.failed(CRITICAL):
-            raise CheckFailed(", ".join(f"{f.check.name}: {f.violations}" for f in failures))
+            raise CheckFailed(", ".join(f"{f.check_name}: {f.violations}" for f in failures))
 
     def rows(self) -> DataFrame:
         """One row per check."""
-        rows = [
-            {
-                "check_name": check.name,
-                "layer": check.layer,
-                "severity": severity,
-                "violations": violations,
-                "passed": violations == 0,
-            }
-            for check, severity, violations in self.outcomes
-        ]
-        schema = "check_name string, layer string, severity string, violations bigint, passed boolean"
-        return literal_rows(self._spark, rows, schema)
+        schema = "check_name string, layer string, severity string, violations bigint"
+        outcomes = [outcome._asdict() for outcome in self.outcomes]
+        rows = literal_rows(self._violations.sparkSession, outcomes, schema)
+        return rows.withColumn("passed", F.col("violations") == 0)
 
     def alerts(self) -> DataFrame:
-        """One row per failed critical check, naming the models that it looks at."""
-        rows = [
-            {"model": ",".join(check.models), "check_name": check.name, "violations": violations}
-            for check, _, violations in self.failed(CRITICAL)
-        ]
-        return literal_rows(self._spark, rows, "model string, check_name string, violations bigint")
+        """One row per failed critical check, naming the model or models at fault."""
+        critical = F.col("check_name").isin([found.check_name for found in self.failed(CRITICAL)])
+        at_fault = F.array_join(F.array_sort(F.collect_set("model")), ",")
+        return (
+            self._violations.where(critical)
+            .groupBy("check_name")
+            .agg(at_fault.alias("model"), F.count("*").alias("violations"))
+        )

@@ -1,13 +1,11 @@
 """Data-quality rules. Each returns the rows that break it, so no rows is a pass."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.statuses import has_accepted_status
 from leadweave.models.attribution import quality_of
-from leadweave.operators.rows import stack, stack_labelled
+from leadweave.operators.duplicates import repeated_keys
 
 RATE = "conversion_rate"
 
@@ -18,29 +16,36 @@ def unknown_statuses(staged_conversions: DataFrame) -> DataFrame:
     return unknown.select("conversion_id", "status_raw", "status")
 
 
-def unparsed_dates(staged_leads: DataFrame, staged_conversions: DataFrame) -> DataFrame:
-    """Dates that were supplied but could not be read."""
-    created = _unparsed(staged_leads, "leads", "lead_id", "created_at", "created_date")
-    signed = _unparsed(
-        staged_conversions, "conversions", "conversion_id", "signed_date", "signed_date"
-    )
-    return stack([created, signed])
+def unparsed_lead_dates(staged_leads: DataFrame) -> DataFrame:
+    """Enquiry dates that were supplied but could not be read."""
+    return _unparsed(staged_leads, "lead_id", "created_at", "created_date")
+
+
+def unparsed_signing_dates(staged_conversions: DataFrame) -> DataFrame:
+    """Signing dates that were supplied but could not be read."""
+    return _unparsed(staged_conversions, "conversion_id", "signed_date", "signed_date")
 
 
 def unparsed_premiums(staged_conversions: DataFrame) -> DataFrame:
     """Premiums that were supplied but could not be read."""
-    return _unparsed(staged_conversions, "conversions", "conversion_id", "premium", "premium")
+    return _unparsed(staged_conversions, "conversion_id", "premium", "premium")
+
+
+def leads_without_id(staged_leads: DataFrame) -> DataFrame:
+    """Lead records that would collapse into one row, shown by their email and date."""
+    anonymous = staged_leads.where(F.isnull("lead_id"))
+    return anonymous.selectExpr("email_raw AS email", "created_at_raw AS date_raw")
+
+
+def conversions_without_id(staged_conversions: DataFrame) -> DataFrame:
+    """Contract records that would collapse into one row, shown by their email and date."""
+    anonymous = staged_conversions.where(F.isnull("conversion_id"))
+    return anonymous.selectExpr("email_raw AS email", "signed_date_raw AS date_raw")
 
 
-def missing_ids(staged_leads: DataFrame, staged_conversions: DataFrame) -> DataFrame:
-    """Records without their own id, shown by email and date. They collapse into one row later."""
-    leads = staged_leads.where(F.col("lead_id").isNull())
-    conversions = staged_conversions.where(F.col("conversion_id").isNull())
-    clues = {
-        "leads": leads.select("email_raw", "created_at_raw").toDF("email", "date_raw"),
-        "conversions": conversions.select("email_raw", "signed_date_raw").toDF("email", "date_raw"),
-    }
-    return stack_labelled("table_name", clues)
+def repeated_customers(customer_mart: DataFrame) -> DataFrame:
+    """Customer ids on more than one row. The two rows without an id are by design."""
+    return repeated_keys(customer_mart.where(F.isnotnull("customer_id")), ["customer_id"])
 
 
 def mislabelled_matches(attribution: DataFrame) -> DataFrame:
@@ -68,15 +73,14 @@ def out_of_range(measure: str) -> Column:
     return ~F.col(measure).between(0, 1) if measure == RATE else F.col(measure) < 0
 
 
-def count_columns(mart: DataFrame) -> Sequence[str]:
+def count_columns(mart: DataFrame) -> list[str]:
     """The names of a mart's counts."""
     return [name for name in mart.columns if name.endswith("_count")]
 
 
-def _unparsed(staged: DataFrame, table: str, row_id: str, column: str, parsed: str) -> DataFrame:
+def _unparsed(staged: DataFrame, row_id: str, column: str, parsed: str) -> DataFrame:
     raw = F.col(f"{column}_raw")
     return staged.where(raw.isNotNull() & F.col(parsed).isNull()).select(
-        F.lit(table).alias("table_name"),
         F.lit(column).alias("column_name"),
         F.col(row_id).alias("row_id"),
         raw.alias("raw_value"),

@@ -34,7 +34,7 @@ class Load(NamedTuple):
 
 
 def load_exports(draft: Draft, folder: str, tables: Sequence[str] = EXPORTED_TABLES) -> None:
-    """Replace ``raw_<table>`` and its quarantine ``rejected_<table>`` from the files in a folder."""
+    """Replace ``raw_<table>`` and its quarantine ``rejected_<table>`` from a folder's files."""
     loaded = {}
     for table in tables:
         load = read_exports(draft.spark, folder, table)
@@ -118,9 +118,9 @@ def _parse(lines: DataFrame, table: str) -> Load:
     reason = F.when(~has_all_fields(), WRONG_FIELD_COUNT)
     for name, number in ids.items():
         reason = reason.when(F.col(name).isNotNull() & number.isNull(), BAD_ID)
-    judged = split_lines(lines, list(types)).withColumn("reason", reason)
+    checked = split_lines(lines, list(types)).withColumn("reason", reason)
     place = lines.drop("line_text").columns
     return Load(
-        accepted=judged.where(F.col("reason").isNull()).withColumns(ids).select(*place, *types),
-        rejected=judged.where(F.col("reason").isNotNull()).select(*place, "line_text", "reason"),
+        accepted=checked.where(F.col("reason").isNull()).withColumns(ids).select(*place, *types),
+        rejected=checked.where(F.col("reason").isNotNull()).select(*place, "line_text", "reason"),
     )

@@ -29,7 +29,7 @@ def append_new_files(
 ) -> DataFrame:
     """Append the lines, below the header, of files that no earlier run loaded; return the layer.
 
-    Files are judged by exact name. ``ingested_at`` is the run's time in UTC, without a zone.
+    Files are told apart by exact name. ``ingested_at`` is the run's time in UTC, without a zone.
     """
     draft = warehouse.draft()
     stamp = {

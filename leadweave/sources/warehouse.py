@@ -30,18 +30,22 @@ class _Stored(NamedTuple):
 
 
 class Snapshot:
-    """The tables as one commit left them. ``snapshot[name]`` reads one."""
+    """The tables as one commit left them. ``snapshot[name]`` reads one.
+
+    ``last_batches`` holds, per stream, the number of the last batch that the tables contain.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         latest = SharedPath(spark, f"{root}/_commits/*.json").read_last_match()
-        commit = json.loads(latest) if latest else {"version": 0, "label": None, "tables": {}}
-        self.version: int = commit["version"]
-        self.label: str | None = commit["label"]
+        commit = json.loads(latest or "{}")
+        self.version: int = commit.get("version", 0)
+        self.label: str | None = commit.get("label")
+        self.last_batches: dict[str, int] = commit.get("last_batches", {})
         self._tables = {
             name: _Stored(entry["schema"], [f"{root}/{folder}" for folder in entry["folders"]])
-            for name, entry in commit["tables"].items()
+            for name, entry in commit.get("tables", {}).items()
         }
 
     def __contains__(self, name: str) -> bool:
@@ -96,8 +100,9 @@ class Draft(Snapshot):
             for name, (schema, folders) in self._tables.items()
         }
         version = self.version + 1
-        commit = json.dumps({"version": version, "label": label, "tables": tables})
-        SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json").create(commit)
+        header = {"version": version, "label": label, "last_batches": self.last_batches}
+        commit_file = SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")
+        commit_file.create(json.dumps({**header, "tables": tables}))
         self.version, self.label = version, label
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:

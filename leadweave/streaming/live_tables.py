@@ -36,7 +36,9 @@ ATTRIBUTED = "attributed_records"
 VERSIONS = "contract_versions"
 SIGHTINGS = "lead_value_sightings"
 
-_CONFLICT_SCHEMA = "lead_id bigint, attribute string, value_count bigint, conflict_since timestamp_ntz"
+_CONFLICT_SCHEMA = (
+    "lead_id bigint, attribute string, value_count bigint, conflict_since timestamp_ntz"
+)
 _ATTRIBUTED_SCHEMA = (
     "record_id bigint, conversion_id bigint, status string, matched_lead_id bigint, "
     "match_method string, match_quality string, days_to_conversion bigint"
@@ -65,7 +67,7 @@ def track_conflicts(warehouse: Warehouse, lead_records: DataFrame) -> DataStream
     """Keep the lead attributes on which delivered records contradict each other, and since when.
 
     What has been seen lies in a stored table rather than in stream state, because it grows with the
-    feed for good. A batch judges only its own lead ids against it.
+    feed for good. A batch checks only its own lead ids against it.
     """
     _create_empty(warehouse, CONFLICTS, _CONFLICT_SCHEMA)
 

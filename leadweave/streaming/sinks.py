@@ -28,13 +28,14 @@ def to_commits(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        draft, label = warehouse.draft(), f"{name}-{batch_id}"
+        draft = warehouse.draft()
         with Scratch(warehouse.spark) as scratch:
             # Even a batch that is skipped must be computed, or its state would not advance.
             rows = scratch.keep(batch)
-            if draft.label != label:
+            if draft.last_batches.get(name) != batch_id:
                 step(draft, scratch, rows)
-                draft.commit(label)
+                draft.last_batches[name] = batch_id
+                draft.commit(f"{name}-{batch_id}")
 
     return _checkpointed(stream, warehouse, name).foreachBatch(apply)
 

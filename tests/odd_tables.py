@@ -18,17 +18,21 @@ ODD_EMAILS = [
     *[f"{NO_BREAK}Žo@example.com{EM_SPACE}", f"a{SMILE}@example.com", f"{LONG}@example.com", "@"],
 ]
 MISTYPED_EMAILS = [
-    *["dsk@example.com", "desk@example.comm", "edsk@example.com", "ab@example.com", "a@", "zo@example.com"],
-    *[f"{LONG}y@example.com", "user1@example.con", "user@example.com", "moved@example.com"],
+    *["dsk@example.com", "desk@example.comm", "edsk@example.com", "ab@example.com", "a@"],
+    *["zo@example.com", f"{LONG}y@example.com", "user1@example.con", "user@example.com"],
+    "moved@example.com",
 ]
 LABELS = [None, "", "unknown", "Motor", " motor ", "pet", "start", "success"]
 REGIONS = [None, "", "North", "north", " North", 'Far, "Far" East']
-ODD_DATES = [None, "", "tbd", "2024-02-30", "0000-01-01", "7.3.24", "2024-03-07 10:00", "2024-6-5\n"]
+ODD_DATES = [None, "", "tbd", "2024-02-30", "0000-01-01", "7.3.24", "2024-3-7 10:00", "2024-6-5\n"]
 PREMIUMS = [
     *[None, "", "100", "100,5", " 250.25 ", "-40", "-0", "0", "1e3", ".5", "5.", "+7", "\t12"],
     *["1.234,56", "85d", "NaN", "Infinity", "1e999", "0x1p3", "1 000", f"{NO_BREAK}9", "EUR 5"],
 ]
-STATUSES = ["active", "active", " Active", "cancelled", "CANCELLED", "pending", "pending\t", "", None]
+STATUSES = [
+    *["active", "active", " Active", "cancelled", "CANCELLED", "pending"],
+    *["pending\t", "", None],
+]
 SYSTEMS = [
     ("web", 2, "portal", True, False),
     ("app", 2, None, True, True),
@@ -95,7 +99,7 @@ class _Draw:
         rows = rows + rows[::5]
         senders = ["web", "app", "crm", "legacy", "unlisted"]
         start = datetime(2025, 3, 23, 2, 30)
-        delays = [timedelta(days=days, microseconds=tick) for days in (0, 1, 7, 9) for tick in (0, 1)]
+        delays = [timedelta(days, microseconds=tick) for days in (0, 1, 7, 9) for tick in (0, 1)]
         record_ids = self._random.sample(range(len(rows)), len(rows))
         return [
             (record_id, *row, self._pick(senders), start + self._pick(delays))

@@ -19,7 +19,12 @@ NO_DATES = [
     *[None, "", "2023-02-30", "31.04.2023", "13/07/2023", "2023-03-07 10:00", "7.3.23", "epoch"],
     *["2023/03/07", "0000-01-01", "12023-03-07", f"{NO_BREAK}2023-03-07", f"{ARABIC_ONE}.3.2023"],
 ]
-NO_AMOUNTS = [None, "", "1.234,5", "1 000", "1d", "1f", "1_000", "NaN", "inf", "1e999", "0x1p3", "."]
+NO_AMOUNTS = [
+    *[None, "", ".", "1.234,5", "1 000", "1_000"],
+    *["1d", "1f", "NaN", "inf", "1e999", "0x1p3"],
+]
+LAYOUTS = {"2023-02-30": "YYYY-MM-DD", "07.03.2023": "DD.MM.YYYY", "13/13/2023": "MM/DD/YYYY"}
+NO_LAYOUTS = ["2023-3-7", " 2023-03-07", "2023-03-07\n", "07x03x2023", None]
 
 CASES = {
     trim_spaces: {f"{NO_BREAK} A b{EM_SPACE}": "A b", "\ta\t": "\ta\t", "  ": "", None: None},
@@ -30,8 +35,7 @@ CASES = {
     | dict.fromkeys(NO_AMOUNTS),
     parse_integer: {"+007": 7, str(-(2**63)): -(2**63)}
     | dict.fromkeys([str(2**63), "1.0", " 1", ARABIC_ONE, ""]),
-    date_layout: {"2023-02-30": "YYYY-MM-DD", "07.03.2023": "DD.MM.YYYY", "13/13/2023": "MM/DD/YYYY"}
-    | dict.fromkeys(["2023-3-7", " 2023-03-07", "2023-03-07\n", "07x03x2023", None], "OTHER"),
+    date_layout: LAYOUTS | dict.fromkeys(NO_LAYOUTS, "OTHER"),
 }
 
 

@@ -43,8 +43,8 @@ def test_sketches_of_separate_loads_merge(spark, odd_dir):
     staged = stg_leads(spark, odd_dir)
     first, second = (staged.where(f"lead_id < 200 IS {truth}") for truth in ("TRUE", "NOT TRUE"))
     merged = sketches.customer_sketches(first).union(sketches.customer_sketches(second))
-    whole = sketches.customer_sketches(staged)
-    assert rows_of(sketches.estimate_customers(merged)) == rows_of(sketches.estimate_customers(whole))
+    at_once = sketches.estimate_customers(sketches.customer_sketches(staged))
+    assert rows_of(sketches.estimate_customers(merged)) == rows_of(at_once)
 
 
 def test_premium_quantiles_are_close_in_rank(spark, data_dir):

@@ -105,7 +105,7 @@ def test_the_raw_layer_loads_each_file_once_even_after_a_crash(
     run("two")
 
     stamp = NIGHT, NIGHT.date()
-    expected = [("first file.csv", n, text, "one", *stamp) for n, text in enumerate(["a", "", "a"], 2)]
+    expected = [("first file.csv", *line, "one", *stamp) for line in [(2, "a"), (3, ""), (4, "a")]]
     assert_same_rows(run("three").collect(), [*expected, ("second.csv", 2, "b", "two", *stamp)])
     assert warehouse.snapshot().folders(RAW_LINES)[:1] == first_folders
     assert warehouse.snapshot()[LOADED_FILES].count() == 3

@@ -25,7 +25,7 @@ def test_a_keyed_table_inserts_updates_and_deletes(spark, warehouse, broadcast_b
 
     first = rows((2, "new"), (None, "new"), (4, "brief"))
     table.replace_keys(draft, first, first)
-    table.replace_keys(draft, rows((2, ""), (3, ""), (4, ""), (5, "")), rows((2, "newer"), (5, "added")))
+    table.replace_keys(draft, spark.range(2, 6).toDF("key"), rows((2, "newer"), (5, "added")))
     assert rows_of(table.read(draft)) == [(1, "kept"), (2, "newer"), (5, "added"), (None, "new")]
     assert (draft.folders("things_settled") != settled) == rewritten
 
@@ -55,7 +55,7 @@ def test_records_without_an_id_are_quarantined_once(spark, warehouse, odd_rows,
     assert rows_of(warehouse.snapshot()[records.QUARANTINE], "record_id") == without_id != []
 
 
-def test_a_stopped_batch_leaves_the_previous_table(spark, warehouse, clean_dir, tmp_path, monkeypatch):
+def test_a_stopped_batch_leaves_the_old_table(spark, warehouse, clean_dir, tmp_path, monkeypatch):
     before = rows_of(jobs.contract_status_history(spark, clean_dir, warehouse.root, batches=1))
     cancellation = (1, 10, 1, "ada@example.com", "100.50", "2024-02-10", "cancelled", *LANDED)
     later_dir = write_tables(tmp_path / "later", **CLEAN_TABLES, conversion_feed=[cancellation])

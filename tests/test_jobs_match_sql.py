@@ -31,7 +31,8 @@ def comparisons(request, spark, odd_dir):
         result = JOBS[job](sessions[tables], folders[tables])
         assert_matches_sql(result, plain_sql(SQL_NAMES[job]), folders[tables])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

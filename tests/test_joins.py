@@ -66,13 +66,15 @@ def test_asof_joins_equal_a_search_of_all_rows(spark):
     random = Random(5)
     keys = ["a", "b", "c", None]
     days = [None, *[date(2024, 1, 1) + timedelta(days=n) for n in range(12)]]
-    timeline = [(k, d, random.choice([None, 1, 2, 3])) for k in keys for d in random.sample(days, 4)]
+    values = [None, 1, 2, 3]
+    timeline = [(k, d, random.choice(values)) for k in keys for d in random.sample(days, 4)]
     facts = [(number, random.choice([*keys, "d"]), random.choice(days)) for number in range(200)]
 
     latest, totals = [], []
     for fact in facts:
         _, key, on = fact
-        earlier = sorted((d, v) for k, d, v in timeline if key and k == key and d and on and d <= on)
+        history = [(d, v) for k, d, v in timeline if key and k == key and d]
+        earlier = sorted((d, v) for d, v in history if on and d <= on)
         latest.append((*fact, earlier[-1][1] if earlier else None))
         totals.append((*fact, sum(value or 0 for _, value in earlier) or None))
 
@@ -90,7 +92,7 @@ def test_asof_joins_equal_a_search_of_all_rows(spark):
 @pytest.mark.usefixtures("shuffled")
 def test_asof_join_spreads_the_facts_of_one_key_and_day(spark):
     day = date(2024, 1, 1)
-    facts = make_frame(spark, "id long, key string, asked date", [(n, "a", day) for n in range(999)])
+    facts = spark.range(999).withColumns({"key": F.lit("a"), "asked": F.lit(day)})
     timeline = make_frame(spark, "key string, day date, value long", [("a", day, 1)])
     assert largest_share(asof_join(facts, timeline, ["key"], "asked", "id")) < 0.4
 

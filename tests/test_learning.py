@@ -1,4 +1,4 @@
-"""Learned results are judged on rows that they did not learn from."""
+"""Learned results are measured on rows that they did not learn from."""
 
 from datetime import date, timedelta
 
@@ -111,7 +111,7 @@ def test_segments_are_stable_and_tight(spark, warehouse):
 @pytest.mark.parametrize("kinds", [0, 1, 2])
 def test_few_kinds_of_customer_give_few_segments(spark, kinds):
     rows = [(f"{kind}{copy}", kind, 0, copy) for kind in range(kinds) for copy in (None, -5.0, 0.0)]
-    schema = "customer_id string, lead_count long, conversion_count long, total_active_premium double"
+    schema = "customer_id string, lead_count int, conversion_count int, total_active_premium double"
     segmented = segment_customers(make_frame(spark, schema, rows))
     assert len(set(rows_of(segmented, "segment"))) == kinds
 

@@ -100,5 +100,6 @@ def test_reach_without_equals_walking_the_chain(spark, dense_states):
     counts = [(*step, count) for step, count in steps.items()]
     frame = make_frame(spark, "origin string, target string, count long", counts)
     found = reach_without(frame, "start", "goal", dense_states)
-    expected = [(s, chance_of_reaching(steps), chance_of_reaching(steps, avoiding=s)) for s in states]
+    overall = chance_of_reaching(steps)
+    expected = [(state, overall, chance_of_reaching(steps, avoiding=state)) for state in states]
     assert_same_rows(rows_of(found, "state", "reach", "reach_without"), expected)

@@ -44,7 +44,7 @@ def test_a_broken_mart_blocks_all_three_and_raises_an_alert(
 
     after = warehouse.snapshot()
     assert published_run(after) == "good" and mart_folders(warehouse) == published
-    assert rows_of(after[ALERTS]) == [("bad", "mart_customer", "customers_unique", 1)]
+    assert rows_of(after[ALERTS]) == [("bad", "customers_unique", "mart_customer", 1)]
     assert after[CHECK_RESULTS].count() == 24
 
 
@@ -85,8 +85,8 @@ def test_a_stopped_build_resumes_from_stored_state_alone(spark, warehouse, odd_d
     resumed = ResumableBuild(warehouse, "no longer there", "run", on_stored=stored.append)
     resumed.attempt()
     assert stored == MARTS
-    failures = resumed.run_log().where("outcome = 'failed'")
-    assert rows_of(failures, "run_id", "stage", "error") == [("run", "marts", "OSError('disk full')")]
+    failures = rows_of(resumed.run_log().where("outcome = 'failed'"), "run_id", "stage", "error")
+    assert failures == [("run", "marts", "OSError('disk full')")]
     for name in MARTS:
         assert_matches_sql(warehouse.snapshot()[name], plain_sql(name), odd_dir)
 

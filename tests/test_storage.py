@@ -15,7 +15,8 @@ from tests.support import rows_of
 
 def test_a_table_with_wrong_columns_is_refused(spark, tmp_path):
     spark.range(1).selectExpr("'7' AS lead_id").write.parquet(f"{tmp_path}/leads.parquet")
-    with pytest.raises(SchemaMismatch, match="lead_id should be bigint but is string; email .* missing"):
+    complaint = "lead_id should be bigint but is string; email .* missing"
+    with pytest.raises(SchemaMismatch, match=complaint):
         read_table(spark, str(tmp_path), "leads")
 
 

@@ -14,6 +14,7 @@ from tests.support import arrow_table, assert_matches_sql, assert_same_rows, row
 
 NOON = datetime(2025, 3, 25, 12)
 HOUR = timedelta(hours=1)
+WEEKS = timedelta(weeks=5)
 
 
 class Landing:
@@ -125,11 +126,11 @@ def test_a_replayed_batch_is_attributed_once(landing, run, crash_after_commit, c
 
 
 def test_a_replayed_batch_counts_once_in_its_hour(landing, run, crash_after_commit):
-    landing.drop("conversion_feed", [contract_record(1, NOON), contract_record(2, NOON + 900 * HOUR)])
+    landing.drop("conversion_feed", [contract_record(1, NOON), contract_record(2, NOON + WEEKS)])
     crash_after_commit(jobs.stream_quality_windows)
     landing.drop("conversion_feed", [contract_record(3, NOON + HOUR / 2, conversion_id=None)])
     counts = rows_of(run(jobs.stream_quality_windows), "window_start", "row_count", "missing_ids")
-    assert counts == [(NOON, 2, 1), (NOON + 900 * HOUR, 1, 0)]
+    assert counts == [(NOON, 2, 1), (NOON + WEEKS, 1, 0)]
 
 
 def test_a_late_record_moves_the_start_of_a_conflict(landing, run):
@@ -137,7 +138,7 @@ def test_a_late_record_moves_the_start_of_a_conflict(landing, run):
     assert run(jobs.stream_lead_conflicts).isEmpty()
     landing.drop("lead_feed", [lead_record(3, NOON + HOUR, "mail")])
     assert rows_of(run(jobs.stream_lead_conflicts)) == [(1, "source", 2, NOON + HOUR)]
-    landing.drop("lead_feed", [lead_record(4, NOON - 900 * HOUR, "")])
+    landing.drop("lead_feed", [lead_record(4, NOON - WEEKS, "")])
     assert rows_of(run(jobs.stream_lead_conflicts)) == [(1, "source", 3, NOON)]
 
 
@@ -150,7 +151,7 @@ def test_direct_matches_reach_exactly_one_week_either_way(landing, run):
     assert rows_of(run(jobs.stream_direct_matches)) == [(1, 1, 10, 1, 5), (2, 1, 10, 1, 5)]
 
 
-def test_each_direct_match_is_made_once_whichever_side_lands_first(landing, run, crash_after_commit):
+def test_each_match_is_made_once_whichever_side_lands_first(landing, run, crash_after_commit):
     for record_id, attempt in [(1, crash_after_commit), (2, run)]:
         landing.drop("lead_feed", [lead_record(record_id, NOON)])
         landing.drop("conversion_feed", [contract_record(record_id, NOON)])
