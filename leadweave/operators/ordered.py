@@ -1,5 +1,6 @@
 """Ordered window functions for keys too large for one task."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -72,19 +73,28 @@ class SplitWindow:
 def exact_quantiles(rows: DataFrame, column: str, **fractions: float) -> DataFrame:
     """One row with the named, linearly interpolated quantiles of the non-null values.
 
-    Spark's ``percentile`` gathers all distinct values in one task. Here they stay range
-    partitioned, and a running count finds the two values around each wanted position.
+    Spark's ``percentile`` gathers all distinct values in one task. Here they are cut into ranges,
+    whose sizes tell in which of them each wanted position lies, and only those are searched.
     """
-    window = SplitWindow(keys=[], order=[column])
-    histogram = window.cut(rows.dropna(subset=[column]).groupBy(column).count())
-    last_index = (histogram.agg(F.sum("count")).first()[0] or 0) - 1
+    histogram = rows.dropna(subset=[column]).groupBy(column).count()
+    blocks = SplitWindow(keys=[], order=[column]).cut(histogram)
+    sizes = sorted(blocks.groupBy("_block").sum("count").collect())
+    last_index = sum(size for _, size in sizes) - 1
+    searched = set()
 
     def value_at(index: int) -> Column:
-        return F.min(F.when(F.col("_seen") > index, F.col(column)))
+        for block, size in sizes:
+            if index < size:
+                searched.add(block)
+                reached = (F.col("_block") == block) & (F.col("_seen") > index)
+                return F.min(F.when(reached, F.col(column)))
+            index -= size
+        return F.lit(None).cast("double")
 
     quantiles = []
     for name, fraction in fractions.items():
-        index, weight = divmod(fraction * last_index, 1)
-        below, above = value_at(int(index)), value_at(min(int(index) + 1, last_index))
-        quantiles.append((below + (above - below) * weight).alias(name))
-    return window.with_running_sum(histogram, "_seen", F.col("count")).agg(*quantiles)
+        position = fraction * last_index
+        below, above = value_at(math.floor(position)), value_at(math.ceil(position))
+        quantiles.append((below + (above - below) * (position % 1)).alias(name))
+    seen = F.sum("count").over(Window.partitionBy("_block").orderBy(column))
+    return blocks.where(F.col("_block").isin(searched)).withColumn("_seen", seen).agg(*quantiles)

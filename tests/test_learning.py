@@ -118,7 +118,7 @@ def test_few_kinds_of_customer_give_few_segments(spark, kinds):
 
 def test_suggestions_find_the_hidden_leads_of_direct_matches(models):
     direct = models["conversion_attribution"].where("match_method = 'lead_id'").collect()
-    hidden = {row.conversion_id: row.lead_id for row in direct[::10]}
+    hidden = {row.conversion_id: row.lead_id for row in sorted(direct)[::10]}
     without_id = list(hidden)[::2]
     # Made-up damage: a typo in every hidden match's email, and the loss of half their lead ids.
     is_hidden, email = F.col("conversion_id").isin(list(hidden)), F.col("email_normalized")
