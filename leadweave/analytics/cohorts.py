@@ -31,14 +31,11 @@ def subtotals(lead_mart: DataFrame) -> DataFrame:
 
     The ``all_*`` flags tell a totalled dimension from a null value of it.
     """
-    per_customer = with_cohort(lead_mart).groupBy(*COHORT, "customer_id").agg(*cohort_totals())
+    flags = [(F.grouping(name) == 1).alias(flag) for name, flag in _TOTALLED.items()]
     return (
-        per_customer.cube(*COHORT)
-        .agg(
-            *[(F.grouping(name) == 1).alias(flag) for name, flag in _TOTALLED.items()],
-            *[F.sum(name).alias(name) for name in COHORT_COUNTS],
-            F.count_distinct("customer_id").alias("customer_count"),
-        )
+        with_cohort(lead_mart)
+        .cube(*COHORT)
+        .agg(*flags, *cohort_totals(), F.count_distinct("customer_id").alias("customer_count"))
         .select(*_TOTALLED.values(), *COHORT, *COHORT_COUNTS, "customer_count")
         .withColumn("conversion_rate", F.col("converted_lead_count") / F.col("lead_count"))
     )

@@ -63,7 +63,7 @@ def learn_probability(examples: DataFrame, baseline_by: Sequence[str]) -> Learne
         examples,
         rate,
         lambda rows: GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=_IMAGINED_ROWS / rows, tol=1e-4
+            family="binomial", weightCol="weight", regParam=_IMAGINED_ROWS / rows, tol=1e-2
         ),
     )
     known = F.coalesce("prediction", F.lit(0.5))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.operators.joins import lookup
+from leadweave.sources.scratch import materialize
 
 _COARSE_WIDTH = 8
 
@@ -11,38 +12,38 @@ _COARSE_WIDTH = 8
 def one_edit_pairs(queries: DataFrame, query: str, known: DataFrame, candidate: str) -> DataFrame:
     """The pairs of rows whose texts differ by one inserted, deleted or replaced code point.
 
-    ``query`` and ``candidate`` name a column of distinct, non-empty texts in each frame; the frames
+    ``query`` and ``candidate`` name a column of distinct texts in each frame; the frames
     share no column name. Two such texts are equal outside any window that covers the edit, so they
     are joined on a hash of what lies outside. Wide windows go first: they cost few keys per known
     text and rule out nearly all of them. Only the windows that survive are narrowed to single
     characters, where the alphabet bounds how many texts can share a key.
     """
-    wide_starts = F.sequence(F.lit(0), F.length(candidate) - 1, F.lit(_COARSE_WIDTH))
-    windows = known.withColumn("_start", F.explode(wide_starts))
+    probes = _wide_windows(queries, query).withColumn("_growth", F.explode(F.lit([-1, 0, 1])))
+    probes = probes.withColumn("_key", _outside(query, _COARSE_WIDTH + F.col("_growth")))
+    windows = _wide_windows(known, candidate)
     windows = windows.withColumn("_key", _outside(candidate, F.lit(_COARSE_WIDTH)))
-    wanted = _probes(queries, query, _COARSE_WIDTH).select("_key").distinct()
-    suspects = lookup(windows, wanted, ["_key"], "semi")
+    windows = materialize(lookup(windows, probes.select("_key").distinct(), ["_key"], "semi"))
+    probes = lookup(probes, windows.select("_key").distinct(), ["_key"], "semi")
 
-    last_start = F.least(F.col("_start") + _COARSE_WIDTH, F.length(candidate)) - 1
+    # Spark's size estimates ignore explosions, so it must not choose to broadcast here.
     return (
-        suspects.withColumn("_start", F.explode(F.sequence("_start", last_start)))
-        .withColumn("_key", _outside(candidate, F.lit(1)))
-        # Spark's size estimates ignore explosions, so it must not choose to broadcast here.
-        .join(_probes(queries, query, 1).hint("merge"), "_key")
+        _narrowed(windows, candidate, F.lit(1))
+        .join(_narrowed(probes, query, 1 + F.col("_growth")).hint("merge"), "_key")
         .where(F.levenshtein(query, candidate, 1) == 1)
         .select(*queries.columns, *known.columns)
         .distinct()
     )
 
 
-def _probes(queries: DataFrame, text: str, width: int) -> DataFrame:
-    """The keys under which a known text would stand if the edit lay in one of its windows."""
-    starts = F.sequence(F.lit(0), F.length(text), F.lit(width))
-    return (
-        queries.withColumn("_start", F.explode(starts))
-        .withColumn("_width", F.explode(F.lit([width - 1, width, width + 1])))
-        .select(*queries.columns, _outside(text, F.col("_width")).alias("_key"))
-    )
+def _wide_windows(rows: DataFrame, text: str) -> DataFrame:
+    starts = F.sequence(F.lit(0), F.length(text), F.lit(_COARSE_WIDTH))
+    return rows.withColumn("_start", F.explode(starts))
+
+
+def _narrowed(windows: DataFrame, text: str, width: Column) -> DataFrame:
+    last_start = F.least(F.col("_start") + _COARSE_WIDTH - 1, F.length(text))
+    narrow = windows.withColumn("_start", F.explode(F.sequence("_start", last_start)))
+    return narrow.withColumn("_key", _outside(text, width))
 
 
 def _outside(text: str, width: Column) -> Column:

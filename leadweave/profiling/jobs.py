@@ -13,7 +13,7 @@ from leadweave.profiling.column_types import infer_column_types
 from leadweave.profiling.conflicts import conflicting_values
 from leadweave.profiling.findings import count_findings
 from leadweave.session import run_together
-from leadweave.sources.exports import read_record_lines
+from leadweave.sources.exports import read_lines
 from leadweave.sources.tables import read_table, read_tables
 from leadweave.sources.warehouse import Warehouse
 
@@ -162,7 +162,7 @@ def fanout_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_column_types(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Infer each CSV file's column types from all its values, to show drift between deliveries."""
-    return infer_column_types(read_record_lines(spark, csv_dir))
+    return infer_column_types(read_lines(spark, [csv_dir]))
 
 
 def approx_distinct_customers(

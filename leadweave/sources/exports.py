@@ -22,8 +22,8 @@ BAD_ID = "bad_id"
 
 _MALFORMED = "_malformed"
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED}
-# No line holds a carriage return, so with these the CSV reader drops headers and keeps lines whole.
-_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "", "recursiveFileLookup": "true"}
+# A scan partition holds a few dozen blocks at most, and each block needs one short row.
+_MAX_PARTITIONS_TO_BROADCAST = 20_000
 
 
 class Load(NamedTuple):
@@ -37,68 +37,76 @@ def load_exports(draft: Draft, folder: str, tables: Sequence[str] = EXPORTED_TAB
     """Replace ``raw_<table>`` and its quarantine ``rejected_<table>`` from a folder's files."""
     loaded = {}
     for table in tables:
-        load = read_exports(draft.spark, folder, table)
-        loaded |= {f"raw_{table}": load.accepted, f"rejected_{table}": load.rejected}
+        accepted, rejected = parse_lines(read_lines(draft.spark, [folder], f"{table}_*"), table)
+        loaded |= {f"raw_{table}": accepted.drop("line_no"), f"rejected_{table}": rejected}
     draft.replace(**loaded)
 
 
-def read_exports(spark: SparkSession, folder: str, table: str) -> Load:
-    """Parse a table's files anywhere under ``folder``, keeping each line's ``file_name``."""
-    return _parse(read_record_lines(spark, folder, f"{table}_*"), table)
-
-
 def parse_lines(lines: DataFrame, table: str) -> Load:
-    """Parse a table's numbered lines, keeping each one's ``file_name`` and ``line_no``."""
-    records = lines.where(F.col("file_name").startswith(f"{table}_") & (F.col("line_no") > 1))
-    return _parse(records, table)
+    """Parse a table's lines by its declared schema, keeping ``file_name`` and ``line_no``."""
+    types = COLUMN_TYPES[table]
+    ids = {name: parse_integer(F.col(name)) for name, kind in types.items() if kind == "bigint"}
+    reason = F.when(~has_all_fields(), WRONG_FIELD_COUNT)
+    for name, number in ids.items():
+        reason = reason.when(F.col(name).isNotNull() & number.isNull(), BAD_ID)
 
+    def checked(rows: DataFrame) -> DataFrame:
+        own = rows.where(F.col("file_name").startswith(f"{table}_"))
+        return split_lines(own, list(types)).withColumn("reason", reason)
 
-def read_record_lines(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """``file_name`` and ``line_text`` of the lines below the header, in files matching a glob."""
-    reader = spark.read.options(**_WHOLE_LINES, pathGlobFilter=names).schema("line_text string")
-    return reader.csv(folder).select(_file_name(), "line_text")
+    # Most lines plainly fit, and need not be parsed a second time in search of rejects.
+    plain = ",".join("[0-9]{0,18}" if name in ids else '[^",]*' for name in types)
+    doubtful = lines.where(~F.col("line_text").rlike(rf"\A{plain}\z"))
+    place = ["file_name", "line_no"]
+    return Load(
+        checked(lines).where(F.isnull("reason")).withColumns(ids).select(*place, *types),
+        checked(doubtful).where(F.isnotnull("reason")).select(*place, "line_text", "reason"),
+    )
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``path`` of the non-empty files under ``folder``, without reading them."""
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return listing.select(_file_name(), "path")
+    return listing.select(_decoded(F.col("_metadata.file_name")).alias("file_name"), "path")
 
 
-def read_numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line of some files as ``file_name``, ``line_no`` (from 1) and ``line_text``.
+def read_lines(spark: SparkSession, paths: Sequence[str], names: str = "*") -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line_text`` of the files at or under ``paths``.
 
-    Large files are read in blocks by many tasks. One pass counts each block's lines, which tells
-    the second where the block's numbering starts, so no file has to go through a single task.
+    ``names`` is a glob for the file names. Large files are read in blocks by many tasks. A quick
+    pass counts each block's lines, which tells the second where the block's numbering starts, so no
+    file has to go through a single task.
     """
     literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    lines = spark.read.text(literal_paths).select(
-        _file_name(),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
+    text = spark.read.text(literal_paths, pathGlobFilter=names, recursiveFileLookup=True)
+    block = ["file_path", "file_block_start"]
+    lines = text.select(
+        *[f"_metadata.{name}" for name in block],
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
-    block = ["file_path", "file_block_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    shifts = (
+    blocks = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*block, (lines_so_far - F.col("last_serial")).alias("shift"))
+        .withColumn("shift", lines_so_far - F.col("last_serial"))
+        .withColumn("file_name", _decoded(F.substring_index("file_path", "/", -1)))
     )
+    if text.rdd.getNumPartitions() <= _MAX_PARTITIONS_TO_BROADCAST:
+        blocks = F.broadcast(blocks)
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, block, "left").select("file_name", line_no, "line_text")
+    return lines.join(blocks, block).select("file_name", line_no, "line_text")
 
 
 def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Split each line that isn't blank into one text column per name. Empty fields are null."""
+    """Split the lines that aren't headers or blank into named text columns, null where empty."""
     schema = ", ".join(f"{name} string" for name in [*names, _MALFORMED])
     # As a generator, the parse isn't repeated inside every filter on its fields.
     fields = F.inline(F.array(F.from_csv("line_text", schema, _DIALECT)))
     # Spark takes an opening quote for data if the line is cut off right behind it.
     last = F.col(names[-1])
     is_only_opened = F.col("line_text").endswith(',"') & last.eqNullSafe('"')
-    split = lines.where(F.trim("line_text") != "").select("*", fields)
+    split = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != "")).select("*", fields)
     return split.withColumn(names[-1], F.when(~is_only_opened, last))
 
 
@@ -107,20 +115,6 @@ def has_all_fields() -> Column:
     return F.col(_MALFORMED).isNull()
 
 
-def _file_name() -> Column:
+def _decoded(name: Column) -> Column:
     """Spark reports names percent-encoded, with a plus standing for itself."""
-    return F.url_decode(F.regexp_replace("_metadata.file_name", "[+]", "%2B")).alias("file_name")
-
-
-def _parse(lines: DataFrame, table: str) -> Load:
-    types = COLUMN_TYPES[table]
-    ids = {name: parse_integer(F.col(name)) for name, kind in types.items() if kind == "bigint"}
-    reason = F.when(~has_all_fields(), WRONG_FIELD_COUNT)
-    for name, number in ids.items():
-        reason = reason.when(F.col(name).isNotNull() & number.isNull(), BAD_ID)
-    checked = split_lines(lines, list(types)).withColumn("reason", reason)
-    place = lines.drop("line_text").columns
-    return Load(
-        accepted=checked.where(F.col("reason").isNull()).withColumns(ids).select(*place, *types),
-        rejected=checked.where(F.col("reason").isNotNull()).select(*place, "line_text", "reason"),
-    )
+    return F.url_decode(F.regexp_replace(name, "[+]", "%2B"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.operators.joins import lookup
-from leadweave.sources.exports import list_files, read_numbered_lines
+from leadweave.sources.exports import list_files, read_lines
 from leadweave.sources.warehouse import Draft, Snapshot, Warehouse
 
 RAW_LINES = "raw_lines"
@@ -21,7 +21,7 @@ def read_new_files(snapshot: Snapshot, folder: str) -> DataFrame:
     """The numbered lines of the files under ``folder`` that aren't loaded. No other is opened."""
     files = list_files(snapshot.spark, folder).withColumnRenamed("file_name", "source_file")
     new_files = unseen(snapshot, LOADED_FILES, files, "source_file")
-    return read_numbered_lines(snapshot.spark, [row.path for row in new_files.collect()])
+    return read_lines(snapshot.spark, [row.path for row in new_files.collect()])
 
 
 def append_new_files(

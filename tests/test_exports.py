@@ -8,7 +8,7 @@ from leadweave.plain_sql import plain_sql
 from leadweave.plans.jobs import build_marts_from_csv
 from leadweave.profiling.jobs import infer_csv_column_types
 from leadweave.sources import jobs
-from leadweave.sources.exports import read_numbered_lines
+from leadweave.sources.exports import read_lines
 from leadweave.sources.raw_layer import LOADED_FILES, RAW_LINES
 from leadweave.sources.warehouse import Draft
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -37,6 +37,8 @@ def test_a_load_stores_good_lines_and_quarantines_bad_ones(
     accepted = f"SELECT * EXCLUDE (line_no) FROM ({plain_sql(f'exported_{table}')})"
     assert_matches_sql(loaded_again, accepted, odd_dir)
 
+    rejected = f"FROM ({plain_sql('csv_rejected_lines')}) WHERE file_name LIKE '{table}%'"
+    assert_matches_sql(warehouse.snapshot()[f"rejected_{table}"], rejected, odd_dir)
     reasons = dict(rows_of(warehouse.snapshot()[f"rejected_{table}"], "line_text", "reason"))
     assert reasons["1.0,2,c,d,e,f"] == "bad_id"
     assert reasons['1,2,"cut, short'] == reasons["1,2,3,4,5,6,7"] == "field_count"
@@ -79,7 +81,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     paths = [tmp_path / "long[1].csv", tmp_path / "short.csv"]
     for path, size in zip(paths, [2000, 2]):
         path.write_text("".join(f"{number + 1}\n" for number in range(size)))
-    lines = read_numbered_lines(spark, list(map(str, paths))).collect()
+    lines = read_lines(spark, list(map(str, paths))).collect()
     assert len(lines) == 2002
     assert all(line.line_no == int(line.line_text) for line in lines)
 
