@@ -108,11 +108,12 @@ def _with_similar_leads(contracts: DataFrame, leads: DataFrame) -> DataFrame:
         .agg(F.max("suggested_lead_id").alias("suggested_lead_id"), F.count("*").alias("so_far"))
         .withColumn("so_far", F.sum("so_far").over(up_to_day(kind)))
     )
-    kinds = similar.join(timeline.select(*kind).distinct(), "lead_email")
+    kinds = similar.join(timeline.groupBy(*kind).agg(F.min("day").alias("first_day")), "lead_email")
     bands = (
         lookup(contracts, kinds, ["email_normalized"], "inner")
         .withColumn("shortest_lag", F.explode(F.lit([2**band - 1 for band in range(_LAG_BANDS)])))
         .withColumn("band_end", F.date_sub("signed_date", "shortest_lag"))
+        .where(F.col("band_end") >= F.col("first_day"))
     )
     by_lag = Window.partitionBy("conversion_id", *kind).orderBy("shortest_lag")
     return (

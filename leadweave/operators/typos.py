@@ -12,11 +12,11 @@ _COARSE_WIDTH = 8
 def one_edit_pairs(queries: DataFrame, query: str, known: DataFrame, candidate: str) -> DataFrame:
     """The pairs of rows whose texts differ by one inserted, deleted or replaced code point.
 
-    ``query`` and ``candidate`` name a column of distinct texts in each frame; the frames
-    share no column name. Two such texts are equal outside any window that covers the edit, so they
-    are joined on a hash of what lies outside. Wide windows go first: they cost few keys per known
-    text and rule out nearly all of them. Only the windows that survive are narrowed to single
-    characters, where the alphabet bounds how many texts can share a key.
+    ``query`` and ``candidate`` name a column of distinct texts in each frame; the frames share no
+    column name. Two such texts are equal outside any window that covers the edit, once the query's
+    window is allowed to be one longer or shorter. So they are joined on a hash of what lies
+    outside. Wide windows go first: they cost few keys per text and rule out nearly all. Only those
+    that survive are narrowed to one character, where the alphabet bounds how many share a key.
     """
     probes = _wide_windows(queries, query).withColumn("_growth", F.explode(F.lit([-1, 0, 1])))
     probes = probes.withColumn("_key", _outside(query, _COARSE_WIDTH + F.col("_growth")))
