@@ -11,6 +11,7 @@ Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # A build compiles more classes than the default cache holds, and streams repeat it per batch.
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -34,9 +34,14 @@ class Load(NamedTuple):
 
 
 def load_exports(draft: Draft, folder: str, tables: Sequence[str] = EXPORTED_TABLES) -> None:
-    """Replace ``raw_<table>`` and its quarantine ``rejected_<table>`` from a folder's files."""
+    """Replace ``raw_<table>`` and its quarantine ``rejected_<table>`` from a folder's files.
+
+    A folder without any file of a table is taken for a mistake if it would wipe out stored rows.
+    """
     loaded = {}
     for table in tables:
+        if f"raw_{table}" in draft and not draft[f"raw_{table}"].isEmpty():
+            _require_files(draft.spark, folder, table)
         accepted, rejected = parse_lines(read_lines(draft.spark, [folder], f"{table}_*"), table)
         loaded |= {f"raw_{table}": accepted.drop("line_no"), f"rejected_{table}": rejected}
     draft.replace(**loaded)
@@ -115,6 +120,11 @@ def has_all_fields() -> Column:
     return F.col(_MALFORMED).isNull()
 
 
+def _require_files(spark: SparkSession, folder: str, table: str) -> None:
+    if list_files(spark, folder).where(F.col("file_name").startswith(f"{table}_")).isEmpty():
+        raise FileNotFoundError(f"No {table}_* file under {folder}; the stored table is kept.")
+
+
 def _decoded(name: Column) -> Column:
     """Spark reports names percent-encoded, with a plus standing for itself."""
     return F.url_decode(F.regexp_replace(name, "[+]", "%2B"))

@@ -41,6 +41,7 @@ def local_session() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "Europe/Vienna",
         "spark.sql.shuffle.partitions": "8",

@@ -53,6 +53,13 @@ def test_values_are_loaded_as_written(spark, tmp_path):
     ]
 
 
+def test_a_folder_without_files_does_not_wipe_the_table(spark, warehouse, csv_dir, empty_dir):
+    loaded = jobs.load_leads_csv(spark, str(csv_dir), warehouse.root).count()
+    with pytest.raises(FileNotFoundError):
+        jobs.load_leads_csv(spark, empty_dir, warehouse.root)
+    assert warehouse.snapshot()["raw_leads"].count() == loaded
+
+
 def test_the_whole_build_runs_from_files(spark, warehouse, csv_dir, odd_dir):
     (csv_dir / "leads_twice.csv").write_bytes((csv_dir / "leads_2023.csv").read_bytes())
     sql = (
