@@ -16,6 +16,7 @@ from leadweave.sources.scratch import materialize
 # Source states carry a prefix, so that no source name can be taken for one of the two ends.
 _START, _SUCCESS, _SOURCE_PREFIX = "start", "success", "source:"
 _NO_EFFECT = 1e-9
+_EMAIL_DAY = ["email_normalized", "day"]
 
 
 def touch_credit(leads: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -25,10 +26,9 @@ def touch_credit(leads: DataFrame, conversions: DataFrame) -> DataFrame:
     paired. Each day's conversions divide their credit by the leads so far, and each lead collects
     the shares of its own and all later days. Windows see one row per email and day.
     """
-    day = ["email_normalized", "day"]
     touches = (
         matchable_leads(leads)
-        .groupBy(*day, label_or_unknown("source"))
+        .groupBy(*_EMAIL_DAY, label_or_unknown("source"))
         .agg(
             F.count("*").alias("touches"),
             F.min("lead_id").alias("first_id"),
@@ -40,27 +40,9 @@ def touch_credit(leads: DataFrame, conversions: DataFrame) -> DataFrame:
         .select("email_normalized", F.col("signed_date").alias("day"), "conversion_id")
         .dropna()
     )
-    days = stack([touches, signings]).groupBy(*day).agg(
-        F.count("conversion_id").alias("signings"),
-        F.sum("touches").alias("touches"),
-        F.min_by("source", "first_id").alias("first_source"),
-        F.max_by("source", "last_id").alias("last_source"),
-    )
-
-    so_far = up_to_day(["email_normalized"])
-    from_here = up_to_day(["email_normalized"]).orderBy(F.desc("day"))
-    until_next_touch = Window.partitionBy("email_normalized", "touches_so_far")
-    earned = days.withColumn("touches_so_far", F.sum("touches").over(so_far)).select(
-        *day,
-        F.when(F.col("touches") == F.col("touches_so_far"), F.col("first_source")).alias("opener"),
-        "last_source",
-        F.sum("signings").over(from_here).alias("as_first"),
-        F.sum("signings").over(until_next_touch).alias("as_last"),
-        F.sum(F.col("signings") / F.col("touches_so_far")).over(from_here).alias("per_touch"),
-    )
     source = F.col("source")
     return (
-        touches.join(earned.where(F.col("as_first") > 0), day)
+        touches.join(_credit_by_day(touches, signings), _EMAIL_DAY)
         .groupBy(source)
         .agg(
             sum_where(source == F.col("opener"), "as_first").alias("first_touch"),
@@ -97,6 +79,35 @@ def removal_effects(lead_mart: DataFrame) -> DataFrame:
     )
 
 
+def _credit_by_day(touches: DataFrame, signings: DataFrame) -> DataFrame:
+    """What the leads of an email and day earn, for the days that some signing follows.
+
+    ``as_first`` goes to the ``opener``, which only the email's first day has. ``as_last`` goes to
+    the day's ``last_source``, and ``per_touch`` to each of its leads.
+    """
+    days = (
+        stack([touches, signings])
+        .groupBy(*_EMAIL_DAY)
+        .agg(
+            F.count("conversion_id").alias("signings"),
+            F.sum("touches").alias("touches"),
+            F.min_by("source", "first_id").alias("first_source"),
+            F.max_by("source", "last_id").alias("last_source"),
+        )
+        .withColumn("touches_so_far", F.sum("touches").over(up_to_day(["email_normalized"])))
+    )
+    from_here = up_to_day(["email_normalized"]).orderBy(F.desc("day"))
+    until_next_touch = Window.partitionBy("email_normalized", "touches_so_far")
+    return days.select(
+        *_EMAIL_DAY,
+        F.when(F.col("touches") == F.col("touches_so_far"), F.col("first_source")).alias("opener"),
+        "last_source",
+        F.sum("signings").over(from_here).alias("as_first"),
+        F.sum("signings").over(until_next_touch).alias("as_last"),
+        F.sum(F.col("signings") / F.col("touches_so_far")).over(from_here).alias("per_touch"),
+    ).where(F.col("as_first") > 0)
+
+
 def _steps(arrivals: DataFrame) -> DataFrame:
     """All moves of the chain. A visit that neither converted nor moved on ended in failure."""
     moves = [

@@ -1,10 +1,10 @@
-"""Jobs that bring CSV exports in."""
+"""Jobs that bring CSV exports in, and that look after an output folder."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadweave.operators.rows import stack
+from leadweave.operators.rows import literal_rows, stack
 from leadweave.sources.exports import EXPORTED_TABLES, load_exports, parse_lines
 from leadweave.sources.raw_layer import append_new_files, read_new_files
 from leadweave.sources.tables import read_table
@@ -41,6 +41,25 @@ def csv_rejected_lines(
     return Warehouse(spark, output_dir).store(rejected_lines=rejected)["rejected_lines"]
 
 
+def list_tables(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List the folders of each current table. A table's other folders are superseded."""
+    snapshot = Warehouse(spark, output_dir).snapshot()
+    folders = [
+        {"table_name": name, "folder": folder}
+        for name in snapshot
+        for folder in snapshot.folders(name)
+    ]
+    return literal_rows(spark, folders, "table_name string, folder string")
+
+
+def compact_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Rewrite a table that many appends have scattered over small folders, keeping its rows."""
+    draft = Warehouse(spark, output_dir).draft()
+    draft.compact(table)
+    draft.commit()
+    return draft[table]
+
+
 def _load(warehouse: Warehouse, csv_dir: str, table: str) -> DataFrame:
     draft = warehouse.draft()
     load_exports(draft, csv_dir, [table])

@@ -11,7 +11,7 @@ time; a commit based on an outdated one is refused.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -48,6 +48,9 @@ class Snapshot:
             for name, entry in commit.get("tables", {}).items()
         }
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
@@ -77,6 +80,8 @@ class Draft(Snapshot):
 
         Values must be plain enough for a folder name. A part without rows is removed.
         """
+        if not self._is_in_parts(name):
+            raise ValueError(f"{name} is not stored in parts.")
         folder = self._new_folder(name)
         chosen = rows.withColumn("part", part).where(part.isin(parts))
         chosen.repartition("part").write.partitionBy("part").parquet(folder)
@@ -85,6 +90,11 @@ class Draft(Snapshot):
         written = [f"{folder}/part={row.part}" for row in filled.collect()]
         self._tables[name] = _Stored(rows.schema.jsonValue(), kept + written)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table into one folder. One that is stored in parts keeps its layout."""
+        if not self._is_in_parts(name):
+            self.replace(**{name: self[name]})
+
     def adopt(self, built: Snapshot, names: Iterable[str]) -> None:
         """Take over tables from one of this warehouse's areas, without copying them."""
         self._tables.update({name: built._tables[name] for name in names})
@@ -111,6 +121,9 @@ class Draft(Snapshot):
         self._tables[name] = _Stored(rows.schema.jsonValue(), [*kept, folder])
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _is_in_parts(self, name: str) -> bool:
+        return all(folder.rpartition("/")[2].startswith("part=") for folder in self.folders(name))
+
     def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid4().hex}"
 

@@ -19,7 +19,7 @@ from leadweave.incremental.marts import (
 from leadweave.incremental.records import store_history
 from leadweave.models.attribution import MATCH_COLUMNS, attribute_conversions
 from leadweave.models.marts import rate_cohorts
-from leadweave.models.resolution import lead_attribute_values
+from leadweave.models.resolution import LEAD_ATTRIBUTES, lead_attribute_values
 from leadweave.models.staging import stage_conversions, stage_leads
 from leadweave.operators.joins import lookup
 from leadweave.operators.rows import literal_rows, top_per_key
@@ -34,7 +34,7 @@ CONFLICTS = KeyedTable("lead_conflicts", ["lead_id"])
 HOURLY_QUALITY = KeyedTable("hourly_quality", ["window_start", "source_system"])
 ATTRIBUTED = "attributed_records"
 VERSIONS = "contract_versions"
-SIGHTINGS = "lead_value_sightings"
+LEAD_VERSIONS = "lead_versions"
 
 _CONFLICT_SCHEMA = (
     "lead_id bigint, attribute string, value_count bigint, conflict_since timestamp_ntz"
@@ -71,13 +71,16 @@ def track_conflicts(warehouse: Warehouse, lead_records: DataFrame) -> DataStream
     """
     _create_empty(warehouse, CONFLICTS, _CONFLICT_SCHEMA)
 
-    def step(draft: Draft, scratch: Scratch, values: DataFrame) -> None:
-        touched = draft.append(SIGHTINGS, _first_sightings(values)).select("lead_id").distinct()
-        seen = _first_sightings(lookup(draft[SIGHTINGS], touched, ["lead_id"], "semi"))
-        CONFLICTS.replace_keys(draft, touched, _conflicts(scratch.keep(seen)))
+    def step(draft: Draft, scratch: Scratch, records: DataFrame) -> None:
+        delivered = _first_seen(stage_leads(records), *LEAD_ATTRIBUTES)
+        touched = draft.append(LEAD_VERSIONS, delivered).select("lead_id").distinct()
+        versions = lookup(draft[LEAD_VERSIONS], touched, ["lead_id"], "semi")
+        values = lead_attribute_values(versions, carry=["ingested_at"])
+        # A conflict never goes away, so there is nothing to delete.
+        conflicts = scratch.keep(_conflicts(_first_seen(values, "attribute", "value")))
+        CONFLICTS.replace_keys(draft, conflicts, conflicts)
 
-    values = lead_attribute_values(stage_leads(lead_records), carry=["ingested_at"])
-    return to_commits(values, warehouse, CONFLICTS.name, step)
+    return to_commits(lead_records, warehouse, CONFLICTS.name, step)
 
 
 def attribute_on_landing(
@@ -126,9 +129,8 @@ def _create_empty(warehouse: Warehouse, table: KeyedTable, schema: str) -> None:
         draft.commit()
 
 
-def _first_sightings(values: DataFrame) -> DataFrame:
-    first_seen = F.min("ingested_at").alias("ingested_at")
-    return values.groupBy("lead_id", "attribute", "value").agg(first_seen)
+def _first_seen(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy("lead_id", *columns).agg(F.min("ingested_at").alias("ingested_at"))
 
 
 def _conflicts(sightings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from leadweave.sources.jobs import compact_table, list_tables
 from leadweave.sources.scratch import Scratch, shared_folder
 from leadweave.sources.tables import SchemaMismatch, read_table
 from tests.support import rows_of
@@ -77,4 +78,22 @@ def test_parts_are_replaced_and_removed_one_by_one(spark, warehouse):
     untouched = [folder for folder in draft.folders("numbers") if folder.endswith("=0")]
     draft.replace_parts("numbers", spark.range(5, 20, 10), tens, ["1", "2"])
     assert rows_of(draft["numbers"]) == [(0,), (15,)]
+    draft.compact("numbers")
     assert draft.folders("numbers")[:1] == untouched
+
+
+def test_parts_of_a_table_stored_whole_cannot_be_replaced(spark, warehouse):
+    warehouse.store(numbers=spark.range(3))
+    with pytest.raises(ValueError, match="not stored in parts"):
+        warehouse.draft().replace_parts("numbers", spark.range(3), F.lit("0"), ["0"])
+
+
+def test_compaction_keeps_the_rows_and_the_progress_of_streams(spark, warehouse):
+    draft = warehouse.draft()
+    draft.append("numbers", spark.range(1))
+    draft.append("numbers", spark.range(2))
+    draft.last_batches["numbers"] = 7
+    draft.commit()
+    assert rows_of(compact_table(spark, warehouse.root, "numbers")) == [(0,), (0,), (1,)]
+    assert rows_of(list_tables(spark, warehouse.root), "table_name") == [("numbers",)]
+    assert warehouse.snapshot().last_batches == {"numbers": 7}
