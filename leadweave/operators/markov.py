@@ -17,7 +17,7 @@ from leadweave.operators.joins import lookup
 from leadweave.operators.rows import stack
 from leadweave.sources.scratch import Scratch
 
-DENSE_STATES = 500
+DENSE_STATES = 200
 _NEGLIGIBLE = 1e-18
 
 
@@ -70,11 +70,25 @@ def _dense_visits(moves: DataFrame, states: Sequence[str]) -> DataFrame:
         system[index[origin], index[target]] -= weight
     origins, targets = np.indices(system.shape).reshape(2, -1)
     names = pa.array(states)
-    weights = np.linalg.inv(system).clip(min=0).ravel()
+    weights = _invert(system).ravel()
     visits = {"origin": names.take(origins), "target": names.take(targets), "weight": weights}
     return moves.sparkSession.createDataFrame(pa.table(visits))
 
 
+def _invert(system: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination, which needs no pivoting because I - Q is diagonally dominant.
+
+    ``numpy.linalg.inv`` can deadlock in a process that has forked, as one that starts Spark has.
+    """
+    size = len(system)
+    both = np.hstack([system, np.identity(size)])
+    for pivot in range(size):
+        row = both[pivot] / both[pivot, pivot]
+        both -= np.outer(both[:, pivot], row)
+        both[pivot] = row
+    return both[:, size:]
+
+
 def _visits_with_detours(
     scratch: Scratch, moves: DataFrame, core: list[str], rare: DataFrame, start: str
 ) -> DataFrame:
@@ -87,7 +101,7 @@ def _visits_with_detours(
         _times(among_rare, back_to_core),
     )
     folded = _plus(moves.where(leaves_core & enters_core), _times(outward, back_to_core))
-    among_core = _dense_visits(folded, core)
+    among_core = scratch.keep(_dense_visits(folded, core))
 
     to_core = scratch.keep(_times(inward, among_core))
     round_trips = to_core.join(outward.toDF("target", "origin", "back"), ["origin", "target"])

@@ -103,3 +103,11 @@ def test_reach_without_equals_walking_the_chain(spark, dense_states):
     overall = chance_of_reaching(steps)
     expected = [(state, overall, chance_of_reaching(steps, avoiding=state)) for state in states]
     assert_same_rows(rows_of(found, "state", "reach", "reach_without"), expected)
+
+
+def test_reach_without_handles_hundreds_of_states(spark):
+    states = [f"state {number}" for number in range(300)]
+    counts = [(*step, 1) for s in states for step in [("start", s), (s, "goal"), (s, None)]]
+    frame = make_frame(spark, "origin string, target string, count long", counts)
+    found = rows_of(reach_without(frame, "start", "goal"), "state", "reach_without")
+    assert_same_rows(found, [(state, 0.5 * 299 / 300) for state in states])
