@@ -1 +1,8 @@
 """Lead-to-conversion analytics on Spark, from dirty exports to checked and published marts."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks travel with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

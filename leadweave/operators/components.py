@@ -4,6 +4,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,73 +14,80 @@ from pyspark.sql import functions as F
 from leadweave.operators.joins import lookup
 from leadweave.sources.scratch import Scratch, materialize
 
-EDGES_PER_TASK = 1_000_000
+_EDGES_IN_MEMORY = 500_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge (``a``, ``b``) to another with its ``component``.
 
-    Nodes are bigints, and the label is the component's smallest one. In each pass every node merges
-    into the member of its neighbourhood that hashes lowest. That shrinks the graph by a constant
-    factor whatever its shape, so a chain of n links takes O(log n) passes, not n. Once the counted
-    remainder fits ``edges_per_task``, one task finishes it and saves the long tail of tiny passes.
+    Nodes are bigints, and the label is the component's smallest one. A pass deals the edges out by
+    node. Each task merges what it sees connected into the member with the lowest random draw, and
+    the nodes that several tasks saw become the edges of the next pass. That shrinks the graph by a
+    constant factor whatever its shape, so a chain of n links takes O(log n) passes. A hub's edges
+    may be split over any number of tasks.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.keep(_simplify(edges))
         passes = []
-        while edges.count() > edges_per_task:
-            merged = scratch.keep(_choose_representatives(edges, seed=len(passes)))
-            passes.append(merged)
-            half_done = scratch.keep(_relabel(edges, "a", merged).distinct())
-            edges = scratch.keep(_simplify(_relabel(half_done, "b", merged)))
+        edges = edges.where(F.col("a") != F.col("b"))
+        while not passes or not edges.isEmpty():
+            merged = scratch.keep(_contract(edges, seed=len(passes)))
+            passes.append(merged.select("node", "component"))
+            edges = merged.select(F.col("component").alias("a"), F.explode("others").alias("b"))
 
-        labels = _finish_in_one_task(edges)
+        labels = passes.pop()
         for merged in reversed(passes):
-            labels = _relabel(merged, "component", scratch.keep(labels))
-        return materialize(_label_by_smallest(scratch.keep(labels)) if passes else labels)
-
-
-def _simplify(edges: DataFrame) -> DataFrame:
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
-
-
-def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end"))
-        for end in ("a", "b")
-    ]
+            labels = scratch.keep(_relabel(merged, labels))
+        smallest = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
+        return materialize(_relabel(labels, smallest))
+
+
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: the lowest node that each of the nodes 0 to ``size - 1`` is connected to."""
+    root = np.arange(size)
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with one ``component`` that it was merged into, and the ``others``."""
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    # The sort keeps a node's edges together, and makes a repeated task repeat its result.
+    dealt = edges.select(F.inline(both_ways)).hint("rebalance", "a").sortWithinPartitions("a", "b")
+    # Hashing one bigint is a bijection, so a draw identifies its node.
+    drawn = dealt.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    merge = partial(_merge_in_pieces, size=_EDGES_IN_MEMORY)
+    first = F.array_min("roots")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower"))
+        drawn.mapInArrow(merge, "node bigint, root bigint")
         .groupBy("node")
-        .agg(F.min_by("lower.end", "lower.draw").alias("component"))
+        .agg(F.collect_set("root").alias("roots"))
+        .select("node", first.alias("component"), F.array_remove("roots", first).alias("others"))
     )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = lookup(rows, renamed, [column])
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
+def _merge_in_pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield _merge(held)
+            held = []
+    if held:
+        yield _merge(held)
 
-def _label_by_smallest(labels: DataFrame) -> DataFrame:
-    smallest = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return _relabel(labels, "component", smallest)
 
+def _merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    a, b, draw_a, draw_b = (column.to_numpy() for column in pa.Table.from_batches(batches))
+    _, first, ends = np.unique(np.r_[draw_a, draw_b], return_index=True, return_inverse=True)
+    nodes = np.r_[a, b][first]
+    roots = lowest_connected(len(nodes), *ends.reshape(2, -1))
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})
 
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    # A nested function travels by value, so executors don't need this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = lookup(rows, labels.toDF("component", "label"), ["component"])
+    return labelled.select("node", F.coalesce("label", "component").alias("component"))

@@ -56,8 +56,9 @@ def test_exact_quantiles_interpolate(spark, values):
     assert_same_rows(exact_quantiles(rows, "x", **fractions).collect(), [expected])
 
 
-@pytest.mark.parametrize("edges_per_task", [60, 10_000], ids=["contracted", "at once"])
-def test_components_of_a_chain_a_star_and_a_random_graph(spark, edges_per_task):
+@pytest.mark.parametrize("coalesce", ["false", "true"], ids=["many tasks", "few tasks"])
+def test_components_of_a_chain_a_star_and_a_random_graph(spark, configure, coalesce):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     random = Random(3)
     chain = list(pairwise(range(-100, 100)))
     star = [(1100, leaf) for leaf in range(1000, 1200)]
@@ -70,7 +71,7 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, edges_per_task):
         groups.update(dict.fromkeys(merged, merged))
     expected = [(node, min(group)) for node, group in groups.items() if len(group) > 1]
 
-    found = connected_components(make_frame(spark, "a long, b long", edges), edges_per_task)
+    found = connected_components(make_frame(spark, "a long, b long", edges))
     assert_same_rows(found.collect(), expected)
 
 
