@@ -1,7 +1,7 @@
 """Intermediate results written to shared storage, where they outlive the loss of any executor."""
 
 import tempfile
-from functools import partial
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadweave-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_sessions().name
 
 
-def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder under the shared one, which is removed when the application ends."""
+    return OwnFolder(spark, shared_folder(spark)).path
 
 
 class Scratch:
@@ -53,3 +52,8 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that stays readable until the application ends."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+@cache
+def _folder_of_local_sessions() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="leadweave-", ignore_cleanup_errors=True)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from leadweave.session import run_together
 from leadweave.sources.files import SharedPath
-from leadweave.sources.scratch import fresh_path
+from leadweave.sources.scratch import temporary_folder
 
 
 class _Stored(NamedTuple):
@@ -129,11 +129,11 @@ class Draft(Snapshot):
 
 
 class Warehouse:
-    """The tables under ``root``, or under a new folder in shared storage if none is given."""
+    """The tables under ``root``, or else in shared storage until the application ends."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else fresh_path(spark, "warehouse")
+        self.root = str(root).rstrip("/") if root else temporary_folder(spark)
 
     def snapshot(self) -> Snapshot:
         """The latest commit. Tables read from one snapshot belong together."""
