@@ -32,9 +32,9 @@ JOB_PACKAGES = (
 )
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> int:
     """Run one job and show its result. The exit status is 1 if a check or a schema fails."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(packages).parse_args(argv))
     job, show, save = (arguments.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -51,11 +51,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="leadweave", description="Lead-to-conversion analytics.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in all_jobs():
+    for job in all_jobs(packages):
         summary = inspect.getdoc(job).splitlines()[0]
         escaped = summary.replace("%", "%%")
         command = commands.add_parser(job.__name__, help=escaped, description=summary)
@@ -67,9 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def all_jobs() -> Iterator[Callable[..., DataFrame]]:
+def all_jobs(packages: Sequence[str] = JOB_PACKAGES) -> Iterator[Callable[..., DataFrame]]:
     """Every job, package by package."""
-    for package in JOB_PACKAGES:
+    for package in packages:
         module = import_module(f"leadweave.{package}.jobs")
         for name, member in vars(module).items():
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__

@@ -52,6 +52,8 @@ def local_session() -> SparkSession:
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -113,8 +115,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def query_tables(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows that DuckDB gives over a data folder."""
     with duckdb.connect() as database:
-        for table in COLUMN_TYPES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(sql)
         types = [_SPARK_NAMES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
