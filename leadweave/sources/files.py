@@ -23,12 +23,13 @@ class SharedPath:
         if self._fs.exists(self._path) or not self._fs.rename(unfinished, self._path):
             raise FileExistsError(self._path.toString())
 
-    def read_last_match(self) -> str | None:
-        """Take the path as a glob, and read the file that sorts last. None if nothing matches."""
-        matches = self._fs.globStatus(self._path)
-        if not matches:
-            return None
-        stream = self._fs.open(matches[-1].getPath())
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._fs.exists(self._path)
+
+    def read(self) -> str:
+        """The file's text."""
+        stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

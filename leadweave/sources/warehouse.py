@@ -7,12 +7,15 @@ write goes to a new folder, and one small file, created last, says which folders
     <root>/_commits/0000000007.json
 
 Nothing is ever deleted, so readers of an older commit are undisturbed. A root takes one writer at a
-time; a commit based on an outdated one is refused.
+time; a commit based on an outdated one is refused. Commit files are numbered without gaps, so the
+latest is found by bisection and none may be removed.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,6 +26,8 @@ from leadweave.session import run_together
 from leadweave.sources.files import SharedPath
 from leadweave.sources.scratch import temporary_folder
 
+_FOLDERS_PER_TIER = 32
+
 
 class _Stored(NamedTuple):
     schema: dict
@@ -32,17 +37,18 @@ class _Stored(NamedTuple):
 class Snapshot:
     """The tables as one commit left them. ``snapshot[name]`` reads one.
 
-    ``last_batches`` holds, per stream, the number of the last batch that the tables contain.
+    ``last_batches`` holds, per stream, the number of the last batch that the tables contain,
+    and ``layouts`` what a table that is stored in parts has to remember about them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        latest = SharedPath(spark, f"{root}/_commits/*.json").read_last_match()
-        commit = json.loads(latest or "{}")
-        self.version: int = commit.get("version", 0)
+        self.version = self._latest_version()
+        commit = json.loads(self._commit_file(self.version).read()) if self.version else {}
         self.label: str | None = commit.get("label")
         self.last_batches: dict[str, int] = commit.get("last_batches", {})
+        self.layouts: dict[str, dict] = commit.get("layouts", {})
         self._tables = {
             name: _Stored(entry["schema"], [f"{root}/{folder}" for folder in entry["folders"]])
             for name, entry in commit.get("tables", {}).items()
@@ -55,13 +61,30 @@ class Snapshot:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema, folders = self._tables[name]
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
+        return self._read(name, self._tables[name].folders)
+
+    def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
+        """Some parts of a table that is stored in parts. No other folder is even listed."""
+        return self._read(name, [folder for folder in self.folders(name) if _part(folder) in parts])
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for readers that don't use this library."""
         return list(self._tables[name].folders) if name in self else []
 
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name].schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _commit_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")
+
+    def _latest_version(self) -> int:
+        def is_unused(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(1, beyond), True, key=is_unused)
+
 
 class Draft(Snapshot):
     """Changes to the latest commit. The draft reads its own writes; nobody else sees them yet."""
@@ -72,22 +95,38 @@ class Draft(Snapshot):
         run_together(self.spark, writes)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return them as written."""
-        return self._write(name, rows, self.folders(name))
+        """Add rows to a table, creating it if need be, and return them as written.
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: list[str]) -> None:
-        """Rewrite only the given ``parts`` of a table that has a folder per value of ``part``.
+        Whenever 32 folders of one tier have gathered they are copied into one of the next, so a
+        table that a stream appends to for years still has few.
+        """
+        written = self._write(name, rows, self.folders(name))
+        for tier in count():
+            peers = [folder for folder in self.folders(name) if folder.endswith(f"-{tier}")]
+            if len(peers) < _FOLDERS_PER_TIER:
+                return written
+            others = [folder for folder in self.folders(name) if folder not in peers]
+            self._write(name, self._read(name, peers), others, tier + 1)
+
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column, parts: Collection[str] | None = None
+    ) -> None:
+        """Rewrite the given ``parts``, or all, of a table that has a folder per value of ``part``.
 
         Values must be plain enough for a folder name. A part without rows is removed.
         """
-        if not self._is_in_parts(name):
+        if parts is not None and not self._is_in_parts(name):
             raise ValueError(f"{name} is not stored in parts.")
-        folder = self._new_folder(name)
-        chosen = rows.withColumn("part", part).where(part.isin(parts))
-        chosen.repartition("part").write.partitionBy("part").parquet(folder)
-        filled = self.spark.read.schema(chosen.schema).parquet(folder).select("part").distinct()
-        kept = [old for old in self.folders(name) if old.rpartition("=")[2] not in parts]
-        written = [f"{folder}/part={row.part}" for row in filled.collect()]
+        folder, parted = self._new_folder(name), rows.withColumn("part", part)
+        parted.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        files = self.spark.read.schema(parted.schema).parquet(folder).inputFiles()
+        filled = sorted({_part(file.rpartition("/")[0]) for file in files})
+
+        def is_replaced(value: str) -> bool:
+            return parts is None or value in parts
+
+        kept = [old for old in self.folders(name) if not is_replaced(_part(old))]
+        written = [f"{folder}/part={value}" for value in filled if is_replaced(value)]
         self._tables[name] = _Stored(rows.schema.jsonValue(), kept + written)
 
     def compact(self, name: str) -> None:
@@ -110,13 +149,12 @@ class Draft(Snapshot):
             for name, (schema, folders) in self._tables.items()
         }
         version = self.version + 1
-        header = {"version": version, "label": label, "last_batches": self.last_batches}
-        commit_file = SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")
-        commit_file.create(json.dumps({**header, "tables": tables}))
+        header = {"label": label, "last_batches": self.last_batches, "layouts": self.layouts}
+        self._commit_file(version).create(json.dumps({**header, "tables": tables}))
         self.version, self.label = version, label
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = self._new_folder(name)
+    def _write(self, name: str, rows: DataFrame, kept: list[str], tier: int = 0) -> DataFrame:
+        folder = f"{self._new_folder(name)}-{tier}"
         rows.write.parquet(folder)
         self._tables[name] = _Stored(rows.schema.jsonValue(), [*kept, folder])
         return self.spark.read.schema(rows.schema).parquet(folder)
@@ -128,6 +166,10 @@ class Draft(Snapshot):
         return f"{self.root}/{name}/{uuid4().hex}"
 
 
+def _part(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 class Warehouse:
     """The tables under ``root``, or else in shared storage until the application ends."""
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from leadweave.sources import warehouse as storage
 from leadweave.sources.jobs import compact_table, list_tables
 from leadweave.sources.scratch import Scratch, shared_folder
 from leadweave.sources.tables import SchemaMismatch, read_table
@@ -97,3 +98,16 @@ def test_compaction_keeps_the_rows_and_the_progress_of_streams(spark, warehouse)
     assert rows_of(compact_table(spark, warehouse.root, "numbers")) == [(0,), (0,), (1,)]
     assert rows_of(list_tables(spark, warehouse.root), "table_name") == [("numbers",)]
     assert warehouse.snapshot().last_batches == {"numbers": 7}
+
+
+def test_appended_folders_are_merged_in_tiers_and_the_latest_commit_is_found(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(storage, "_FOLDERS_PER_TIER", 3)
+    for number in range(11):
+        draft = warehouse.draft()
+        assert draft.version == number
+        draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        draft.commit()
+    assert len(warehouse.snapshot().folders("numbers")) == 3
+    assert rows_of(warehouse.snapshot()["numbers"]) == list(zip(range(11)))
