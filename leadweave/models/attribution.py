@@ -1,11 +1,16 @@
 """Attribution: which lead a signed contract came from."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.dates import days_between
-from leadweave.operators.asof import asof_join
-from leadweave.operators.joins import lookup
+from leadweave.models.scope import scoped
+from leadweave.operators.asof import up_to_day
+from leadweave.operators.joins import hot_keys, lookup, to_every_piece, to_one_piece
+from leadweave.operators.rows import stack
 
 # The match methods, each with the quality that it stands for.
 DIRECT = "lead_id"
@@ -16,14 +21,12 @@ MATCH_QUALITY = {DIRECT: "high", FALLBACK: "medium", UNMATCHED: "none"}
 MATCH_COLUMNS = ("matched_lead_id", "match_method", "match_quality", "days_to_conversion")
 
 
-def attribute_conversions(
-    conversions: DataFrame, leads: DataFrame, row_id: str = "conversion_id"
-) -> DataFrame:
+def attribute_conversions(conversions: DataFrame, leads: DataFrame) -> DataFrame:
     """Give each cleaned conversion at most one of the canonical leads that share its email.
 
-    Adds the ``MATCH_COLUMNS``. ``row_id`` names the column that tells the conversions apart.
+    Adds the ``MATCH_COLUMNS``.
     """
-    matched = match_leads(conversions, leads, "email_normalized", row_id)
+    matched = match_leads(conversions, leads, "email_normalized")
     graded = matched.withColumn("match_quality", quality_of(F.col("match_method")))
     return graded.select(*conversions.columns, *MATCH_COLUMNS)
 
@@ -32,7 +35,6 @@ def match_leads(
     conversions: DataFrame,
     leads: DataFrame,
     identity: str,
-    row_id: str = "conversion_id",
     methods: tuple[str, str] = (DIRECT, FALLBACK),
 ) -> DataFrame:
     """Match conversions to leads with an equal ``identity`` column, never against chronology.
@@ -42,37 +44,31 @@ def match_leads(
     outcomes are labelled with ``methods``. A conversion without an id matches nothing, and a winner
     without an id yields its ``days_to_conversion`` but no match.
     """
-    named = leads.select(
-        "lead_id",
-        F.col(identity).alias("_named_identity"),
-        F.col("created_date").alias("_named_date"),
-    )
-    last_of_day = (
-        leads.groupBy(identity, F.col("created_date").alias("day"))
-        .agg(F.max("lead_id").alias("_latest_id"))
-        .withColumn("_latest_date", F.col("day"))
-    )
-    # A plain join would push a not-null filter into one of the two reads of the leads, and Spark
+    lead_id, customer = scoped(leads, "lead_id"), scoped(leads, identity)
+    named = leads.selectExpr(*lead_id, f"{identity} AS _identity", "created_date AS _created")
+    # A plain join or filter would push not-null tests into one of two reads of a table, and Spark
     # could then no longer share their scan and shuffle.
-    candidates = lookup(conversions, named, ["lead_id"], nulls_match=True)
-    candidates = asof_join(candidates, last_of_day, [identity], "signed_date", row_id)
-
-    has_id = F.col("conversion_id").isNotNull()
-    named_wins = (
-        has_id
-        & F.col("lead_id").isNotNull()
-        & (F.col("_named_identity") == F.col(identity))
-        & (F.col("_named_date") <= F.col("signed_date"))
-    )
-    winner_id = F.when(named_wins, F.col("lead_id")).when(has_id, F.col("_latest_id"))
-    winner_date = F.when(named_wins, F.col("_named_date")).when(has_id, F.col("_latest_date"))
-    by_name, by_date = methods
-    method = F.when(named_wins, by_name).when(winner_id.isNotNull(), by_date).otherwise(UNMATCHED)
-    return candidates.select(
-        *conversions.columns,
-        winner_id.alias("matched_lead_id"),
-        method.alias("match_method"),
-        days_between(winner_date, "signed_date").alias("days_to_conversion"),
+    checked = lookup(conversions, named, lead_id, nulls_match=True)
+    is_valid = (
+        F.isnotnull("conversion_id")
+        & F.isnotnull("lead_id")
+        & (F.col("_identity") == F.col(identity))
+        & (F.col("_created") <= F.col("signed_date"))
+    ).eqNullSafe(True)
+    failed = checked.where(~is_valid).select(*conversions.columns)
+    tiers = [
+        checked.where(is_valid).withColumn("_lead", F.struct("lead_id", "_created")),
+        _with_latest_lead(failed, leads, customer, hot_keys(conversions, customer)),
+    ]
+    winner = F.col("_lead.lead_id")
+    return stack(
+        rows.select(
+            *conversions.columns,
+            winner.alias("matched_lead_id"),
+            F.when(winner.isNotNull(), method).otherwise(UNMATCHED).alias("match_method"),
+            days_between("_lead._created", "signed_date").alias("days_to_conversion"),
+        )
+        for rows, method in zip(tiers, methods)
     )
 
 
@@ -90,3 +86,30 @@ def matchable_leads(leads: DataFrame) -> DataFrame:
     """The canonical leads that have an id, an email and a date, with that date also as ``day``."""
     complete = leads.dropna(subset=["lead_id", "email_normalized", "created_date"])
     return complete.withColumn("day", F.col("created_date"))
+
+
+def _with_latest_lead(
+    conversions: DataFrame, leads: DataFrame, customer: list[str], hot: DataFrame
+) -> DataFrame:
+    """Add ``_lead`` by sorting the conversions in among their customer's last lead of each day.
+
+    The calendar bounds those leads. The conversions of a ``hot`` customer are cut into pieces, each
+    of which gets a copy of them.
+    """
+    last_of_day = (
+        leads.groupBy(*customer, F.col("created_date").alias("_created"))
+        .agg(F.max("lead_id").alias("lead_id"))
+        .withColumns({"signed_date": F.col("_created"), "_entry": F.struct("lead_id", "_created")})
+    )
+    together = stack(
+        [
+            to_one_piece(conversions, customer, hot, "_piece"),
+            to_every_piece(last_of_day, customer, hot, "_piece"),
+        ]
+    )
+    # Sorts are fastest when keys differ in their first bytes, so a hash leads.
+    piece = [F.xxhash64(*customer), *customer, "_piece"]
+    so_far = up_to_day(piece).orderBy(F.asc_nulls_last("signed_date"), F.isnull("_entry"))
+    needed = [F.isnotnull(name) for name in ("conversion_id", *customer, "signed_date")]
+    latest = F.when(reduce(operator.and_, needed), F.last("_entry", ignorenulls=True).over(so_far))
+    return together.withColumn("_lead", latest).where(F.isnull("_entry"))

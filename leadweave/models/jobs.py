@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadweave.models.catalog import Models
+from leadweave.models.catalog import RESOLVED, Models
 from leadweave.models.marts import in_cohort_order
 from leadweave.models.precedence import settle_by_precedence
 from leadweave.models.resolution import canonicalize_leads, deduplicate_conversions
 from leadweave.models.staging import stage_conversions, stage_leads
-from leadweave.operators.rows import spread_if_unsplit
+from leadweave.sources.scratch import Scratch
 from leadweave.sources.tables import read_table, read_tables
 from leadweave.sources.warehouse import Warehouse
 
 
 def stg_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize lead emails, categories and dates, keeping every row and its raw values."""
-    return stage_leads(spread_if_unsplit(read_table(spark, data_dir, "leads"), "lead_id"))
+    return stage_leads(read_table(spark, data_dir, "leads"))
 
 
 def stg_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,21 +47,28 @@ def mart_lead_conversion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the contract counts, active premium and first conversion date of every lead."""
-    return _store(spark, data_dir, output_dir, "mart_lead_conversion")
+    return _store_attributed(spark, data_dir, output_dir, "mart_lead_conversion")
 
 
 def mart_monthly_conversion_kpi(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the share of each month's leads that converted, by vertical and source."""
-    return in_cohort_order(_store(spark, data_dir, output_dir, "mart_monthly_conversion_kpi"))
+    mart = _store_attributed(spark, data_dir, output_dir, "mart_monthly_conversion_kpi")
+    return in_cohort_order(mart)
 
 
 def mart_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store lead activity and contract totals per customer, identified by normalized email."""
-    return _store(spark, data_dir, output_dir, "mart_customer")
+    rows = Models.read(spark, data_dir)["mart_customer"]
+    return Warehouse(spark, output_dir).store(mart_customer=rows)["mart_customer"]
 
 
-def _store(spark: SparkSession, data_dir: str, output_dir: str | None, mart: str) -> DataFrame:
-    rows = Models.read(spark, data_dir)[mart]
-    return Warehouse(spark, output_dir).store(**{mart: rows})[mart]
+def _store_attributed(
+    spark: SparkSession, data_dir: str, output_dir: str | None, mart: str
+) -> DataFrame:
+    """Such a mart uses the leads twice, so they are read and cleaned once beforehand."""
+    models = Models.read(spark, data_dir)
+    with Scratch(spark) as scratch:
+        models.update(zip(RESOLVED, scratch.keep_all(*[models[name] for name in RESOLVED])))
+        return Warehouse(spark, output_dir).store(**{mart: models[mart]})[mart]

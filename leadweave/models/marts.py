@@ -10,6 +10,8 @@ from leadweave.functions.dates import month_start
 from leadweave.functions.numbers import or_zero, rounded_rate
 from leadweave.functions.statuses import active_premium, is_active, is_conversion, is_pending
 from leadweave.functions.text import label_or_unknown
+from leadweave.models.scope import scoped
+from leadweave.operators.rows import stack
 
 COHORT = ("lead_month", "vertical", "source")
 COHORT_COUNTS = ("lead_count", "converted_lead_count", "conversion_count")
@@ -18,12 +20,13 @@ CONTRACT_COUNTS = ("conversion_count", "active_contract_count", "pending_contrac
 
 def lead_mart(leads: DataFrame, attribution: DataFrame) -> DataFrame:
     """Contract counts, active premium and first conversion date of every canonical lead."""
-    contracts = attribution.groupBy(F.col("matched_lead_id").alias("lead_id")).agg(
+    lead = scoped(leads, "lead_id")
+    contracts = attribution.groupBy(*scoped(leads), F.col("matched_lead_id").alias("lead_id")).agg(
         *_contract_totals(),
         F.min(F.when(is_conversion(), F.col("signed_date"))).alias("first_conversion_date"),
     )
-    return leads.join(contracts, "lead_id", "left").select(
-        "lead_id",
+    return leads.join(contracts, lead, "left").select(
+        *lead,
         F.col("email_normalized").alias("customer_id"),
         "vertical",
         "source",
@@ -53,17 +56,17 @@ def customer_mart(leads: DataFrame, conversions: DataFrame) -> DataFrame:
     A missing email identifies nobody, so leads and contracts without one stay two separate rows.
     The premium total is null, not 0, when there are active contracts but none has a known premium.
     """
-    customer = F.col("email_normalized").alias("customer_id")
-    activity = leads.groupBy(customer).agg(
+    customer = [*scoped(leads), F.col("email_normalized").alias("customer_id")]
+    activity = leads.groupBy(*customer).agg(
         F.count("*").alias("lead_count"),
         F.min("created_date").alias("first_lead_date"),
         F.max("created_date").alias("latest_lead_date"),
     )
-    contracts = conversions.groupBy(customer).agg(*_contract_totals())
+    contracts = conversions.groupBy(*customer).agg(*_contract_totals())
     has_active = or_zero("active_contract_count") > 0
     premium = F.when(has_active, F.col("total_active_premium")).otherwise(0.0)
-    return activity.join(contracts, "customer_id", "full").select(
-        "customer_id",
+    return activity.join(contracts, scoped(leads, "customer_id"), "full").select(
+        *scoped(leads, "customer_id"),
         *_zero_filled("lead_count", *CONTRACT_COUNTS),
         premium.alias("total_active_premium"),
         has_active.alias("has_active_contract"),
@@ -94,7 +97,13 @@ def cohort_totals() -> list[Column]:
 
 def count_cohorts(lead_rows: DataFrame) -> DataFrame:
     """The ``COHORT_COUNTS`` of lead mart rows. Those of separate sets of leads add up."""
-    return with_cohort(lead_rows).groupBy(*COHORT).agg(*cohort_totals())
+    return with_cohort(lead_rows).groupBy(*scoped(lead_rows, *COHORT)).agg(*cohort_totals())
+
+
+def sum_cohorts(*counts: DataFrame) -> DataFrame:
+    """Add up counts, or changes to them, per cohort. One that is left without leads vanishes."""
+    totals = [F.sum(name).alias(name) for name in COHORT_COUNTS]
+    return stack(counts).groupBy(*COHORT).agg(*totals).where(F.col("lead_count") > 0)
 
 
 def rate_cohorts(counts: DataFrame) -> DataFrame:

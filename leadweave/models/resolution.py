@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadweave.models.scope import scoped
 from leadweave.models.staging import stage_conversions
 from leadweave.operators.duplicates import (
     RECORD_COUNT,
@@ -35,7 +36,8 @@ def deduplicate_conversions(conversions: DataFrame, tie_break: Sequence[str] = (
     The survivor depends on raw values only, so it is cleaned after the shuffle, which then moves
     half as many columns. ``tie_break`` names further columns to keep; they decide between copies.
     """
-    survivors = keep_first(conversions, "conversion_id", [*SURVIVOR_ORDER, *tie_break])
+    key = scoped(conversions, "conversion_id")
+    survivors = keep_first(conversions, key, [*SURVIVOR_ORDER, *tie_break])
     return (
         stage_conversions(survivors)
         .withColumn("was_duplicated", F.col(RECORD_COUNT) > 1)
@@ -49,7 +51,7 @@ def canonicalize_leads(staged_leads: DataFrame) -> DataFrame:
     Nothing says which of two contradicting records is right, so neither is believed. A null beside
     a value is no contradiction.
     """
-    ranges = staged_leads.groupBy("lead_id").agg(
+    ranges = staged_leads.groupBy(*scoped(staged_leads, "lead_id")).agg(
         *value_ranges(LEAD_ATTRIBUTES), F.count("*").alias("source_record_count")
     )
     return _settle(ranges, {name: has_conflict(name) for name in LEAD_ATTRIBUTES})
@@ -83,7 +85,7 @@ def lead_attribute_values(staged_leads: DataFrame, carry: Sequence[str] = ()) ->
 
 def _settle(ranges: DataFrame, conflicts: Mapping[str, Column], *carry: str) -> DataFrame:
     return ranges.select(
-        "lead_id",
+        *scoped(ranges, "lead_id"),
         *[F.when(~conflicts[name], agreed_value(name)).alias(name) for name in LEAD_ATTRIBUTES],
         "source_record_count",
         (F.col("source_record_count") > 1).alias("was_duplicated"),

@@ -22,15 +22,15 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return key_counts(rows, keys).where(F.col(RECORD_COUNT) > 1)
 
 
-def keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the ``order`` columns of its first row (ascending, nulls last) and its row count."""
     fields = []
     for name in order:
         fields += [F.col(name).isNull().alias(f"_no_{name}"), F.col(name)]
     return (
-        rows.groupBy(key)
+        rows.groupBy(*keys)
         .agg(F.min(F.struct(*fields)).alias("_first"), F.count("*").alias(RECORD_COUNT))
-        .select(key, *[f"_first.{name}" for name in order], RECORD_COUNT)
+        .select(*keys, *[f"_first.{name}" for name in order], RECORD_COUNT)
     )
 
 

@@ -32,9 +32,9 @@ def lookup(
     """
     left, right, on = facts, dimension, list(keys)
     if not _is_within_broadcast_limit(dimension):
-        hot = _hot_keys(facts, keys, LOOKUP_ROWS_PER_PIECE)
-        left = _to_one_piece(facts, keys, hot, "_piece")
-        right = _to_every_piece(dimension, keys, hot, "_piece")
+        hot = hot_keys(facts, keys)
+        left = to_one_piece(facts, keys, hot, "_piece")
+        right = to_every_piece(dimension, keys, hot, "_piece")
         on.append("_piece")
     joined = join_null_safe(left, right, on, how) if nulls_match else left.join(right, on, how)
     added = [name for name in dimension.columns if name not in keys and how in ("left", "inner")]
@@ -53,14 +53,14 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     The rows of a hot key meet on a grid: each side picks its own coordinate and is copied along
     the other, so every match is made once and the work spreads over the cells.
     """
-    hot_left = _hot_keys(left, keys, PAIRED_ROWS_PER_PIECE)
-    hot_right = _hot_keys(right, keys, PAIRED_ROWS_PER_PIECE)
-    left = _to_one_piece(left, keys, hot_left, "_row")
-    right = _to_one_piece(right, keys, hot_right, "_column")
+    hot_left = hot_keys(left, keys, PAIRED_ROWS_PER_PIECE)
+    hot_right = hot_keys(right, keys, PAIRED_ROWS_PER_PIECE)
+    left = to_one_piece(left, keys, hot_left, "_row")
+    right = to_one_piece(right, keys, hot_right, "_column")
     return (
-        _to_every_piece(left.dropna(subset=keys), keys, hot_right, "_column")
+        to_every_piece(left.dropna(subset=keys), keys, hot_right, "_column")
         .join(
-            _to_every_piece(right.dropna(subset=keys), keys, hot_left, "_row"),
+            to_every_piece(right.dropna(subset=keys), keys, hot_left, "_row"),
             [*keys, "_row", "_column"],
         )
         .drop("_row", "_column")
@@ -74,14 +74,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def _is_within_broadcast_limit(rows: DataFrame) -> bool:
-    """Spark's own test: the planned size against ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None) -> DataFrame:
     """The hashes of the most frequent keys, each with the number of pieces it needs."""
+    rows_per_piece = rows_per_piece or LOOKUP_ROWS_PER_PIECE
     pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES)).cast("int")
     return F.broadcast(
         rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
@@ -93,7 +88,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> Data
     )
 
 
-def _to_one_piece(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+def to_one_piece(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
     """Pick a piece by the first other column, usually an id, and by the input partition.
 
     The partition parts exact copies. Unlike a random salt, both stay the same if a task is retried.
@@ -104,10 +99,17 @@ def _to_one_piece(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: st
     return _beside_hot_keys(rows, keys, hot).select(*rows.columns, piece.alias(name))
 
 
-def _to_every_piece(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+def to_every_piece(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+    """Copy each row to all pieces of its key."""
     piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
     return _beside_hot_keys(rows, keys, hot).select(*rows.columns, piece.alias(name))
 
 
 def _beside_hot_keys(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     return rows.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
+
+
+def _is_within_broadcast_limit(rows: DataFrame) -> bool:
+    """Spark's own test: the planned size against ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

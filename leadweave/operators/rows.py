@@ -32,15 +32,6 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> D
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def spread_if_unsplit(table: DataFrame, key: str) -> DataFrame:
-    """Partition a table scan by ``key`` if at most two tasks would otherwise clean all of it.
-
-    A later aggregation by ``key`` then needs no shuffle of its own. Larger tables are left alone.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if table.rdd.getNumPartitions() <= 2 < cores else table
-
-
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Undo a pre-aggregation: emit each row as often as its positive ``copies`` column says.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.models.catalog import CATALOG, INTERMEDIATE, MART, STAGING, Models, in_layers
-from leadweave.operators.duplicates import repeated_keys
+from leadweave.models.scope import scoped
 from leadweave.operators.rows import literal_rows, stack
 from leadweave.quality import rules
 
@@ -32,9 +32,10 @@ class CheckFailed(Exception):
 
 
 def require_none(violations: DataFrame, check_name: str) -> None:
-    """Log that a single check passed, or raise :class:`CheckFailed`."""
+    """Log that a single check passed, or raise :class:`CheckFailed` with a few violations."""
     if count := violations.count():
-        raise CheckFailed(f"{check_name}: {count}")
+        examples = [row.asDict() for row in violations.head(3)]
+        raise CheckFailed(f"{check_name}: {count}, such as {examples}")
     log.info("%s: passed", check_name)
 
 
@@ -60,7 +61,7 @@ class Outcome(NamedTuple):
 
 
 def _unique_grain(*models: str) -> dict[str, Rule]:
-    return {model: partial(repeated_keys, keys=CATALOG[model].grain) for model in models}
+    return {model: partial(rules.repeated_grain, grain=CATALOG[model].grain) for model in models}
 
 
 def _on_staged(leads: Rule, conversions: Rule) -> dict[str, Rule]:
@@ -88,7 +89,10 @@ def find_violations(models: Models, checks: Sequence[Check] = CHECKS) -> DataFra
     record = F.to_json(F.struct("*")).alias("record")
     return stack(
         rule(models[model]).select(
-            F.lit(check.name).alias("check_name"), F.lit(model).alias("model"), record
+            *scoped(models[model]),
+            F.lit(check.name).alias("check_name"),
+            F.lit(model).alias("model"),
+            record,
         )
         for check in checks
         for model, rule in check.rules.items()

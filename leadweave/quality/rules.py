@@ -1,10 +1,13 @@
 """Data-quality rules. Each returns the rows that break it, so no rows is a pass."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.statuses import has_accepted_status
 from leadweave.models.attribution import quality_of
+from leadweave.models.scope import scoped
 from leadweave.operators.duplicates import repeated_keys
 
 RATE = "conversion_rate"
@@ -13,7 +16,7 @@ RATE = "conversion_rate"
 def unknown_statuses(staged_conversions: DataFrame) -> DataFrame:
     """Conversions whose status is present but not an accepted one."""
     unknown = staged_conversions.where(~has_accepted_status())
-    return unknown.select("conversion_id", "status_raw", "status")
+    return unknown.select(*scoped(unknown, "conversion_id", "status_raw", "status"))
 
 
 def unparsed_lead_dates(staged_leads: DataFrame) -> DataFrame:
@@ -34,18 +37,23 @@ def unparsed_premiums(staged_conversions: DataFrame) -> DataFrame:
 def leads_without_id(staged_leads: DataFrame) -> DataFrame:
     """Lead records that would collapse into one row, shown by their email and date."""
     anonymous = staged_leads.where(F.isnull("lead_id"))
-    return anonymous.selectExpr("email_raw AS email", "created_at_raw AS date_raw")
+    return _email_and_date(anonymous, "created_at_raw")
 
 
 def conversions_without_id(staged_conversions: DataFrame) -> DataFrame:
     """Contract records that would collapse into one row, shown by their email and date."""
     anonymous = staged_conversions.where(F.isnull("conversion_id"))
-    return anonymous.selectExpr("email_raw AS email", "signed_date_raw AS date_raw")
+    return _email_and_date(anonymous, "signed_date_raw")
+
+
+def repeated_grain(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Values of a model's grain that are on more than one row."""
+    return repeated_keys(rows, scoped(rows, *grain))
 
 
 def repeated_customers(customer_mart: DataFrame) -> DataFrame:
     """Customer ids on more than one row. The two rows without an id are by design."""
-    return repeated_keys(customer_mart.where(F.isnotnull("customer_id")), ["customer_id"])
+    return repeated_grain(customer_mart.where(F.isnotnull("customer_id")), ["customer_id"])
 
 
 def mislabelled_matches(attribution: DataFrame) -> DataFrame:
@@ -78,9 +86,14 @@ def count_columns(mart: DataFrame) -> list[str]:
     return [name for name in mart.columns if name.endswith("_count")]
 
 
+def _email_and_date(staged: DataFrame, raw_date: str) -> DataFrame:
+    return staged.selectExpr(*scoped(staged), "email_raw AS email", f"{raw_date} AS date_raw")
+
+
 def _unparsed(staged: DataFrame, row_id: str, column: str, parsed: str) -> DataFrame:
     raw = F.col(f"{column}_raw")
     return staged.where(raw.isNotNull() & F.col(parsed).isNull()).select(
+        *scoped(staged),
         F.lit(column).alias("column_name"),
         F.col(row_id).alias("row_id"),
         raw.alias("raw_value"),

@@ -3,34 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from leadweave.models import jobs
 from leadweave.models.catalog import Models
 from leadweave.models.staging import LEAD_RULES, as_received
-from tests.support import assert_same_rows, final_plan, input_frame, rows_of
-
-LEADS = [
-    (1, "  Ada@Example.com ", "Auto", "search", "2023-01-10", "North"),
-    (2, "ada@example.com", "life", "direct", "01.02.2023", "North"),
-    (3, "ada@example.com", "life", "direct", "02/01/2023", "South"),
-    (4, "bo@example.com", None, "search", "2023-03-05", "East"),
-    (4, "bo@example.com", "life", "direct", "05.03.2023", "East"),
-    (5, "cy@example.com", "auto", "search", "2023-04-01", "West"),
-    (5, "cy@example.com", "auto", "search", "2023-04-02", "west"),
-    (6, "di@example.com", "auto", "search", "2023-01-20", None),
-    (6, "ed@example.com", "auto", "search", "2023-01-20", None),
-]
-CONVERSIONS = [
-    (10, 1, "ADA@example.com", "100,50", "2023-02-10", "Active"),
-    (10, 1, "ADA@example.com", "100,50", "2023-02-10", "Active"),
-    (11, None, "ada@example.com", "20.25", "01.02.2023", "cancelled"),
-    (12, 999, "ada@example.com", "-5.00", "01/15/2023", "active"),
-    (13, 1, "bo@example.com", None, "2023-03-06", "active"),
-    (14, 2, "ada@example.com", "8.00", "2023-01-11", "pending"),
-    (14, 2, "ada@example.com", "7.00", "2023-01-11", "pending"),
-    (15, 5, "cy@example.com", "9.00", "2023-05-01", "cancelled"),
-    (16, None, "zed@example.com", "1.234,56", "2023-05-01", "expired"),
-    (17, 6, None, "3.00", "not a date", "active"),
-]
+from leadweave.operators import joins
+from leadweave.plain_sql import plain_sql
+from leadweave.sources.warehouse import Warehouse
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, input_frame, rows_of
+from tests.worked_example import CONVERSIONS, LEADS
+
 MATCH = ("conversion_id", "matched_lead_id", "match_method", "days_to_conversion")
 
 
@@ -155,3 +138,25 @@ def test_attribution_scans_each_table_once_and_only_the_columns_it_needs(large_m
     assert plan.count("FileScan") == 2
     assert "ReadSchema: struct<lead_id:bigint,email:string,created_at:string>" in plan
     assert not any(slow in plan for slow in ("Python", "Cartesian", "NestedLoop"))
+    assert plan.count("- Exchange") == 6
+
+
+def test_the_lead_mart_does_not_go_back_to_the_raw_tables(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(Warehouse, "store", lambda _, **tables: tables)
+    read_again = jobs.mart_lead_conversion(spark, odd_dir).inputFiles()
+    assert read_again and not any(odd_dir in file for file in read_again)
+
+
+def test_cutting_hot_customers_into_pieces_changes_no_match(large_models, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_PIECE", 2)
+    attribution = large_models["conversion_attribution"]
+    assert_matches_sql(attribution, plain_sql("conversion_attribution"), odd_dir)
+
+
+def test_contracts_with_one_email_lead_and_day_are_spread(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "LOOKUP_ROWS_PER_PIECE", 10)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    conversions = [(n, 0, "ada@example.com", "9", "2024-01-01", "active") for n in range(500)]
+    attribution = build(spark, LEADS, conversions)["conversion_attribution"]
+    tasks = attribution.groupBy(F.spark_partition_id(), "matched_lead_id").count().collect()
+    assert all(lead_id == 3 and rows < 200 for _, lead_id, rows in tasks)
