@@ -8,7 +8,7 @@ from leadweave.incremental.records import delivered_versions, historical_version
 from leadweave.operators.joins import lookup
 from leadweave.operators.ordered import SplitWindow
 from leadweave.sources.raw_layer import append_unseen
-from leadweave.sources.scratch import materialize
+from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft
 
 PERIODS = KeyedTable("contract_status_history", ["conversion_id"])
@@ -27,7 +27,7 @@ def store_first_periods(draft: Draft, conversions: DataFrame) -> None:
     PERIODS.create(draft, _as_periods(events.withColumns({"version": F.lit(1), "until": no_time})))
 
 
-def record_statuses(draft: Draft, records: DataFrame) -> None:
+def record_statuses(draft: Draft, scratch: Scratch, records: DataFrame) -> None:
     """Add raw feed records to the history.
 
     The periods of the delivered contracts are laid out anew from all their events, so a record that
@@ -36,10 +36,10 @@ def record_statuses(draft: Draft, records: DataFrame) -> None:
     fresh = append_unseen(draft, EVENTS, delivered_versions(records).select(*_EVENT))
     contracts = fresh.select("conversion_id").distinct()
     events = lookup(draft[EVENTS], contracts, ["conversion_id"], "semi")
-    PERIODS.replace_keys(draft, contracts, status_periods(events))
+    PERIODS.replace_keys(draft, scratch, contracts, status_periods(events, scratch))
 
 
-def status_periods(events: DataFrame) -> DataFrame:
+def status_periods(events: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per run of equal statuses in a contract's events. The historical one comes first."""
     window = SplitWindow(keys=["conversion_id"], order=["ingested_at", "record_id"])
     # In a struct, a null status differs from having no predecessor.
@@ -47,7 +47,7 @@ def status_periods(events: DataFrame) -> DataFrame:
     starts = window.with_previous(window.cut(events), "before", status).where(
         ~status.eqNullSafe(F.col("before"))
     )
-    starts = materialize(starts.drop("before"))
+    starts = scratch.keep(starts.drop("before"))
     numbered = window.with_running_sum(starts, "version", F.lit(1))
     return _as_periods(window.with_next(numbered, "until", F.col("ingested_at")))
 

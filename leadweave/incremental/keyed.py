@@ -1,66 +1,75 @@
-"""Inserts, updates and deletes on a Parquet table, without rewriting it for every batch."""
+"""Stored tables that a batch can change by key, at a cost that follows the batch.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+A table is a large settled part and a small part of recent changes, both in folders by a hash of the
+key. A batch reads only the buckets of its own keys, and rewrites only their changes. When the
+changes have grown to an eighth of the table's capacity they are folded in, and the number of
+buckets is chosen anew. Null keys equal each other.
+"""
 
-from pyspark.sql import DataFrame
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadweave.operators.joins import join_null_safe, lookup
-from leadweave.operators.rows import stack
+from leadweave.operators.joins import lookup
+from leadweave.operators.rows import literal_rows, stack
+from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft, Snapshot
 
-_BYTES_PER_KEY = 32
+_FEWEST_BUCKETS = 32
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table stored as a large settled part and a small part of recent changes.
-
-    A batch rewrites the changes only. Reading drops the changed keys from the settled part with a
-    broadcast, so that part is never shuffled. Every write measures those keys, and if they exceed
-    ``broadcast_bytes`` it folds the changes into the settled part. Null keys equal each other.
-    """
-
+class _BucketedTable(ABC):
     name: str
     keys: Sequence[str]
-    broadcast_bytes: int = 128 * 2**20
+    bucket_rows: int = field(default=1_000_000, kw_only=True)
 
     def exists(self, snapshot: Snapshot) -> bool:
         """Whether the table has been created."""
-        return self._settled in snapshot
+        return self.name in snapshot.layouts
 
     def create(self, draft: Draft, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table."""
-        draft.replace(**{self._settled: rows})
-        draft.forget(self._changes)
+        with Scratch(draft.spark) as scratch:
+            self._settle(draft, scratch.keep(rows))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current rows."""
-        if self._changes not in snapshot:
-            return snapshot[self._settled]
-        stale = F.broadcast(self._changed_keys(snapshot))
-        standing = join_null_safe(snapshot[self._settled], stale, self.keys, "anti")
-        return standing.unionByName(self._changed_rows(snapshot))
+        return self._resolve(*[snapshot[part] for part in self._parts(snapshot)])
 
     def read_keys(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``."""
-        keys = wanted.select(*self.keys).distinct()
-        return join_null_safe(self.read(snapshot), keys, self.keys, "semi")
+        buckets, keys = self._bucket_sizes(snapshot, wanted), wanted.select(*self.keys).distinct()
+        stored = [snapshot.read_parts(part, buckets) for part in self._parts(snapshot)]
+        return self._resolve(*[self._among(rows, keys, "semi") for rows in stored])
+
+    @abstractmethod
+    def _resolve(self, settled: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+        """The rows that result from applying the changes."""
+
+    def _settle(self, draft: Draft, computed: DataFrame) -> None:
+        buckets = max(computed.count() // self.bucket_rows, _FEWEST_BUCKETS)
+        draft.layouts[self.name] = {"buckets": buckets, "changes": 0}
+        draft.replace_parts(self._settled, computed, self._bucket(draft))
+        draft.forget(self._changes)
 
-    def replace_keys(self, draft: Draft, touched: DataFrame, rows: DataFrame) -> None:
-        """Delete the rows of the keys in ``touched`` and insert ``rows``, which have only those."""
-        touched = touched.select(*self.keys).distinct()
-        changes = [rows, touched.withColumn("_changed_key", F.lit(True))]
+    def _change(
+        self, draft: Draft, new: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Store ``new`` changes, or what ``combine`` makes of the earlier ones in their buckets."""
+        sizes, changes = self._bucket_sizes(draft, new), new
+        if not sizes:
+            return
         if self._changes in draft:
-            changes.append(join_null_safe(draft[self._changes], touched, self.keys, "anti"))
-        draft.replace(**{self._changes: stack(changes)})
-
-        stale = self._changed_keys(draft)
-        size = F.sum(F.octet_length(F.concat_ws("", *self.keys)) + _BYTES_PER_KEY)
-        if (stale.agg(size).first()[0] or 0) > self.broadcast_bytes:
-            standing = lookup(draft[self._settled], stale, self.keys, "anti", nulls_match=True)
-            self.create(draft, standing.unionByName(self._changed_rows(draft)))
+            changes = combine(draft.read_parts(self._changes, sizes))
+        draft.replace_parts(self._changes, changes, self._bucket(draft), sizes)
+        layout = draft.layouts[self.name]
+        layout["changes"] += sum(sizes.values())
+        if 8 * layout["changes"] > layout["buckets"] * self.bucket_rows:
+            self.create(draft, self.read(draft))
 
     @property
     def _settled(self) -> str:
@@ -70,8 +79,77 @@ class KeyedTable:
     def _changes(self) -> str:
         return f"{self.name}_changes"
 
-    def _changed_keys(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot[self._changes].where("_changed_key").select(*self.keys)
+    def _parts(self, snapshot: Snapshot) -> list[str]:
+        return [part for part in (self._settled, self._changes) if part in snapshot]
+
+    def _bucket(self, snapshot: Snapshot) -> Column:
+        buckets = snapshot.layouts[self.name]["buckets"]
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("string")
+
+    def _bucket_sizes(self, snapshot: Snapshot, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self._bucket(snapshot)).count().collect())
+
+    def _among(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, keys.select(*self.keys), self.keys, how, nulls_match=True)
+
+
+class KeyedTable(_BucketedTable):
+    """A table whose rows are inserted, updated and deleted key by key."""
+
+    def replace_keys(
+        self, draft: Draft, scratch: Scratch, touched: DataFrame, rows: DataFrame
+    ) -> DataFrame:
+        """Replace the rows of the keys in ``touched`` by ``rows``, and return those as computed."""
+        marks = touched.select(*self.keys).distinct().withColumn("_replaced", F.lit(True))
+        new = scratch.keep(stack([rows, marks]))
+        marks = new.where("_replaced")
+        self._change(draft, new, lambda old: stack([new, self._among(old, marks, "anti")]))
+        return _without_marks(new)
+
+    def _resolve(self, settled: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+        if changes is None:
+            return settled
+        standing = self._among(settled, changes.where("_replaced"), "anti")
+        return standing.unionByName(_without_marks(changes))
+
+
+def _without_marks(changes: DataFrame) -> DataFrame:
+    return changes.where(F.isnull("_replaced")).drop("_replaced")
+
+
+def net(*entries: DataFrame) -> DataFrame:
+    """Sum the signed ``count`` of otherwise equal rows, and drop those that cancel out."""
+    rows = stack(entries)
+    alike = rows.groupBy(*[name for name in rows.columns if name != "count"])
+    return alike.agg(F.sum("count").alias("count")).where(F.col("count") != 0)
+
+
+@dataclass(frozen=True)
+class Tally(_BucketedTable):
+    """A table that starts out empty and is only added to.
+
+    ``combine`` reduces entries to rows of the same ``schema``, in whatever portions it gets them.
+    """
+
+    schema: str
+    combine: Callable[[DataFrame], DataFrame] = net
+
+    def add(self, draft: Draft, entries: DataFrame) -> None:
+        """Add entries that are computed already, and combined among themselves."""
+        entries = stack([self._nothing(draft), entries])
+        if self.exists(draft):
+            self._change(draft, entries, lambda old: self._resolve(old, entries))
+        else:
+            self._settle(draft, entries)
+
+    def read_keys(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The combined entries of the keys in ``wanted``."""
+        if not self.exists(snapshot):
+            return self._nothing(snapshot)
+        return super().read_keys(snapshot, wanted)
+
+    def _resolve(self, settled: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+        return settled if changes is None else self.combine(stack([settled, changes]))
 
-    def _changed_rows(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot[self._changes].where(F.isnull("_changed_key")).drop("_changed_key")
+    def _nothing(self, snapshot: Snapshot) -> DataFrame:
+        return literal_rows(snapshot.spark, [], self.schema).limit(0)

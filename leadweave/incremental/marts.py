@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import or_zero
+from leadweave.incremental.cohorts import count_changes
 from leadweave.incremental.keyed import KeyedTable
-from leadweave.incremental.records import CONVERSIONS, LEADS, apply_deliveries, merge_leads
-from leadweave.models.attribution import MATCH_COLUMNS, attribute_conversions
-from leadweave.models.marts import (
-    COHORT,
-    COHORT_COUNTS,
-    count_cohorts,
-    customer_mart,
-    lead_mart,
-    rate_cohorts,
+from leadweave.incremental.records import (
+    CONVERSIONS,
+    LEADS,
+    Revision,
+    apply_deliveries,
+    merge_leads,
+    store_history,
 )
+from leadweave.models.attribution import MATCH_COLUMNS, attribute_conversions
+from leadweave.models.marts import COHORT, COHORT_COUNTS, customer_mart, rate_cohorts, sum_cohorts
 from leadweave.operators.joins import lookup
 from leadweave.operators.rows import stack
 from leadweave.sources.scratch import Scratch
@@ -37,15 +38,14 @@ def restate_attribution(draft: Draft, lead_records: DataFrame) -> DataFrame:
     The conversions whose lead changed are appended to an audit log, and returned.
     """
     old_names = {name: f"old_{name}" for name in MATCH_COLUMNS}
-    merged = merge_leads(draft, lead_records)
     with Scratch(draft.spark) as scratch:
-        emails = scratch.keep(merged.select("email_normalized").distinct())
+        emails = scratch.keep(_touched_emails(merge_leads(draft, scratch, lead_records)))
         leads, stored = scratch.keep_all(
             of_customers(LEADS.read(draft), emails), of_customers(ATTRIBUTION.read(draft), emails)
         )
         both = attribute_conversions(stored.withColumnsRenamed(old_names), leads)
         revised = scratch.keep(both.where(F.struct(*old_names) != F.struct(*old_names.values())))
-        ATTRIBUTION.replace_keys(draft, revised, revised.select(*stored.columns))
+        ATTRIBUTION.replace_keys(draft, scratch, revised, revised.select(*stored.columns))
 
         old_lead, new_lead = F.col("old_matched_lead_id"), F.col("matched_lead_id")
         change = F.when(old_lead.isNull(), "gained").when(new_lead.isNull(), "lost")
@@ -63,31 +63,27 @@ def restate_attribution(draft: Draft, lead_records: DataFrame) -> DataFrame:
 def merge_customers(draft: Draft, lead_records: DataFrame, conversion_records: DataFrame) -> None:
     """Apply a batch of both feeds, then insert, update or delete the customers it touches."""
     with Scratch(draft.spark) as scratch:
-        emails = scratch.keep(apply_deliveries(draft, lead_records, conversion_records))
+        revisions = apply_deliveries(draft, scratch, lead_records, conversion_records)
+        emails = scratch.keep(_touched_emails(*revisions))
         rows = customer_mart(*[of_customers(table, emails) for table in current_records(draft)])
-        CUSTOMERS.replace_keys(draft, emails.toDF("customer_id"), rows)
+        CUSTOMERS.replace_keys(draft, scratch, emails.toDF("customer_id"), rows)
+
+
+def start_cohorts(
+    draft: Draft, scratch: Scratch, leads: DataFrame, conversions: DataFrame
+) -> DataFrame:
+    """Store the raw history for :func:`revise_cohorts`, and return its monthly mart."""
+    store_history(draft, leads, conversions)
+    from_nothing = [Revision(rows.limit(0), rows) for rows in current_records(draft)]
+    return rate_cohorts(sum_cohorts(count_changes(draft, scratch, *from_nothing)))
 
 
 def revise_cohorts(
     draft: Draft, scratch: Scratch, lead_records: DataFrame, conversion_records: DataFrame
 ) -> DataFrame:
-    """Apply a batch of both feeds, and return what the stored monthly mart should now be.
-
-    The touched customers' old contribution to each cohort is taken back and their new one added.
-    """
-    before = current_records(draft)
-    emails = scratch.keep(apply_deliveries(draft, lead_records, conversion_records))
-    old_leads, old_conversions, leads, conversions = scratch.keep_all(
-        *[of_customers(table, emails) for table in (*before, *current_records(draft))]
-    )
-    negated = {name: -F.col(name) for name in COHORT_COUNTS}
-    taken_back = cohort_counts(old_leads, old_conversions).withColumns(negated)
-    return rate_cohorts(
-        stack([draft[MONTHLY], taken_back, cohort_counts(leads, conversions)])
-        .groupBy(*COHORT)
-        .agg(*[F.sum(name).alias(name) for name in COHORT_COUNTS])
-        .where(F.col("lead_count") > 0)
-    )
+    """Apply a batch of both feeds, and return what the stored monthly mart should now be."""
+    revisions = apply_deliveries(draft, scratch, lead_records, conversion_records)
+    return rate_cohorts(sum_cohorts(draft[MONTHLY], count_changes(draft, scratch, *revisions)))
 
 
 def refresh_months(
@@ -108,7 +104,7 @@ def store_months(draft: Draft, mart: DataFrame, months_of: DataFrame) -> None:
     """Write the monthly mart's folder of each month that occurs in ``months_of``."""
     month = F.coalesce(F.col("lead_month").cast("string"), F.lit("undated"))
     months = [name for (name,) in months_of.select(month).distinct().collect()]
-    draft.replace_parts(MONTHLY, mart, month, months)
+    draft.replace_parts(MONTHLY, mart.where(month.isin(months)), month, months)
 
 
 def compare_cohorts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -138,11 +134,6 @@ def compare_cohorts(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def cohort_counts(leads: DataFrame, conversions: DataFrame) -> DataFrame:
-    """The monthly mart's counts over canonical leads and current conversions."""
-    return count_cohorts(lead_mart(leads, attribute_conversions(conversions, leads)))
-
-
 def current_records(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
     """The stored leads and conversions."""
     return LEADS.read(snapshot), CONVERSIONS.read(snapshot)
@@ -151,3 +142,8 @@ def current_records(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
 def of_customers(rows: DataFrame, emails: DataFrame) -> DataFrame:
     """The rows whose ``email_normalized``, null included, is among the distinct ``emails``."""
     return lookup(rows, emails, ["email_normalized"], "semi", nulls_match=True)
+
+
+def _touched_emails(*revisions: Revision) -> DataFrame:
+    emails = (rows.select("email_normalized") for revision in revisions for rows in revision)
+    return stack(emails).distinct()

@@ -4,6 +4,9 @@ Batches may come in any order, overlap, or come twice. Each row says in ``change
 known from history only ('kept'), from the feed only ('inserted') or from both ('updated').
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +17,32 @@ from leadweave.models.resolution import (
     deduplicate_conversions,
 )
 from leadweave.models.staging import stage_conversions, stage_leads
-from leadweave.operators.rows import spread_if_unsplit, stack
 from leadweave.session import run_together
 from leadweave.sources.raw_layer import append_unseen
+from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft
 
 LEADS = KeyedTable("leads_canonical", ["lead_id"])
 CONVERSIONS = KeyedTable("conversions_current", ["conversion_id"])
 MERGED_RECORDS = "merged_lead_records"
+APPLIED_RECORDS = "applied_conversion_records"
 QUARANTINE = "conversion_records_without_id"
 
 _CONTRACT = ("lead_id", "email_normalized", "premium", "signed_date", "status")
 _RECENCY = ("ingested_at", "record_id")
 
 
+class Revision(NamedTuple):
+    """The stored rows of a batch's ids, before and after the batch."""
+
+    old: DataFrame
+    new: DataFrame
+
+
 def store_lead_history(draft: Draft, leads: DataFrame) -> None:
     """Start the canonical leads from the raw table, unless that has been done."""
     if not LEADS.exists(draft):
-        canonical = canonicalize_leads(stage_leads(spread_if_unsplit(leads, "lead_id")))
+        canonical = canonicalize_leads(stage_leads(leads))
         LEADS.create(draft, canonical.withColumn("change", F.lit("kept")))
 
 
@@ -50,48 +61,37 @@ def store_history(draft: Draft, leads: DataFrame, conversions: DataFrame) -> Non
     run_together(draft.spark, steps)
 
 
-def merge_leads(draft: Draft, records: DataFrame) -> DataFrame:
-    """Merge raw feed records into the leads by consensus, and return the rows that were merged.
-
-    Every record adds to its lead's count, so those already merged are recognised by ``record_id``.
-    """
+def merge_leads(draft: Draft, scratch: Scratch, records: DataFrame) -> Revision:
+    """Merge raw feed records into the leads by consensus, each ``record_id`` only once."""
     fresh = append_unseen(draft, MERGED_RECORDS, records)
     delivered = canonicalize_leads(stage_leads(fresh)).withColumn("change", F.lit("inserted"))
-    parts = LEADS.read_keys(draft, fresh).unionByName(delivered)
-    LEADS.replace_keys(draft, fresh, combine_canonical_leads(parts, change=_combined_change()))
-    return parts
+    old = scratch.keep(LEADS.read_keys(draft, fresh))
+    new = combine_canonical_leads(old.unionByName(delivered), change=_combined_change())
+    return Revision(old, LEADS.replace_keys(draft, scratch, fresh, new))
 
 
-def upsert_conversions(draft: Draft, records: DataFrame) -> DataFrame:
-    """Apply raw feed records, the latest version winning, and return the versions that competed.
+def upsert_conversions(draft: Draft, scratch: Scratch, records: DataFrame) -> Revision:
+    """Apply raw feed records, the latest version winning, each ``record_id`` only once.
 
     Records without a conversion id can't be told from each other and go to a quarantine table.
     """
-    delivered = delivered_versions(records)
-    versions = CONVERSIONS.read_keys(draft, delivered).unionByName(delivered)
-    steps = [
-        lambda: CONVERSIONS.replace_keys(draft, delivered, latest_versions(versions)),
-        lambda: append_unseen(draft, QUARANTINE, records.where(F.isnull("conversion_id"))),
-    ]
-    run_together(draft.spark, steps)
-    return versions
+    fresh = append_unseen(draft, APPLIED_RECORDS, records)
+    draft.append(QUARANTINE, fresh.where(F.isnull("conversion_id")))
+    delivered = delivered_versions(fresh)
+    old = scratch.keep(CONVERSIONS.read_keys(draft, delivered))
+    new = latest_versions(old.unionByName(delivered))
+    return Revision(old, CONVERSIONS.replace_keys(draft, scratch, delivered, new))
 
 
 def apply_deliveries(
-    draft: Draft, lead_records: DataFrame, conversion_records: DataFrame
-) -> DataFrame:
-    """Apply a batch of both feeds, and return the customers it touches as ``email_normalized``.
-
-    Those are the emails, null included, that a delivered id had before or may have now.
-    """
+    draft: Draft, scratch: Scratch, lead_records: DataFrame, conversion_records: DataFrame
+) -> list[Revision]:
+    """Apply a batch of both feeds, and return how the leads and the conversions changed."""
     steps = [
-        lambda: merge_leads(draft, lead_records),
-        lambda: upsert_conversions(draft, conversion_records),
+        lambda: merge_leads(draft, scratch, lead_records),
+        lambda: upsert_conversions(draft, scratch, conversion_records),
     ]
-    involved = stack(rows.select("email_normalized") for rows in run_together(draft.spark, steps))
-    # Two emails in conflict leave a lead with none, so any delivery may touch the null customer.
-    email_or_none = F.explode(F.array("email_normalized", F.lit(None)))
-    return involved.select(email_or_none.alias("email_normalized")).distinct()
+    return run_together(draft.spark, steps)
 
 
 def historical_versions(conversions: DataFrame) -> DataFrame:
@@ -112,13 +112,13 @@ def delivered_versions(records: DataFrame) -> DataFrame:
     return versions.withColumn("change", F.lit("inserted"))
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Per conversion id, the whole version that landed last."""
+def latest_versions(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Per conversion id and any columns named in ``per``, the whole version that landed last."""
     latest = F.max(F.struct(*_RECENCY, *_CONTRACT))
     return (
-        versions.groupBy("conversion_id")
+        versions.groupBy("conversion_id", *per)
         .agg(latest.alias("latest"), _combined_change().alias("change"))
-        .select("conversion_id", "latest.*", "change")
+        .select("conversion_id", *per, "latest.*", "change")
         .select(*versions.columns)
     )
 

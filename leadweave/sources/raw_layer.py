@@ -62,7 +62,13 @@ def append_unseen(draft: Draft, table: str, records: DataFrame) -> DataFrame:
 
 
 def unseen(snapshot: Snapshot, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose unique ``key`` is not in ``table``; all of them if it doesn't exist yet."""
+    """The rows whose unique ``key`` is not in ``table``; all of them if it doesn't exist yet.
+
+    Only the stored keys within the rows' own range are read. Ids are given in about the order of
+    landing, so Parquet's statistics skip nearly all of the past.
+    """
     if table not in snapshot:
         return rows
-    return rows.join(snapshot[table], key, "anti").select(*rows.columns)
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    nearby = snapshot[table].where(F.col(key).between(lowest, highest))
+    return rows.join(nearby, key, "anti").select(*rows.columns)

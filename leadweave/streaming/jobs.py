@@ -7,7 +7,6 @@ folder of its own. ``files_per_batch`` bounds a batch; by default it takes all t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadweave.incremental.jobs import merge_leads_canonical
 from leadweave.incremental.marts import MONTHLY
 from leadweave.sources.feeds import FEEDS, stream_feed
 from leadweave.sources.tables import read_tables
@@ -91,9 +90,9 @@ def stream_attribute_conversions(
 ) -> DataFrame:
     """Attribute contract records as they land, against the merged leads of ``data_dir``."""
     warehouse = Warehouse(spark, output_dir)
-    leads = merge_leads_canonical(spark, data_dir, warehouse.area("leads").root, batches=1)
+    live_tables.index_leads(warehouse, *read_tables(spark, data_dir, "leads", "lead_feed"))
     records = stream_feed(spark, landing_dir, "conversion_feed", files_per_batch)
-    catch_up(live_tables.attribute_on_landing(warehouse, records, leads))
+    catch_up(live_tables.attribute_on_landing(warehouse, records))
     return warehouse.snapshot()[live_tables.ATTRIBUTED]
 
 

@@ -8,33 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from leadweave.incremental.keyed import KeyedTable
-from leadweave.incremental.marts import (
-    MONTHLY,
-    cohort_counts,
-    current_records,
-    of_customers,
-    revise_cohorts,
-)
-from leadweave.incremental.records import store_history
+from leadweave.incremental.keyed import KeyedTable, Tally
+from leadweave.incremental.marts import MONTHLY, revise_cohorts, start_cohorts
+from leadweave.incremental.records import LEADS, merge_leads, store_lead_history
 from leadweave.models.attribution import MATCH_COLUMNS, attribute_conversions
-from leadweave.models.marts import rate_cohorts
-from leadweave.models.resolution import LEAD_ATTRIBUTES, lead_attribute_values
+from leadweave.models.resolution import lead_attribute_values
 from leadweave.models.staging import stage_conversions, stage_leads
-from leadweave.operators.joins import lookup
-from leadweave.operators.rows import literal_rows, top_per_key
+from leadweave.operators.rows import literal_rows, stack, top_per_key
+from leadweave.session import run_together
 from leadweave.sources.feeds import combine_feeds, separate_feeds
 from leadweave.sources.scratch import Scratch
 from leadweave.sources.tables import declared_schema
 from leadweave.sources.warehouse import Draft, Warehouse
 from leadweave.streaming.sinks import to_appended_table, to_commits
-from leadweave.streaming.transforms import hourly_quality, new_versions
+from leadweave.streaming.transforms import first_sightings, hourly_quality, new_versions
 
 CONFLICTS = KeyedTable("lead_conflicts", ["lead_id"])
 HOURLY_QUALITY = KeyedTable("hourly_quality", ["window_start", "source_system"])
 ATTRIBUTED = "attributed_records"
 VERSIONS = "contract_versions"
-LEAD_VERSIONS = "lead_versions"
+LAST_LEADS = KeyedTable("last_leads_by_email", ["email_normalized"])
+SIGHTINGS = Tally(
+    "lead_value_sightings",
+    ["lead_id"],
+    "lead_id bigint, attribute string, value string, ingested_at timestamp_ntz",
+    first_sightings,
+)
 
 _CONFLICT_SCHEMA = (
     "lead_id bigint, attribute string, value_count bigint, conflict_since timestamp_ntz"
@@ -57,8 +56,8 @@ def track_quality(warehouse: Warehouse, conversion_records: DataFrame) -> DataSt
     counts = hourly_quality(conversion_records)
     _create_empty(warehouse, HOURLY_QUALITY, ", ".join(map(" ".join, counts.dtypes)))
 
-    def step(draft: Draft, _scratch: Scratch, revised: DataFrame) -> None:
-        HOURLY_QUALITY.replace_keys(draft, revised, revised)
+    def step(draft: Draft, scratch: Scratch, revised: DataFrame) -> None:
+        HOURLY_QUALITY.replace_keys(draft, scratch, revised, revised)
 
     return to_commits(counts, warehouse, HOURLY_QUALITY.name, step).outputMode("update")
 
@@ -67,32 +66,49 @@ def track_conflicts(warehouse: Warehouse, lead_records: DataFrame) -> DataStream
     """Keep the lead attributes on which delivered records contradict each other, and since when.
 
     What has been seen lies in a stored table rather than in stream state, because it grows with the
-    feed for good. A batch checks only its own lead ids against it.
+    feed for good. A batch looks up only its own lead ids in it.
     """
     _create_empty(warehouse, CONFLICTS, _CONFLICT_SCHEMA)
 
     def step(draft: Draft, scratch: Scratch, records: DataFrame) -> None:
-        delivered = _first_seen(stage_leads(records), *LEAD_ATTRIBUTES)
-        touched = draft.append(LEAD_VERSIONS, delivered).select("lead_id").distinct()
-        versions = lookup(draft[LEAD_VERSIONS], touched, ["lead_id"], "semi")
-        values = lead_attribute_values(versions, carry=["ingested_at"])
+        values = lead_attribute_values(stage_leads(records), carry=["ingested_at"])
+        delivered = scratch.keep(first_sightings(values))
+        sightings = first_sightings(stack([SIGHTINGS.read_keys(draft, delivered), delivered]))
         # A conflict never goes away, so there is nothing to delete.
-        conflicts = scratch.keep(_conflicts(_first_seen(values, "attribute", "value")))
-        CONFLICTS.replace_keys(draft, conflicts, conflicts)
+        conflicts = scratch.keep(_conflicts(sightings))
+        writes = [
+            lambda: SIGHTINGS.add(draft, delivered),
+            lambda: CONFLICTS.replace_keys(draft, scratch, conflicts, conflicts),
+        ]
+        run_together(draft.spark, writes)
 
     return to_commits(lead_records, warehouse, CONFLICTS.name, step)
 
 
-def attribute_on_landing(
-    warehouse: Warehouse, conversion_records: DataFrame, leads: DataFrame
-) -> DataStreamWriter:
-    """Append every contract record, attributed on its own values against the canonical leads."""
-    leads = leads.select("lead_id", "email_normalized", "created_date")
+def index_leads(warehouse: Warehouse, leads: DataFrame, lead_records: DataFrame) -> None:
+    """Store the merged leads by id, and each day's last by email, unless they are up to date."""
+    draft = warehouse.draft()
+    store_lead_history(draft, leads)
+    with Scratch(draft.spark) as scratch:
+        is_unchanged = merge_leads(draft, scratch, lead_records).new.isEmpty()
+    if not (is_unchanged and LAST_LEADS.exists(draft)):
+        day = ["email_normalized", "created_date"]
+        by_day = LEADS.read(draft).dropna(subset=day).groupBy(*day)
+        LAST_LEADS.create(draft, by_day.agg(F.max("lead_id").alias("lead_id")))
+        draft.commit()
+
 
-    def attribute(_draft: Draft, scratch: Scratch, records: DataFrame) -> DataFrame:
-        emails = records.select("email_normalized").distinct()
-        candidates = scratch.keep(of_customers(leads, emails))
-        attributed = attribute_conversions(records, candidates, row_id="record_id")
+def attribute_on_landing(warehouse: Warehouse, conversion_records: DataFrame) -> DataStreamWriter:
+    """Append every contract record, attributed on its own values against :func:`index_leads`.
+
+    A batch fetches only the leads that it names, and one lead per day for each of its emails.
+    """
+
+    def attribute(draft: Draft, scratch: Scratch, records: DataFrame) -> DataFrame:
+        by_email = LAST_LEADS.read_keys(draft, records)
+        by_id = LEADS.read_keys(draft, records).select(*by_email.columns)
+        candidates = scratch.keep(by_email.union(by_id).distinct())
+        attributed = attribute_conversions(records, candidates)
         return attributed.select("record_id", "conversion_id", "status", *MATCH_COLUMNS)
 
     staged = stage_conversions(conversion_records)
@@ -112,8 +128,8 @@ def track_monthly_kpi(
     """
     draft = warehouse.draft()
     if MONTHLY not in draft:
-        store_history(draft, leads, conversions)
-        draft.replace(**{MONTHLY: rate_cohorts(cohort_counts(*current_records(draft)))})
+        with Scratch(draft.spark) as scratch:
+            draft.replace(**{MONTHLY: start_cohorts(draft, scratch, leads, conversions)})
         draft.commit()
 
     def step(draft: Draft, scratch: Scratch, records: DataFrame) -> None:
@@ -129,10 +145,6 @@ def _create_empty(warehouse: Warehouse, table: KeyedTable, schema: str) -> None:
         draft.commit()
 
 
-def _first_seen(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy("lead_id", *columns).agg(F.min("ingested_at").alias("ingested_at"))
-
-
 def _conflicts(sightings: DataFrame) -> DataFrame:
     """An attribute has been in conflict since its second value was first seen."""
     dispute = ["lead_id", "attribute"]

@@ -32,6 +32,12 @@ def new_versions(records: DataFrame) -> DataFrame:
     )
 
 
+def first_sightings(values: DataFrame) -> DataFrame:
+    """When each ``value`` of each lead's ``attribute`` first landed."""
+    first = F.min("ingested_at").alias("ingested_at")
+    return values.groupBy("lead_id", "attribute", "value").agg(first)
+
+
 def hourly_quality(records: DataFrame) -> DataFrame:
     """Per clock hour and sender, how many contract records landed and how many had each defect."""
     defects = {

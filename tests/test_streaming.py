@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from leadweave.plain_sql import plain_sql
 from leadweave.sources.tables import read_table
-from leadweave.sources.warehouse import Draft
+from leadweave.sources.warehouse import Draft, Snapshot
 from leadweave.streaming import jobs, transforms
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 NOON = datetime(2025, 3, 25, 12)
 HOUR = timedelta(hours=1)
@@ -158,3 +158,46 @@ def test_each_match_is_made_once_whichever_side_lands_first(landing, run, crash_
         matches = attempt(jobs.stream_direct_matches)
     pairs = rows_of(matches, "conversion_record_id", "lead_record_id")
     assert pairs == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_monthly_kpi, jobs.stream_attribute_conversions, jobs.stream_lead_conflicts]
+)
+def test_a_small_batch_with_the_placeholder_touches_few_stored_folders(
+    landing, run, warehouse, tmp_path, monkeypatch, job
+):
+    def email(number):
+        return f"user{number}@example.com" if number % 3 else "desk@example.com"
+
+    def day(number):
+        return str((NOON - 12 * HOUR * number).date())
+
+    def stored_folders():
+        snapshot = warehouse.snapshot()
+        return {folder for name in snapshot for folder in snapshot.folders(name)}
+
+    leads = [(n, email(n), "motor", "search", day(n), None) for n in range(900)]
+    contracts = [(n, n % 600, email(n), "9", day(n - 8), "active") for n in range(900)]
+    small = {
+        "lead_feed": [(1_000, *leads[300][:4], day(400), None, "web", NOON)],
+        "conversion_feed": [(1, 1_000, None, email(0), "9", day(500), "active", "crm", NOON)],
+    }
+    history = {"leads": leads, "conversions": contracts}
+    options = {"data_dir": write_tables(tmp_path / "history", **history)}
+    if job is jobs.stream_lead_conflicts:
+        options = {}
+        landing.drop("lead_feed", [(lead[0], *lead, "web", NOON) for lead in leads])
+    run(job, **options)
+
+    before, opened, read = stored_folders(), set(), Snapshot._read
+    monkeypatch.setattr(Snapshot, "_read", lambda *call: opened.update(call[-1]) or read(*call))
+    for feed, rows in small.items():
+        landing.drop(feed, rows)
+    result = run(job, **options)
+    assert len(opened & before) <= len(before) / 15
+    assert len(stored_folders() - before) <= len(before) / 10
+    if job is jobs.stream_monthly_kpi:
+        everything = write_tables(tmp_path / "everything", **history, **small)
+        assert_matches_sql(result, plain_sql("current_monthly_kpi"), everything)
+    else:
+        assert result.count() == 1
