@@ -1,19 +1,22 @@
-"""Jobs that update stored tables from the feeds.
+"""Jobs that update stored tables from the feeds, and that replay the feeds day by day.
 
-Each starts its table from the raw history if ``output_dir`` doesn't hold it yet, and commits after
-every batch. Running one again applies only what is new. Give each job a folder of its own.
+An updating job starts its table from the raw history if ``output_dir`` doesn't hold it yet, and
+commits after every batch. Running one again applies only what is new. Each needs its own folder.
 """
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from leadweave.incremental import history, marts, records
+from leadweave.incremental import backfill, history, marts, records
 from leadweave.models.attribution import attribute_conversions
-from leadweave.models.marts import customer_mart, rate_cohorts
+from leadweave.models.marts import customer_mart
 from leadweave.models.resolution import deduplicate_conversions
 from leadweave.sources.feeds import landing_periods
-from leadweave.sources.scratch import materialize
+from leadweave.sources.scratch import Scratch
 from leadweave.sources.tables import read_tables
-from leadweave.sources.warehouse import Warehouse
+from leadweave.sources.warehouse import Draft, Warehouse
 
 _HISTORY_AND_FEEDS = ("leads", "conversions", "lead_feed", "conversion_feed")
 
@@ -26,9 +29,7 @@ def merge_leads_canonical(
     draft = Warehouse(spark, output_dir).draft()
     records.store_lead_history(draft, leads)
     draft.commit()
-    for period in landing_periods([feed], batches):
-        records.merge_leads(draft, feed.where(period))
-        draft.commit()
+    _apply_in_batches(draft, feed, batches, records.merge_leads)
     return records.LEADS.read(draft)
 
 
@@ -40,9 +41,7 @@ def upsert_conversions(
     draft = Warehouse(spark, output_dir).draft()
     records.store_conversion_history(draft, conversions)
     draft.commit()
-    for period in landing_periods([feed], batches):
-        records.upsert_conversions(draft, feed.where(period))
-        draft.commit()
+    _apply_in_batches(draft, feed, batches, records.upsert_conversions)
     return records.CONVERSIONS.read(draft).drop("ingested_at")
 
 
@@ -54,9 +53,7 @@ def contract_status_history(
     draft = Warehouse(spark, output_dir).draft()
     history.store_first_periods(draft, conversions)
     draft.commit()
-    for period in landing_periods([feed], batches):
-        history.record_statuses(draft, feed.where(period))
-        draft.commit()
+    _apply_in_batches(draft, feed, batches, history.record_statuses)
     return history.PERIODS.read(draft)
 
 
@@ -83,9 +80,9 @@ def refresh_monthly_kpi(
     leads, conversions, *feeds = read_tables(spark, data_dir, *_HISTORY_AND_FEEDS)
     draft = Warehouse(spark, output_dir).draft()
     if marts.MONTHLY not in draft:
-        records.store_history(draft, leads, conversions)
-        mart = materialize(rate_cohorts(marts.cohort_counts(*marts.current_records(draft))))
-        marts.store_months(draft, mart, months_of=mart)
+        with Scratch(spark) as scratch:
+            mart = scratch.keep(marts.start_cohorts(draft, scratch, leads, conversions))
+            marts.store_months(draft, mart, months_of=mart)
         draft.commit()
     moves = marts.refresh_months(draft, *feeds)
     draft.commit()
@@ -106,3 +103,38 @@ def merge_customer_mart(
         marts.merge_customers(draft, *[feed.where(period) for feed in feeds])
         draft.commit()
     return marts.CUSTOMERS.read(draft)
+
+
+def backfill_kpi_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store what the monthly mart showed after every load day, as periods of equal figures."""
+    leads, conversions, lead_feed, contract_feed = read_tables(spark, data_dir, *_HISTORY_AND_FEEDS)
+    leads = backfill.lead_spans(leads, lead_feed)
+    contracts = backfill.contract_spans(conversions, contract_feed)
+    with Scratch(spark) as scratch:
+        periods = backfill.kpi_history(leads, contracts, scratch)
+        return Warehouse(spark, output_dir).store(kpi_history=periods)["kpi_history"]
+
+
+def monthly_kpi_as_of(spark: SparkSession, output_dir: str, load_date: date) -> DataFrame:
+    """Reproduce the monthly mart of an earlier load day from the backfilled history."""
+    return backfill.kpi_as_of(Warehouse(spark, output_dir).snapshot()["kpi_history"], load_date)
+
+
+def active_premium_movements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each load day's book of active contracts, with its gains, losses and repricing."""
+    conversions, feed = read_tables(spark, data_dir, "conversions", "conversion_feed")
+    movements = backfill.premium_movements(backfill.contract_spans(conversions, feed), feed)
+    return Warehouse(spark, output_dir).store(premium_movements=movements)["premium_movements"]
+
+
+def _apply_in_batches(
+    draft: Draft, feed: DataFrame, batches: int, step: Callable[[Draft, Scratch, DataFrame], object]
+) -> None:
+    for period in landing_periods([feed], batches):
+        with Scratch(draft.spark) as scratch:
+            step(draft, scratch, feed.where(period))
+        draft.commit()

@@ -1,31 +1,33 @@
 """Stored tables end up as a full rebuild would, however their batches are cut or repeated."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from leadweave.incremental import history, jobs, marts, records
 from leadweave.incremental.keyed import KeyedTable
 from leadweave.plain_sql import plain_sql
+from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft
 from tests.support import CLEAN_TABLES, assert_matches_sql, make_frame, rows_of, write_tables
 
 LANDED = "web", datetime(2025, 1, 1)
 
 
-@pytest.mark.parametrize(("broadcast_bytes", "rewritten"), [(10_000, False), (100, True)])
-def test_a_keyed_table_inserts_updates_and_deletes(spark, warehouse, broadcast_bytes, rewritten):
+@pytest.mark.parametrize(("bucket_rows", "rewritten"), [(10_000, False), (2, True)])
+def test_a_keyed_table_inserts_updates_and_deletes(spark, warehouse, bucket_rows, rewritten):
     def rows(*pairs):
         return make_frame(spark, "key long, value string", pairs)
 
-    table = KeyedTable("things", ["key"], broadcast_bytes)
-    draft = warehouse.draft()
+    table = KeyedTable("things", ["key"], bucket_rows=bucket_rows)
+    draft, scratch = warehouse.draft(), Scratch(spark)
     table.create(draft, rows((1, "kept"), (2, "old"), (3, "gone"), (None, "old"), (None, "older")))
     settled = draft.folders("things_settled")
 
     first = rows((2, "new"), (None, "new"), (4, "brief"))
-    table.replace_keys(draft, first, first)
-    table.replace_keys(draft, spark.range(2, 6).toDF("key"), rows((2, "newer"), (5, "added")))
+    table.replace_keys(draft, scratch, first, first)
+    second = rows((2, "newer"), (5, "added"))
+    table.replace_keys(draft, scratch, spark.range(2, 6).toDF("key"), second)
     assert rows_of(table.read(draft)) == [(1, "kept"), (2, "newer"), (5, "added"), (None, "new")]
     assert (draft.folders("things_settled") != settled) == rewritten
 
@@ -53,6 +55,7 @@ def test_records_without_an_id_are_quarantined_once(spark, warehouse, odd_rows,
         jobs.upsert_conversions(spark, odd_dir, warehouse.root, batches=1)
     without_id = sorted((row[0],) for row in odd_rows["conversion_feed"] if row[1] is None)
     assert rows_of(warehouse.snapshot()[records.QUARANTINE], "record_id") == without_id != []
+    assert warehouse.snapshot()[records.APPLIED_RECORDS].count() == len(odd_rows["conversion_feed"])
 
 
 def test_a_stopped_batch_leaves_the_old_table(spark, warehouse, clean_dir, tmp_path, monkeypatch):
@@ -107,3 +110,62 @@ def test_a_refresh_rewrites_only_the_months_that_moved(spark, warehouse, tmp_pat
     assert rows_of(moves, "change") == [("same",)] * 2 and months() == after
     stored = warehouse.snapshot()[marts.MONTHLY]
     assert_matches_sql(stored, plain_sql("current_monthly_kpi"), later_dir)
+
+
+def landed(day, hour=0):
+    return "web", datetime(2025, 1, day) + timedelta(hours=hour)
+
+
+def test_the_backfill_shows_each_day_as_it_was(spark, warehouse, tmp_path):
+    lead, contract = CLEAN_TABLES["leads"][0], (10, None, "ada@example.com", "9", "2024-02-10")
+    rival = (2, "ada@example.com", "life", "search")
+    data_dir = write_tables(
+        tmp_path,
+        leads=[lead],
+        conversions=[(*contract, "active")],
+        lead_feed=[
+            (1, *rival, "2024-02-01", None, *landed(2)),
+            (2, *rival, "2024-02-02", None, *landed(5)),
+        ],
+        conversion_feed=[
+            (1, *contract, "pending", *landed(1)),
+            (2, *contract, "active", *landed(1, hour=23)),
+        ],
+    )
+    second, fifth = date(2025, 1, 2), date(2025, 1, 5)
+    periods = jobs.backfill_kpi_history(spark, data_dir, warehouse.root)
+    assert rows_of(periods, "lead_month", "valid_from", "valid_to", "conversion_count") == [
+        (date(2024, 1, 1), second, fifth, 0),
+        (date(2024, 1, 1), fifth, None, 1),
+        (date(2024, 1, 1), None, second, 1),
+        (date(2024, 2, 1), second, fifth, 1),
+        (None, fifth, None, 0),
+    ]
+    as_it_was = jobs.monthly_kpi_as_of(spark, warehouse.root, second)
+    assert rows_of(as_it_was, "vertical", "conversion_rate") == [("life", 1), ("motor", 0)]
+
+
+def test_the_book_moves_by_gains_losses_and_repricing(spark, tmp_path):
+    def version(conversion_id, premium, status):
+        return conversion_id, None, None, premium, None, status
+
+    feed = [
+        (1, *version(1, "130", "active"), *landed(1)),
+        (2, *version(2, None, "Active"), *landed(1)),
+        (3, *version(3, "1e300", "cancelled"), *landed(3)),
+        (4, *version(None, "5", "active"), *landed(4)),
+    ]
+    known = [version(1, "100", "active"), version(3, "1e300", "active")]
+    data_dir = write_tables(tmp_path, conversions=known, conversion_feed=feed)
+    assert [row[1:] for row in rows_of(jobs.active_premium_movements(spark, data_dir))] == [
+        (2, 1e300, 1, 0, 0, 0, 1, 30, 3, 1e300),
+        (3, 1e300, 0, 0, 0, 0, 0, 0, 3, 1e300),
+        (3, 1e300, 0, 0, 1, 1e300, 0, 0, 2, 130),
+        (2, 130, 0, 0, 0, 0, 0, 0, 2, 130),
+    ]
+
+
+def test_without_feed_records_there_are_no_movements_and_only_the_opening_mart(spark, clean_dir):
+    assert jobs.active_premium_movements(spark, clean_dir).isEmpty()
+    periods = jobs.backfill_kpi_history(spark, clean_dir)
+    assert rows_of(periods, "valid_from", "valid_to", "conversion_rate") == [(None, None, 1)]
