@@ -9,7 +9,7 @@ from leadweave.models.resolution import canonicalize_leads, deduplicate_conversi
 from leadweave.models.staging import stage_leads
 from leadweave.operators.duplicates import keep_first
 from leadweave.operators.joins import lookup
-from leadweave.sources.exports import parse_lines
+from leadweave.sources.exports import EXPORTED_TABLES, lines_of, parse_lines
 from leadweave.sources.scratch import Scratch
 
 _PLACE = ("file_name", "line_no")
@@ -18,9 +18,9 @@ _PLACE = ("file_name", "line_no")
 def trace_attribution(lines: DataFrame) -> DataFrame:
     """Per conversion id: the first line of its surviving record, and the first line of its lead."""
     scratch = Scratch(lines.sparkSession)
+    leads, contracts = (parse_lines(lines_of(lines, table), table) for table in EXPORTED_TABLES)
     lead_lines, conversions = scratch.keep_all(
-        parse_lines(lines, "leads").accepted,
-        deduplicate_conversions(parse_lines(lines, "conversions").accepted, tie_break=_PLACE),
+        leads.accepted, deduplicate_conversions(contracts.accepted, tie_break=_PLACE)
     )
     attribution = attribute_conversions(conversions, canonicalize_leads(stage_leads(lead_lines)))
     traced = attribution.where(F.col("conversion_id").isNotNull()).select(
@@ -31,7 +31,7 @@ def trace_attribution(lines: DataFrame) -> DataFrame:
         F.col("line_no").alias("conversion_line"),
         F.col("source_record_count").alias("conversion_line_count"),
     )
-    lead_places = keep_first(lead_lines, "lead_id", _PLACE).toDF(
+    lead_places = keep_first(lead_lines, ["lead_id"], _PLACE).toDF(
         "matched_lead_id", "lead_file", "lead_line", "lead_line_count"
     )
     located = lookup(scratch.keep(traced), lead_places, ["matched_lead_id"])

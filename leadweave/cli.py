@@ -33,7 +33,7 @@ JOB_PACKAGES = (
 
 
 def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> int:
-    """Run one job and show its result. The exit status is 1 if a check or a schema fails."""
+    """Run one job and show its result. The exit status is 1 if a check fails or input is unfit."""
     arguments = vars(build_parser(packages).parse_args(argv))
     job, show, save = (arguments.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAG
     spark = start_session(f"leadweave {job.__name__}")
     try:
         result = job(spark, **arguments)
-    except (CheckFailed, SchemaMismatch) as failure:
+    except (CheckFailed, SchemaMismatch, FileNotFoundError) as failure:
         log.error("%s failed: %s", job.__name__, failure)
         return 1
     if save:

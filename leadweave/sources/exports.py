@@ -1,10 +1,11 @@
 """The CSV exports of leads and conversions: one record per line, under a header line.
 
-A file's name says what it holds: ``leads_*`` or ``conversions_*``. Values are kept as written. A
-line is rejected only if it has the wrong number of fields or an id that is no 64-bit integer;
-unreadable dates and premiums are staging's business.
+A file's name says what it holds: by default ``leads_*`` or ``conversions_*``. Values are kept as
+written. A line is rejected only if it has the wrong number of fields or an id that is no 64-bit
+integer; unreadable dates and premiums are staging's business.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -13,10 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import parse_integer
+from leadweave.sources.scratch import Scratch
 from leadweave.sources.tables import COLUMN_TYPES
 from leadweave.sources.warehouse import Draft
 
+log = logging.getLogger(__name__)
+
 EXPORTED_TABLES = ("leads", "conversions")
+FILE_NAMES = "{table}_*"
 WRONG_FIELD_COUNT = "field_count"
 BAD_ID = "bad_id"
 
@@ -33,18 +38,36 @@ class Load(NamedTuple):
     rejected: DataFrame
 
 
-def load_exports(draft: Draft, folder: str, tables: Sequence[str] = EXPORTED_TABLES) -> None:
+def load_exports(
+    draft: Draft,
+    folder: str,
+    tables: Sequence[str] = EXPORTED_TABLES,
+    file_names: str = FILE_NAMES,
+    *,
+    required: bool = False,
+) -> None:
     """Replace ``raw_<table>`` and its quarantine ``rejected_<table>`` from a folder's files.
 
-    A folder without any file of a table is taken for a mistake if it would wipe out stored rows.
+    ``file_names`` is a glob in which ``{table}`` stands for the table. If no file matches, the load
+    fails where one is ``required`` or stored rows would be wiped out, and else warns.
     """
-    loaded = {}
-    for table in tables:
-        if f"raw_{table}" in draft and not draft[f"raw_{table}"].isEmpty():
-            _require_files(draft.spark, folder, table)
-        accepted, rejected = parse_lines(read_lines(draft.spark, [folder], f"{table}_*"), table)
-        loaded |= {f"raw_{table}": accepted.drop("line_no"), f"rejected_{table}": rejected}
-    draft.replace(**loaded)
+    with Scratch(draft.spark) as scratch:
+        loaded = {}
+        for table in tables:
+            raw, names = f"raw_{table}", file_names.replace("{table}", table)
+            if not _text_files(draft.spark, [folder], names).inputFiles():
+                if required or (raw in draft and not draft[raw].isEmpty()):
+                    raise FileNotFoundError(f"No file named {names} under {folder}.")
+                log.warning("No file named %s under %s, so %s is empty.", names, folder, raw)
+            lines = read_lines(draft.spark, [folder], names, scratch)
+            accepted, rejected = parse_lines(lines, table)
+            loaded |= {raw: accepted.drop("line_no"), f"rejected_{table}": rejected}
+        draft.replace(**loaded)
+
+
+def lines_of(lines: DataFrame, table: str) -> DataFrame:
+    """Of the lines of all kinds of files, those of the files named ``<table>_*``."""
+    return lines.where(F.col("file_name").startswith(f"{table}_"))
 
 
 def parse_lines(lines: DataFrame, table: str) -> Load:
@@ -56,8 +79,7 @@ def parse_lines(lines: DataFrame, table: str) -> Load:
         reason = reason.when(F.col(name).isNotNull() & number.isNull(), BAD_ID)
 
     def checked(rows: DataFrame) -> DataFrame:
-        own = rows.where(F.col("file_name").startswith(f"{table}_"))
-        return split_lines(own, list(types)).withColumn("reason", reason)
+        return split_lines(rows, list(types)).withColumn("reason", reason)
 
     # Most lines plainly fit, and need not be parsed a second time in search of rejects.
     plain = ",".join("[0-9]{0,18}" if name in ids else '[^",]*' for name in types)
@@ -75,20 +97,23 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(_decoded(F.col("_metadata.file_name")).alias("file_name"), "path")
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], names: str = "*") -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: Sequence[str], names: str = "*", scratch: Scratch | None = None
+) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line_text`` of the files at or under ``paths``.
 
-    ``names`` is a glob for the file names. Large files are read in blocks by many tasks. A quick
-    pass counts each block's lines, which tells the second where the block's numbering starts, so no
-    file has to go through a single task.
+    ``names`` is a glob for the file names. Large files are read in blocks by many tasks, and each
+    block's number of lines tells where the next one's numbering starts. Spark cuts the blocks by
+    the parallelism of the moment, so the files are scanned only once, into ``scratch``.
     """
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    text = spark.read.text(literal_paths, pathGlobFilter=names, recursiveFileLookup=True)
+    text = _text_files(spark, paths, names)
     block = ["file_path", "file_block_start"]
-    lines = text.select(
-        *[f"_metadata.{name}" for name in block],
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+    lines = (scratch or Scratch(spark)).keep(
+        text.select(
+            *[f"_metadata.{name}" for name in block],
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     blocks = (
@@ -120,9 +145,9 @@ def has_all_fields() -> Column:
     return F.col(_MALFORMED).isNull()
 
 
-def _require_files(spark: SparkSession, folder: str, table: str) -> None:
-    if list_files(spark, folder).where(F.col("file_name").startswith(f"{table}_")).isEmpty():
-        raise FileNotFoundError(f"No {table}_* file under {folder}; the stored table is kept.")
+def _text_files(spark: SparkSession, paths: Sequence[str], names: str) -> DataFrame:
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return spark.read.text(literal_paths, pathGlobFilter=names, recursiveFileLookup=True)
 
 
 def _decoded(name: Column) -> Column:

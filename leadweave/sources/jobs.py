@@ -3,24 +3,43 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from leadweave.operators.rows import literal_rows, stack
-from leadweave.sources.exports import EXPORTED_TABLES, load_exports, parse_lines
+from pyspark.sql import functions as F
+
+from leadweave.operators.rows import literal_rows, stack, stack_labelled
+from leadweave.sources.exports import (
+    EXPORTED_TABLES,
+    FILE_NAMES,
+    lines_of,
+    load_exports,
+    parse_lines,
+)
 from leadweave.sources.raw_layer import append_new_files, read_new_files
 from leadweave.sources.tables import read_table
 from leadweave.sources.warehouse import Warehouse
 
 
-def load_leads_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_leads_csv(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, file_names: str = FILE_NAMES
+) -> DataFrame:
     """Replace the raw leads table from lead CSV files, quarantining the lines that don't fit."""
-    return _load(Warehouse(spark, output_dir), csv_dir, "leads")
+    return _load(Warehouse(spark, output_dir), csv_dir, "leads", file_names)
 
 
 def load_conversions_csv(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, file_names: str = FILE_NAMES
 ) -> DataFrame:
     """Replace the raw conversions table from contract CSV files, keeping premiums as text."""
-    return _load(Warehouse(spark, output_dir), csv_dir, "conversions")
+    return _load(Warehouse(spark, output_dir), csv_dir, "conversions", file_names)
+
+
+def load_seeds(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Load leads.csv and conversions.csv, which must both be there, and count their lines."""
+    draft = Warehouse(spark, output_dir).draft()
+    load_exports(draft, csv_dir, file_names="{table}.csv", required=True)
+    draft.commit()
+    names = [f"{kind}_{table}" for table in EXPORTED_TABLES for kind in ("raw", "rejected")]
+    sizes = {name: draft[name].agg(F.count("*").alias("row_count")) for name in names}
+    return stack_labelled("table_name", sizes)
 
 
 def append_raw_layer(
@@ -37,10 +56,15 @@ def csv_rejected_lines(
 ) -> DataFrame:
     """Store the lines that the loads reject, with place and reason, for their sender to correct."""
     lines = read_table(spark, data_dir, "export_lines")
-    rejected = stack(parse_lines(lines, table).rejected for table in EXPORTED_TABLES)
+    rejected = stack(parse_lines(lines_of(lines, name), name).rejected for name in EXPORTED_TABLES)
     return Warehouse(spark, output_dir).store(rejected_lines=rejected)["rejected_lines"]
 
 
+def stored_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Read a table or model that an earlier run stored, by its name."""
+    return Warehouse(spark, output_dir).snapshot()[table]
+
+
 def list_tables(spark: SparkSession, output_dir: str) -> DataFrame:
     """List the folders of each current table. A table's other folders are superseded."""
     snapshot = Warehouse(spark, output_dir).snapshot()
@@ -60,8 +84,8 @@ def compact_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame
     return draft[table]
 
 
-def _load(warehouse: Warehouse, csv_dir: str, table: str) -> DataFrame:
+def _load(warehouse: Warehouse, csv_dir: str, table: str, file_names: str) -> DataFrame:
     draft = warehouse.draft()
-    load_exports(draft, csv_dir, [table])
+    load_exports(draft, csv_dir, [table], file_names)
     draft.commit()
     return draft[f"raw_{table}"]

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leadweave.session import run_together
+from leadweave.sources.warehouse import Snapshot
 
 _LEAD = {
     "lead_id": "bigint",
@@ -51,8 +52,12 @@ def declared_schema(table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read the declared columns of ``<data_dir>/<table>.parquet``, after checking their types."""
-    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """Read the declared columns of ``<data_dir>/<table>.parquet``, after checking their types.
+
+    If ``data_dir`` is the output folder of a CSV load, the table that it stored is read instead.
+    """
+    loaded, raw = Snapshot(spark, data_dir), f"raw_{table}"
+    rows = loaded[raw] if raw in loaded else spark.read.parquet(f"{data_dir}/{table}.parquet")
     found = dict(rows.dtypes)
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"

@@ -8,9 +8,9 @@ from leadweave.plain_sql import plain_sql
 from leadweave.plans.jobs import build_marts_from_csv
 from leadweave.profiling.jobs import infer_csv_column_types
 from leadweave.sources import jobs
-from leadweave.sources.exports import read_lines
-from leadweave.sources.raw_layer import LOADED_FILES, RAW_LINES
-from leadweave.sources.warehouse import Draft
+from leadweave.sources.exports import parse_lines, read_lines
+from leadweave.sources.raw_layer import LOADED_FILES, RAW_LINES, append_new_files, read_new_files
+from leadweave.sources.warehouse import Draft, Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 NIGHT = datetime(2025, 3, 30, 2, 30)
@@ -93,6 +93,33 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     assert all(line.line_no == int(line.line_text) for line in lines)
 
 
+def test_no_line_is_lost_when_the_parallelism_changes_during_a_load(spark, warehouse, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "100")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    numbers = range(1, 3_001)
+    (inbox / "leads.csv").write_text("".join(f"{n}{',' * (5 if n % 9 else 2)}\n" for n in numbers))
+    stored = Warehouse(session, warehouse.root)
+    lines = read_new_files(stored.snapshot(), str(inbox))
+    assert not any(file.endswith(".csv") for file in lines.inputFiles())
+
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
+    accepted, rejected = parse_lines(lines, "leads")
+    assert rows_of(accepted, "line_no", "lead_id") == [(n, n) for n in numbers[1:] if n % 9]
+    assert rows_of(rejected, "line_no", "line_text") == [(n, f"{n},,") for n in numbers[8::9]]
+    layer = rows_of(append_new_files(stored, lines, "run", NIGHT), "line_no", "line_text")
+    assert [(n, text.rstrip(",")) for n, text in layer] == [(n, str(n)) for n in numbers[1:]]
+
+
+def test_files_of_other_names_need_a_pattern(spark, tmp_path, caplog):
+    (tmp_path / "leads.csv").write_text("header\n1,,,,,")
+    assert jobs.load_leads_csv(spark, str(tmp_path)).isEmpty()
+    assert "No file named leads_*" in caplog.text
+    assert jobs.load_leads_csv(spark, str(tmp_path), file_names="{table}.csv").count() == 1
+
+
 def test_the_raw_layer_loads_each_file_once_even_after_a_crash(
     spark, warehouse, tmp_path, monkeypatch
 ):
