@@ -1,134 +1,211 @@
 """How much an absorbing Markov chain depends on each of its states.
 
 All answers come from the expected visits N = (I - Q)^-1, which count paths of any length. The
-chance of passing through s on the way to the goal is N[start, s] * N[s, goal] / N[s, s], so one
-inverse serves every state. Matrices are DataFrames of ``origin``, ``target`` and ``weight``.
+chance of passing through s on the way to the goal is N[start, s] * N[s, goal] / N[s, s].
+
+N is dense, so it is never formed. States are *eliminated*, those with the fewest links first: the
+paths through one become direct links between its neighbours. Going back through the eliminations
+then gives N[b, a] for every link from a to b, which is all that is needed (Takahashi, Fagan and
+Chen, 1973). Links are DataFrames of ``origin``, ``target`` and ``weight``.
 """
 
-from collections.abc import Sequence
+import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadweave.functions.numbers import or_zero
 from leadweave.operators.joins import lookup
-from leadweave.operators.rows import stack
-from leadweave.sources.scratch import Scratch
+from leadweave.operators.rows import literal_rows, stack
+from leadweave.sources.scratch import Scratch, materialize
+
+STATES_PER_TASK = 2_000
 
-DENSE_STATES = 200
-_NEGLIGIBLE = 1e-18
+_FIRST_GROUPS = 8
+_LINK = ["origin", "target"]
 
 
 def reach_without(
-    steps: DataFrame, start: str, goal: str, dense_states: int = DENSE_STATES
+    steps: DataFrame, start: str, goal: str, states_per_task: int = STATES_PER_TASK
 ) -> DataFrame:
     """Per ``state``, the chance of ever reaching the goal: ``reach``, and ``reach_without`` it.
 
     ``steps`` has the ``count`` of each move from ``origin`` to ``target``; a null target ends a
-    walk in failure. Only the ``dense_states`` busiest states form a matrix in memory. Detours
-    through rarer ones are folded into it exactly, by sparse products on Spark.
+    walk in failure. Each pass deals the states to groups, which eliminate theirs side by side, and
+    the groups get fewer as the states do.
     """
-    scratch = Scratch(steps.sparkSession)
-    steps = scratch.keep(steps)
+    ends = [start, goal]
+    is_own_loop = (F.col("origin") == F.col("target")) & ~F.col("origin").isin(ends)
+    with Scratch(steps.sparkSession) as scratch:
+        links = scratch.keep(_links(scratch.keep(steps), start, goal))
+        passes, groups = [], _FIRST_GROUPS
+        while states := links.where(is_own_loop).count():
+            groups = max(groups, math.ceil(states / states_per_task))
+            dealt = scratch.keep(_deal(links, ends, groups, len(passes), scratch))
+            taken = dealt.where(F.isnotnull("group"))
+            shortcuts = scratch.keep(_eliminate(taken))
+            passes.append((taken, shortcuts))
+            links = scratch.keep(_summed(dealt.where(F.isnull("group")), shortcuts))
+            groups //= 4
+
+        is_success = (F.col("origin") == start) & (F.col("target") == goal)
+        reach = links.where(is_success).agg(F.sum("weight")).first()[0] or 0.0
+        known = [(start, start, 1.0), (start, goal, 0.0), (goal, start, reach), (goal, goal, 1.0)]
+        rows = [dict(zip([*_LINK, "back"], entry)) for entry in known]
+        visits = literal_rows(steps.sparkSession, rows, "origin string, target string, back double")
+        for taken, shortcuts in reversed(passes):
+            answered = lookup(shortcuts.drop("weight"), visits, _LINK)
+            visits = visits.union(scratch.keep(_recover(stack([taken, answered]))))
+        return materialize(_without_each_state(visits, start, goal, reach))
+
+
+def _links(steps: DataFrame, start: str, goal: str) -> DataFrame:
+    """The moves, and links without weight that ask for each state's three entries of N."""
     totals = steps.groupBy("origin").agg(F.sum("count").alias("total"))
     moves = lookup(steps.dropna(subset=["target"]), totals, ["origin"]).select(
-        "origin", "target", (F.col("count") / F.col("total")).alias("weight")
-    )
-    busiest = totals.orderBy(F.desc("total"), "origin").head(dense_states + 1)
-    core = sorted({start, goal, *[row.origin for row in busiest[:dense_states]]})
-    if len(busiest) > dense_states:
-        rare = totals.where(~F.col("origin").isin(core)).select("origin")
-        visits = _visits_with_detours(scratch, scratch.keep(moves), core, rare, start)
-    else:
-        visits = _dense_visits(moves, core)
-
-    from_start, to_goal = F.col("origin") == start, F.col("target") == goal
-    reach = visits.where(from_start & to_goal).first().weight
-    factors = stack(
-        visits.where(wanted).select(F.col(state).alias("state"), F.col("weight").alias(factor))
-        for wanted, state, factor in [
-            (from_start, "target", "arrivals"),
-            (to_goal, "origin", "onward"),
-            (F.col("origin") == F.col("target"), "origin", "returns"),
-        ]
-    )
-    through = or_zero(F.max("arrivals") * F.max("onward") / F.max("returns"))
-    return (
-        factors.where(~F.col("state").isin(start, goal))
-        .groupBy("state")
-        .agg(F.greatest(reach - through, F.lit(0.0)).alias("reach_without"))
-        .withColumn("reach", F.lit(reach))
+        *_LINK, (F.col("count") / F.col("total")).alias("weight")
     )
+    states = totals.where(F.col("origin") != start)
+    questions = [
+        states.select(*ends, F.lit(0.0)).toDF(*moves.columns)
+        for ends in [("origin", "origin"), ("origin", F.lit(start)), (F.lit(goal), "origin")]
+    ]
+    return _summed(moves, *questions)
 
 
-def _dense_visits(moves: DataFrame, states: Sequence[str]) -> DataFrame:
-    index = {state: position for position, state in enumerate(states)}
-    system = np.identity(len(states))
-    for origin, target, weight in moves.collect():
-        system[index[origin], index[target]] -= weight
-    origins, targets = np.indices(system.shape).reshape(2, -1)
-    names = pa.array(states)
-    weights = _invert(system).ravel()
-    visits = {"origin": names.take(origins), "target": names.take(targets), "weight": weights}
-    return moves.sparkSession.createDataFrame(pa.table(visits))
+def _summed(*links: DataFrame) -> DataFrame:
+    return stack(links).groupBy(*_LINK).agg(F.sum("weight").alias("weight"))
 
 
-def _invert(system: np.ndarray) -> np.ndarray:
-    """Gauss-Jordan elimination, which needs no pivoting because I - Q is diagonally dominant.
+def _deal(links: DataFrame, ends: list[str], groups: int, seed: int, scratch: Scratch) -> DataFrame:
+    """Give each link the ``group``, if any, that eliminates one of its ends, and say which.
 
-    ``numpy.linalg.inv`` can deadlock in a process that has forked, as one that starts Spark has.
+    Of two neighbours in different groups only the one with fewer links may go. So no link belongs
+    to two groups, and hubs wait until their neighbours are gone.
     """
-    size = len(system)
-    both = np.hstack([system, np.identity(size)])
-    for pivot in range(size):
-        row = both[pivot] / both[pivot, pivot]
-        both -= np.outer(both[:, pivot], row)
-        both[pivot] = row
-    return both[:, size:]
-
-
-def _visits_with_detours(
-    scratch: Scratch, moves: DataFrame, core: list[str], rare: DataFrame, start: str
-) -> DataFrame:
-    """N among the core, plus each rare state's entries from the start, to the core and itself."""
-    leaves_core, enters_core = F.col("origin").isin(core), F.col("target").isin(core)
-    back_to_core = moves.where(~leaves_core & enters_core)
-    among_rare = _path_sums(scratch, moves.where(~leaves_core & ~enters_core), rare)
-    outward, inward = scratch.keep_all(
-        _times(moves.where(leaves_core & ~enters_core), among_rare),
-        _times(among_rare, back_to_core),
-    )
-    folded = _plus(moves.where(leaves_core & enters_core), _times(outward, back_to_core))
-    among_core = scratch.keep(_dense_visits(folded, core))
-
-    to_core = scratch.keep(_times(inward, among_core))
-    round_trips = to_core.join(outward.toDF("target", "origin", "back"), ["origin", "target"])
-    returns = _plus(
-        among_rare.where(F.col("origin") == F.col("target")),
-        round_trips.selectExpr("origin", "origin AS target", "weight * back AS weight"),
-    )
-    from_start = _times(among_core.where(F.col("origin") == start), outward)
-    return stack([among_core, to_core, returns, from_start])
 
+    def draw(state: str) -> Column:
+        return F.xxhash64(F.lit(seed), state)
 
-def _path_sums(scratch: Scratch, moves: DataFrame, states: DataFrame) -> DataFrame:
-    """I + Q + Q^2 + ..., doubling the covered path length in each pass."""
-    total = states.select("origin", F.col("origin").alias("target"), F.lit(1.0).alias("weight"))
-    power = moves
-    while not power.isEmpty():
-        total, power = scratch.keep_all(
-            _plus(total, _times(power, total)),
-            _times(power, power).where(F.col("weight") > _NEGLIGIBLE),
-        )
-    return total
+    def group(state: str) -> Column:
+        return F.pmod(draw(state), F.lit(groups))
 
+    def rank(degree: Column, state: str) -> Column:
+        return F.struct(degree.alias("links"), draw(state).alias("draw"), F.col(state).alias("id"))
 
-def _times(left: DataFrame, right: DataFrame) -> DataFrame:
-    pairs = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return _plus(pairs.selectExpr("origin", "target", "first * second AS weight"))
+    pairs = links.select(*_LINK).union(links.select(*_LINK[::-1])).toDF("state", "other")
+    degrees = pairs.groupBy("other").count()
+    is_rival = (group("state") != group("other")) & ~F.col("other").isin(ends)
+    lowest_rival = F.min(F.when(is_rival, rank(F.col("count"), "other")))
+    going = scratch.keep(
+        lookup(pairs.where(~F.col("state").isin(ends)), degrees, ["other"])
+        .groupBy("state")
+        .agg(F.count("*").alias("degree"), lowest_rival.alias("rival"))
+        .where(F.isnull("rival") | (rank(F.col("degree"), "state") < F.col("rival")))
+        .select("state", F.lit(True).alias("goes"))
+    )
+    for end in _LINK:
+        links = lookup(links, going.toDF(end, f"{end}_goes"), [end]).fillna(False)
+    owner = F.coalesce(*[F.when(F.col(f"{end}_goes"), group(end)) for end in _LINK])
+    return links.withColumn("group", owner)
+
+
+def _eliminate(taken: DataFrame) -> DataFrame:
+    def shortcuts(links: pa.Table) -> pa.Table:
+        front = _Front(links)
+        front.eliminate()
+        places = np.nonzero(front.is_link)
+        table = front.named(*places).append_column("weight", [front.weights[places]])
+        return table.append_column("group", [np.full(len(table), links["group"][0].as_py())])
+
+    schema = "origin string, target string, weight double, group bigint"
+    return taken.groupBy("group").applyInArrow(shortcuts, schema)
+
+
+def _recover(taken_and_answered: DataFrame) -> DataFrame:
+    """``back``, the visits N[target, origin], for the links of each group, given its shortcuts'."""
+
+    def visits(rows: pa.Table) -> pa.Table:
+        links, answers = (rows.filter(rows[name].is_valid()) for name in ("weight", "back"))
+        front = _Front(links)
+        back = np.zeros_like(front.weights)
+        back[front.places(answers)] = answers["back"].to_numpy()
+        for step in reversed(front.eliminate()):
+            around = back[np.ix_(step.before, step.after)]
+            back[step.state, step.after] = step.stays * (step.inward @ around)
+            back[step.before, step.state] = step.stays * (around @ step.outward)
+            returns = step.outward @ back[step.state, step.after]
+            back[step.state, step.state] = step.stays * (1 + returns)
+        return links.select(_LINK).append_column("back", [back[front.places(links)]])
+
+    schema = "origin string, target string, back double"
+    return taken_and_answered.groupBy("group").applyInArrow(visits, schema)
+
+
+def _without_each_state(visits: DataFrame, start: str, goal: str, reach: float) -> DataFrame:
+    origin, target = map(F.col, _LINK)
+    state = F.when((target == start) | (target == origin), origin).when(origin == goal, target)
+    arrivals, onward, returns = (
+        F.max(F.when(is_wanted, F.col("back")))
+        for is_wanted in (target == start, origin == goal, target == origin)
+    )
+    return (
+        visits.where(~state.isin(start, goal))
+        .groupBy(state.alias("state"))
+        .agg(F.greatest(reach - arrivals * onward / returns, F.lit(0.0)).alias("reach_without"))
+        .withColumn("reach", F.lit(reach))
+    )
 
 
-def _plus(*matrices: DataFrame) -> DataFrame:
-    return stack(matrices).groupBy("origin", "target").agg(F.sum("weight").alias("weight"))
+class _Step(NamedTuple):
+    """An eliminated state, its neighbours and links at the time, and its visits per arrival."""
+
+    state: int
+    before: np.ndarray
+    inward: np.ndarray
+    after: np.ndarray
+    outward: np.ndarray
+    stays: float
+
+
+class _Front:
+    """One group's links as a matrix over its own states and their neighbours."""
+
+    def __init__(self, links: pa.Table):
+        ends = pa.chunked_array(links["origin"].chunks + links["target"].chunks)
+        self._names = ends.unique().sort()
+        places, size = self.places(links), len(self._names)
+        self.weights, self.is_link = np.zeros((size, size)), np.zeros((size, size), bool)
+        self.weights[places], self.is_link[places] = links["weight"].to_numpy(), True
+        goes = [links[f"{end}_goes"].to_numpy() for end in _LINK]
+        self._going = np.union1d(*[states[mask] for states, mask in zip(places, goes)])
+
+    def places(self, links: pa.Table) -> tuple[np.ndarray, ...]:
+        return tuple(pc.index_in(links[end], self._names).to_numpy() for end in _LINK)
+
+    def named(self, origins: np.ndarray, targets: np.ndarray) -> pa.Table:
+        return pa.table([self._names.take(origins), self._names.take(targets)], _LINK)
+
+    def eliminate(self) -> list[_Step]:
+        """Remove the group's states, always one that has the fewest links."""
+        going, degrees = self._going, self.is_link.sum(axis=0) + self.is_link.sum(axis=1)
+        steps = []
+        while len(going):
+            state = going[degrees[going].argmin()]
+            going = going[going != state]
+            self.is_link[state, state] = False
+            before, after = map(np.flatnonzero, (self.is_link[:, state], self.is_link[state]))
+            inward, outward = self.weights[before, state], self.weights[state, after]
+            stays = 1 / (1 - self.weights[state, state])
+            around = np.ix_(before, after)
+            is_new = ~self.is_link[around]
+            degrees[before] += is_new.sum(axis=1) - 1
+            degrees[after] += is_new.sum(axis=0) - 1
+            self.weights[around] += np.outer(stays * inward, outward)
+            self.is_link[around] = True
+            self.is_link[before, state] = self.is_link[state, after] = False
+            steps.append(_Step(state, before, inward, after, outward, stays))
+        return steps
