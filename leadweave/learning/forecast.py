@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from leadweave.functions.dates import days_between
 from leadweave.functions.numbers import or_zero, sum_where
 from leadweave.models.marts import with_cohort
+from leadweave.operators.asof import up_to_day
 from leadweave.sources.scratch import materialize
 
-# A day is taken for a typing error if it lies this long after nearly all others.
+# A day this long after nearly all others may be a typing error, and is not taken for today.
 _NEARLY_ALL = 0.99
 _GRACE_DAYS = 60
+# A cohort is behind if it lacks both this share and this many standard errors of what is usual.
+_BEHIND_SHARE = 0.1
+_BEHIND_ERRORS = 3
 
 
 def forecast_rates(
@@ -29,49 +33,65 @@ def forecast_rates(
     Nelson-Aalen estimate, in which young leads count only for the days they have lived). Each open
     lead adds that chance to its cohort. The range allows for luck and for error in the chances.
 
-    Whatever happened after ``as_of`` is hidden, so a past day replays the forecast made then. By
-    default it is the day of the last plausible lead.
+    By default every dated lead and every conversion counts, and ages are measured up to the last
+    plausible lead. With ``as_of``, whatever happened later is hidden, so a past day replays the
+    forecast made then.
+
+    ``pace`` compares a cohort's conversions with what is usual for its age. ``doubt`` is
+    'dated_after_the_data' if it has leads after the last plausible day, and 'behind_usual_pace' if
+    it lags well behind. Its range then reaches from going on at that pace to catching up in full,
+    as it would if its contracts were merely reported late.
     """
     groups = list(dict.fromkeys([*cohort, "vertical"]))
-    histories = materialize(
-        with_cohort(lead_mart).groupBy(*groups, "created_date", "first_conversion_date").count()
-    )
-    today = F.lit(as_of or _last_plausible_day(histories)).cast("date")
-    converted = (F.col("first_conversion_date") <= today).eqNullSafe(True)
-    leads = histories.where(F.col("created_date") <= today).withColumn(
-        "age", days_between("created_date", F.least("first_conversion_date", today))
-    )
+    dated = with_cohort(lead_mart.dropna(subset=["created_date"]))
+    leads = materialize(dated.groupBy(*groups, "created_date", "first_conversion_date").count())
+    signed = F.col("first_conversion_date")
+    if as_of:
+        leads, signed = leads.where(F.col("created_date") <= as_of), F.when(signed <= as_of, signed)
+    today = F.lit(as_of or _last_plausible_day(leads)).cast("date")
+    age = days_between("created_date", F.coalesce(signed, F.greatest(today, "created_date")))
+    leads, converted = leads.withColumn("age", age), signed.isNotNull()
 
     open_leads, chance = F.when(converted, 0).otherwise(F.col("count")), F.col("chance")
-    per_vertical = (
+    sums = {
+        "lead_count": F.sum("count"),
+        "converted_so_far": sum_where(converted, "count"),
+        "expected_further": F.sum(open_leads * chance),
+        "usual_so_far": F.sum(F.col("count") * F.col("hazard_so_far")),
+        "future_leads": sum_where(F.col("created_date") > today, "count"),
+        "variance": (
+            F.sum(open_leads * chance * (1 - chance))
+            + F.sum(open_leads * F.col("chance_error")) ** 2
+        ),
+    }
+    cohorts = (
         leads.join(_later_conversion(leads, converted), ["vertical", "age"])
         .groupBy(*groups)
-        .agg(
-            F.sum("count").alias("lead_count"),
-            sum_where(converted, "count").alias("converted_so_far"),
-            F.sum(open_leads * chance).alias("expected_further"),
-            (
-                F.sum(open_leads * chance * (1 - chance))
-                + F.sum(open_leads * F.col("chance_error")) ** 2
-            ).alias("variance"),
-        )
+        .agg(*[total.alias(name) for name, total in sums.items()])
+        .groupBy(*cohort)
+        .agg(*[F.sum(name).alias(name) for name in sums])
     )
-    sums = ["lead_count", "converted_so_far", "expected_further"]
-    size, so_far, further = map(F.col, sums)
+    return cohorts.select(*cohort, today.alias("as_of"), *_forecast(coverage))
+
+
+def _forecast(coverage: float) -> list[Column]:
+    size, so_far, further = map(F.col, ["lead_count", "converted_so_far", "expected_further"])
+    usual = F.col("usual_so_far")
+    pace = F.try_divide(so_far, usual)
+    is_behind = usual - so_far > F.greatest(_BEHIND_SHARE * usual, _BEHIND_ERRORS * F.sqrt(usual))
     margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt("variance")
-    return (
-        per_vertical.groupBy(*cohort)
-        .agg(*[F.sum(name).alias(name) for name in (*sums, "variance")])
-        .select(
-            *cohort,
-            today.alias("as_of"),
-            *sums,
-            (so_far / size).alias("rate_so_far"),
-            ((so_far + further) / size).alias("forecast_rate"),
-            (F.greatest(so_far + further - margin, so_far) / size).alias("lower_rate"),
-            (F.least(so_far + further + margin, size) / size).alias("upper_rate"),
-        )
-    )
+    lowest = so_far + F.when(is_behind, pace * further).otherwise(further) - margin
+    highest = F.when(is_behind, usual).otherwise(so_far) + further + margin
+    doubt = F.when(F.col("future_leads") > 0, "dated_after_the_data")
+    return [
+        *[size, so_far, further],
+        (so_far / size).alias("rate_so_far"),
+        ((so_far + further) / size).alias("forecast_rate"),
+        (F.greatest(lowest, so_far) / size).alias("lower_rate"),
+        (F.least(highest, size) / size).alias("upper_rate"),
+        pace.alias("pace"),
+        doubt.when(is_behind, "behind_usual_pace").alias("doubt"),
+    ]
 
 
 def _later_conversion(leads: DataFrame, converted: Column) -> DataFrame:
@@ -87,6 +107,7 @@ def _later_conversion(leads: DataFrame, converted: Column) -> DataFrame:
     return exits.withColumn("at_risk", F.sum("exits").over(oldest_first)).select(
         "vertical",
         "age",
+        F.sum(hazard).over(up_to_day(["vertical"], "age")).alias("hazard_so_far"),
         (1 - stays_open).alias("chance"),
         (stays_open * F.sqrt(hazard_variance)).alias("chance_error"),
     )

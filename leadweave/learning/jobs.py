@@ -1,15 +1,13 @@
 """Jobs that train on the raw tables.
 
-A scoring job stores its results under its own name, and under ``<name>_evaluation`` its held-out
-error, the baseline's, and the path from which ``PipelineModel.load`` reads the trained model.
+A scoring job stores its results under its own name, its held-out error and the baseline's under
+``<name>_evaluation``, and under ``<name>_model`` the table that ``Effects.from_table`` reads.
 """
 
 import logging
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadweave.learning import scores
 from leadweave.learning.forecast import forecast_rates
@@ -17,7 +15,6 @@ from leadweave.learning.linkage import suggest_leads
 from leadweave.learning.regression import DEFAULT_CUTOFF, Learned
 from leadweave.learning.segments import describe_segments, segment_customers
 from leadweave.models.catalog import RESOLVED, Models
-from leadweave.session import run_together
 from leadweave.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,10 +45,14 @@ def expected_premiums(
 
 
 def learned_lead_matching(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    decoys: int = 8,
+    held_out_share: float = 0.1,
 ) -> DataFrame:
     """Suggest the most likely lead of each unmatched conversion, with a confidence for review."""
-    learned = suggest_leads(*_attribution_and_leads(spark, data_dir))
+    learned = suggest_leads(*_attribution_and_leads(spark, data_dir), decoys, held_out_share)
     return _store(Warehouse(spark, output_dir), "learned_lead_matching", learned)
 
 
@@ -79,13 +80,13 @@ def _attribution_and_leads(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 
 def _store(warehouse: Warehouse, name: str, learned: Learned) -> DataFrame:
-    model_path = f"{warehouse.root}/{name}_model/{uuid4().hex}" if learned.model else None
-    evaluation = learned.evaluation.withColumn("model_path", F.lit(model_path).cast("string"))
+    tables = {name: learned.results, f"{name}_evaluation": learned.evaluation}
     draft = warehouse.draft()
-    writes = [lambda: draft.replace(**{name: learned.results, f"{name}_evaluation": evaluation})]
     if learned.model:
-        writes.append(lambda: learned.model.save(model_path))
-    run_together(warehouse.spark, writes)
+        tables[f"{name}_model"] = learned.model.to_table()
+    else:
+        draft.forget(f"{name}_model")
+    draft.replace(**tables)
     draft.commit()
     log.info("%s: %s", name, draft[f"{name}_evaluation"].first().asDict())
     return draft[name]

@@ -6,6 +6,8 @@ address, since both always agree there. That trust is estimated per kind of clue
 its candidates look like true pairs (Saerens, Latinne and Decaestecker, 2002).
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,39 +18,46 @@ from leadweave.functions.text import label_or_unknown
 from leadweave.learning.regression import TEST, TRAIN, Learned, learn_probability, magnitude, traits
 from leadweave.models.attribution import DIRECT, UNMATCHED
 from leadweave.operators.asof import asof_join, up_to_day
-from leadweave.operators.joins import lookup
+from leadweave.operators.joins import join_many, lookup
 from leadweave.operators.rows import stack
 from leadweave.operators.typos import one_edit_pairs
-from leadweave.sources.scratch import materialize
+from leadweave.sources.scratch import Scratch, materialize
 
 _CONTRACT = ("conversion_id", "lead_id", "email_normalized", "premium", "signed_date")
 _CANDIDATE = ("suggested_lead_id", "lead_email", "vertical", "source", "created_date")
 # Doubling this often spans the whole calendar.
 _LAG_BANDS = 22
-_DECOYS = 8
-_HELD_OUT_SHARE = 0.1
 _TRUST_ITERATIONS = 200
 
 
-def suggest_leads(attribution: DataFrame, leads: DataFrame) -> Learned:
+def suggest_leads(
+    attribution: DataFrame, leads: DataFrame, decoys: int = 8, held_out_share: float = 0.1
+) -> Learned:
     """One row per unmatched conversion with an id, with its most likely lead if it has candidates.
 
     ``confidence`` is the chance that this lead, rather than another candidate or none of them, is
     the right one. ``clue`` says what led to it. No suggestion goes against chronology.
-    """
-    contracts = materialize(attribution.select(*_CONTRACT, "match_method"))
-    trusted = contracts.where(F.col("match_method") == DIRECT).select(*_CONTRACT)
-    unmatched = contracts.where(F.col("match_method") == UNMATCHED).select(*_CONTRACT)
-    unmatched = unmatched.where(F.isnotnull("conversion_id"))
 
+    Every direct match is an example, beside about ``decoys`` unrelated leads as counter-examples.
+    The matches of a ``held_out_share`` are only measured on.
+    """
     labels = label_or_unknown("vertical"), label_or_unknown("source")
     leads = leads.select("lead_id", "email_normalized", *labels, "created_date").toDF(*_CANDIDATE)
     leads = leads.dropna(subset=["suggested_lead_id", "created_date"])
+    with Scratch(leads.sparkSession) as scratch:
+        contracts = scratch.keep(attribution.select(*_CONTRACT, "match_method"))
+        trusted = contracts.where(F.col("match_method") == DIRECT).select(*_CONTRACT)
+        unmatched = contracts.where(F.col("match_method") == UNMATCHED).select(*_CONTRACT)
+        unmatched = unmatched.where(F.isnotnull("conversion_id"))
+
+        examples = scratch.keep(_true_and_false_pairs(trusted, leads, decoys, held_out_share))
+        learned = learn_probability(examples, baseline_by=["vertical"])
+        candidates = _weigh(_find_candidates(unmatched, leads, scratch), learned, examples)
+        suggestions = _choose(unmatched, scratch.keep(candidates))
+        return Learned(learned.model, materialize(suggestions), materialize(learned.evaluation))
 
-    examples = materialize(_true_and_false_pairs(trusted, leads))
-    learned = learn_probability(examples, baseline_by=["vertical"])
-    candidates = materialize(_weigh(_find_candidates(unmatched, leads), learned, examples))
 
+def _choose(unmatched: DataFrame, candidates: DataFrame) -> DataFrame:
     odds = F.exp("log_ratio") * _prior_odds(candidates)
     lag = days_between("created_date", "signed_date").alias("days_to_conversion")
     ranked = F.struct(odds, "created_date", "suggested_lead_id", "lead_email", "clue", lag)
@@ -57,7 +66,7 @@ def suggest_leads(attribution: DataFrame, leads: DataFrame) -> Learned:
         (F.max(odds) / (1 + F.sum(odds * F.col("alike")))).alias("confidence"),
         F.sum("alike").alias("candidate_count"),
     )
-    suggestions = unmatched.join(choices, "conversion_id", "left").select(
+    return unmatched.join(choices, "conversion_id", "left").select(
         "conversion_id",
         "email_normalized",
         "best.suggested_lead_id",
@@ -67,10 +76,9 @@ def suggest_leads(attribution: DataFrame, leads: DataFrame) -> Learned:
         or_zero("candidate_count").alias("candidate_count"),
         "confidence",
     )
-    return learned._replace(results=suggestions)
 
 
-def _find_candidates(contracts: DataFrame, leads: DataFrame) -> DataFrame:
+def _find_candidates(contracts: DataFrame, leads: DataFrame, scratch: Scratch) -> DataFrame:
     """Pair each contract with the earlier lead it names, and those at addresses one edit away."""
     distance = F.levenshtein("email_normalized", "lead_email", 1)
     clue = (
@@ -80,7 +88,7 @@ def _find_candidates(contracts: DataFrame, leads: DataFrame) -> DataFrame:
     )
     named = _with_named_lead(contracts, leads).withColumns({"clue": clue, "alike": F.lit(1)})
     is_named = F.col("lead_id").eqNullSafe(F.col("suggested_lead_id"))
-    similar = _with_similar_leads(contracts, leads).where(~is_named)
+    similar = _with_similar_leads(contracts, leads, scratch).where(~is_named)
     return stack([named, similar.withColumn("clue", F.lit("similar_email"))])
 
 
@@ -90,43 +98,49 @@ def _with_named_lead(contracts: DataFrame, leads: DataFrame) -> DataFrame:
     return pairs.where(F.col("created_date") <= F.col("signed_date"))
 
 
-def _with_similar_leads(contracts: DataFrame, leads: DataFrame) -> DataFrame:
+def _with_similar_leads(contracts: DataFrame, leads: DataFrame, scratch: Scratch) -> DataFrame:
     """All earlier leads at similar addresses, without a row for each.
 
     The model can't tell apart an address's leads that share their labels and their band of lag. So
-    the latest of them stands for all, and ``alike`` says how many they are.
+    the latest of them stands for all, and ``alike`` says how many they are. The bands are worked
+    out once per address and signing day, however many contracts share those.
     """
     asked = contracts.where(F.col("email_normalized").contains("@")).select("email_normalized")
     known = leads.where(F.col("lead_email").contains("@")).select("lead_email")
-    similar = materialize(
+    similar = scratch.keep(
         one_edit_pairs(asked.distinct(), "email_normalized", known.distinct(), "lead_email")
     )
     kind = ["lead_email", "vertical", "source"]
-    timeline = materialize(
+    timeline = scratch.keep(
         lookup(leads, similar.select("lead_email").distinct(), ["lead_email"], "semi")
         .groupBy(*kind, "created_date", F.col("created_date").alias("day"))
         .agg(F.max("suggested_lead_id").alias("suggested_lead_id"), F.count("*").alias("so_far"))
         .withColumn("so_far", F.sum("so_far").over(up_to_day(kind)))
     )
-    kinds = similar.join(timeline.groupBy(*kind).agg(F.min("day").alias("first_day")), "lead_email")
+    first_days = timeline.groupBy(*kind).agg(F.min("day").alias("first_day"))
+    signing = ["email_normalized", "signed_date"]
+    questions = lookup(contracts.select(*signing).distinct(), similar, signing[:1], "inner")
     bands = (
-        lookup(contracts, kinds, ["email_normalized"], "inner")
+        join_many(questions, first_days, ["lead_email"])
         .withColumn("shortest_lag", F.explode(F.lit([2**band - 1 for band in range(_LAG_BANDS)])))
         .withColumn("band_end", F.date_sub("signed_date", "shortest_lag"))
         .where(F.col("band_end") >= F.col("first_day"))
     )
-    by_lag = Window.partitionBy("conversion_id", *kind).orderBy("shortest_lag")
-    return (
-        asof_join(materialize(bands), timeline, kind, "band_end", "conversion_id")
+    by_lag = Window.partitionBy(*signing, *kind).orderBy("shortest_lag")
+    answers = (
+        asof_join(scratch.keep(bands), timeline, kind, "band_end", "email_normalized")
         .withColumn("alike", F.col("so_far") - or_zero(F.lead("so_far").over(by_lag)))
         .where(F.col("alike") > 0)
-        .select(*_CONTRACT, *_CANDIDATE, "alike")
+        .select(*signing, *_CANDIDATE, "alike")
     )
+    return lookup(contracts, answers, signing, "inner")
 
 
-def _true_and_false_pairs(trusted: DataFrame, leads: DataFrame) -> DataFrame:
+def _true_and_false_pairs(
+    trusted: DataFrame, leads: DataFrame, decoys: int, held_out_share: float
+) -> DataFrame:
     """Each trusted contract with its own lead and with a few unrelated ones, drawn by hash."""
-    slots = F.lit(leads.count() // _DECOYS + 1)
+    slots = F.lit(leads.count() // decoys + 1)
 
     def in_slots(rows: DataFrame, row_id: str) -> DataFrame:
         return rows.withColumn("slot", F.pmod(F.xxhash64(F.lit(row_id), row_id), slots))
@@ -141,7 +155,7 @@ def _true_and_false_pairs(trusted: DataFrame, leads: DataFrame) -> DataFrame:
     pairs = stack(
         [true_pairs.withColumn("label", F.lit(True)), false_pairs.withColumn("label", F.lit(False))]
     )
-    held_out = F.abs(F.hash("conversion_id") / 2**31) < _HELD_OUT_SHARE
+    held_out = F.abs(F.hash("conversion_id") / 2**31) < held_out_share
     split = F.when(held_out, TEST).otherwise(TRAIN).alias("split")
     return pairs.select("vertical", "label", split, _pair_traits())
 
@@ -163,9 +177,8 @@ def _weigh(candidates: DataFrame, learned: Learned, examples: DataFrame) -> Data
     sizes = dict(examples.where(F.col("split") == TRAIN).groupBy("label").count().collect())
     if len(sizes) < 2:
         return candidates.withColumn("log_ratio", F.lit(0.0))
-    chance = F.col("prediction")
-    log_ratio = F.log(chance / (1 - chance) * sizes[False] / sizes[True])
-    scored = learned.model.transform(candidates.select("*", _pair_traits()))
+    log_ratio = F.col("score") + math.log(sizes[False] / sizes[True])
+    scored = learned.model.add_score(candidates.select("*", _pair_traits()))
     return scored.select(*candidates.columns, log_ratio.alias("log_ratio"))
 
 

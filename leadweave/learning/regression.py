@@ -1,45 +1,80 @@
-"""Ridge regression on categorical traits, which all the scores share.
+"""Additive models on categorical traits, which all the scores share.
 
 *Examples* have ``traits``, a ``label`` and a ``split``. Only 'train' rows are learned from, and
-only 'test' rows are measured. Rows with equal traits are aggregated first, so the solver iterates
-over a table that grows with the variety of the data and not with its size.
+only 'test' rows are measured. The traits are fitted one after another: each value gets the effect
+that explains what the earlier traits left over, shrunk by as much as chance would explain too
+(empirical Bayes). Effects are tables that are joined in, so a trait may have any number of values.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadweave.functions.numbers import or_zero
 from leadweave.operators.joins import lookup
-from leadweave.sources.scratch import materialize
+from leadweave.operators.ordered import exact_medians, exact_quantiles
+from leadweave.operators.rows import literal_rows, stack
+from leadweave.sources.scratch import Scratch, materialize
 
 TRAIN = "train"
 TEST = "test"
 DEFAULT_CUTOFF = date(2024, 7, 1)
 
-# A trait's effect is pulled towards none as if it also had this many average rows.
+# A rate is pulled towards the expected one as if it had at least this many more rows at that.
 _IMAGINED_ROWS = 20
-# Rarer traits than these get no effect of their own.
-_VOCABULARY = 2_000
 _MIN_PROBABILITY = 1e-6
+# For normal data, the variance of a median of n rows is this times the squared quartile range / n.
+_MEDIAN_NOISE = math.pi / 2 / 1.349**2
+
+
+@dataclass(frozen=True)
+class Effects:
+    """A model: per ``place`` in the traits, a table of ``trait`` and ``effect``."""
+
+    intercept: float
+    tables: Sequence[DataFrame] = ()
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Effects":
+        """The model that :meth:`to_table` stored."""
+        unplaced = F.when(F.isnull("place"), table.effect)
+        last, intercept = table.agg(F.max("place"), F.max(unplaced)).first()
+        places = (table.where(table.place == place).drop("place") for place in range(last + 1))
+        return cls(intercept, list(places))
+
+    def to_table(self) -> DataFrame:
+        """The whole model as rows. The intercept has no place and no trait."""
+        schema = "place int, trait string, effect double"
+        first = literal_rows(self.tables[0].sparkSession, [{"effect": self.intercept}], schema)
+        placed = (rows.withColumn("place", F.lit(place)) for place, rows in enumerate(self.tables))
+        return stack([first, *placed])
+
+    def add_score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``score`` of each row's ``traits``. A value never seen has no effect."""
+        rows = rows.withColumn("score", F.lit(self.intercept))
+        raised = F.col("score") + or_zero("effect")
+        for place, effects in enumerate(self.tables):
+            joined = lookup(rows.withColumn("trait", F.col("traits")[place]), effects, ["trait"])
+            rows = joined.withColumn("score", raised).drop("trait", "effect")
+        return rows
 
 
 class Learned(NamedTuple):
     """A model (None without training rows), its results, and one row on its held-out error."""
 
-    model: PipelineModel | None
+    model: Effects | None
     results: DataFrame
     evaluation: DataFrame
 
 
 def traits(**values: Column) -> Column:
-    """The ``traits`` of a row: one token per named value. Null is a value too."""
-    tokens = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()]
+    """The ``traits`` of a row, best from the general to the particular. Null is a value too."""
+    tokens = [F.to_json(F.struct(value.alias(name))) for name, value in values.items()]
     return F.array(*tokens).alias("traits")
 
 
@@ -56,79 +91,102 @@ def split_at(day: str, cutoff: date) -> Column:
 def learn_probability(examples: DataFrame, baseline_by: Sequence[str]) -> Learned:
     """Add a ``prediction`` strictly between 0 and 1 of a boolean label; 0.5 if nothing is known.
 
-    The error is log loss. The baseline is the smoothed training rate per ``baseline_by``.
+    Scores are log odds, and the error is log loss. The baseline is the training rate per
+    ``baseline_by``, after adding 20 imagined rows at the overall rate.
     """
-    rate = F.avg(F.col("label").cast("double"))
-    model, predicted = _fit(
-        examples,
-        rate,
-        lambda rows: GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=_IMAGINED_ROWS / rows, tol=1e-2
-        ),
-    )
-    known = F.coalesce("prediction", F.lit(0.5))
-    bounded = F.least(F.greatest(known, F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
-    results = predicted.withColumn("prediction", bounded)
+    training = examples.where(F.col("split") == TRAIN)
+    rows, hits = training.agg(F.count("*"), F.count_if("label")).first()
+    chance = 1 / (1 + F.exp(-F.col("score")))
+    chance = F.least(F.greatest(chance, F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
+
+    def log_odds(rate: Column) -> Column:
+        return F.log(rate / (1 - rate))
+
+    def effect(shift: Column) -> Column:
+        return log_odds(F.col("expected") + shift) - log_odds(F.col("expected"))
+
+    def log_loss(predicted: Column) -> Column:
+        return -F.log(F.when(F.col("label"), predicted).otherwise(1 - predicted))
 
-    def log_loss(chance: Column) -> Column:
-        return -F.log(F.when(F.col("label"), chance).otherwise(1 - chance))
+    model, results = None, examples.withColumn("prediction", F.lit(0.5))
+    if rows:
+        miss = F.col("label").cast("double") - chance
+        summary = {"shift": F.avg(miss), "noise": F.variance(miss), "expected": F.avg(chance)}
+        start = Effects(math.log((hits + 0.5) / (rows - hits + 0.5)))
+        model = _fit(training, start, summary, effect, _IMAGINED_ROWS)
+        results = model.add_score(examples).withColumn("prediction", chance).drop("score")
 
-    return Learned(model, results, _evaluate(results, log_loss, rate, baseline_by, _IMAGINED_ROWS))
+    overall = hits / rows if rows else 0.5
+    rate = (F.count_if("label") + overall * _IMAGINED_ROWS) / (F.count("*") + _IMAGINED_ROWS)
+    group = F.struct(*baseline_by).alias("group")
+    baselines = training.groupBy(group).agg(rate.alias("baseline"))
+    return Learned(model, results, _evaluate(results, log_loss, group, baselines, overall))
 
 
 def learn_amount(examples: DataFrame, baseline_by: Sequence[str]) -> Learned:
     """Add a positive ``prediction`` of a positive label; null if nothing is known.
 
-    Traits act as factors, and are fitted to medians so that a few absurd amounts don't move them.
-    The error is the absolute log ratio. The baseline is the training median per ``baseline_by``.
+    Scores are logarithms, fitted to medians so that a few absurd amounts don't move them. The error
+    is the absolute log ratio. The baseline is the exact training median per ``baseline_by``.
     """
-    median = F.percentile_approx("label", 0.5)
-    model, predicted = _fit(
-        examples,
-        F.log(median),
-        lambda rows: LinearRegression(
-            solver="normal", weightCol="weight", regParam=1 / rows, standardization=False
-        ),
-    )
-    results = predicted.withColumn("prediction", F.exp("prediction"))
+    training = examples.where(F.col("split") == TRAIN)
+    (overall,) = exact_quantiles(training, "label", median=0.5).first()
 
     def log_ratio(amount: Column) -> Column:
-        return F.abs(F.log(amount / F.col("label")))
+        return F.abs(F.log(amount) - F.log("label"))
+
+    model, results = None, examples.withColumn("prediction", F.lit(None).cast("double"))
+    if overall is not None:
+        # The two middle ranks differ for an even number of rows.
+        ranks = F.percentile_approx(F.log("label") - F.col("score"), [0.25, 0.5, 0.500001, 0.75])
+        noise = _MEDIAN_NOISE * (ranks[3] - ranks[0]) ** 2
+        summary = {"shift": (ranks[1] + ranks[2]) / 2, "noise": noise}
+        model = _fit(training, Effects(math.log(overall)), summary, lambda shift: shift, 0)
+        results = model.add_score(examples).withColumn("prediction", F.exp("score")).drop("score")
 
-    return Learned(model, results, _evaluate(results, log_ratio, median, baseline_by, 0))
+    group = F.struct(*baseline_by).alias("group")
+    baselines = exact_medians(training.select(group, "label"), "group", "label", "baseline")
+    return Learned(model, results, _evaluate(results, log_ratio, group, baselines, overall))
 
 
 def _fit(
-    examples: DataFrame, target: Column, regression: Callable[[int], Estimator]
-) -> tuple[PipelineModel | None, DataFrame]:
-    cells = materialize(
-        examples.where(F.col("split") == TRAIN)
-        .groupBy("traits")
-        .agg(target.alias("label"), F.count("*").alias("weight"))
-    )
-    rows = cells.agg(F.sum("weight")).first()[0]
-    if not rows:
-        return None, examples.withColumn("prediction", F.lit(None).cast("double"))
-    one_hot = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_VOCABULARY)
-    model = Pipeline(stages=[one_hot, regression(rows)]).fit(cells)
-    return model, model.transform(examples).drop("features")
+    training: DataFrame,
+    model: Effects,
+    summary: dict[str, Column],
+    effect: Callable[[Column], Column],
+    fewest_imagined: int,
+) -> Effects:
+    """Extend the model by each trait in turn.
+
+    ``summary`` aggregates a value's rows to their ``shift`` from the scores so far, and the
+    ``noise``: the variance that a shift measured on one row would have.
+    """
+    size, shift = F.col("rows"), F.col("shift")
+    pooled_noise = F.try_divide(F.sum((size - 1) * F.col("noise")), F.sum(size - 1))
+    true_variance = (F.sum(size * shift**2) - F.count("*") * pooled_noise) / F.sum(size)
+    aggregates = [value.alias(name) for name, value in summary.items()]
+    with Scratch(training.sparkSession) as scratch:
+        for place in range(len(training.first().traits)):
+            by_value = model.add_score(training).groupBy(F.col("traits")[place].alias("trait"))
+            values = scratch.keep(by_value.agg(F.count("*").alias("rows"), *aggregates))
+            noise, signal = values.agg(pooled_noise, true_variance).first()
+            imagined = max(noise / signal, fewest_imagined) if (signal or 0) > 0 else math.inf
+            believed = effect(shift * size / (size + imagined)).alias("effect")
+            model = Effects(model.intercept, [*model.tables, values.select("trait", believed)])
+        return Effects.from_table(materialize(model.to_table()))
 
 
 def _evaluate(
     results: DataFrame,
     error: Callable[[Column], Column],
-    typical: Column,
-    groups: Sequence[str],
-    imagined_rows: int,
+    group: Column,
+    baselines: DataFrame,
+    overall: float | None,
 ) -> DataFrame:
-    """The mean test error, beside that of predicting each group's ``typical`` training label."""
-    training = results.where(F.col("split") == TRAIN)
-    overall = F.lit(training.agg(typical).first()[0]).cast("double")
-    size = F.count("*")
-    smoothed = (typical * size + overall * imagined_rows) / (size + imagined_rows)
-    baselines = training.groupBy(*groups).agg(smoothed.alias("baseline"))
-    return lookup(results.where(F.col("split") == TEST), baselines, groups, nulls_match=True).agg(
+    """The mean test error, beside that of each group's baseline, or the overall one if unseen."""
+    tested = results.where(F.col("split") == TEST).select("label", "prediction", group)
+    return lookup(tested, baselines, ["group"]).agg(
         F.count("*").alias("test_rows"),
         F.avg(error(F.col("prediction"))).alias("test_error"),
-        F.avg(error(F.coalesce("baseline", overall))).alias("baseline_error"),
+        F.avg(error(F.coalesce("baseline", F.lit(overall)))).alias("baseline_error"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import or_zero
+from leadweave.operators.joins import lookup
 from leadweave.sources.scratch import materialize
 
 
@@ -98,3 +99,13 @@ def exact_quantiles(rows: DataFrame, column: str, **fractions: float) -> DataFra
         quantiles.append((below + (above - below) * (position % 1)).alias(name))
     seen = F.sum("count").over(Window.partitionBy("_block").orderBy(column))
     return blocks.where(F.col("_block").isin(searched)).withColumn("_seen", seen).agg(*quantiles)
+
+
+def exact_medians(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """Per non-null ``key``, the median of the non-null values as ``name``, for keys of any size."""
+    window = SplitWindow(keys=[key], order=[column])
+    blocks = window.cut(rows.dropna(subset=[key, column]).groupBy(key, column).count())
+    totals = blocks.groupBy(key).agg(F.sum("count").alias("_total"))
+    counted = lookup(window.with_running_sum(blocks, "_seen", F.col("count")), totals, [key])
+    is_middle = (F.col("_total") / 2).between(F.col("_seen") - F.col("count"), F.col("_seen"))
+    return counted.where(is_middle).groupBy(key).agg(F.avg(column).alias(name))

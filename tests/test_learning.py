@@ -3,17 +3,24 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from leadweave.learning import jobs, scores
 from leadweave.learning.forecast import forecast_rates
 from leadweave.learning.linkage import suggest_leads
-from leadweave.learning.regression import DEFAULT_CUTOFF, learn_amount, learn_probability, traits
+from leadweave.learning.regression import (
+    DEFAULT_CUTOFF,
+    Effects,
+    learn_amount,
+    learn_probability,
+    traits,
+)
 from leadweave.learning.segments import LEVELS, segment_customers
 from leadweave.models.attribution import attribute_conversions
 from leadweave.models.catalog import Models
+from leadweave.sources.scratch import materialize
 from tests.support import assert_same_rows, make_frame, rows_of, sample_dir
 
 
@@ -54,7 +61,37 @@ def test_a_stored_model_beats_its_baseline_on_later_rows(spark, warehouse, job,
     assert report.test_rows == len(held_out) > 1000
     assert report.test_error == pytest.approx(error(held_out[label], held_out[prediction]))
     assert report.test_error < report.baseline_error
-    assert "vertical=motor" in PipelineModel.load(report.model_path).stages[0].vocabulary
+    model = Effects.from_table(warehouse.snapshot()[f"{job.__name__}_model"])
+    assert ('{"vertical":"motor"}',) in rows_of(model.tables[0], "trait")
+
+
+def many_kinds(spark, labels):
+    """One kind per row of ``labels``, whose last ten columns are held out, and a useless trait."""
+    kinds, places = np.indices(labels.shape).reshape(2, -1)
+    split = np.where(places < labels.shape[1] - 10, "train", "test")
+    columns = {"kind": kinds, "place": places, "split": split, "label": labels.ravel()}
+    useless = F.pmod(F.hash("kind", "place"), F.lit(3_000))
+    rows = spark.createDataFrame(pa.table(columns))
+    return materialize(rows.select("*", traits(kind=F.col("kind"), useless=useless)))
+
+
+def test_thousands_of_labels_each_get_their_own_rate(spark):
+    random = np.random.default_rng(0)
+    labels = random.random((5_000, 50)) < random.choice([0.05, 0.2, 0.7], (5_000, 1))
+    training, held_out = labels[:, :-10], labels[:, -10:]
+    baseline = (training.sum(axis=1, keepdims=True) + 20 * training.mean()) / (40 + 20)
+    report = learn_probability(many_kinds(spark, labels), ["kind"]).evaluation.first()
+    assert report.baseline_error == pytest.approx(log_loss(held_out, baseline))
+    assert report.test_error <= log_loss(held_out, baseline) + 0.005
+
+
+def test_thousands_of_labels_each_get_their_own_amount(spark):
+    random = np.random.default_rng(0)
+    labels = random.lognormal(5, 1, (5_000, 1)) * random.lognormal(0, 0.1, (5_000, 30))
+    baseline = log_ratio(labels[:, -10:], np.median(labels[:, :-10], axis=1, keepdims=True))
+    report = learn_amount(many_kinds(spark, labels), ["kind"]).evaluation.first()
+    assert report.baseline_error == pytest.approx(baseline)
+    assert report.test_error <= 1.02 * baseline
 
 
 def test_lead_scores_ignore_the_labels_of_later_leads(models):
@@ -141,19 +178,41 @@ def test_suggestions_find_the_hidden_leads_of_direct_matches(models):
     assert suggested.confidence[right].mean() > suggested.confidence[~right].mean()
 
 
-def test_a_past_forecast_covers_what_happened_afterwards(models):
-    mart, month = models["mart_lead_conversion"], F.col("lead_month") == date(2023, 12, 1)
-    then = forecast_rates(mart, as_of=date(2023, 12, 31)).where(month).first()
+@pytest.mark.parametrize("day", [date(2023, 9, 30), date(2023, 12, 31), date(2024, 3, 31)])
+def test_a_past_forecast_covers_what_happened_afterwards(models, day):
+    mart, month = models["mart_lead_conversion"], F.col("lead_month") == day.replace(day=1)
+    then = forecast_rates(mart, as_of=day).where(month).first()
     final_rate = forecast_rates(mart).where(month).first().rate_so_far
     assert then.rate_so_far < then.lower_rate < final_rate < then.upper_rate
     assert abs(then.forecast_rate - final_rate) < (final_rate - then.rate_so_far) / 3
 
 
-def test_a_mistyped_year_does_not_age_every_cohort(spark):
-    days = [date(2024, 1, 1) + timedelta(days=number % 50) for number in range(500)]
-    rows = [("motor", None, day, None) for day in [*days, date(2042, 1, 1), None]]
+def forecast_of(spark, dates):
     schema = "vertical string, source string, created_date date, first_conversion_date date"
-    assert set(rows_of(forecast_rates(make_frame(spark, schema, rows)), "as_of")) == {(max(days),)}
+    return forecast_rates(make_frame(spark, schema, [("motor", None, *pair) for pair in dates]))
+
+
+def test_a_mistyped_year_does_not_age_every_cohort_and_no_cohort_is_lost(spark):
+    days = [date(2024, 1, 1) + timedelta(days=number % 50) for number in range(500)]
+    late = [date(2024, 10, 3), date(2042, 1, 1), None]
+    forecast = forecast_of(spark, [*[(day, None) for day in [*days, *late]], (late[0], late[0])])
+    assert set(rows_of(forecast, "as_of")) == {(max(days),)}
+    assert rows_of(forecast, "lead_month", "lead_count", "converted_so_far", "doubt") == [
+        (date(2024, 1, 1), 310, 0, None),
+        (date(2024, 2, 1), 190, 0, None),
+        (date(2024, 10, 1), 2, 1, "dated_after_the_data"),
+        (date(2042, 1, 1), 1, 0, "dated_after_the_data"),
+    ]
+
+
+def test_a_cohort_behind_the_usual_pace_is_flagged_and_may_still_catch_up(spark):
+    signings = {**dict.fromkeys(range(1, 10), 100), 10: 50}
+    firsts = {date(2024, month, 1): count for month, count in signings.items()}
+    dates = [(day, day if n < count else None) for day, count in firsts.items() for n in range(400)]
+    *usual, behind = sorted(forecast_of(spark, dates).collect())
+    assert {cohort.doubt for cohort in usual} == {None}
+    assert (behind.doubt, behind.lower_rate) == ("behind_usual_pace", 0.125)
+    assert (behind.pace, behind.upper_rate) == pytest.approx((50 / 95, 95 / 400))
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadweave.operators.components import connected_components
 from leadweave.operators.markov import reach_without
-from leadweave.operators.ordered import SplitWindow, exact_quantiles
+from leadweave.operators.ordered import SplitWindow, exact_medians, exact_quantiles
 from leadweave.operators.typos import one_edit_pairs
 from tests.brute_force import chance_of_reaching, one_edit_apart
 from tests.odd_tables import SMILE
@@ -56,6 +56,15 @@ def test_exact_quantiles_interpolate(spark, values):
     assert_same_rows(exact_quantiles(rows, "x", **fractions).collect(), [expected])
 
 
+@pytest.mark.usefixtures("many_blocks")
+def test_medians_are_exact_for_keys_that_span_blocks(spark):
+    random = Random(2)
+    values = {key: [random.randint(0, 99) / 2 for _ in range(key)] for key in (1, 2, 3, 4, 300)}
+    rows = [(key, value) for key, own in values.items() for value in [*own, None]]
+    medians = exact_medians(make_frame(spark, "key int, value double", rows), "key", "value", "mid")
+    assert rows_of(medians) == [(key, np.median(own)) for key, own in values.items()]
+
+
 @pytest.mark.parametrize("coalesce", ["false", "true"], ids=["many tasks", "few tasks"])
 def test_components_of_a_chain_a_star_and_a_random_graph(spark, configure, coalesce):
     configure("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
@@ -89,8 +98,8 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(pairs.collect(), [p for p in product(asked, known) if one_edit_apart(*p)])
 
 
-@pytest.mark.parametrize("dense_states", [3, 100], ids=["with detours", "all dense"])
-def test_reach_without_equals_walking_the_chain(spark, dense_states):
+@pytest.mark.parametrize("states_per_task", [3, 100])
+def test_reach_without_equals_walking_the_chain(spark, states_per_task):
     random = Random(4)
     states = list("abcdefgh")
     steps = {("start", state): random.randint(1, 9) for state in states[:6]}
@@ -100,7 +109,7 @@ def test_reach_without_equals_walking_the_chain(spark, dense_states):
 
     counts = [(*step, count) for step, count in steps.items()]
     frame = make_frame(spark, "origin string, target string, count long", counts)
-    found = reach_without(frame, "start", "goal", dense_states)
+    found = reach_without(frame, "start", "goal", states_per_task)
     overall = chance_of_reaching(steps)
     expected = [(state, overall, chance_of_reaching(steps, avoiding=state)) for state in states]
     assert_same_rows(rows_of(found, "state", "reach", "reach_without"), expected)
