@@ -12,7 +12,7 @@ from leadweave.operators.rows import stack, stack_labelled
 from leadweave.quality import audits, deliveries, lookalikes, rules
 from leadweave.quality.report import Report, find_violations, require_none
 from leadweave.sources.tables import read_table, read_tables
-from leadweave.sources.warehouse import Warehouse
+from leadweave.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +26,18 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return draft["quality_report"]
 
 
-def assert_unique_conversion_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_unique_conversion_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List repeated conversion ids before and after deduplication, and fail on any after."""
     models = Models(conversions=read_table(spark, data_dir, "conversions"))
-    repeats = {
-        "staged": repeated_keys(models["stg_conversions"], ["conversion_id"]),
-        "deduplicated": repeated_keys(models["conversions_deduplicated"], ["conversion_id"]),
-    }
-    require_none(repeats["deduplicated"], "unique conversion ids")
-    return stack_labelled("layer", repeats)
+    return _assert_unique_ids(Warehouse(spark, output_dir), models)
+
+
+def assert_stored_ids_unique(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Test the conversion ids of the models that a rebuild stored, and fail on repeated ones."""
+    warehouse = Warehouse(spark, output_dir)
+    return _assert_unique_ids(warehouse, warehouse.snapshot())
 
 
 def check_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +119,31 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lateness(*read_tables(spark, data_dir, "lead_feed", "conversion_feed"))
 
 
-def suspected_double_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find conversions with different ids but the same email and premium, to the cent."""
-    return lookalikes.double_contracts(conversions_deduplicated(spark, data_dir))
+def suspected_double_contracts(
+    spark: SparkSession, data_dir: str, max_gap_days: int = 30, max_per_person: int = 20
+) -> DataFrame:
+    """Find conversions with the same email and premium, to the cent, signed close together."""
+    conversions = conversions_deduplicated(spark, data_dir)
+    return lookalikes.double_contracts(conversions, max_gap_days, max_per_person)
 
 
-def repeat_enquiry_rates(spark: SparkSession, data_dir: str, max_gap_days: int = 14) -> DataFrame:
+def repeat_enquiry_rates(
+    spark: SparkSession, data_dir: str, max_gap_days: int = 14, max_per_person: int = 20
+) -> DataFrame:
     """Show how far repeated leads of one enquiry pull the conversion rate down."""
-    lead_mart = Models.read(spark, data_dir)["mart_lead_conversion"]
-    return lookalikes.enquiry_rates(lead_mart, max_gap_days)
+    models = Models.read(spark, data_dir).keep("mart_lead_conversion")
+    return lookalikes.enquiry_rates(models["mart_lead_conversion"], max_gap_days, max_per_person)
+
+
+def _assert_unique_ids(warehouse: Warehouse, models: Models | Snapshot) -> DataFrame:
+    found = {
+        "staged": repeated_keys(models["stg_conversions"], ["conversion_id"]),
+        "deduplicated": repeated_keys(models["conversions_deduplicated"], ["conversion_id"]),
+    }
+    stored = warehouse.store(repeated_conversion_ids=stack_labelled("layer", found))
+    repeats = stored["repeated_conversion_ids"]
+    require_none(repeats.where(F.col("layer") == "deduplicated"), "unique conversion ids")
+    return repeats
 
 
 def _built_models(spark: SparkSession, data_dir: str) -> Models:

@@ -1,57 +1,101 @@
-"""Duplicates that resolving by id can't see, because each copy has an id of its own."""
+"""Duplicates that resolving by id can't see, because each copy has an id of its own.
 
-from pyspark.sql import DataFrame, Window
+Only an address that belongs to one person makes two records look alike. So each has an
+``address_kind``: 'missing' if it is null or has no ``@``, 'shared' if it is on more records than
+one person plausibly has, as a placeholder or a broker's is, and otherwise 'personal'.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadweave.functions.dates import days_between, month_start
 from leadweave.functions.statuses import is_active, is_conversion
 from leadweave.functions.text import label_or_unknown
 from leadweave.operators.asof import up_to_day
+from leadweave.operators.duplicates import RECORD_COUNT, key_counts
+from leadweave.operators.joins import lookup
 
 
-def double_contracts(conversions: DataFrame) -> DataFrame:
-    """Groups of deduplicated conversions with the same email and the same positive premium.
+def double_contracts(conversions: DataFrame, max_gap_days: int, max_per_person: int) -> DataFrame:
+    """Groups of deduplicated conversions with the same email and positive premium in cents.
 
-    ``surplus_active_premium`` is what the marts overstate if a group is really one contract.
+    Each was signed at most ``max_gap_days`` after the one before, or all are undated.
+    ``surplus_active_premium`` is what the marts overstate if a group is really one contract. It is
+    null unless the address is personal, because many people's premiums collide by chance.
     """
-    surplus_contracts = F.greatest(F.count_if(is_active()) - 1, F.lit(0))
+    alike = ["email_normalized", "address_kind", "premium"]
+    days = (
+        _with_address_kind(conversions, "email_normalized", max_per_person)
+        .withColumn("premium", F.round(F.col("premium") * 100) / 100)
+        .where(is_conversion() & (F.col("premium") > 0) & F.isnotnull("email_normalized"))
+        .groupBy(*alike, F.col("signed_date").alias("day"))
+        .agg(
+            F.count("*").alias("conversions"),
+            F.count_if(is_active()).alias("active"),
+            F.min("conversion_id").alias("first_id"),
+            F.max("conversion_id").alias("last_id"),
+        )
+    )
+    surplus = F.greatest(F.sum("active") - 1, F.lit(0)) * F.col("premium")
     return (
-        conversions.where(is_conversion() & (F.col("premium") > 0))
-        .groupBy("email_normalized", "premium")
+        _with_run_start(days, alike, max_gap_days)
+        .groupBy(*alike, F.col("opened").alias("first_signed_date"))
         .agg(
-            F.count("email_normalized").alias("conversion_count"),
-            F.min("conversion_id").alias("first_conversion_id"),
-            F.max("conversion_id").alias("last_conversion_id"),
-            days_between(F.min("signed_date"), F.max("signed_date")).alias("days_apart"),
-            (surplus_contracts * F.col("premium")).alias("surplus_active_premium"),
+            F.sum("conversions").alias("conversion_count"),
+            F.min("first_id").alias("first_conversion_id"),
+            F.max("last_id").alias("last_conversion_id"),
+            days_between(F.min("day"), F.max("day")).alias("days_apart"),
+            F.when(_is_personal(), surplus).alias("surplus_active_premium"),
         )
         .where(F.col("conversion_count") > 1)
     )
 
 
-def enquiry_rates(lead_mart: DataFrame, max_gap_days: int) -> DataFrame:
-    """Per starting month and vertical, the conversion rate per enquiry beside the one per lead.
+def enquiry_rates(lead_mart: DataFrame, max_gap_days: int, max_per_person: int) -> DataFrame:
+    """Per starting month, vertical and kind of address, the conversion rate per lead and enquiry.
 
     Someone who compares offers leaves several leads and signs once, which lowers the rate per lead.
-    An enquiry is a customer's run of leads in one vertical with at most ``max_gap_days`` between
-    them. Leads without an email or a date belong to none.
+    An enquiry is a person's run of leads in one vertical with at most ``max_gap_days`` between
+    them. Other addresses and undated leads form no enquiries, and count in their own month.
     """
-    shopper = ["customer_id", "vertical"]
+    shopper = ["customer_id", "address_kind", "vertical"]
     days = (
-        lead_mart.dropna(subset=["customer_id", "created_date"])
-        .groupBy("customer_id", label_or_unknown("vertical"), F.col("created_date").alias("day"))
+        _with_address_kind(lead_mart, "customer_id", max_per_person)
+        .withColumn("vertical", label_or_unknown("vertical"))
+        .groupBy(*shopper, F.col("created_date").alias("day"))
         .agg(F.count("*").alias("leads"), F.count_if("has_conversion").alias("converted"))
     )
-    gap = F.datediff("day", F.lag("day").over(Window.partitionBy(*shopper).orderBy("day")))
-    enquiries = (
-        days.withColumn("opened", F.when(gap.isNull() | (gap > max_gap_days), F.col("day")))
-        .withColumn("opened", F.max("opened").over(up_to_day(shopper)))
+    runs = (
+        _with_run_start(days, shopper, max_gap_days)
+        .withColumn("opened", F.when(_is_personal(), F.col("opened")).otherwise(F.col("day")))
         .groupBy(*shopper, "opened")
         .agg(F.sum("leads").alias("leads"), F.sum("converted").alias("converted"))
     )
-    return enquiries.groupBy(month_start("opened").alias("enquiry_month"), "vertical").agg(
+    is_enquiry = _is_personal() & F.isnotnull("opened")
+    month = month_start("opened").alias("enquiry_month")
+    return runs.groupBy(month, "vertical", "address_kind").agg(
         F.sum("leads").alias("lead_count"),
-        F.count("*").alias("enquiry_count"),
+        F.sum(F.when(is_enquiry, 1)).alias("enquiry_count"),
         (F.sum("converted") / F.sum("leads")).alias("rate_per_lead"),
-        (F.count_if(F.col("converted") > 0) / F.count("*")).alias("rate_per_enquiry"),
+        F.avg(F.when(is_enquiry, F.signum("converted"))).alias("rate_per_enquiry"),
     )
+
+
+def _is_personal() -> Column:
+    return F.col("address_kind") == "personal"
+
+
+def _with_address_kind(rows: DataFrame, email: str, max_per_person: int) -> DataFrame:
+    crowded = key_counts(rows, [email]).where(F.col(RECORD_COUNT) > max_per_person)
+    of_address = F.when(F.isnull(RECORD_COUNT), "personal").otherwise("shared")
+    kind = F.when(F.col(email).contains("@"), of_address).otherwise("missing")
+    return lookup(rows, crowded, [email]).withColumn("address_kind", kind)
+
+
+def _with_run_start(days: DataFrame, keys: Sequence[str], max_gap_days: int) -> DataFrame:
+    """Add ``opened``, the first day of the run, to rows that are aggregated per key and day."""
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy(*keys).orderBy("day")))
+    opening = days.withColumn("opened", F.when(gap.isNull() | (gap > max_gap_days), F.col("day")))
+    return opening.withColumn("opened", F.max("opened").over(up_to_day(keys)))
