@@ -1,36 +1,38 @@
 """Full rebuilds, which replace the three marts together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import or_zero
+from leadweave.models.attribution import MATCH_QUALITY
 from leadweave.models.catalog import CATALOG, INTERMEDIATE, RESOLVED, STAGING, Models, in_layers
 from leadweave.operators.duplicates import repeated_keys
-from leadweave.operators.rows import stack_labelled
+from leadweave.operators.rows import stack, stack_labelled
 from leadweave.quality.report import require_none
 from leadweave.sources.exports import EXPORTED_TABLES, load_exports
 from leadweave.sources.warehouse import Snapshot, Warehouse
 
 _CONTROL_SUMS = ("conversion_count", "total_active_premium")
+_PROFILED = ("duplicate_rows", "duplicate_ids", "raw_emails", "normalized_emails", "unparsed_dates")
 
 
 def rebuild(warehouse: Warehouse, models: Models) -> None:
-    """Expose the staging and intermediate models as temporary views, and store the marts."""
-    models.keep_intermediate()
-    for name in in_layers(STAGING, INTERMEDIATE):
-        models[name].createOrReplaceTempView(name)
+    """Store all eight models in one commit, and expose the five below the marts as views too."""
     draft = warehouse.draft()
-    models.write_marts(draft)
+    models.write(draft, *in_layers(STAGING)).write(draft, *RESOLVED)
+    models.write(draft, "conversion_attribution").write_marts(draft)
     draft.commit()
+    for name in in_layers(STAGING, INTERMEDIATE):
+        models[name].createOrReplaceTempView(name)
 
 
-def build_from_exports(warehouse: Warehouse, csv_dir: str) -> Snapshot:
+def build_from_exports(warehouse: Warehouse, csv_dir: str, file_names: str) -> Snapshot:
     """Store the raw tables, their quarantines and the marts from a folder of CSV files.
 
     If conversion ids aren't unique after deduplication, the run fails and nothing is replaced.
     """
     draft = warehouse.draft()
-    load_exports(draft, csv_dir)
+    load_exports(draft, csv_dir, file_names=file_names)
     models = Models({table: draft[f"raw_{table}"].drop("file_name") for table in EXPORTED_TABLES})
     models.keep(*RESOLVED)
     repeats = repeated_keys(models["conversions_deduplicated"], ["conversion_id"])
@@ -52,3 +54,29 @@ def control_totals(models: Models) -> DataFrame:
             *[or_zero(F.sum(column)).alias(column) for column in summed],
         )
     return stack_labelled("model", totals)
+
+
+def workflow_measures(stored: Snapshot) -> DataFrame:
+    """What loading, profiling, building and testing have left in storage, one figure per row."""
+
+    def measure(command: str, relation: str, rows: DataFrame, **figures: Column) -> DataFrame:
+        totals = rows.agg(*[figure.alias(name) for name, figure in figures.items()])
+        labels = [F.lit(command).alias("command"), F.lit(relation).alias("relation")]
+        return totals.unpivot([], None, "measure", "value").select(*labels, "*")
+
+    size, found = F.count("*"), []
+    for table in EXPORTED_TABLES:
+        overview = stored["source_overview"].where(F.col("table_name") == table)
+        found += [
+            measure("load", table, stored[f"raw_{table}"], accepted=size),
+            measure("load", table, stored[f"rejected_{table}"], rejected=size),
+            measure("profile", table, overview, **{name: F.max(name) for name in _PROFILED}),
+        ]
+    found += [measure("build", model, stored[model], row_count=size) for model in CATALOG]
+    methods = {method: F.count_if(F.col("match_method") == method) for method in MATCH_QUALITY}
+    repeats = stored["repeated_conversion_ids"].where(F.col("layer") == "deduplicated")
+    found += [
+        measure("build", "conversion_attribution", stored["conversion_attribution"], **methods),
+        measure("test", "conversions_deduplicated", repeats, repeated_ids=size),
+    ]
+    return stack(found)

@@ -7,31 +7,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadweave.models.catalog import Models
 from leadweave.models.marts import in_cohort_order
-from leadweave.operators.rows import literal_rows
-from leadweave.plans import build
+from leadweave.operators.rows import literal_rows, stack
+from leadweave.plans import build, subsidiaries
 from leadweave.plans.daily import run_day
 from leadweave.plans.publishing import publish_if_valid, published_run
 from leadweave.plans.resumable import ResumableBuild
+from leadweave.profiling.jobs import profile_sources
+from leadweave.quality.jobs import assert_stored_ids_unique
 from leadweave.quality.report import CRITICAL, WARNING
+from leadweave.sources.exports import FILE_NAMES
+from leadweave.sources.jobs import load_seeds
 from leadweave.sources.tables import read_tables
 from leadweave.sources.warehouse import Snapshot, Warehouse
 
 
 def rebuild_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild all eight models, five as views and three as stored marts; report control totals."""
+    """Rebuild and store all eight models, five of them as views too; report control totals."""
     models = Models.read(spark, data_dir)
     build.rebuild(Warehouse(spark, output_dir), models)
     return build.control_totals(models)
 
 
 def build_marts_from_csv(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, file_names: str = FILE_NAMES
 ) -> DataFrame:
     """Load CSV files, build and store the three marts, and return the monthly one."""
-    stored = build.build_from_exports(Warehouse(spark, output_dir), csv_dir)
+    stored = build.build_from_exports(Warehouse(spark, output_dir), csv_dir, file_names)
     return in_cohort_order(stored["mart_monthly_conversion_kpi"])
 
 
+def run_seed_workflow(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load, profile, build and test leads.csv and conversions.csv, and report what each stored."""
+    warehouse = Warehouse(spark, output_dir)
+    load_seeds(spark, csv_dir, warehouse.root)
+    profile_sources(spark, warehouse.root, warehouse.root)
+    rebuild_models(spark, warehouse.root, warehouse.root)
+    assert_stored_ids_unique(spark, warehouse.root)
+    return build.workflow_measures(warehouse.snapshot())
+
+
+def consolidate_subsidiaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build and check head office and each branch apart; return their KPIs and the group's."""
+    tables = read_tables(spark, data_dir, "leads", "conversions", "export_lines")
+    stored = subsidiaries.consolidate(Warehouse(spark, output_dir), *tables)
+    return stack([stored["mart_monthly_conversion_kpi"], stored[subsidiaries.GROUP_KPI]])
+
+
+def subsidiary_mart(spark: SparkSession, output_dir: str, mart: str, subsidiary: str) -> DataFrame:
+    """Read one subsidiary's rows of a consolidated mart, without touching any other's files."""
+    return subsidiaries.subsidiary_rows(Warehouse(spark, output_dir).snapshot(), mart, subsidiary)
+
+
 def daily_production_run(
     spark: SparkSession,
     data_dir: str,

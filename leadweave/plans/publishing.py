@@ -24,26 +24,28 @@ def publish_if_valid(
 ) -> Report:
     """Build the marts, check them as written, and publish all three unless a critical check fails.
 
-    Either way the results and violating rows are logged under ``run_id``. A blocked run leaves the
-    published marts as they are and adds one alert per failed critical check.
+    Either way the results and violating rows are logged under ``run_id``, in place of those of an
+    earlier attempt. A blocked run leaves the published marts as they are and adds one alert per
+    failed critical check.
     """
+    draft = warehouse.draft()
 
-    def stamped(rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(run_id).alias("run_id"), "*")
+    def log_rows(table: str, rows: DataFrame) -> DataFrame:
+        stamped = rows.select(F.lit(run_id).alias("run_id"), "*")
+        draft.replace_parts(table, stamped, F.col("run_id"), [run_id])
+        return draft.read_parts(table, [run_id])
 
     severities = POLICIES[policy]
     candidate = run_area(warehouse, run_id).draft()
     models.write_marts(candidate)
     candidate.commit(run_id)
 
-    draft = warehouse.draft()
-    report = Report(draft.append(CHECK_VIOLATIONS, stamped(find_violations(models))), severities)
-    draft.append(CHECK_RESULTS, stamped(report.rows()))
+    report = Report(log_rows(CHECK_VIOLATIONS, find_violations(models)), severities)
+    log_rows(CHECK_RESULTS, report.rows())
+    log_rows(ALERTS, report.alerts())
     for found in report.failed(WARNING):
         log.warning("run %s: %s has %d violations", run_id, found.check_name, found.violations)
-    if report.failed(CRITICAL):
-        draft.append(ALERTS, stamped(report.alerts()))
-    else:
+    if not report.failed(CRITICAL):
         publish_marts(draft, candidate, run_id)
     draft.commit(run_id)
     return report
@@ -63,6 +65,6 @@ def published_run(snapshot: Snapshot) -> str | None:
 
 def run_area(warehouse: Warehouse, run_id: str) -> Warehouse:
     """Where a run builds before it publishes, and where a blocked run can be looked into."""
-    if not re.fullmatch(r"\w[\w.-]*", run_id):
+    if not re.fullmatch(r"\w[\w.-]*", run_id, re.ASCII):
         raise ValueError(f"A run id must be usable as a folder name: {run_id!r}")
     return warehouse.area(f"runs/{run_id}")

@@ -5,14 +5,15 @@ from datetime import date
 import pytest
 
 from leadweave import cli
-from leadweave.models.catalog import INTERMEDIATE, MART, STAGING, Models, in_layers
+from leadweave.models.catalog import CATALOG, INTERMEDIATE, MART, STAGING, Models, in_layers
 from leadweave.plain_sql import plain_sql
-from leadweave.plans import jobs
+from leadweave.plans import jobs, subsidiaries
 from leadweave.plans.publishing import ALERTS, CHECK_RESULTS, publish_if_valid, published_run
 from leadweave.plans.resumable import ResumableBuild
 from leadweave.profiling.jobs import profile_sources
 from leadweave.quality.report import CheckFailed
-from tests.support import assert_matches_sql, break_model, rows_of, write_tables
+from leadweave.sources.jobs import stored_table
+from tests.support import CLEAN_TABLES, assert_matches_sql, break_model, rows_of, write_tables
 
 MARTS = in_layers(MART)
 
@@ -40,7 +41,8 @@ def test_a_broken_mart_blocks_all_three_and_raises_an_alert(
     publish_if_valid(warehouse, Models.read(spark, clean_dir), "good", "strict")
     published = mart_folders(warehouse)
     break_model(monkeypatch, "mart_customer", lambda rows: rows.union(rows))
-    publish_if_valid(warehouse, Models.read(spark, clean_dir), "bad")
+    for _ in range(2):
+        publish_if_valid(warehouse, Models.read(spark, clean_dir), "bad")
 
     after = warehouse.snapshot()
     assert published_run(after) == "good" and mart_folders(warehouse) == published
@@ -105,3 +107,54 @@ def test_the_command_line_takes_its_arguments_from_the_jobs():
     assert arguments.job is jobs.daily_production_run
     assert (arguments.data_dir, arguments.load_date) == ("in", date(2025, 1, 2))
     assert "stream_monthly_kpi" in parser.format_help()
+
+
+def test_two_csv_files_are_loaded_profiled_built_and_tested_command_by_command(
+    spark, warehouse, tmp_path, monkeypatch, caplog
+):
+    monkeypatch.setattr(cli, "start_session", lambda _: spark)
+    seeds, out = tmp_path / "seeds", warehouse.root
+    seeds.mkdir()
+    for table, status in [("leads", 1), ("conversions", 0)]:
+        line = ",".join(map(str, CLEAN_TABLES[table][0]))
+        (seeds / f"{table}.csv").write_text(f"header\n{line}\n{line}\ncut,short\n")
+        assert cli.main(["load_seeds", str(seeds), out]) == status
+    assert "No file named conversions.csv" in caplog.text
+
+    for command in ("profile_sources", "rebuild_models"):
+        assert cli.main([command, out, "--output-dir", out]) == 0
+    assert cli.main(["assert_stored_ids_unique", out]) == 0
+    later = spark.newSession()
+    assert [stored_table(later, out, model).count() for model in CATALOG] == [2, 2, *[1] * 6]
+    assert rows_of(stored_table(later, out, "source_overview"), "duplicate_rows") == [(1,), (1,)]
+
+    warehouse.store(conversions_deduplicated=warehouse.snapshot()["stg_conversions"])
+    assert cli.main(["assert_stored_ids_unique", out]) == 1
+    assert ("deduplicated", 10, 2) in rows_of(warehouse.snapshot()["repeated_conversion_ids"])
+
+
+def test_subsidiaries_never_share_ids_or_emails(spark, warehouse, tmp_path):
+    # Made-up branches, which reuse the ids and the email of head office.
+    lines = [
+        ("leads_Nörd.csv", 2, "1,ada@example.com,motor,search,2024-01-20,"),
+        ("leads_Nörd_2.csv", 2, "cut,short"),
+        ("conversions_s_1.csv", 2, "10,1,ada@example.com,5,2024-03-01,active"),
+        ("conversions_s_1.csv", 3, "11,1,ada@example.com,5,2024-03-01,lapsed"),
+    ]
+    data_dir = write_tables(tmp_path / "data", **CLEAN_TABLES, export_lines=lines)
+    kpis = jobs.consolidate_subsidiaries(spark, data_dir, warehouse.root)
+    cohort = date(2024, 1, 1), "motor", "search"
+    assert rows_of(kpis) == [
+        ("Nörd", *cohort, 1, 0, 0, 0),
+        ("head_office", *cohort, 1, 1, 1, 1),
+        (None, *cohort, 2, 1, 1, 0.5),
+    ]
+
+    stored = warehouse.snapshot()
+    results = stored[subsidiaries.CHECK_RESULTS]
+    assert results.count() == 3 * 12
+    assert rows_of(results.where("NOT passed"), *results.columns[:2]) == [("s", "status_accepted")]
+    assert rows_of(stored[subsidiaries.REJECTED_LINES], "file_name") == [("leads_Nörd_2.csv",)]
+    for name, counts in {"Nörd": (1, 0), "s": (0, 1)}.items():
+        customers = jobs.subsidiary_mart(spark, warehouse.root, "mart_customer", name)
+        assert rows_of(customers, "lead_count", "conversion_count") == [counts]
