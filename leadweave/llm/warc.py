@@ -63,7 +63,7 @@ def write_warc(
 
 
 def read_warc(
-    spark: SparkSession, folder: str, *, with_content: bool = True, split_bytes: int = 1 << 25
+    spark: SparkSession, folder: str, *, with_content: bool = True, split_bytes: int = 1 << 27
 ) -> DataFrame:
     """The records of the ``*.warc`` and record-wise gzipped ``*.warc.gz`` files under ``folder``.
 
@@ -154,6 +154,9 @@ def _stretches(
                     return
                 opened = found
         searched = max(searched, limit)
+        done = searched if opened is None else opened
+        del data[:done]
+        start, searched, opened = start + done, searched - done, None if opened is None else 0
     if opened is not None and data:
         yield start + opened, bytes(data[opened:])
 

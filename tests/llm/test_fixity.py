@@ -53,7 +53,8 @@ def findings(spark, parent, names):
 
 
 @pytest.mark.parametrize("gzipped", [True, False])
-def test_pages_round_trip_in_any_splits(spark, original, tmp_path, gzipped):
+def test_pages_round_trip_in_any_splits(spark, original, tmp_path, monkeypatch, gzipped):
+    monkeypatch.setattr("leadweave.llm.warc._BLOCK_BYTES", 5_003)
     for file in original.iterdir():
         (tmp_path / file.stem).write_bytes(gzip.decompress(file.read_bytes()))
     folder = original if gzipped else tmp_path
