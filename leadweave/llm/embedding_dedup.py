@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import or_zero
-from leadweave.llm.arrays import Ragged, as_matrix, scramble
+from leadweave.llm.arrays import Ragged, as_matrix, scramble, slices_by_weight
 from leadweave.llm.binary_codes import Codec, Codes
 from leadweave.llm.records import bounded_sample, one_row_per_id, with_representative
 from leadweave.llm.tiles import NO_PARTY, group_in_tiles
@@ -29,6 +29,7 @@ from leadweave.operators.components import connected_components, lowest_connecte
 from leadweave.operators.joins import lookup
 from leadweave.sources.scratch import Scratch, materialize
 
+_COMPONENTS_AT_ONCE = 1 << 20
 _PLANES_PER_TABLE = range(4, 41)
 # Sampled neighbours that make a vector the centre of a ball.
 _BALL_SUPPORT = 4
@@ -93,7 +94,7 @@ class _Index:
     centres: list[np.ndarray]
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _bounded(batches):
             for rows in _by_dimension(batch):
                 units = _units(rows)
                 codes = Codec(units.shape[1], self.seed).encode(units)
@@ -247,6 +248,12 @@ def _ball_cosine(threshold: float) -> float:
     return math.sqrt((1 + threshold) / 2) + 1e-9
 
 
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        dimensions = pc.list_value_length(batch["embedding"]).to_numpy()
+        yield from (batch[rows] for rows in slices_by_weight(dimensions, _COMPONENTS_AT_ONCE))
+
+
 def _by_dimension(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
     lengths = pc.list_value_length(rows["embedding"])
     return (rows.filter(pc.equal(lengths, length)) for length in lengths.unique())

@@ -27,6 +27,7 @@ from leadweave.llm.elias_fano import EliasFano, encode_sequence
 from leadweave.llm.storage import full_path, new_file, open_file
 from leadweave.llm.tokenizing import TextEncoder, read_tokenizer
 from leadweave.operators.ordered import SplitWindow
+from leadweave.sources.files import SharedPath
 from leadweave.sources.scratch import Scratch
 
 _TOKENS_PER_READ = 1 << 24
@@ -65,6 +66,8 @@ def write_token_store(
     """
     spark = docs.sparkSession
     folder = full_path(spark, folder)
+    if SharedPath(spark, f"{folder}/manifest").exists():
+        raise FileExistsError(f"{folder} holds a token store already.")
     write = partial(
         _write_shards,
         folder=folder,

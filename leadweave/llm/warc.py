@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from leadweave.llm.storage import full_path, new_file, open_file
+from leadweave.sources.files import SharedPath
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -45,17 +46,17 @@ def write_warc(
 
     The files are written when the result is computed. Each partition fills its own, one gzip
     member per record, and a repeated task writes the same bytes under the same names.
-    ``archived_at`` is in UTC.
+    ``archived_at`` is in UTC. A ``folder`` that holds an archive already is refused.
 
     Every row becomes a record, repeated ones and pages of any length too. A null page is empty, a
     null URL is left out of the header, and other columns are ignored. No rows make no files.
     """
-    write = partial(
-        _write_partition,
-        folder=full_path(pages.sparkSession, folder),
-        date=f"{archived_at:%Y-%m-%dT%H:%M:%SZ}",
-        file_bytes=file_bytes,
-    )
+    spark = pages.sparkSession
+    folder = full_path(spark, folder)
+    if SharedPath(spark, folder).exists() and _list_files(spark, folder).inputFiles():
+        raise FileExistsError(f"{folder} holds WARC files already.")
+    date = f"{archived_at:%Y-%m-%dT%H:%M:%SZ}"
+    write = partial(_write_partition, folder=folder, date=date, file_bytes=file_bytes)
     columns = ["page_id", "url", "html"]
     in_order = pages.select(*columns).sortWithinPartitions(*columns)
     as_bytes = in_order.withColumn("html", F.col("html").cast("binary"))
@@ -74,16 +75,18 @@ def read_warc(
     take ``split_bytes`` of a file; an archive nested uncompressed in a record is listed in parts.
     """
     root = full_path(spark, folder)
-    files = spark.read.format("binaryFile").load(
-        root, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
-    )
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
-    splits = files.select("path", F.explode(starts).alias("start"))
+    splits = _list_files(spark, root).select("path", F.explode(starts).alias("start"))
     read = partial(_read_splits, root=root, split_bytes=split_bytes, with_content=with_content)
     dealt = splits.repartitionByRange(max(splits.count(), 1), "path", "start")
     return dealt.mapInArrow(read, from_arrow_schema(_RECORD))
 
 
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    reader = spark.read.format("binaryFile")
+    return reader.load(folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+
+
 def _write_partition(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -64,6 +64,11 @@ def test_pages_round_trip_in_any_splits(spark, original, tmp_path, monkeypatch,
     assert sum(row.length for row in read) == sum(file.stat().st_size for file in folder.iterdir())
 
 
+def test_an_archive_is_never_overwritten(spark, original):
+    with pytest.raises(FileExistsError):
+        archive(spark, original, PAGES[:1])
+
+
 def test_a_url_cannot_add_header_fields(spark, tmp_path):
     archive(spark, tmp_path, [(1, "https://example.com/\r\nContent-Length: 0", "text")])
     (row,) = read_warc(spark, str(tmp_path)).collect()

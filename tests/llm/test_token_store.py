@@ -92,6 +92,8 @@ def test_shards_roll_over_keep_the_order_and_open_without_spark(spark, ids_of, t
     assert second.documents(1, 2)[0].tolist() == [*ids_of("last one"), 2]
 
 
-def test_an_empty_table_makes_an_empty_store(spark, tmp_path):
+def test_an_empty_table_makes_an_empty_store_that_is_never_overwritten(spark, tmp_path):
     write_token_store(in_id_order(documents(spark, [])), str(tmp_path), end_id=2)
     assert read_token_store(spark, str(tmp_path)).collect() == []
+    with pytest.raises(FileExistsError):
+        write_token_store(documents(spark, [(1, "more")]), str(tmp_path), end_id=2)
