@@ -26,6 +26,7 @@ from leadweave.llm.records import one_row_per_id, with_representative
 from leadweave.llm.tiles import NO_PARTY, group_in_tiles
 from leadweave.operators.components import connected_components
 from leadweave.operators.joins import lookup
+from leadweave.operators.rows import stack
 from leadweave.session import changed_settings
 from leadweave.sources.scratch import Scratch, materialize
 
@@ -78,7 +79,8 @@ def jaccard_groups(
         contenders = scratch.keep(_sieve(docs, sets, scheme))
         index = scratch.keep(_index(contenders, scheme))
         probes = scratch.keep(_allocate_probes(index, scheme))
-        members = scratch.keep(_gather_around_leaders(index, probes, scheme))
+        leaders = scratch.keep(_choose_leaders(probes))
+        members = scratch.keep(_gather_members(index.where(scheme.is_home()), probes, leaders))
         load = (F.col("size") + _DOCUMENT_WEIGHT) / block_shingles
         links = _verify(members, contenders.select("doc_id", "text"), scheme, load, scratch)
         components = connected_components(links).toDF("representative", "component_id")
@@ -189,25 +191,35 @@ def _allocate_probes(index: DataFrame, scheme: Partitioning) -> DataFrame:
     )
 
 
-def _gather_around_leaders(index: DataFrame, probes: DataFrame, scheme: Partitioning) -> DataFrame:
-    """One row per ``leader`` and member, with the lists that the member ``probed`` and ``entered``.
+def _choose_leaders(probes: DataFrame) -> DataFrame:
+    """The ``leader`` of each probed ``list``, with its ``leader_size``.
 
-    A list's leader is the prober that has most in common with other documents. The many lists of
-    a group of near copies mostly get the same one, so its texts are sent once, not once per list.
+    Each document follows the most central one that probes any list with it, and a list goes to the
+    most central one that any of its probers follows. The many lists of a group of near copies so
+    get the same leader, and its texts are sent to verification once rather than once per list.
     """
-    best = F.max(F.struct("centrality", "doc_id"))["doc_id"]
-    leaders = probes.groupBy("list").agg(best.alias("leader"))
-    entries = index.where(scheme.is_home()).select("doc_id", "size", _list_id(F.col("is_deletion")))
-    roles = entries.withColumn("probes", F.lit(False)).union(
-        probes.select("doc_id", "size", "list", F.lit(True))
+    own = F.struct("centrality", "doc_id", "size")
+    return (
+        lookup(probes, probes.groupBy("list").agg(F.max(own).alias("best")), ["list"])
+        .withColumn("best", F.max("best").over(Window.partitionBy("doc_id")))
+        .groupBy("list")
+        .agg(F.max("best").alias("best"))
+        .selectExpr("list", "best.doc_id AS leader", "best.size AS leader_size")
     )
+
+
+def _gather_members(entries: DataFrame, probes: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Per ``leader`` and member, itself included: the lists ``probed`` and ``entered``."""
+    entered = _list_id(F.col("is_deletion"))
+    roles = [
+        entries.select("doc_id", "size", entered, entered.alias("entered")),
+        probes.select("doc_id", "size", "list", F.col("list").alias("probed")),
+    ]
+    themselves = leaders.selectExpr("leader", "leader AS doc_id", "leader_size AS size")
     return (
-        lookup(roles, leaders, ["list"], "inner")
+        stack([lookup(stack(roles), leaders, ["list"], "inner"), themselves])
         .groupBy("leader", "doc_id", "size")
-        .agg(
-            F.collect_list(F.when(F.col("probes"), F.col("list"))).alias("probed"),
-            F.collect_list(F.when(~F.col("probes"), F.col("list"))).alias("entered"),
-        )
+        .agg(*[F.collect_list(role).alias(role) for role in ("probed", "entered")])
     )
 
 
