@@ -4,13 +4,13 @@ Each replica is hashed on its own, so its tree can be built where it lies and st
 needs only the trees, and below the roots it compares only the children of nodes that differ.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadweave.operators.joins import lookup
-from leadweave.operators.rows import stack
+from leadweave.operators.rows import stack, stack_labelled
 from leadweave.sources.scratch import Scratch, materialize
 
 # A node of level n is named by the first n of these; level 0 is the root, and the last a record.
@@ -19,6 +19,13 @@ _SHELVES = 4_096
 _RANGE_BITS, _RANGES_PER_SPAN_BITS = 16, 8
 
 
+def audit_archives(replicas: Mapping[str, DataFrame]) -> DataFrame:
+    """Build the trees of named results of :func:`warc.read_warc`, and :func:`audit` them."""
+    records = stack_labelled("replica", replicas).drop("content")
+    with Scratch(records.sparkSession) as scratch:
+        return audit(scratch.keep(merkle_trees(scratch.keep(records))), list(replicas))
+
+
 def merkle_trees(records: DataFrame) -> DataFrame:
     """The nodes of one tree per ``replica``, over rows of :func:`warc.read_warc`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leadweave.llm.chat_trees import build_chat_trees
 from leadweave.llm.decontamination import with_leaks
 from leadweave.llm.embedding_dedup import embedding_groups
-from leadweave.llm.fixity import audit, merkle_trees
+from leadweave.llm.fixity import audit_archives
 from leadweave.llm.jaccard_join import jaccard_groups
 from leadweave.llm.licenses import find_licenses
 from leadweave.llm.mixing import Corpus
@@ -25,8 +25,7 @@ from leadweave.llm.recipe import (
 )
 from leadweave.llm.token_store import in_id_order
 from leadweave.llm.warc import read_warc, write_warc
-from leadweave.operators.rows import stack_labelled
-from leadweave.sources.scratch import Scratch, materialize
+from leadweave.sources.scratch import materialize
 
 log = logging.getLogger("leadweave")
 
@@ -54,16 +53,10 @@ def archive_pages(
     return materialize(write_warc(pages, output_dir, archived_at))
 
 
-def audit_replicas(spark: SparkSession, folders: str, parent: str = "") -> DataFrame:
-    """Locate the damaged records in copies of a WARC archive, given as comma-separated folders.
-
-    ``parent`` is put before each folder, and left out of the report.
-    """
+def audit_replicas(spark: SparkSession, folders: str) -> DataFrame:
+    """Locate the damaged records in copies of a WARC archive, given as comma-separated folders."""
     names = folders.split(",")
-    replicas = {name: read_warc(spark, parent + name, with_content=False) for name in names}
-    with Scratch(spark) as scratch:
-        records = scratch.keep(stack_labelled("replica", replicas))
-        return audit(scratch.keep(merkle_trees(records)), names)
+    return audit_archives({name: read_warc(spark, name, with_content=False) for name in names})
 
 
 def export_token_ids(

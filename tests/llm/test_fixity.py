@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from leadweave.llm.fixity import PATH, audit, merkle_trees
+from leadweave.llm.fixity import PATH, audit, audit_archives, merkle_trees
 from leadweave.llm.jobs import audit_replicas
 from leadweave.llm.warc import read_warc, write_warc
 from leadweave.operators.rows import stack_labelled
@@ -48,7 +48,7 @@ def replicas(original, tmp_path):
 
 
 def findings(spark, parent, names):
-    report = audit_replicas(spark, ",".join(names), f"{parent}/")
+    report = audit_archives({name: read_warc(spark, str(parent / name)) for name in names})
     return rows_of(report, "replica", "offset", "finding")
 
 
@@ -106,8 +106,9 @@ def test_two_replicas_settle_only_what_one_of_them_cannot_read(spark, records, r
 
 def test_a_lost_file_is_missing_record_by_record(spark, records, replicas, tmp_path):
     replicas["b"].unlink()
-    report = audit_replicas(spark, "a,b", f"{tmp_path}/")
-    wanted = [("b", record.record_id, "missing", "a") for record in records]
+    whole, lacking = (str(tmp_path / name) for name in "ab")
+    report = audit_replicas(spark, f"{whole},{lacking}")
+    wanted = [(lacking, record.record_id, "missing", whole) for record in records]
     assert_same_rows(rows_of(report, "replica", "record_id", "finding", "repair_from"), wanted)
 
 
