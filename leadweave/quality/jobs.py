@@ -1,4 +1,7 @@
-"""Jobs that check the models. Those that can fail a run store their result before they raise."""
+"""Jobs that check the models.
+
+Those that can fail a run first store their result in ``output_dir``, and name some violations.
+"""
 
 import logging
 
@@ -31,13 +34,12 @@ def assert_unique_conversion_ids(
 ) -> DataFrame:
     """List repeated conversion ids before and after deduplication, and fail on any after."""
     models = Models(conversions=read_table(spark, data_dir, "conversions"))
-    return _assert_unique_ids(Warehouse(spark, output_dir), models)
+    return _assert_unique_ids(models, output_dir)
 
 
 def assert_stored_ids_unique(spark: SparkSession, output_dir: str) -> DataFrame:
     """Test the conversion ids of the models that a rebuild stored, and fail on repeated ones."""
-    warehouse = Warehouse(spark, output_dir)
-    return _assert_unique_ids(warehouse, warehouse.snapshot())
+    return _assert_unique_ids(Warehouse(spark, output_dir).snapshot(), output_dir)
 
 
 def check_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,13 +137,15 @@ def repeat_enquiry_rates(
     return lookalikes.enquiry_rates(models["mart_lead_conversion"], max_gap_days, max_per_person)
 
 
-def _assert_unique_ids(warehouse: Warehouse, models: Models | Snapshot) -> DataFrame:
+def _assert_unique_ids(models: Models | Snapshot, output_dir: str | None) -> DataFrame:
     found = {
         "staged": repeated_keys(models["stg_conversions"], ["conversion_id"]),
         "deduplicated": repeated_keys(models["conversions_deduplicated"], ["conversion_id"]),
     }
-    stored = warehouse.store(repeated_conversion_ids=stack_labelled("layer", found))
-    repeats = stored["repeated_conversion_ids"]
+    repeats = stack_labelled("layer", found)
+    if output_dir:
+        stored = Warehouse(repeats.sparkSession, output_dir).store(repeated_conversion_ids=repeats)
+        repeats = stored["repeated_conversion_ids"]
     require_none(repeats.where(F.col("layer") == "deduplicated"), "unique conversion ids")
     return repeats
 

@@ -64,7 +64,7 @@ def test_a_stopped_batch_leaves_the_old_table(spark, warehouse, clean_dir, tmp_p
     later_dir = write_tables(tmp_path / "later", **CLEAN_TABLES, conversion_feed=[cancellation])
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Draft, "replace", lambda *_, **__: 1 / 0)
+        patch.setattr(Draft, "replace_parts", lambda *_, **__: 1 / 0)
         jobs.contract_status_history(spark, later_dir, warehouse.root, batches=1)
     assert rows_of(history.PERIODS.read(warehouse.snapshot())) == before
 
