@@ -2,7 +2,8 @@
 
 The items are indexed by :mod:`bm25` and sent to every task. Each overlapping passage of each
 document is a query, and the items that it retrieves are verified on their question and their
-answer. The corpus is read once and never shuffled.
+answer. An index has a bounded size. The corpus is searched once per index, and with a single index
+it is never shuffled.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from leadweave.llm.arrays import Ragged, offsets_of, text_slices
 from leadweave.llm.bm25 import BlockMaxIndex
 from leadweave.llm.words import folded_words, ngrams
+from leadweave.operators.joins import lookup
+from leadweave.operators.rows import stack
+from leadweave.sources.scratch import Scratch, materialize
 
 # Bounds the index that every task holds. Larger suites are checked in several passes.
-MAX_BENCHMARK_BYTES = 32 << 20
+INDEX_BYTES = 32 << 20
 
 # Passages have twice this many words and start this far apart. Items are indexed in parts of at
 # most this length, so every part of a leaked item lies within one passage.
@@ -53,30 +57,27 @@ class Criteria:
     telling_words: int = 13
 
 
-def with_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+def with_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    criteria: Criteria = Criteria(),
+    index_bytes: int = INDEX_BYTES,
+) -> DataFrame:
     """Add ``leaks``: the items (``item_id``, ``question``, ``answer``) that ``text`` gives away.
 
     Each has its ``item_id``, best passage ``score``, ``question_overlap`` and ``answer_overlap``.
     A null or empty question or answer has no overlap figure, and an item shorter than one term
-    is only found in a text that is nothing else. Repeated items count once.
+    is only found in a text that is nothing else. Repeated items count once. Items of more than
+    ``index_bytes`` in all are dealt to several indexes, each with BM25 weights of its own.
 
     Each document is checked whole and on its own, whatever its length, id or repeats. A null or
     empty text has an empty list. Other columns are kept, except that one named ``leaks`` is
     replaced. No documents give no rows, and no items give empty lists.
     """
     items = items.select(F.col("item_id").cast("bigint"), "question", "answer").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")) + 16)).first()[0]
-    if (size or 0) > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"Check at most {MAX_BENCHMARK_BYTES} bytes of items at a time.")
-    in_order = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
-    finder = _LeakFinder(in_order, criteria)
-
-    @F.arrow_udf(from_arrow_type(_LEAKS))
-    def find_leaks(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
-        return pa.array([leaks for part in slices for leaks in finder.find(part["text"])], _LEAKS)
-
-    return docs.withColumn("leaks", find_leaks("text"))
+    first, *others = _portions(items, index_bytes)
+    checked = docs.withColumn("leaks", _leaks_of(first, criteria))
+    return _with_further_leaks(checked, others, criteria) if others else checked
 
 
 def drop_contaminated(
@@ -94,6 +95,47 @@ def split_question_and_answer(text: Column) -> dict[str, Column]:
     return {"question": question, "answer": F.substr(text, F.length(question) + 1)}
 
 
+def _portions(items: DataFrame, index_bytes: int, depth: int = 0) -> list[DataFrame]:
+    """Halve the items until each portion is within ``index_bytes``, or is a single item."""
+    size = F.octet_length(F.concat_ws(" ", "question", "answer")) + 16
+    count, total = items.agg(F.count("*"), F.sum(size)).first()
+    if count <= 1 or total <= index_bytes:
+        return [items]
+    is_low = F.xxhash64(F.lit(depth), F.to_json(F.struct(*items.columns))) < 0
+    halves = items.where(is_low), items.where(~is_low)
+    return [portion for half in halves for portion in _portions(half, index_bytes, depth + 1)]
+
+
+def _leaks_of(portion: DataFrame, criteria: Criteria) -> Column:
+    """Over ``text``: which items of one portion it gives away."""
+    in_order = portion.toArrow().sort_by([(name, "ascending") for name in portion.columns])
+    finder = _LeakFinder(in_order, criteria)
+
+    @F.arrow_udf(from_arrow_type(_LEAKS))
+    def find_leaks(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array([leaks for part in slices for leaks in finder.find(part["text"])], _LEAKS)
+
+    return find_leaks("text")
+
+
+def _with_further_leaks(
+    checked: DataFrame, portions: list[DataFrame], criteria: Criteria
+) -> DataFrame:
+    """Extend ``leaks`` in one pass per portion. A pass stores only its finds, by text digest."""
+    digest = F.sha2("text", 256).alias("digest")
+    with Scratch(checked.sparkSession) as scratch:
+        finds = stack(
+            scratch.keep(checked.select(digest, F.explode(_leaks_of(some, criteria)).alias("leak")))
+            for some in portions
+        )
+        further = materialize(finds.groupBy("digest").agg(F.collect_set("leak").alias("further")))
+    packed = checked.select(digest, "leaks", F.struct("*").alias("row"))
+    leaks = F.sort_array(F.concat("leaks", F.coalesce("further", F.array())))
+    whole = F.col("row").withField("leaks", leaks).alias("row")
+    return lookup(packed, further, ["digest"]).select(whole).select("row.*")
+
+
 class _LeakFinder:
     """The index of the items, and their words for verifying what it retrieves."""
 

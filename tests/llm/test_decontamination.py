@@ -85,6 +85,20 @@ def test_question_and_answer_are_verified_separately(spark):
     assert overlaps == [(0, 1, 1), (1, 1, 0), (2, 0, 1)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_items_that_outgrow_one_index_are_all_found(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    items = items_of(spark, [*ITEMS, (4, ESSAY, None), (4, None, ESSAY)])
+    texts = [f"{QUESTION} {ESSAY} Which is true? All of them are", ANSWER, ANSWER, "clean", None]
+    docs = documents(spark, enumerate(texts)).withColumns(
+        {name: F.create_map(F.lit(name), "doc_id") for name in ("digest", "row", "further")}
+    )
+    checked = with_leaks(docs, items, index_bytes=100)
+    assert checked.dtypes == with_leaks(docs, items).dtypes
+    expected = [[1, 2, 3, 4, 4], [1], [1], [], []]
+    assert rows_of(checked, "row.row", "leaks.item_id") == list(enumerate(expected))
+
+
 def test_items_given_as_one_text_are_split(spark):
     cases = [("Look. Why?", " So. Yes."), ("One. Two.", "\nThree."), ("Just one.", ""), ("", "")]
     items = make_frame(spark, "text string", [*[("".join(case),) for case in cases], (None,)])
