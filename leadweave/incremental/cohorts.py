@@ -13,28 +13,29 @@ from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import sum_where
 from leadweave.functions.statuses import is_conversion
-from leadweave.incremental.keyed import Tally, net
+from leadweave.incremental.keyed import Tally, add_to_tallies, negated, net
 from leadweave.incremental.records import Revision
+from leadweave.incremental.timelines import (
+    DAY_LEADS,
+    EMAIL,
+    EMAIL_DAY,
+    ENTRY,
+    TIMELINES,
+    last_lead_changes,
+    signing_days,
+)
 from leadweave.models.marts import COHORT_COUNTS, count_cohorts
-from leadweave.operators.asof import up_to_day
 from leadweave.operators.joins import lookup
 from leadweave.operators.rows import stack
 from leadweave.session import run_together
 from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft
 
-_EMAIL = "email_normalized"
-_EMAIL_DAY = [_EMAIL, "day"]
-_ENTRY = f"lead_id bigint, {_EMAIL} string, day date, count bigint"
-
 # Conversions by the lead they name.
-CLAIMS = Tally("claims_by_lead", ["lead_id"], _ENTRY)
-DAY_LEADS = Tally("leads_by_day", _EMAIL_DAY, _ENTRY)
-# Per day its last lead, and its conversions that name no valid one.
-TIMELINES = Tally("timelines_by_email", [_EMAIL], f"{_ENTRY}, is_lead boolean")
+CLAIMS = Tally("claims_by_lead", ["lead_id"], ENTRY)
 # Per lead its attributes, and its number of conversions.
 ACCOUNTS = Tally(
-    "accounts_by_lead", ["lead_id"], f"{_ENTRY}, is_lead boolean, vertical string, source string"
+    "accounts_by_lead", ["lead_id"], f"{ENTRY}, is_lead boolean, vertical string, source string"
 )
 
 
@@ -51,80 +52,60 @@ def count_changes(
         return run_together(draft.spark, [partial(fetch, *request) for request in requests])
 
     leads, claims = scratch.keep_all(_lead_entries(lead_revision), _claims(conversion_revision))
-    placed = leads.select("lead_id", *_EMAIL_DAY, "count").dropna(subset=_EMAIL_DAY)
+    placed = leads.select("lead_id", *EMAIL_DAY, "count").dropna(subset=EMAIL_DAY)
     named, old_claims, day_leads = read((ACCOUNTS, claims), (CLAIMS, placed), (DAY_LEADS, placed))
 
     current_leads = stack([named.where("is_lead"), leads])
     direct = scratch.keep(net(_valid(claims, current_leads), _valid(old_claims, leads)))
-    by_email = stack([claims, _negated(direct)]).drop("lead_id")
+    by_email = stack([claims, negated(direct)]).drop("lead_id")
     timeline_entries = scratch.keep(
-        net(
-            by_email.withColumn("is_lead", F.lit(False)),
-            _last_of_day(net(day_leads, placed)),
-            _negated(_last_of_day(day_leads)),
-        )
+        net(by_email.withColumn("is_lead", F.lit(False)), last_lead_changes(day_leads, placed))
     )
 
     (timelines,) = read((TIMELINES, timeline_entries))
     credits = net(
         direct.select("lead_id", "count"),
         _credit_latest_leads(net(timelines, timeline_entries)),
-        _negated(_credit_latest_leads(timelines)),
+        negated(_credit_latest_leads(timelines)),
     )
     account_entries = scratch.keep(stack([leads, credits.withColumn("is_lead", F.lit(False))]))
 
     (accounts,) = read((ACCOUNTS, account_entries))
-    additions = [
-        partial(CLAIMS.add, draft, claims.dropna(subset=["lead_id"])),
-        partial(DAY_LEADS.add, draft, placed),
-        partial(TIMELINES.add, draft, timeline_entries),
-        partial(ACCOUNTS.add, draft, account_entries),
-    ]
-    run_together(draft.spark, additions)
+    add_to_tallies(
+        draft,
+        (CLAIMS, claims.dropna(subset=["lead_id"])),
+        (DAY_LEADS, placed),
+        (TIMELINES, timeline_entries),
+        (ACCOUNTS, account_entries),
+    )
     taken_back = _count(accounts).withColumns({name: -F.col(name) for name in COHORT_COUNTS})
     return stack([_count(net(accounts, account_entries)), taken_back])
 
 
-def _signed(revision: Revision) -> DataFrame:
-    return stack(rows.withColumn("count", F.lit(sign)) for rows, sign in zip(revision, (-1, 1)))
-
-
-def _negated(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("count", -F.col("count"))
-
-
 def _lead_entries(revision: Revision) -> DataFrame:
-    dated = _signed(revision).withColumns({"day": F.col("created_date"), "is_lead": F.lit(True)})
-    return net(dated.select("lead_id", *_EMAIL_DAY, "is_lead", "vertical", "source", "count"))
+    dated = revision.signed().withColumns({"day": F.col("created_date"), "is_lead": F.lit(True)})
+    return net(dated.select("lead_id", *EMAIL_DAY, "is_lead", "vertical", "source", "count"))
 
 
 def _claims(revision: Revision) -> DataFrame:
-    counted = _signed(revision).where(is_conversion()).withColumnRenamed("signed_date", "day")
-    matchable = counted.dropna(subset=["conversion_id", *_EMAIL_DAY])
-    return net(matchable.select("lead_id", *_EMAIL_DAY, "count"))
+    counted = revision.signed().where(is_conversion()).withColumnRenamed("signed_date", "day")
+    matchable = counted.dropna(subset=["conversion_id", *EMAIL_DAY])
+    return net(matchable.select("lead_id", *EMAIL_DAY, "count"))
 
 
 def _valid(claims: DataFrame, leads: DataFrame) -> DataFrame:
     """The claims whose lead has their email and existed by their day, with both signs applied."""
-    leads = leads.selectExpr("lead_id", _EMAIL, "day AS created_date", "count AS sign")
+    leads = leads.selectExpr("lead_id", EMAIL, "day AS created_date", "count AS sign")
     return (
-        lookup(claims, leads, ["lead_id", _EMAIL], "inner")
+        lookup(claims, leads, ["lead_id", EMAIL], "inner")
         .where(F.col("created_date") <= F.col("day"))
-        .select("lead_id", *_EMAIL_DAY, (F.col("count") * F.col("sign")).alias("count"))
+        .select("lead_id", *EMAIL_DAY, (F.col("count") * F.col("sign")).alias("count"))
     )
 
 
-def _last_of_day(leads: DataFrame) -> DataFrame:
-    last = leads.groupBy(*_EMAIL_DAY).agg(F.max("lead_id").alias("lead_id"))
-    return last.withColumns({"is_lead": F.lit(True), "count": F.lit(1)})
-
-
 def _credit_latest_leads(timelines: DataFrame) -> DataFrame:
     """A latest lead without an id takes the conversions, but is credited with none."""
-    so_far = up_to_day([_EMAIL]).orderBy("day", F.desc("is_lead"))
-    latest = F.last(F.when(F.col("is_lead"), F.struct("lead_id")), ignorenulls=True).over(so_far)
-    credited = timelines.withColumn("lead_id", latest["lead_id"]).where(~F.col("is_lead"))
-    return credited.select("lead_id", "count").dropna()
+    return signing_days(timelines).select("latest.lead_id", "count").dropna()
 
 
 def _count(accounts: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadweave.incremental.keyed import KeyedTable
+from leadweave.incremental.keyed import KeyedTable, Tally
 from leadweave.incremental.records import delivered_versions, historical_versions
-from leadweave.operators.joins import lookup
 from leadweave.operators.ordered import SplitWindow
 from leadweave.sources.raw_layer import append_unseen
 from leadweave.sources.scratch import Scratch
@@ -15,16 +14,23 @@ PERIODS = KeyedTable("contract_status_history", ["conversion_id"])
 EVENTS = "contract_status_events"
 
 _EVENT = ("conversion_id", "status", "ingested_at", "record_id")
+_EVENTS_BY_CONTRACT = Tally(
+    "status_events_by_contract",
+    ["conversion_id"],
+    "conversion_id bigint, status string, ingested_at timestamp_ntz, record_id bigint",
+    combine=lambda events: events,
+)
 
 
 def store_first_periods(draft: Draft, conversions: DataFrame) -> None:
     """Open one period for each historical contract, unless that has been done."""
-    if PERIODS.exists(draft):
-        return
-    identified = conversions.where(F.col("conversion_id").isNotNull())
-    events = draft.append(EVENTS, historical_versions(identified).select(*_EVENT))
-    no_time = F.lit(None).cast("timestamp_ntz")
-    PERIODS.create(draft, _as_periods(events.withColumns({"version": F.lit(1), "until": no_time})))
+    if not PERIODS.exists(draft):
+        identified = conversions.where(F.col("conversion_id").isNotNull())
+        events = draft.append(EVENTS, historical_versions(identified).select(*_EVENT))
+        first = {"version": F.lit(1), "until": F.lit(None).cast("timestamp_ntz")}
+        PERIODS.create(draft, _as_periods(events.withColumns(first)))
+    if not _EVENTS_BY_CONTRACT.exists(draft):
+        _EVENTS_BY_CONTRACT.add(draft, draft[EVENTS])
 
 
 def record_statuses(draft: Draft, scratch: Scratch, records: DataFrame) -> None:
@@ -34,9 +40,9 @@ def record_statuses(draft: Draft, scratch: Scratch, records: DataFrame) -> None:
     arrives out of order can still split an earlier period.
     """
     fresh = append_unseen(draft, EVENTS, delivered_versions(records).select(*_EVENT))
-    contracts = fresh.select("conversion_id").distinct()
-    events = lookup(draft[EVENTS], contracts, ["conversion_id"], "semi")
-    PERIODS.replace_keys(draft, scratch, contracts, status_periods(events, scratch))
+    events = scratch.keep(_EVENTS_BY_CONTRACT.read_keys(draft, fresh).unionByName(fresh))
+    _EVENTS_BY_CONTRACT.add(draft, fresh)
+    PERIODS.replace_keys(draft, scratch, fresh, status_periods(events, scratch))
 
 
 def status_periods(events: DataFrame, scratch: Scratch) -> DataFrame:

@@ -9,9 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadweave.incremental import backfill, history, marts, records
-from leadweave.models.attribution import attribute_conversions
-from leadweave.models.marts import customer_mart
+from leadweave.incremental import backfill, customers, history, marts, records, restatement
 from leadweave.models.resolution import deduplicate_conversions
 from leadweave.sources.feeds import landing_periods
 from leadweave.sources.scratch import Scratch
@@ -63,12 +61,10 @@ def attribution_restatement(
     """Update the stored attribution after late leads, and list conversions whose lead changed."""
     leads, conversions, feed = read_tables(spark, data_dir, "leads", "conversions", "lead_feed")
     draft = Warehouse(spark, output_dir).draft()
-    if not marts.ATTRIBUTION.exists(draft):
-        records.store_lead_history(draft, leads)
-        contracts = deduplicate_conversions(conversions)
-        marts.ATTRIBUTION.create(draft, attribute_conversions(contracts, records.LEADS.read(draft)))
-        draft.commit()
-    restated = marts.restate_attribution(draft, feed)
+    records.store_lead_history(draft, leads)
+    restatement.store_attribution(draft, deduplicate_conversions(conversions))
+    draft.commit()
+    restated = restatement.restate_attribution(draft, feed)
     draft.commit()
     return restated
 
@@ -95,14 +91,13 @@ def merge_customer_mart(
     """Bring the stored customer mart up to date by inserts, updates and deletes."""
     leads, conversions, *feeds = read_tables(spark, data_dir, *_HISTORY_AND_FEEDS)
     draft = Warehouse(spark, output_dir).draft()
-    if not marts.CUSTOMERS.exists(draft):
-        records.store_history(draft, leads, conversions)
-        marts.CUSTOMERS.create(draft, customer_mart(*marts.current_records(draft)))
-        draft.commit()
+    records.store_history(draft, leads, conversions)
+    customers.store_customers(draft)
+    draft.commit()
     for period in landing_periods(feeds, batches):
-        marts.merge_customers(draft, *[feed.where(period) for feed in feeds])
+        customers.merge_customers(draft, *[feed.where(period) for feed in feeds])
         draft.commit()
-    return marts.CUSTOMERS.read(draft)
+    return customers.CUSTOMERS.read(draft)
 
 
 def backfill_kpi_history(

@@ -9,12 +9,14 @@ buckets is chosen anew. Null keys equal each other.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.operators.joins import lookup
 from leadweave.operators.rows import literal_rows, stack
+from leadweave.session import run_together
 from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft, Snapshot
 
@@ -124,6 +126,11 @@ def net(*entries: DataFrame) -> DataFrame:
     return alike.agg(F.sum("count").alias("count")).where(F.col("count") != 0)
 
 
+def negated(entries: DataFrame) -> DataFrame:
+    """The entries that cancel the given ones."""
+    return entries.withColumn("count", -F.col("count"))
+
+
 @dataclass(frozen=True)
 class Tally(_BucketedTable):
     """A table that starts out empty and is only added to.
@@ -153,3 +160,8 @@ class Tally(_BucketedTable):
 
     def _nothing(self, snapshot: Snapshot) -> DataFrame:
         return literal_rows(snapshot.spark, [], self.schema).limit(0)
+
+
+def add_to_tallies(draft: Draft, *additions: tuple[Tally, DataFrame]) -> None:
+    """:meth:`Tally.add` to several tallies at the same time."""
+    run_together(draft.spark, [partial(tally.add, draft, rows) for tally, rows in additions])

@@ -1,80 +1,26 @@
-"""Attribution and marts, revised for the customers that a delivery touches.
-
-A conversion only ever matches leads with its own email, and a customer is an email. So whatever a
-delivery changes, it changes within the emails of the delivered ids, and nobody else is recomputed.
-"""
+"""The stored monthly mart, revised by what a delivery adds to each cohort's counts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import or_zero
 from leadweave.incremental.cohorts import count_changes
-from leadweave.incremental.keyed import KeyedTable
-from leadweave.incremental.records import (
-    CONVERSIONS,
-    LEADS,
-    Revision,
-    apply_deliveries,
-    merge_leads,
-    store_history,
-)
-from leadweave.models.attribution import MATCH_COLUMNS, attribute_conversions
-from leadweave.models.marts import COHORT, COHORT_COUNTS, customer_mart, rate_cohorts, sum_cohorts
-from leadweave.operators.joins import lookup
+from leadweave.incremental.records import Revision, apply_deliveries, current_records, store_history
+from leadweave.models.marts import COHORT, COHORT_COUNTS, rate_cohorts, sum_cohorts
 from leadweave.operators.rows import stack
 from leadweave.sources.scratch import Scratch
-from leadweave.sources.warehouse import Draft, Snapshot
+from leadweave.sources.warehouse import Draft
 
-ATTRIBUTION = KeyedTable("conversion_attribution", ["conversion_id"])
-CUSTOMERS = KeyedTable("mart_customer", ["customer_id"])
 MONTHLY = "mart_monthly_conversion_kpi"
-RESTATEMENTS = "attribution_restatements"
 MONTHLY_MOVES = "monthly_kpi_moves"
 
 
-def restate_attribution(draft: Draft, lead_records: DataFrame) -> DataFrame:
-    """Merge late leads and attribute their customers' conversions anew.
-
-    The conversions whose lead changed are appended to an audit log, and returned.
-    """
-    old_names = {name: f"old_{name}" for name in MATCH_COLUMNS}
-    with Scratch(draft.spark) as scratch:
-        emails = scratch.keep(_touched_emails(merge_leads(draft, scratch, lead_records)))
-        leads, stored = scratch.keep_all(
-            of_customers(LEADS.read(draft), emails), of_customers(ATTRIBUTION.read(draft), emails)
-        )
-        both = attribute_conversions(stored.withColumnsRenamed(old_names), leads)
-        revised = scratch.keep(both.where(F.struct(*old_names) != F.struct(*old_names.values())))
-        ATTRIBUTION.replace_keys(draft, scratch, revised, revised.select(*stored.columns))
-
-        old_lead, new_lead = F.col("old_matched_lead_id"), F.col("matched_lead_id")
-        change = F.when(old_lead.isNull(), "gained").when(new_lead.isNull(), "lost")
-        moved = revised.where(~old_lead.eqNullSafe(new_lead)).select(
-            "conversion_id",
-            old_lead.alias("old_lead_id"),
-            F.col("old_match_method").alias("old_method"),
-            new_lead.alias("new_lead_id"),
-            F.col("match_method").alias("new_method"),
-            change.otherwise("moved").alias("change"),
-        )
-        return draft.append(RESTATEMENTS, moved)
-
-
-def merge_customers(draft: Draft, lead_records: DataFrame, conversion_records: DataFrame) -> None:
-    """Apply a batch of both feeds, then insert, update or delete the customers it touches."""
-    with Scratch(draft.spark) as scratch:
-        revisions = apply_deliveries(draft, scratch, lead_records, conversion_records)
-        emails = scratch.keep(_touched_emails(*revisions))
-        rows = customer_mart(*[of_customers(table, emails) for table in current_records(draft)])
-        CUSTOMERS.replace_keys(draft, scratch, emails.toDF("customer_id"), rows)
-
-
 def start_cohorts(
     draft: Draft, scratch: Scratch, leads: DataFrame, conversions: DataFrame
 ) -> DataFrame:
     """Store the raw history for :func:`revise_cohorts`, and return its monthly mart."""
     store_history(draft, leads, conversions)
-    from_nothing = [Revision(rows.limit(0), rows) for rows in current_records(draft)]
+    from_nothing = map(Revision.from_nothing, current_records(draft))
     return rate_cohorts(sum_cohorts(count_changes(draft, scratch, *from_nothing)))
 
 
@@ -132,18 +78,3 @@ def compare_cohorts(old: DataFrame, new: DataFrame) -> DataFrame:
             change.alias("change"),
         )
     )
-
-
-def current_records(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
-    """The stored leads and conversions."""
-    return LEADS.read(snapshot), CONVERSIONS.read(snapshot)
-
-
-def of_customers(rows: DataFrame, emails: DataFrame) -> DataFrame:
-    """The rows whose ``email_normalized``, null included, is among the distinct ``emails``."""
-    return lookup(rows, emails, ["email_normalized"], "semi", nulls_match=True)
-
-
-def _touched_emails(*revisions: Revision) -> DataFrame:
-    emails = (rows.select("email_normalized") for revision in revisions for rows in revision)
-    return stack(emails).distinct()

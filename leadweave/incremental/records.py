@@ -17,10 +17,11 @@ from leadweave.models.resolution import (
     deduplicate_conversions,
 )
 from leadweave.models.staging import stage_conversions, stage_leads
+from leadweave.operators.rows import stack
 from leadweave.session import run_together
 from leadweave.sources.raw_layer import append_unseen
 from leadweave.sources.scratch import Scratch
-from leadweave.sources.warehouse import Draft
+from leadweave.sources.warehouse import Draft, Snapshot
 
 LEADS = KeyedTable("leads_canonical", ["lead_id"])
 CONVERSIONS = KeyedTable("conversions_current", ["conversion_id"])
@@ -38,6 +39,15 @@ class Revision(NamedTuple):
     old: DataFrame
     new: DataFrame
 
+    @classmethod
+    def from_nothing(cls, rows: DataFrame) -> "Revision":
+        """The revision that inserts all of ``rows``."""
+        return cls(rows.limit(0), rows)
+
+    def signed(self) -> DataFrame:
+        """The old rows with a ``count`` of -1, and the new ones with 1."""
+        return stack(rows.withColumn("count", F.lit(sign)) for rows, sign in zip(self, (-1, 1)))
+
 
 def store_lead_history(draft: Draft, leads: DataFrame) -> None:
     """Start the canonical leads from the raw table, unless that has been done."""
@@ -61,6 +71,11 @@ def store_history(draft: Draft, leads: DataFrame, conversions: DataFrame) -> Non
     run_together(draft.spark, steps)
 
 
+def current_records(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The stored leads and conversions."""
+    return LEADS.read(snapshot), CONVERSIONS.read(snapshot)
+
+
 def merge_leads(draft: Draft, scratch: Scratch, records: DataFrame) -> Revision:
     """Merge raw feed records into the leads by consensus, each ``record_id`` only once."""
     fresh = append_unseen(draft, MERGED_RECORDS, records)

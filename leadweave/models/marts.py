@@ -50,19 +50,21 @@ def monthly_mart(lead_rows: DataFrame) -> DataFrame:
     return in_cohort_order(rate_cohorts(count_cohorts(lead_rows)))
 
 
-def customer_mart(leads: DataFrame, conversions: DataFrame) -> DataFrame:
+def customer_mart(leads: DataFrame, conversions: DataFrame, copies: str | None = None) -> DataFrame:
     """Lead activity and contract totals per normalized email. Attribution plays no role.
 
     A missing email identifies nobody, so leads and contracts without one stay two separate rows.
     The premium total is null, not 0, when there are active contracts but none has a known premium.
+    ``copies`` may name a column of both inputs that says how many rows each stands for.
     """
+    weight = F.col(copies) if copies else F.lit(1)
     customer = [*scoped(leads), F.col("email_normalized").alias("customer_id")]
     activity = leads.groupBy(*customer).agg(
-        F.count("*").alias("lead_count"),
+        F.sum(weight).alias("lead_count"),
         F.min("created_date").alias("first_lead_date"),
         F.max("created_date").alias("latest_lead_date"),
     )
-    contracts = conversions.groupBy(*customer).agg(*_contract_totals())
+    contracts = conversions.groupBy(*customer).agg(*_contract_totals(weight))
     has_active = or_zero("active_contract_count") > 0
     premium = F.when(has_active, F.col("total_active_premium")).otherwise(0.0)
     return activity.join(contracts, scoped(leads, "customer_id"), "full").select(
@@ -117,12 +119,11 @@ def in_cohort_order(cohorts: DataFrame) -> DataFrame:
     return cohorts.orderBy(*[F.asc_nulls_last(name) for name in COHORT])
 
 
-def _contract_totals() -> list[Column]:
+def _contract_totals(weight: Column | int = 1) -> list[Column]:
+    kinds = zip(CONTRACT_COUNTS, [is_conversion(), is_active(), is_pending()])
     return [
-        F.count_if(is_conversion()).alias("conversion_count"),
-        F.count_if(is_active()).alias("active_contract_count"),
-        F.count_if(is_pending()).alias("pending_contract_count"),
-        F.sum(active_premium()).alias("total_active_premium"),
+        *[F.sum(F.when(is_kind, weight).otherwise(0)).alias(name) for name, is_kind in kinds],
+        F.sum(active_premium() * weight).alias("total_active_premium"),
     ]
 
 

@@ -4,11 +4,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from leadweave.incremental import history, jobs, marts, records
+from leadweave.incremental import history, jobs, marts, records, restatement
 from leadweave.incremental.keyed import KeyedTable
 from leadweave.plain_sql import plain_sql
 from leadweave.sources.scratch import Scratch
-from leadweave.sources.warehouse import Draft
+from leadweave.sources.warehouse import Draft, Snapshot
 from tests.support import CLEAN_TABLES, assert_matches_sql, make_frame, rows_of, write_tables
 
 LANDED = "web", datetime(2025, 1, 1)
@@ -81,10 +81,70 @@ def test_restatement_updates_the_stored_attribution_and_logs_each_change_once(
     assert jobs.attribution_restatement(spark, odd_dir, warehouse.root).isEmpty()
 
     stored = warehouse.snapshot()
+    assert_attribution_equals_a_rebuild(stored, odd_dir)
+    log = stored[restatement.RESTATEMENTS]
+    assert_matches_sql(log, plain_sql("attribution_restatement"), odd_dir)
+
+
+def test_late_leads_in_scattered_deliveries_equal_a_rebuild(
+    spark, warehouse, odd_rows, odd_dir, tmp_path
+):
+    scattered = odd_rows | {"lead_feed": odd_rows["lead_feed"][::2]}
+    for data_dir in (write_tables(tmp_path / "part", **scattered), odd_dir):
+        jobs.attribution_restatement(spark, data_dir, warehouse.root)
+    assert_attribution_equals_a_rebuild(warehouse.snapshot(), odd_dir)
+
+
+def assert_attribution_equals_a_rebuild(stored, data_dir):
     all_leads, attribution = plain_sql("all_lead_records"), plain_sql("conversion_attribution")
     rebuilt = f"WITH leads AS ({all_leads}) FROM ({attribution})"
-    assert_matches_sql(marts.ATTRIBUTION.read(stored), rebuilt, odd_dir)
-    assert_matches_sql(stored[marts.RESTATEMENTS], plain_sql("attribution_restatement"), odd_dir)
+    assert_matches_sql(restatement.ATTRIBUTION.read(stored), rebuilt, data_dir)
+
+
+def test_a_cancelled_huge_premium_leaves_the_other_premiums_exact(spark, tmp_path):
+    def version(conversion_id, premium, status):
+        return conversion_id, None, "ada@example.com", premium, None, status
+
+    known = [version(1, "1e300", "active"), version(2, "7", "active"), version(3, "7", "active")]
+    feed = [(1, *version(1, "1e300", "cancelled"), *LANDED)]
+    data_dir = write_tables(tmp_path, conversions=known, conversion_feed=feed)
+    customers = jobs.merge_customer_mart(spark, data_dir)
+    assert rows_of(customers, "conversion_count", "total_active_premium") == [(3, 14)]
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.attribution_restatement, jobs.contract_status_history, jobs.merge_customer_mart]
+)
+def test_a_small_batch_with_the_placeholder_opens_few_stored_folders(
+    spark, warehouse, tmp_path, monkeypatch, job
+):
+    def email(number):
+        return f"user{number}@example.com" if number % 3 else "desk@example.com"
+
+    def day(number):
+        return str(date(2022, 1, 1) + timedelta(days=number))
+
+    known = {
+        "leads": [(n, email(n), "motor", "search", day(n), None) for n in range(900)],
+        "conversions": [(n, None, email(n), "9", day(n + 2), "active") for n in range(900)],
+    }
+    small = {
+        "lead_feed": [(1, 1_000, email(0), "life", "search", day(301), None, *LANDED)],
+        "conversion_feed": [(1, 600, None, email(0), "9", day(602), "cancelled", *LANDED)],
+    }
+    job(spark, write_tables(tmp_path / "known", **known), warehouse.root)
+    stored = warehouse.snapshot()
+    before = {folder for name in stored for folder in stored.folders(name)}
+
+    # What is opened after the last commit belongs to reading the result.
+    opened, for_update, read, commit = set(), set(), Snapshot._read, Draft.commit
+    monkeypatch.setattr(Snapshot, "_read", lambda *call: opened.update(call[-1]) or read(*call))
+    monkeypatch.setattr(Draft, "commit", lambda *call: for_update.update(opened) or commit(*call))
+    everything = write_tables(tmp_path / "everything", **known, **small)
+    result = job(spark, everything, warehouse.root)
+    assert 0 < len(for_update & before) <= len(before) / 15
+    assert not result.isEmpty()
+    assert_matches_sql(result, plain_sql(job.__name__), everything)
 
 
 def test_a_refresh_rewrites_only_the_months_that_moved(spark, warehouse, tmp_path):
