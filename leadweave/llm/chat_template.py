@@ -10,7 +10,8 @@ from urllib.parse import quote, unquote
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-_TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
+_ESCAPED = r"[^<]*(?:<(?!\|)[^<]*)*"
+_TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n({_ESCAPED}){re.escape(TURN_END)}\n")
 
 
 def role_line(role: str) -> str:

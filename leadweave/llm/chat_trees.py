@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from leadweave.llm.arrays import SLICE_BYTES, ranges, slices_by_weight
+from leadweave.llm.arrays import SLICE_BYTES, Ragged, ranges, slices_by_weight
 from leadweave.llm.chat_template import (
     TURN_END,
     TURN_START,
@@ -27,7 +27,7 @@ from leadweave.llm.chat_template import (
     role_line,
     unescape,
 )
-from leadweave.llm.tokenizing import TextEncoder, read_tokenizer
+from leadweave.llm.tokenizing import TextDecoder, TextEncoder, read_tokenizer
 
 _CONVERSATIONS_PER_TREE = 4_096
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
@@ -225,12 +225,12 @@ def _encode_turns(
 
 
 def _decode_trees(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
+    decoder = None
     for batch in batches:
-        tokenizer = tokenizer or Tokenizer.from_str(definition)
+        decoder = decoder or TextDecoder(definition)
         rows, size = [], 0
         for tree in batch.to_struct_array():
-            for row in _decode_tree(tree, tokenizer):
+            for row in _decode_tree(tree, decoder):
                 rows.append(row)
                 size += len(row["formatted"])
                 if size >= SLICE_BYTES:
@@ -239,23 +239,21 @@ def _decode_trees(batches: Iterator[pa.RecordBatch], definition: str) -> Iterato
         yield pa.RecordBatch.from_pylist(rows, _CONVERSATION)
 
 
-def _decode_tree(tree: pa.StructScalar, tokenizer: Tokenizer) -> Iterator[dict]:
+def _decode_tree(tree: pa.StructScalar, decoder: TextDecoder) -> Iterator[dict]:
     all_ids, weights = (tree[name].values.to_numpy() for name in ("token_ids", "loss_weights"))
-
-    def decode(ids: np.ndarray) -> str:
-        return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
     for conversation in tree["conversations"].as_py():
         intervals = _visible(tree["nodes"][conversation["node"]].as_py())
         starts, ends = np.array([(each["start"], each["end"]) for each in intervals]).T
         seen = ranges(starts, ends - starts)
-        ids = all_ids[seen]
-        trained = np.flatnonzero(np.diff(weights[seen] > 0, prepend=False, append=False))
-        formatted = decode(ids)
+        is_trained = weights[seen] > 0
+        # The opening marker is never trained on, so every second stretch is.
+        changes = np.flatnonzero(is_trained[1:] != is_trained[:-1]) + 1
+        stretches = decoder.decode(Ragged(all_ids[seen], np.array([0, *changes, len(seen)])))
+        formatted = "".join(stretches)
         yield {
             "conv_id": conversation["conv_id"],
             "tree_id": tree["tree_id"].as_py(),
             "formatted": formatted,
             "turns": parse_turns(formatted),
-            "loss_text": "".join(unescape(decode(ids[a:b])) for a, b in trained.reshape(-1, 2)),
+            "loss_text": "".join(map(unescape, stretches[1::2])),
         }

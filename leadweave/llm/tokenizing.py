@@ -2,12 +2,12 @@
 
 import json
 import os
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from leadweave.llm.arrays import Ragged, offsets_of
 from leadweave.llm.words import within
@@ -74,6 +74,42 @@ class TextEncoder:
         return Ragged(np.fromiter(chain.from_iterable(rows), np.uint32), offsets_of(lengths))
 
 
+class TextDecoder:
+    """Gives the texts that the tokenizer gives for rows of ids, special tokens included.
+
+    A byte-level token always stands for the same bytes, so such ids are looked up in a table.
+    """
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        is_byte_level = isinstance(self._tokenizer.decoder, decoders.ByteLevel)
+        self._bytes = _token_bytes(self._tokenizer) if is_byte_level else None
+
+    def decode(self, ids: Ragged) -> list[str]:
+        """The text of each row. Bytes that aren't UTF-8 become the replacement character."""
+        if self._bytes is None:
+            return [self._tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in ids]
+        tokens = Ragged.of_bytes(self._bytes.take(ids.values))
+        data, cuts = tokens.values.tobytes(), tokens.offsets[ids.offsets].tolist()
+        return [data[start:end].decode(errors="replace") for start, end in pairwise(cuts)]
+
+
+def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """By id. Printable bytes are spelt as themselves, the others in order from U+0100 on."""
+    alphabet = set(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+    unprintable = dict(enumerate(sorted(set(range(256)) - alphabet), 0x100))
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    spelt = {n: token.translate(unprintable) for token, n in vocabulary.items()}
+    added = tokenizer.get_added_tokens_decoder()
+
+    def bytes_of(number: int) -> bytes:
+        if number in added:
+            return tokenizer.decode([number], skip_special_tokens=False).encode()
+        return spelt.get(number, "").encode("latin-1")
+
+    return pa.array(map(bytes_of, range(max(chain(spelt, added)) + 1)), pa.large_binary())
+
+
 def _is_wordwise(definition: str) -> bool:
     """Whether the tokenizer is sure to split wherever :func:`_piece_offsets` does."""
     parts = json.loads(definition)

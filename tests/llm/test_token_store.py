@@ -12,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from leadweave.llm.arrays import Ragged
 from leadweave.llm.elias_fano import EliasFano, encode_sequence
 from leadweave.llm.jobs import export_token_ids
 from leadweave.llm.token_store import Shard, in_id_order, read_token_store, write_token_store
-from leadweave.llm.tokenizing import TextEncoder, read_tokenizer
+from leadweave.llm.tokenizing import TextDecoder, TextEncoder, read_tokenizer
 from tests.llm.support import documents, prose, sample_rows
 from tests.support import make_frame, rows_of, sample_dir
 
@@ -43,6 +44,16 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert [ids.tolist() for ids in encoded] == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_every_id_is_decoded_as_the_tokenizer_decodes_it(name):
+    definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{name}.json")
+    tokenizer, random = Tokenizer.from_str(definition), np.random.default_rng(0)
+    size = tokenizer.get_vocab_size()
+    rows = Ragged(random.permutation(size), np.sort([0, *random.integers(size, size=9_000), size]))
+    expected = [tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in rows]
+    assert TextDecoder(definition).decode(rows) == expected
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     text = "It's   one.\nTwo, three"
