@@ -2,7 +2,8 @@
 
 Sorting conversations by their turns lists the leaves of the prefix tree of the whole table in
 depth-first order. Tasks cut ranges of that order into trees of bounded size, so an opening that a
-third of all conversations share simply heads many trees.
+third of all conversations share simply heads many trees. A conversation whose opening no other has
+is a tree by itself, and stays out of that sort.
 """
 
 from collections.abc import Iterator
@@ -13,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from leadweave.llm.arrays import SLICE_BYTES, Ragged, ranges, slices_by_weight
+from leadweave.llm.bloom import sift
 from leadweave.llm.chat_template import (
     TURN_END,
     TURN_START,
@@ -28,6 +30,8 @@ from leadweave.llm.chat_template import (
     unescape,
 )
 from leadweave.llm.tokenizing import TextDecoder, TextEncoder, read_tokenizer
+from leadweave.operators.joins import lookup
+from leadweave.sources.scratch import Scratch, materialize
 
 _CONVERSATIONS_PER_TREE = 4_096
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
@@ -74,14 +78,15 @@ def build_chat_trees(
     role and text. Rows without ``conv_id`` and other columns are ignored. No rows give no trees.
     """
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
-    conversations = (
-        turns.select(F.col("conv_id").cast("bigint"), "turn", "role", "text")
-        .where(F.isnotnull("conv_id"))
-        .groupBy("conv_id")
-        .agg(in_order.alias("turns"))
-        .select("conv_id", "turns.role", "turns.text")
+    turns = turns.select(F.col("conv_id").cast("bigint"), "turn", *said).dropna(subset="conv_id")
+    sharing = _sharing_an_opening(turns)
+    doubtful, alone = sift(turns, sharing, "conv_id")
+    alone = _gather_turns(alone.union(doubtful.join(sharing, "conv_id", "anti")))
+    related = (
+        _gather_turns(doubtful.join(sharing, "conv_id", "semi"))
         .withColumn("path", F.zip_with("role", "text", lambda role, text: F.xxhash64(role, text)))
+        .repartitionByRange("path", "conv_id")
+        .sortWithinPartitions("path", "conv_id")
     )
     grow = partial(
         _grow_trees,
@@ -89,11 +94,8 @@ def build_chat_trees(
         tree_tokens=tree_tokens,
         trained_role=trained_role,
     )
-    return (
-        conversations.repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
-        .mapInArrow(grow, from_arrow_schema(_TREE))
-    )
+    schema = from_arrow_schema(_TREE)
+    return related.mapInArrow(grow, schema).union(alone.mapInArrow(grow, schema))
 
 
 def read_chat_trees(trees: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -107,6 +109,31 @@ def read_chat_trees(trees: DataFrame, tokenizer_file: str | None = None) -> Data
     return needed.mapInArrow(decode, from_arrow_schema(_CONVERSATION))
 
 
+def _sharing_an_opening(turns: DataFrame) -> DataFrame:
+    """Each ``conv_id`` whose first turn is another's too. Only hashes of the texts move.
+
+    Of turns that tie for first, the hash may pick another than the text would. That can cost a
+    chance to share tokens, but changes no conversation.
+    """
+    first = F.min(_ranked())
+    opening = F.xxhash64(first["role"], first["text"]).alias("opening")
+    hashed = turns.withColumn("text", F.xxhash64("text"))
+    with Scratch(turns.sparkSession) as scratch:
+        openings = scratch.keep(hashed.groupBy("conv_id").agg(opening))
+        common = openings.groupBy("opening").count().where(F.col("count") > 1)
+        return materialize(lookup(openings, common, ["opening"], "semi").select("conv_id"))
+
+
+def _gather_turns(turns: DataFrame) -> DataFrame:
+    """Per ``conv_id``: the lists of ``role`` and ``text`` in order."""
+    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(_ranked())).alias("turns"))
+    return gathered.select("conv_id", "turns.role", "turns.text")
+
+
+def _ranked() -> Column:
+    return F.struct(F.isnull("turn"), "turn", "role", "text")
+
+
 class _Turn(NamedTuple):
     """A formatted turn's ids, and the slice of them that is trained on."""
 
