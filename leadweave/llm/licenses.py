@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadweave.llm.bloom import sift
 from leadweave.llm.license_templates import TEMPLATES, Template
 from leadweave.operators.joins import lookup
 from leadweave.operators.rows import literal_rows
@@ -66,7 +67,7 @@ def find_licenses(
     )
     # Unlike the id, this tells rows apart well enough even where ids are missing or repeated.
     docs = docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
-    retrieved = (
+    retrieved = materialize(
         _band_keys(docs, "row", STRIDE, plan.groups)
         .join(F.broadcast(index), "key")
         .select("row", "template")
@@ -74,7 +75,8 @@ def find_licenses(
         .groupBy("row")
         .agg(F.collect_list("template").alias("templates"))
     )
-    return _verify(lookup(docs, materialize(retrieved), ["row"], "inner"), wordings, containment)
+    candidates = lookup(sift(docs, retrieved, "row").possible, retrieved, ["row"], "inner")
+    return _verify(candidates, wordings, containment)
 
 
 def plan_bands(shingle_counts: Sequence[int], containment: float, miss_chance: float) -> BandPlan:
