@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import or_zero
 from leadweave.llm.arrays import Ragged, offsets_of, text_slices
+from leadweave.llm.bloom import sift
 from leadweave.llm.pigeonhole import INDEX_FIELDS, SUBSET_FIELDS, Partitioning
 from leadweave.llm.postings import shared_postings
 from leadweave.llm.records import one_row_per_id, with_representative
@@ -76,7 +77,8 @@ def jaccard_groups(
             partial(_digest_sets, scheme=scheme), "doc_id bigint, size bigint, digest binary"
         )
         sets = materialize(with_representative(scratch.keep(digests), "doc_id", "digest"))
-        contenders = scratch.keep(_sieve(docs, sets, scheme))
+        sieved = scratch.keep(_sieve(docs, sets, scheme))
+        contenders = scratch.keep(sift(docs, sieved, "doc_id").possible.join(sieved, "doc_id"))
         index = scratch.keep(_index(contenders, scheme))
         probes = scratch.keep(_allocate_probes(index, scheme))
         leaders = scratch.keep(_choose_leaders(probes))
@@ -127,7 +129,6 @@ def _sieve(docs: DataFrame, sets: DataFrame, scheme: Partitioning) -> DataFrame:
         .where(scheme.segments() - F.col("count") <= scheme.distance_to_any())
         .select("doc_id", "size")
         .distinct()
-        .join(docs, "doc_id")
     )
 
 
