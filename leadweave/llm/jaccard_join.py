@@ -98,9 +98,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row, that with the smallest id, for each group of :func:`jaccard_groups`."""
     groups = jaccard_groups(docs, shingle_words, threshold)
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    docs = one_row_per_id(docs, "doc_id", "text")
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "anti")
+    surplus = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    doubtful, kept = sift(one_row_per_id(docs, "doc_id", "text"), surplus, "doc_id")
+    surplus = surplus.toDF("surplus_id")
+    return kept.union(doubtful.join(surplus, F.col("doc_id") == surplus["surplus_id"], "anti"))
 
 
 def _digest_sets(
