@@ -136,6 +136,8 @@ def _piece_offsets(texts: Ragged) -> np.ndarray:
     is_letter = within(data | 0x20, "a", "z") | within(data, "0", "9")
     # UTF-8 lead bytes C2 and E1 to E3 are left out, because they also begin white space.
     opens_word = is_letter | (data >= 0xC3) & ((data < 0xE1) | (data > 0xE3))
+    # A text's first word doesn't follow the white space that ends the text before it.
+    opens_word[texts.offsets[texts.offsets < len(data)]] = False
     is_mark = np.logical_or.reduce([data == ord(mark) for mark in _PUNCTUATION])
     ends_line = (data[:-1] == ord("\n")) & opens_word[1:]
 

@@ -108,3 +108,9 @@ def test_an_empty_table_makes_an_empty_store_that_is_never_overwritten(spark, tm
     assert read_token_store(spark, str(tmp_path)).collect() == []
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, [(1, "more")]), str(tmp_path), end_id=2)
+
+
+def test_a_text_is_encoded_regardless_of_how_the_next_one_begins(encoder, ids_of):
+    texts = ["\n\n", "a", "b  ", "", "c", ""]
+    encoded = encoder.encode(pa.array(texts, pa.string()))
+    assert [ids.tolist() for ids in encoded] == list(map(ids_of, texts))
