@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import sum_where
 from leadweave.functions.statuses import is_conversion
-from leadweave.incremental.keyed import Tally, add_to_tallies, negated, net
-from leadweave.incremental.records import Revision
+from leadweave.incremental.keyed import Tally, add_to_tallies, create_tallies, negated, net
+from leadweave.incremental.records import LEADS, Revision
 from leadweave.incremental.timelines import (
     DAY_LEADS,
     EMAIL,
@@ -22,11 +22,13 @@ from leadweave.incremental.timelines import (
     ENTRY,
     TIMELINES,
     last_lead_changes,
+    last_of_day,
     signing_days,
 )
 from leadweave.models.marts import COHORT_COUNTS, count_cohorts
 from leadweave.operators.joins import lookup
 from leadweave.operators.rows import stack
+from leadweave.operators.sieve import sift
 from leadweave.session import run_together
 from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft
@@ -39,6 +41,35 @@ ACCOUNTS = Tally(
 )
 
 
+def start_counts(
+    draft: Draft, scratch: Scratch, leads: DataFrame, conversions: DataFrame
+) -> DataFrame:
+    """Start the tallies from the stored records, and return each cohort's counts.
+
+    There is one lead per id and nothing to take back, so the leads are entered as they are.
+    """
+    size, leads = leads.count(), _as_entries(leads.withColumn("count", F.lit(1)))
+    claims, placed = scratch.keep(_claims(Revision.from_nothing(conversions))), _placed(leads)
+    direct = scratch.keep(_valid(claims, sift(leads, claims, ["lead_id"]).possible))
+    by_email = stack([claims, negated(direct)]).drop("lead_id")
+    waiting = scratch.keep(net(by_email).withColumn("is_lead", F.lit(False)))
+    create_tallies(
+        draft,
+        (CLAIMS, claims.dropna(subset=["lead_id"]), claims.count()),
+        (DAY_LEADS, placed, size),
+        (TIMELINES, stack([last_of_day(placed), waiting]), size + waiting.count()),
+    )
+
+    timelines = sift(TIMELINES.read(draft), waiting, [EMAIL]).possible
+    credits = net(direct.select("lead_id", "count"), _credit_latest_leads(timelines))
+    credits = scratch.keep(credits.withColumn("is_lead", F.lit(False)))
+    ACCOUNTS.create_beside(draft, LEADS, leads, credits)
+    credited, idle = sift(leads, credits, ["lead_id"])
+    unconverted = ["day AS created_date", "0L AS conversion_count", "false AS has_conversion"]
+    idle = idle.selectExpr("vertical", "source", *unconverted)
+    return stack([_count(stack([credited, credits])), count_cohorts(idle)])
+
+
 def count_changes(
     draft: Draft, scratch: Scratch, lead_revision: Revision, conversion_revision: Revision
 ) -> DataFrame:
@@ -52,7 +83,7 @@ def count_changes(
         return run_together(draft.spark, [partial(fetch, *request) for request in requests])
 
     leads, claims = scratch.keep_all(_lead_entries(lead_revision), _claims(conversion_revision))
-    placed = leads.select("lead_id", *EMAIL_DAY, "count").dropna(subset=EMAIL_DAY)
+    placed = _placed(leads)
     named, old_claims, day_leads = read((ACCOUNTS, claims), (CLAIMS, placed), (DAY_LEADS, placed))
 
     current_leads = stack([named.where("is_lead"), leads])
@@ -83,8 +114,16 @@ def count_changes(
 
 
 def _lead_entries(revision: Revision) -> DataFrame:
-    dated = revision.signed().withColumns({"day": F.col("created_date"), "is_lead": F.lit(True)})
-    return net(dated.select("lead_id", *EMAIL_DAY, "is_lead", "vertical", "source", "count"))
+    return net(_as_entries(revision.signed()))
+
+
+def _as_entries(counted_leads: DataFrame) -> DataFrame:
+    dated = counted_leads.withColumns({"day": F.col("created_date"), "is_lead": F.lit(True)})
+    return dated.select("lead_id", *EMAIL_DAY, "is_lead", "vertical", "source", "count")
+
+
+def _placed(lead_entries: DataFrame) -> DataFrame:
+    return lead_entries.select("lead_id", *EMAIL_DAY, "count").dropna(subset=EMAIL_DAY)
 
 
 def _claims(revision: Revision) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A table is a large settled part and a small part of recent changes, both in folders by a hash of the
 key. A batch reads only the buckets of its own keys, and rewrites only their changes. When the
-changes have grown to an eighth of the table's capacity they are folded in, and the number of
-buckets is chosen anew. Null keys equal each other.
+changes of several batches have grown to an eighth of the table's capacity they are folded in.
+Neither step shuffles the settled rows of other keys. Only when the folded changes add up to the
+whole capacity is the number of buckets chosen anew. Null keys equal each other.
 """
 
 from abc import ABC, abstractmethod
@@ -14,8 +15,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadweave.operators.joins import lookup
+from leadweave.operators.joins import is_within_broadcast_limit, lookup
 from leadweave.operators.rows import literal_rows, stack
+from leadweave.operators.sieve import sift
 from leadweave.session import run_together
 from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft, Snapshot
@@ -33,30 +35,56 @@ class _BucketedTable(ABC):
         """Whether the table has been created."""
         return self.name in snapshot.layouts
 
-    def create(self, draft: Draft, rows: DataFrame) -> None:
-        """Store ``rows`` as the whole table."""
+    def create(self, draft: Draft, rows: DataFrame, size: int | None = None) -> None:
+        """Store ``rows`` as the whole table. Their rough ``size`` saves a copy to count them in."""
+        if size is not None:
+            self._settle(draft, rows, size)
+            return
         with Scratch(draft.spark) as scratch:
-            self._settle(draft, scratch.keep(rows))
+            computed = scratch.keep(rows)
+            self._settle(draft, computed, computed.count())
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current rows."""
-        return self._resolve(*[snapshot[part] for part in self._parts(snapshot)])
+        if self._changes not in snapshot:
+            return snapshot[self._settled]
+        return stack(self._revise(snapshot))
 
     def read_keys(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``."""
         buckets, keys = self._bucket_sizes(snapshot, wanted), wanted.select(*self.keys).distinct()
         stored = [snapshot.read_parts(part, buckets) for part in self._parts(snapshot)]
+        if not is_within_broadcast_limit(keys):
+            size = sum(buckets.values())
+            stored = [sift(rows, wanted, self.keys, size).possible for rows in stored]
         return self._resolve(*[self._among(rows, keys, "semi") for rows in stored])
 
     @abstractmethod
     def _resolve(self, settled: DataFrame, changes: DataFrame | None = None) -> DataFrame:
         """The rows that result from applying the changes."""
 
-    def _settle(self, draft: Draft, computed: DataFrame) -> None:
-        buckets = max(computed.count() // self.bucket_rows, _FEWEST_BUCKETS)
+    def _revise(self, snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
+        """The current rows of the keys that may have changes, and the other settled rows."""
+        changes, size = snapshot[self._changes], snapshot.layouts[self.name]["changes"]
+        touched, untouched = sift(snapshot[self._settled], changes, self.keys, size)
+        return self._resolve(touched, changes), untouched
+
+    def _settle(self, draft: Draft, rows: DataFrame, size: int) -> None:
+        buckets = max(size // self.bucket_rows, _FEWEST_BUCKETS)
         draft.layouts[self.name] = {"buckets": buckets, "changes": 0}
-        draft.replace_parts(self._settled, computed, self._bucket(draft))
+        draft.replace_parts(self._settled, rows, self._bucket(draft))
+        draft.forget(self._changes)
+
+    def _fold(self, draft: Draft) -> None:
+        layout = draft.layouts[self.name]
+        folded = layout.get("folded", 0) + layout["changes"]
+        if folded > layout["buckets"] * self.bucket_rows:
+            self.create(draft, self.read(draft))
+            return
+        revised, untouched = self._revise(draft)
+        draft.replace_parts(self._settled, revised, self._bucket(draft), unmoved=untouched)
         draft.forget(self._changes)
+        layout.update(changes=0, folded=folded)
 
     def _change(
         self, draft: Draft, new: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -65,13 +93,15 @@ class _BucketedTable(ABC):
         sizes, changes = self._bucket_sizes(draft, new), new
         if not sizes:
             return
-        if self._changes in draft:
+        has_earlier = self._changes in draft
+        if has_earlier:
             changes = combine(draft.read_parts(self._changes, sizes))
         draft.replace_parts(self._changes, changes, self._bucket(draft), sizes)
         layout = draft.layouts[self.name]
         layout["changes"] += sum(sizes.values())
-        if 8 * layout["changes"] > layout["buckets"] * self.bucket_rows:
-            self.create(draft, self.read(draft))
+        # Folding saves copying earlier changes over and over, which a single batch hasn't begun.
+        if has_earlier and 8 * layout["changes"] > layout["buckets"] * self.bucket_rows:
+            self._fold(draft)
 
     @property
     def _settled(self) -> str:
@@ -141,13 +171,28 @@ class Tally(_BucketedTable):
     schema: str
     combine: Callable[[DataFrame], DataFrame] = net
 
+    def create(self, draft: Draft, rows: DataFrame, size: int | None = None) -> None:
+        """Start from entries that are combined among themselves."""
+        super().create(draft, stack([self._nothing(draft), rows]), size)
+
+    def create_beside(
+        self, draft: Draft, twin: KeyedTable, from_twin: DataFrame, others: DataFrame
+    ) -> None:
+        """Start with the buckets of a table with the same keys, whose rows then need no shuffle.
+
+        The entries of both frames together must be combined among themselves.
+        """
+        from_twin, others = (stack([self._nothing(draft), rows]) for rows in (from_twin, others))
+        draft.layouts[self.name] = {"buckets": draft.layouts[twin.name]["buckets"], "changes": 0}
+        draft.replace_parts(self._settled, others, self._bucket(draft), unmoved=from_twin)
+
     def add(self, draft: Draft, entries: DataFrame) -> None:
         """Add entries that are computed already, and combined among themselves."""
         entries = stack([self._nothing(draft), entries])
         if self.exists(draft):
             self._change(draft, entries, lambda old: self._resolve(old, entries))
         else:
-            self._settle(draft, entries)
+            self._settle(draft, entries, entries.count())
 
     def read_keys(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The combined entries of the keys in ``wanted``."""
@@ -162,6 +207,11 @@ class Tally(_BucketedTable):
         return literal_rows(snapshot.spark, [], self.schema).limit(0)
 
 
+def create_tallies(draft: Draft, *starts: tuple[Tally, DataFrame, int]) -> None:
+    """:meth:`Tally.create` several tallies at the same time."""
+    run_together(draft.spark, [partial(tally.create, draft, *start) for tally, *start in starts])
+
+
 def add_to_tallies(draft: Draft, *additions: tuple[Tally, DataFrame]) -> None:
     """:meth:`Tally.add` to several tallies at the same time."""
     run_together(draft.spark, [partial(tally.add, draft, rows) for tally, rows in additions])

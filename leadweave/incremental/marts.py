@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import or_zero
-from leadweave.incremental.cohorts import count_changes
-from leadweave.incremental.records import Revision, apply_deliveries, current_records, store_history
+from leadweave.incremental.cohorts import count_changes, start_counts
+from leadweave.incremental.records import apply_deliveries, current_records, store_history
 from leadweave.models.marts import COHORT, COHORT_COUNTS, rate_cohorts, sum_cohorts
 from leadweave.operators.rows import stack
 from leadweave.sources.scratch import Scratch
@@ -20,8 +20,7 @@ def start_cohorts(
 ) -> DataFrame:
     """Store the raw history for :func:`revise_cohorts`, and return its monthly mart."""
     store_history(draft, leads, conversions)
-    from_nothing = map(Revision.from_nothing, current_records(draft))
-    return rate_cohorts(sum_cohorts(count_changes(draft, scratch, *from_nothing)))
+    return rate_cohorts(sum_cohorts(start_counts(draft, scratch, *current_records(draft))))
 
 
 def revise_cohorts(

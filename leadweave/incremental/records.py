@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadweave.incremental.keyed import KeyedTable
 from leadweave.models.resolution import (
+    as_canonical,
     canonicalize_leads,
     combine_canonical_leads,
     deduplicate_conversions,
@@ -52,14 +53,14 @@ class Revision(NamedTuple):
 def store_lead_history(draft: Draft, leads: DataFrame) -> None:
     """Start the canonical leads from the raw table, unless that has been done."""
     if not LEADS.exists(draft):
-        canonical = canonicalize_leads(stage_leads(leads))
-        LEADS.create(draft, canonical.withColumn("change", F.lit("kept")))
+        canonical = canonicalize_leads(stage_leads(leads), sifted=True)
+        LEADS.create(draft, canonical.withColumn("change", F.lit("kept")), leads.count())
 
 
 def store_conversion_history(draft: Draft, conversions: DataFrame) -> None:
     """Start the current conversions from the raw table, unless that has been done."""
     if not CONVERSIONS.exists(draft):
-        CONVERSIONS.create(draft, historical_versions(conversions))
+        CONVERSIONS.create(draft, historical_versions(conversions), conversions.count())
 
 
 def store_history(draft: Draft, leads: DataFrame, conversions: DataFrame) -> None:
@@ -79,7 +80,7 @@ def current_records(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
 def merge_leads(draft: Draft, scratch: Scratch, records: DataFrame) -> Revision:
     """Merge raw feed records into the leads by consensus, each ``record_id`` only once."""
     fresh = append_unseen(draft, MERGED_RECORDS, records)
-    delivered = canonicalize_leads(stage_leads(fresh)).withColumn("change", F.lit("inserted"))
+    delivered = as_canonical(stage_leads(fresh)).withColumn("change", F.lit("inserted"))
     old = scratch.keep(LEADS.read_keys(draft, fresh))
     new = combine_canonical_leads(old.unionByName(delivered), change=_combined_change())
     return Revision(old, LEADS.replace_keys(draft, scratch, fresh, new))
@@ -111,7 +112,7 @@ def apply_deliveries(
 
 def historical_versions(conversions: DataFrame) -> DataFrame:
     """The deduplicated raw conversions, as versions older than any feed record."""
-    return deduplicate_conversions(conversions).select(
+    return deduplicate_conversions(conversions, sifted=True).select(
         "conversion_id",
         *_CONTRACT,
         F.lit(None).cast("timestamp_ntz").alias("ingested_at"),

@@ -16,6 +16,7 @@ from leadweave.operators.duplicates import (
     keep_first,
     value_ranges,
 )
+from leadweave.operators.sieve import sift_repeats
 
 # Among the records of one conversion id, the first in this order of raw columns survives.
 SURVIVOR_ORDER = ("lead_id", "email", "premium", "signed_date", "status")
@@ -30,14 +31,22 @@ CONFLICT_FLAGS = {
 LEAD_ATTRIBUTES = tuple(CONFLICT_FLAGS)
 
 
-def deduplicate_conversions(conversions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
+def deduplicate_conversions(
+    conversions: DataFrame, tie_break: Sequence[str] = (), *, sifted: bool = False
+) -> DataFrame:
     """Keep one whole raw record per conversion id, staged, and say how many there were.
 
     The survivor depends on raw values only, so it is cleaned after the shuffle, which then moves
     half as many columns. ``tie_break`` names further columns to keep; they decide between copies.
+    If ``sifted``, the records are read several times and only those of repeated ids are shuffled.
     """
-    key = scoped(conversions, "conversion_id")
-    survivors = keep_first(conversions, key, [*SURVIVOR_ORDER, *tie_break])
+    key, order = scoped(conversions, "conversion_id"), [*SURVIVOR_ORDER, *tie_break]
+    if sifted:
+        repeats, singles = sift_repeats(conversions, key)
+        counted = singles.select(*key, *order, F.lit(1).alias(RECORD_COUNT))
+        survivors = keep_first(repeats, key, order).unionByName(counted)
+    else:
+        survivors = keep_first(conversions, key, order)
     return (
         stage_conversions(survivors)
         .withColumn("was_duplicated", F.col(RECORD_COUNT) > 1)
@@ -45,18 +54,32 @@ def deduplicate_conversions(conversions: DataFrame, tie_break: Sequence[str] = (
     )
 
 
-def canonicalize_leads(staged_leads: DataFrame) -> DataFrame:
+def canonicalize_leads(staged_leads: DataFrame, *, sifted: bool = False) -> DataFrame:
     """Merge the records of each lead id, nulling and flagging attributes on which they disagree.
 
     Nothing says which of two contradicting records is right, so neither is believed. A null beside
-    a value is no contradiction.
+    a value is no contradiction. If ``sifted``, the records are read several times and only those of
+    repeated ids are shuffled.
     """
+    if sifted:
+        repeats, singles = sift_repeats(staged_leads, scoped(staged_leads, "lead_id"))
+        return canonicalize_leads(repeats).unionByName(as_canonical(singles))
     ranges = staged_leads.groupBy(*scoped(staged_leads, "lead_id")).agg(
         *value_ranges(LEAD_ATTRIBUTES), F.count("*").alias("source_record_count")
     )
     return _settle(ranges, {name: has_conflict(name) for name in LEAD_ATTRIBUTES})
 
 
+def as_canonical(staged_leads: DataFrame) -> DataFrame:
+    """Each record as the canonical lead that it would make on its own."""
+    flags = ("was_duplicated", *CONFLICT_FLAGS.values(), "has_attribute_conflict")
+    return staged_leads.select(
+        *scoped(staged_leads, "lead_id", *LEAD_ATTRIBUTES),
+        F.lit(1).cast("bigint").alias("source_record_count"),
+        *[F.lit(False).alias(flag) for flag in flags],
+    )
+
+
 def combine_canonical_leads(parts: DataFrame, **extra: Column) -> DataFrame:
     """Merge canonical rows made from separate sets of records, as if all had come together.
 

@@ -31,7 +31,7 @@ def lookup(
     A dimension small enough for Spark to broadcast moves no facts, so only larger ones are salted.
     """
     left, right, on = facts, dimension, list(keys)
-    if not _is_within_broadcast_limit(dimension):
+    if not is_within_broadcast_limit(dimension):
         hot = hot_keys(facts, keys)
         left = to_one_piece(facts, keys, hot, "_piece")
         right = to_every_piece(dimension, keys, hot, "_piece")
@@ -109,7 +109,7 @@ def _beside_hot_keys(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> Da
     return rows.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
 
 
-def _is_within_broadcast_limit(rows: DataFrame) -> bool:
+def is_within_broadcast_limit(rows: DataFrame) -> bool:
     """Spark's own test: the planned size against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

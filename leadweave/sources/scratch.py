@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from leadweave.session import run_together
 from leadweave.sources.files import OwnFolder
 
+# Emails and ids make up most of every table, and Snappy barely shortens them.
+COMPRESSION = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -41,7 +44,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a table scan, without their lineage."""
         path = f"{self._folder.path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=COMPRESSION)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_all(self, *frames: DataFrame) -> list[DataFrame]:

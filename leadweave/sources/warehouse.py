@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from leadweave.session import run_together
 from leadweave.sources.files import SharedPath
-from leadweave.sources.scratch import temporary_folder
+from leadweave.sources.scratch import COMPRESSION, temporary_folder
 
 _FOLDERS_PER_TIER = 32
 
@@ -109,16 +109,25 @@ class Draft(Snapshot):
             self._write(name, self._read(name, peers), others, tier + 1)
 
     def replace_parts(
-        self, name: str, rows: DataFrame, part: Column, parts: Collection[str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        part: Column,
+        parts: Collection[str] | None = None,
+        unmoved: DataFrame | None = None,
     ) -> None:
         """Rewrite the given ``parts``, or all, of a table that has a folder per value of ``part``.
 
-        Values must be plain enough for a folder name. A part without rows is removed.
+        Values must be plain enough for a folder name. A part without rows is removed. ``unmoved``
+        are further rows that were read from such parts, so that no shuffle has to gather them.
         """
         if parts is not None and not self._is_in_parts(name):
             raise ValueError(f"{name} is not stored in parts.")
         folder, parted = self._new_folder(name), rows.withColumn("part", part)
-        parted.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        parted = parted.hint("rebalance", "part")
+        if unmoved is not None:
+            parted = parted.unionByName(unmoved.withColumn("part", part))
+        parted.write.partitionBy("part").parquet(folder, compression=COMPRESSION)
         files = self.spark.read.schema(parted.schema).parquet(folder).inputFiles()
         filled = sorted({_part(file.rpartition("/")[0]) for file in files})
 
@@ -155,7 +164,7 @@ class Draft(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, kept: list[str], tier: int = 0) -> DataFrame:
         folder = f"{self._new_folder(name)}-{tier}"
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=COMPRESSION)
         self._tables[name] = _Stored(rows.schema.jsonValue(), [*kept, folder])
         return self.spark.read.schema(rows.schema).parquet(folder)
 
