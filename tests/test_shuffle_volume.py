@@ -16,6 +16,7 @@ BYSTANDERS, EMAIL_BYTES = 1_000, 800
 # How often each job needs to shuffle every lead's email, to group by it or to store it by key.
 NEEDED_MOVES = {
     "refresh_monthly_kpi": 4,
+    "stream_monthly_kpi": 4,
 }
 
 
