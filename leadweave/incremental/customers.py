@@ -28,10 +28,10 @@ def store_customers(draft: Draft) -> None:
     """Start the mart from the stored leads and conversions, unless that has been done."""
     if _ACTIVITY.exists(draft):
         return
-    with Scratch(draft.spark) as scratch:
-        entries = scratch.keep(_entries(*map(Revision.from_nothing, current_records(draft))))
-        _ACTIVITY.add(draft, entries)
-        CUSTOMERS.create(draft, _mart_rows(entries))
+    records = current_records(draft)
+    size = sum(rows.count() for rows in records)
+    _ACTIVITY.create(draft, _entries(*map(Revision.from_nothing, records)), size)
+    CUSTOMERS.create(draft, _mart_rows(_ACTIVITY.read(draft)), size)
 
 
 def merge_customers(draft: Draft, lead_records: DataFrame, conversion_records: DataFrame) -> None:

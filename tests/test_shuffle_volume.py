@@ -17,6 +17,7 @@ BYSTANDERS, EMAIL_BYTES = 1_000, 800
 NEEDED_MOVES = {
     "refresh_monthly_kpi": 4,
     "stream_monthly_kpi": 4,
+    "merge_customer_mart": 5,
 }
 
 
