@@ -62,7 +62,8 @@ def attribution_restatement(
     leads, conversions, feed = read_tables(spark, data_dir, "leads", "conversions", "lead_feed")
     draft = Warehouse(spark, output_dir).draft()
     records.store_lead_history(draft, leads)
-    restatement.store_attribution(draft, deduplicate_conversions(conversions))
+    if not restatement.is_started(draft):
+        restatement.store_attribution(draft, deduplicate_conversions(conversions, sifted=True))
     draft.commit()
     restated = restatement.restate_attribution(draft, feed)
     draft.commit()

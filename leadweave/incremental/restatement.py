@@ -10,7 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadweave.incremental.keyed import KeyedTable, Tally, add_to_tallies, negated, net
+from leadweave.incremental.keyed import (
+    KeyedTable,
+    Tally,
+    add_to_tallies,
+    create_tallies,
+    negated,
+    net,
+)
 from leadweave.incremental.records import LEADS, Revision, merge_leads
 from leadweave.incremental.timelines import (
     DAY_LEADS,
@@ -35,27 +42,35 @@ _BY_NAMED_LEAD = Tally("contracts_by_named_lead", ["lead_id", EMAIL], _CONTRACT)
 _BY_DAY = Tally("contracts_by_day", EMAIL_DAY, _CONTRACT)
 
 
+def is_started(draft: Draft) -> bool:
+    """Whether the attribution and its indexes are stored."""
+    return _BY_DAY.exists(draft)
+
+
 def store_attribution(draft: Draft, contracts: DataFrame) -> None:
     """Attribute deduplicated contracts to the stored leads and index both, unless that is done."""
-    if _BY_DAY.exists(draft):
+    if is_started(draft):
         return
+    leads = LEADS.read(draft)
     with Scratch(draft.spark) as scratch:
-        leads = LEADS.read(draft)
-        attribution, placed = scratch.keep_all(
-            attribute_conversions(contracts, leads), _placed(Revision.from_nothing(leads))
-        )
-        entries = attribution.selectExpr(
-            "conversion_id", "lead_id", EMAIL, "signed_date AS day", "1L AS count"
-        ).dropna(subset=["conversion_id", *EMAIL_DAY])
-        signed = net(entries.select(*EMAIL_DAY, "count", F.lit(False).alias("is_lead")))
-        ATTRIBUTION.create(draft, attribution)
-        add_to_tallies(
-            draft,
-            (DAY_LEADS, placed),
-            (TIMELINES, scratch.keep(stack([last_of_day(placed), signed]))),
-            (_BY_NAMED_LEAD, entries.dropna(subset=["lead_id"])),
-            (_BY_DAY, entries),
-        )
+        contracts = scratch.keep(contracts)
+        lead_count, size = leads.count(), contracts.count()
+        ATTRIBUTION.create(draft, attribute_conversions(contracts, leads, sifted=True), size)
+
+    placed = _places(leads.withColumn("count", F.lit(1)))
+    entries = (
+        ATTRIBUTION.read(draft)
+        .selectExpr("conversion_id", "lead_id", EMAIL, "signed_date AS day", "1L AS count")
+        .dropna(subset=["conversion_id", *EMAIL_DAY])
+    )
+    signed = net(entries.select(*EMAIL_DAY, "count", F.lit(False).alias("is_lead")))
+    create_tallies(
+        draft,
+        (DAY_LEADS, placed, lead_count),
+        (TIMELINES, stack([last_of_day(placed), signed]), lead_count + size),
+        (_BY_NAMED_LEAD, entries.dropna(subset=["lead_id"]), size),
+        (_BY_DAY, entries, size),
+    )
 
 
 def restate_attribution(draft: Draft, lead_records: DataFrame) -> DataFrame:
@@ -106,5 +121,9 @@ def _reopen(draft: Draft, scratch: Scratch, revision: Revision) -> tuple[DataFra
 
 def _placed(revision: Revision) -> DataFrame:
     """Signed entries for the leads that took or left a place on an email's timeline."""
-    entries = revision.signed().selectExpr("lead_id", EMAIL, "created_date AS day", "count")
-    return net(entries.dropna(subset=EMAIL_DAY))
+    return net(_places(revision.signed()))
+
+
+def _places(counted_leads: DataFrame) -> DataFrame:
+    entries = counted_leads.selectExpr("lead_id", EMAIL, "created_date AS day", "count")
+    return entries.dropna(subset=EMAIL_DAY)

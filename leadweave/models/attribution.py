@@ -11,6 +11,8 @@ from leadweave.models.scope import scoped
 from leadweave.operators.asof import up_to_day
 from leadweave.operators.joins import hot_keys, lookup, to_every_piece, to_one_piece
 from leadweave.operators.rows import stack
+from leadweave.operators.sieve import sift
+from leadweave.sources.scratch import materialize
 
 # The match methods, each with the quality that it stands for.
 DIRECT = "lead_id"
@@ -21,12 +23,14 @@ MATCH_QUALITY = {DIRECT: "high", FALLBACK: "medium", UNMATCHED: "none"}
 MATCH_COLUMNS = ("matched_lead_id", "match_method", "match_quality", "days_to_conversion")
 
 
-def attribute_conversions(conversions: DataFrame, leads: DataFrame) -> DataFrame:
+def attribute_conversions(
+    conversions: DataFrame, leads: DataFrame, *, sifted: bool = False
+) -> DataFrame:
     """Give each cleaned conversion at most one of the canonical leads that share its email.
 
-    Adds the ``MATCH_COLUMNS``.
+    Adds the ``MATCH_COLUMNS``. See :func:`match_leads` for ``sifted``.
     """
-    matched = match_leads(conversions, leads, "email_normalized")
+    matched = match_leads(conversions, leads, "email_normalized", sifted=sifted)
     graded = matched.withColumn("match_quality", quality_of(F.col("match_method")))
     return graded.select(*conversions.columns, *MATCH_COLUMNS)
 
@@ -36,6 +40,8 @@ def match_leads(
     leads: DataFrame,
     identity: str,
     methods: tuple[str, str] = (DIRECT, FALLBACK),
+    *,
+    sifted: bool = False,
 ) -> DataFrame:
     """Match conversions to leads with an equal ``identity`` column, never against chronology.
 
@@ -43,9 +49,14 @@ def match_leads(
     Otherwise the latest such lead wins, the highest id on equal dates, however old it is. The two
     outcomes are labelled with ``methods``. A conversion without an id matches nothing, and a winner
     without an id yields its ``days_to_conversion`` but no match.
+
+    If ``sifted``, both inputs are read several times, and only the leads that are named or that a
+    conversion may fall back to are shuffled.
     """
     lead_id, customer = scoped(leads, "lead_id"), scoped(leads, identity)
     named = leads.selectExpr(*lead_id, f"{identity} AS _identity", "created_date AS _created")
+    if sifted:
+        named = sift(named, conversions, lead_id).possible
     # A plain join or filter would push not-null tests into one of two reads of a table, and Spark
     # could then no longer share their scan and shuffle.
     checked = lookup(conversions, named, lead_id, nulls_match=True)
@@ -55,10 +66,17 @@ def match_leads(
         & (F.col("_identity") == F.col(identity))
         & (F.col("_created") <= F.col("signed_date"))
     ).eqNullSafe(True)
+    asking = conversions
+    if sifted:
+        valid_since = F.when(is_valid, F.col("_created")).alias("_created")
+        checked = materialize(checked.select(*conversions.columns, valid_since))
+        is_valid = F.isnotnull("_created")
+        asking = checked.where(~is_valid)
+        leads = sift(leads, asking, customer).possible
     failed = checked.where(~is_valid).select(*conversions.columns)
     tiers = [
         checked.where(is_valid).withColumn("_lead", F.struct("lead_id", "_created")),
-        _with_latest_lead(failed, leads, customer, hot_keys(conversions, customer)),
+        _with_latest_lead(failed, leads, customer, hot_keys(asking, customer)),
     ]
     winner = F.col("_lead.lead_id")
     return stack(

@@ -18,6 +18,7 @@ NEEDED_MOVES = {
     "refresh_monthly_kpi": 4,
     "stream_monthly_kpi": 4,
     "merge_customer_mart": 5,
+    "attribution_restatement": 4,
 }
 
 
