@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.dates import date_layout, parse_date
+from leadweave.functions.numbers import or_zero
 from leadweave.functions.text import normalize_text
 from leadweave.operators.duplicates import RECORD_COUNT, key_counts, repeated_keys
 from leadweave.operators.joins import lookup
 from leadweave.operators.rows import side_by_side, sort_by_key
+from leadweave.operators.sieve import sift_repeats
 
 
 def overview(rows: DataFrame, id_column: str, date_column: str) -> DataFrame:
     """One row with the table's shape, surplus rows and ids, distinct emails and date range."""
     day = parse_date(F.col(date_column))
+    # A surplus row or id can only be among the rows of repeated ids.
+    repeats = sift_repeats(rows, [id_column]).possible
+    surplus = or_zero(F.sum(F.col(RECORD_COUNT) - 1))
     measures = side_by_side(
         rows.select(day.alias("day")).agg(
             F.count("*").alias("row_count"),
@@ -22,8 +27,8 @@ def overview(rows: DataFrame, id_column: str, date_column: str) -> DataFrame:
             F.min("day").alias("first_date"),
             F.max("day").alias("last_date"),
         ),
-        rows.distinct().agg(F.count("*").alias("distinct_rows")),
-        rows.select(id_column).distinct().agg(F.count("*").alias("distinct_ids")),
+        key_counts(repeats, rows.columns).agg(surplus.alias("duplicate_rows")),
+        key_counts(repeats, [id_column]).agg(surplus.alias("duplicate_ids")),
         rows.select("email")
         .distinct()
         .agg(
@@ -36,8 +41,8 @@ def overview(rows: DataFrame, id_column: str, date_column: str) -> DataFrame:
         total,
         F.lit(len(rows.columns)).cast("bigint").alias("column_count"),
         F.lit(",".join(rows.columns)).alias("column_names"),
-        (total - F.col("distinct_rows")).alias("duplicate_rows"),
-        (total - F.col("distinct_ids")).alias("duplicate_ids"),
+        "duplicate_rows",
+        "duplicate_ids",
         "raw_emails",
         "normalized_emails",
         (total - F.col("parsed_dates")).alias("unparsed_dates"),
@@ -69,11 +74,13 @@ def date_layout_counts(rows: DataFrame, column: str) -> DataFrame:
 
 def repeated_id_rows(rows: DataFrame, key: str) -> DataFrame:
     """Every row of a repeated id with the id's ``record_count``, ordered by id."""
+    rows = sift_repeats(rows, [key]).possible
     return _rows_of(rows, repeated_keys(rows, [key]), key)
 
 
 def repeated_id_versions(rows: DataFrame, key: str) -> DataFrame:
     """:func:`repeated_id_rows` plus ``version_count``, which is 1 if all are exact copies."""
+    rows = sift_repeats(rows, [key]).possible
     repeats = (
         key_counts(rows, rows.columns)
         .groupBy(key)

@@ -8,6 +8,7 @@ from leadweave.operators.asof import asof_total
 from leadweave.operators.duplicates import RECORD_COUNT, key_counts
 from leadweave.operators.joins import flag_existing, join_many, lookup
 from leadweave.operators.rows import repeat_rows, stack
+from leadweave.operators.sieve import sift
 from leadweave.sources.scratch import materialize
 
 _CASE = ("conversion_id", "email_normalized", "signed_date")
@@ -42,15 +43,18 @@ def orphan_emails(leads: DataFrame, conversions: DataFrame) -> DataFrame:
         "email_normalized",
         F.col("signed_date_raw").alias("signed_date"),
     )
-    return flag_existing(listed, leads, "email_normalized", "email_exists_in_leads")
+    listed = materialize(listed)
+    return flag_existing(listed, _near(leads, listed), "email_normalized", "email_exists_in_leads")
 
 
 def orphan_cases(leads: DataFrame, conversions: DataFrame) -> DataFrame:
     """Orphans grouped by id, email and date, with the same-email lead rows up to that date."""
-    per_day = leads.groupBy("email_normalized", F.col("created_date").alias("day")).agg(
-        F.count("*").alias("prior_lead_count")
+    cases = materialize(key_counts(orphans(leads, conversions), _CASE))
+    per_day = (
+        _near(leads, cases)
+        .groupBy("email_normalized", F.col("created_date").alias("day"))
+        .agg(F.count("*").alias("prior_lead_count"))
     )
-    cases = key_counts(orphans(leads, conversions), _CASE)
     counted = asof_total(
         cases, per_day, ["email_normalized"], "signed_date", "conversion_id", "prior_lead_count"
     )
@@ -68,10 +72,15 @@ def later_leads(leads: DataFrame, cases: DataFrame) -> DataFrame:
         cases.where((F.col("prior_lead_count") == 0) & F.col("signed_date").isNotNull())
     ).select(*_CASE)
     emails = unresolved.select("email_normalized").distinct()
-    lead_rows = leads.select("email_normalized", "lead_id", "created_date")
+    lead_rows = _near(leads, unresolved).select("email_normalized", "lead_id", "created_date")
     namesakes = materialize(lookup(lead_rows, emails, ["email_normalized"], "semi"))
     known = namesakes.select("email_normalized").distinct()
     found = join_many(unresolved, namesakes, ["email_normalized"])
     not_found = lookup(unresolved, known, ["email_normalized"], "anti")
     listed = stack([found.withColumn("lead_found", F.lit(True)), not_found])
     return listed.fillna(False).select(*_CASE, "lead_found", "lead_id", "created_date")
+
+
+def _near(leads: DataFrame, listed: DataFrame) -> DataFrame:
+    """All leads with the email of a listed orphan, and a few others."""
+    return sift(leads, listed, ["email_normalized"]).possible

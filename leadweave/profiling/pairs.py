@@ -11,12 +11,14 @@ from leadweave.functions.numbers import sum_where
 from leadweave.operators.duplicates import RECORD_COUNT, key_counts
 from leadweave.operators.joins import join_many, lookup
 from leadweave.operators.rows import repeat_rows, stack_labelled
+from leadweave.operators.sieve import sift
 from leadweave.sources.scratch import materialize
 
 
 def email_agreement(leads: DataFrame, conversions: DataFrame) -> DataFrame:
     """How many pairs have the same email on both sides, and how many don't. Nulls disagree."""
     key = ["lead_id", "email_normalized"]
+    leads = _claimed(leads, conversions)
     sides = {"lead": leads.select(*key), "conversion": conversions.select(*key)}
     per_email = (
         stack_labelled("side", sides)
@@ -44,9 +46,10 @@ def email_mismatches(leads: DataFrame, conversions: DataFrame) -> DataFrame:
     """
     email = F.col("email_normalized")
     claims = conversions.select("conversion_id", "lead_id", email.alias("conversion_email"))
-    named = leads.select("lead_id", email.alias("lead_email"))
+    named = _claimed(leads, conversions).select("lead_id", email.alias("lead_email"))
     agrees = (F.col("conversion_email") == F.col("lead_email")).eqNullSafe(True)
-    differing = join_many(claims, key_counts(named, named.columns), ["lead_id"]).where(~agrees)
+    counted = materialize(key_counts(named, named.columns))
+    differing = join_many(claims, counted, ["lead_id"]).where(~agrees)
     return repeat_rows(differing, RECORD_COUNT).select(*claims.columns, "lead_email")
 
 
@@ -63,9 +66,15 @@ def fanout(leads: DataFrame, conversions: DataFrame) -> DataFrame:
 
 def fanout_records(leads: DataFrame, conversions: DataFrame) -> DataFrame:
     """For each id of :func:`fanout`, its raw conversion rows and the raw lead rows they name."""
-    multiplied = materialize(
-        lookup(conversions, fanout(leads, conversions), ["conversion_id"], "semi")
-    )
-    named = join_many(multiplied.select("conversion_id", "lead_id").distinct(), leads, ["lead_id"])
+    ids = materialize(fanout(leads, conversions).select("conversion_id"))
+    possible = sift(conversions, ids, ["conversion_id"]).possible
+    multiplied = materialize(lookup(possible, ids, ["conversion_id"], "semi"))
+    claims = multiplied.select("conversion_id", "lead_id").distinct()
+    named = join_many(claims, _claimed(leads, multiplied), ["lead_id"])
     records = stack_labelled("side", {"conversion": multiplied, "lead": named})
     return records.select("conversion_id", *records.drop("conversion_id").columns)
+
+
+def _claimed(leads: DataFrame, conversions: DataFrame) -> DataFrame:
+    """All lead rows that a conversion names, and a few others."""
+    return sift(leads, conversions, ["lead_id"]).possible

@@ -19,6 +19,7 @@ NEEDED_MOVES = {
     "stream_monthly_kpi": 4,
     "merge_customer_mart": 5,
     "attribution_restatement": 4,
+    "profile_sources": 2,
 }
 
 
