@@ -75,7 +75,7 @@ def cohort_rate_forecast(
 
 
 def _attribution_and_leads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    models = Models.read(spark, data_dir).keep(*RESOLVED)
+    models = Models.read(spark, data_dir).sifting().keep(*RESOLVED)
     return models["conversion_attribution"], models["leads_canonical"]
 
 

@@ -20,6 +20,7 @@ from leadweave.models.attribution import DIRECT, UNMATCHED
 from leadweave.operators.asof import asof_join, up_to_day
 from leadweave.operators.joins import join_many, lookup
 from leadweave.operators.rows import stack
+from leadweave.operators.sieve import sift
 from leadweave.operators.typos import one_edit_pairs
 from leadweave.sources.scratch import Scratch, materialize
 
@@ -94,7 +95,7 @@ def _find_candidates(contracts: DataFrame, leads: DataFrame, scratch: Scratch) -
 
 def _with_named_lead(contracts: DataFrame, leads: DataFrame) -> DataFrame:
     named = leads.withColumn("lead_id", F.col("suggested_lead_id"))
-    pairs = lookup(contracts, named, ["lead_id"], "inner")
+    pairs = lookup(contracts, sift(named, contracts, ["lead_id"]).possible, ["lead_id"], "inner")
     return pairs.where(F.col("created_date") <= F.col("signed_date"))
 
 
@@ -111,8 +112,9 @@ def _with_similar_leads(contracts: DataFrame, leads: DataFrame, scratch: Scratch
         one_edit_pairs(asked.distinct(), "email_normalized", known.distinct(), "lead_email")
     )
     kind = ["lead_email", "vertical", "source"]
+    nearby = sift(leads, similar, ["lead_email"]).possible
     timeline = scratch.keep(
-        lookup(leads, similar.select("lead_email").distinct(), ["lead_email"], "semi")
+        lookup(nearby, similar.select("lead_email").distinct(), ["lead_email"], "semi")
         .groupBy(*kind, "created_date", F.col("created_date").alias("day"))
         .agg(F.max("suggested_lead_id").alias("suggested_lead_id"), F.count("*").alias("so_far"))
         .withColumn("so_far", F.sum("so_far").over(up_to_day(kind)))

@@ -49,6 +49,7 @@ CATALOG = {
     ),
 }
 RESOLVED = ("leads_canonical", "conversions_deduplicated")
+_SIFTABLE = (*RESOLVED, "conversion_attribution", "mart_lead_conversion")
 
 
 def in_layers(*layers: str) -> list[str]:
@@ -59,6 +60,8 @@ def in_layers(*layers: str) -> list[str]:
 class Models(dict[str, DataFrame]):
     """Relations by name. A model that wasn't given is declared from its inputs on first use."""
 
+    _is_sifting = False
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Models":
         """The models over the raw ``leads`` and ``conversions`` tables in a folder."""
@@ -67,9 +70,18 @@ class Models(dict[str, DataFrame]):
 
     def __missing__(self, name: str) -> DataFrame:
         model = CATALOG[name]
-        self[name] = model.build(*[self[source] for source in model.inputs])
+        options = {"sifted": True} if self._is_sifting and name in _SIFTABLE else {}
+        self[name] = model.build(*[self[source] for source in model.inputs], **options)
         return self[name]
 
+    def sifting(self) -> "Models":
+        """Let the models declared from here on shuffle only the rows that may have a partner.
+
+        They read their inputs several times, so keep or write each model before declaring the next.
+        """
+        self._is_sifting = True
+        return self
+
     def keep(self, *names: str) -> "Models":
         """Compute models once into scratch storage, ahead of several uses."""
         frames = [self[name] for name in names]
@@ -77,8 +89,8 @@ class Models(dict[str, DataFrame]):
         return self
 
     def keep_intermediate(self) -> "Models":
-        """:meth:`keep` the whole intermediate layer."""
-        return self.keep(*RESOLVED).keep("conversion_attribution")
+        """:meth:`keep` the whole intermediate layer, :meth:`sifting` from here on."""
+        return self.sifting().keep(*RESOLVED).keep("conversion_attribution")
 
     def write(self, draft: Draft, *names: str) -> "Models":
         """Write models to a draft. Models declared from here on read what was written."""

@@ -12,20 +12,31 @@ from leadweave.functions.statuses import active_premium, is_active, is_conversio
 from leadweave.functions.text import label_or_unknown
 from leadweave.models.scope import scoped
 from leadweave.operators.rows import stack
+from leadweave.operators.sieve import sift
+from leadweave.sources.scratch import materialize
 
 COHORT = ("lead_month", "vertical", "source")
 COHORT_COUNTS = ("lead_count", "converted_lead_count", "conversion_count")
 CONTRACT_COUNTS = ("conversion_count", "active_contract_count", "pending_contract_count")
 
 
-def lead_mart(leads: DataFrame, attribution: DataFrame) -> DataFrame:
-    """Contract counts, active premium and first conversion date of every canonical lead."""
+def lead_mart(leads: DataFrame, attribution: DataFrame, *, sifted: bool = False) -> DataFrame:
+    """Contract counts, active premium and first conversion date of every canonical lead.
+
+    If ``sifted``, the leads are read twice and only those with contracts are shuffled.
+    """
     lead = scoped(leads, "lead_id")
     contracts = attribution.groupBy(*scoped(leads), F.col("matched_lead_id").alias("lead_id")).agg(
         *_contract_totals(),
         F.min(F.when(is_conversion(), F.col("signed_date"))).alias("first_conversion_date"),
     )
-    return leads.join(contracts, lead, "left").select(
+    if sifted:
+        contracts = materialize(contracts)
+        signing, others = sift(leads, contracts, lead)
+        joined = stack([signing.join(contracts, lead, "left"), others])
+    else:
+        joined = leads.join(contracts, lead, "left")
+    return joined.select(
         *lead,
         F.col("email_normalized").alias("customer_id"),
         "vertical",

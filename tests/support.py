@@ -86,7 +86,8 @@ def break_model(
 ) -> None:
     """Pass a model's rows through ``fault`` wherever it is built."""
     model = CATALOG[name]
-    patch.setitem(CATALOG, name, model._replace(build=lambda *rows: fault(model.build(*rows))))
+    broken = model._replace(build=lambda *rows, **options: fault(model.build(*rows, **options)))
+    patch.setitem(CATALOG, name, broken)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -20,6 +20,7 @@ NEEDED_MOVES = {
     "merge_customer_mart": 5,
     "attribution_restatement": 4,
     "profile_sources": 2,
+    "learned_lead_matching": 1,
 }
 
 
