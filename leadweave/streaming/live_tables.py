@@ -94,7 +94,8 @@ def index_leads(warehouse: Warehouse, leads: DataFrame, lead_records: DataFrame)
     if not (is_unchanged and LAST_LEADS.exists(draft)):
         day = ["email_normalized", "created_date"]
         by_day = LEADS.read(draft).dropna(subset=day).groupBy(*day)
-        LAST_LEADS.create(draft, by_day.agg(F.max("lead_id").alias("lead_id")))
+        size = leads.count() + lead_records.count()
+        LAST_LEADS.create(draft, by_day.agg(F.max("lead_id").alias("lead_id")), size)
         draft.commit()
 
 

@@ -21,6 +21,7 @@ NEEDED_MOVES = {
     "attribution_restatement": 4,
     "profile_sources": 2,
     "learned_lead_matching": 1,
+    "stream_attribute_conversions": 3,
 }
 
 
