@@ -97,7 +97,7 @@ def publication_drill(
     inputs = Models.read(spark, data_dir).keep_intermediate()
     runs = []
     for run_no, policy in enumerate(policies.split(","), start=1):
-        report = publish_if_valid(warehouse, Models(inputs), str(run_no), policy)
+        report = publish_if_valid(warehouse, Models(inputs).sifting(), str(run_no), policy)
         runs.append(
             {
                 "run_no": run_no,

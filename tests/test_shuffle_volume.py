@@ -22,6 +22,7 @@ NEEDED_MOVES = {
     "profile_sources": 2,
     "learned_lead_matching": 1,
     "stream_attribute_conversions": 3,
+    "publication_drill": 6,
 }
 
 
