@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.operators.joins import lookup
+from leadweave.operators.sieve import sift
 from leadweave.sources.scratch import materialize
 
 _COARSE_WIDTH = 8
@@ -17,11 +18,13 @@ def one_edit_pairs(queries: DataFrame, query: str, known: DataFrame, candidate:
     window is allowed to be one longer or shorter. So they are joined on a hash of what lies
     outside. Wide windows go first: they cost few keys per text and rule out nearly all. Only those
     that survive are narrowed to one character, where the alphabet bounds how many share a key.
+    A Bloom filter of the queries' keys drops most wide windows before any of them is shuffled.
     """
     probes = _wide_windows(queries, query).withColumn("_growth", F.explode(F.lit([-1, 0, 1])))
     probes = probes.withColumn("_key", _outside(query, _COARSE_WIDTH + F.col("_growth")))
     windows = _wide_windows(known, candidate)
     windows = windows.withColumn("_key", _outside(candidate, F.lit(_COARSE_WIDTH)))
+    windows = materialize(sift(windows, probes, ["_key"]).possible)
     windows = materialize(lookup(windows, probes.select("_key").distinct(), ["_key"], "semi"))
     probes = lookup(probes, windows.select("_key").distinct(), ["_key"], "semi")
 

@@ -23,6 +23,7 @@ NEEDED_MOVES = {
     "learned_lead_matching": 1,
     "stream_attribute_conversions": 3,
     "publication_drill": 6,
+    "email_typo_candidates": 1,
 }
 
 
