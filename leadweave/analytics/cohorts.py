@@ -1,6 +1,6 @@
 """Further views of the lead mart: other definitions, subtotals, build-up over time, rankings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadweave.functions.dates import month_start
@@ -29,13 +29,36 @@ def rate_definitions(lead_mart: DataFrame) -> DataFrame:
 def subtotals(lead_mart: DataFrame) -> DataFrame:
     """Counts, exact distinct customers and rate for every subset of month, vertical and source.
 
-    The ``all_*`` flags tell a totalled dimension from a null value of it.
+    The ``all_*`` flags tell a totalled dimension from a null value of it. A customer is counted in
+    the first of their cohorts within each subtotal. Such counts add up, so only the cohorts are
+    copied to all eight subsets, and no lead is.
     """
+    # Every subset of three dimensions is a prefix of one of their rotations.
+    is_first = {}
+    for turn in range(len(COHORT)):
+        order = COHORT[turn:] + COHORT[:turn]
+        in_order = Window.partitionBy("customer_id").orderBy(*order)
+        grouping_id, opens_group = 2 ** len(COHORT) - 1, F.row_number().over(in_order) == 1
+        is_first[grouping_id] = opens_group
+        for name in order:
+            grouping_id -= 2 ** COHORT[::-1].index(name)
+            opens_group |= ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+            is_first[grouping_id] = opens_group
+    firsts = {f"first_{number}": is_first[number] for number in sorted(is_first)}
+
+    sums = [F.sum(name).alias(name) for name in COHORT_COUNTS]
+    counts = [F.count_if(F.col(name) & F.isnotnull("customer_id")).alias(name) for name in firsts]
+    customers = F.get(F.array(*map(F.sum, firsts)), F.grouping_id().cast("int"))
     flags = [(F.grouping(name) == 1).alias(flag) for name, flag in _TOTALLED.items()]
     return (
         with_cohort(lead_mart)
+        .groupBy("customer_id", *COHORT)
+        .agg(*cohort_totals())
+        .withColumns(firsts)
+        .groupBy(*COHORT)
+        .agg(*sums, *counts)
         .cube(*COHORT)
-        .agg(*flags, *cohort_totals(), F.count_distinct("customer_id").alias("customer_count"))
+        .agg(*flags, *sums, customers.alias("customer_count"))
         .select(*_TOTALLED.values(), *COHORT, *COHORT_COUNTS, "customer_count")
         .withColumn("conversion_rate", F.col("converted_lead_count") / F.col("lead_count"))
     )

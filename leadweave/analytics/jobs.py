@@ -43,7 +43,8 @@ def kpi_definition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give conversion figures and distinct customers for every subtotal of the monthly mart."""
-    return cohorts.subtotals(_lead_mart(spark, data_dir))
+    models = Models.read(spark, data_dir).keep_intermediate()
+    return cohorts.subtotals(models["mart_lead_conversion"])
 
 
 def cohort_conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ NEEDED_MOVES = {
     "stream_attribute_conversions": 3,
     "publication_drill": 6,
     "email_typo_candidates": 1,
+    "kpi_subtotals": 2,
 }
 
 
