@@ -25,6 +25,7 @@ NEEDED_MOVES = {
     "publication_drill": 6,
     "email_typo_candidates": 1,
     "kpi_subtotals": 2,
+    "consolidate_subsidiaries": 4,
 }
 
 
