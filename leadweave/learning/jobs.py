@@ -24,7 +24,8 @@ def lead_conversion_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn from leads created before the cutoff how likely each lead is to convert."""
-    learned = scores.score_leads(Models.read(spark, data_dir)["mart_lead_conversion"], cutoff)
+    models = Models.read(spark, data_dir).keep_intermediate()
+    learned = scores.score_leads(models["mart_lead_conversion"], cutoff)
     return _store(Warehouse(spark, output_dir), "lead_conversion_scores", learned)
 
 

@@ -16,7 +16,7 @@ from leadweave.learning.regression import (
     traits,
 )
 from leadweave.models.attribution import as_matched
-from leadweave.operators.asof import asof_total
+from leadweave.operators.asof import up_to_day
 from leadweave.operators.joins import lookup
 from leadweave.sources.scratch import materialize
 
@@ -29,9 +29,11 @@ def score_leads(lead_mart: DataFrame, cutoff: date) -> Learned:
     known = ["lead_id", "customer_id", "vertical", "source", "region", "created_date"]
     dated = lead_mart.dropna(subset=["lead_id", "created_date"])
     leads = materialize(dated.select(*known, "has_conversion"))
-    from_next_day = leads.groupBy("customer_id", F.date_add("created_date", 1).alias("day")).count()
-    counted = asof_total(leads, from_next_day, ["customer_id"], "created_date", "lead_id", "count")
-    earlier_leads = F.least(or_zero("count"), F.lit(_MANY_LEADS))
+    day = ["customer_id", "created_date"]
+    before = F.sum("count").over(up_to_day(["customer_id"], "created_date")) - F.col("count")
+    returning = leads.groupBy(*day).count().select(*day, before.alias("earlier"))
+    counted = lookup(leads, returning.where(F.col("earlier") > 0), day)
+    earlier_leads = F.least(or_zero("earlier"), F.lit(_MANY_LEADS))
     examples = counted.select(
         "lead_id",
         "vertical",

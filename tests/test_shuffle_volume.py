@@ -26,6 +26,7 @@ NEEDED_MOVES = {
     "email_typo_candidates": 1,
     "kpi_subtotals": 2,
     "consolidate_subsidiaries": 4,
+    "lead_conversion_scores": 3,
 }
 
 
