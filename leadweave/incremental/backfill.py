@@ -19,6 +19,7 @@ from leadweave.models.staging import stage_leads
 from leadweave.operators.asof import up_to_day
 from leadweave.operators.joins import lookup
 from leadweave.operators.rows import stack
+from leadweave.operators.sieve import sift, sift_repeats
 from leadweave.sources.scratch import Scratch
 
 _OPENING, _NEVER = -(2**30), 2**30
@@ -36,11 +37,13 @@ def lead_spans(leads: DataFrame, feed: DataFrame) -> DataFrame:
         least, greatest = F.min(f"min({name})").over(so_far), F.max(f"max({name})").over(so_far)
         return F.when(least == greatest, least).alias(name)
 
+    records = stage_leads(stack([leads, feed])).withColumn("since", _load_day())
+    repeats, singles = sift_repeats(records, ["lead_id"])
     return (
-        stage_leads(stack([leads, feed]))
-        .groupBy("lead_id", _load_day().alias("since"))
+        repeats.groupBy("lead_id", "since")
         .agg(*[extreme(name) for name in _LEAD_STATE for extreme in (F.min, F.max)])
         .select("lead_id", *map(consensus, _LEAD_STATE), "since", _until(["lead_id"]))
+        .unionByName(singles.select("lead_id", *_LEAD_STATE, "since", F.lit(_NEVER).alias("until")))
     )
 
 
@@ -103,7 +106,8 @@ def kpi_history(leads: DataFrame, contracts: DataFrame, scratch: Scratch) -> Dat
         .groupBy("lead_id", _EMAIL, "created_date")
         .agg(F.min("since").alias("since"), F.max("until").alias("until"))
     )
-    claims = scratch.keep(_split_by_validity(claims, matchable))
+    named = sift(matchable, claims, ["lead_id", _EMAIL]).possible
+    claims = scratch.keep(_split_by_validity(claims, named))
     fallback = _credit_latest_leads(claims.where("NOT is_valid"), matchable, scratch)
     credits = stack([claims.where("is_valid"), fallback]).select("lead_id", *_SPAN, "count")
 
@@ -161,6 +165,7 @@ def _split_by_validity(claims: DataFrame, leads: DataFrame) -> DataFrame:
 def _credit_latest_leads(claims: DataFrame, leads: DataFrame, scratch: Scratch) -> DataFrame:
     """Spans of credit by email. An email's timeline is laid out only for the days it changed on."""
     waiting = claims.groupBy(_EMAIL, F.col("signed_date").alias("day"), *_SPAN).sum("count")
+    leads = sift(leads, claims, [_EMAIL]).possible
     offered = (
         lookup(leads, claims.select(_EMAIL).distinct(), [_EMAIL], "semi")
         .groupBy(_EMAIL, F.col("created_date").alias("day"), *_SPAN)

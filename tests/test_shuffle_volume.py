@@ -27,6 +27,7 @@ NEEDED_MOVES = {
     "kpi_subtotals": 2,
     "consolidate_subsidiaries": 4,
     "lead_conversion_scores": 3,
+    "backfill_kpi_history": 1,
 }
 
 
