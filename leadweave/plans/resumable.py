@@ -103,7 +103,8 @@ class ResumableBuild:
         stored = {name: draft[name] for name in CATALOG if name in draft}
         if not stored:
             return Models.read(draft.spark, self._data_dir)
-        return Models(stored, conversions=as_received(stored["stg_conversions"], CONVERSION_RULES))
+        conversions = as_received(stored["stg_conversions"], CONVERSION_RULES)
+        return Models(stored, conversions=conversions).sifting()
 
     def _record(self, draft: Draft, attempt: int, entries: list[dict]) -> None:
         rows = literal_rows(draft.spark, entries, _LOG_SCHEMA).select(

@@ -28,6 +28,7 @@ NEEDED_MOVES = {
     "consolidate_subsidiaries": 4,
     "lead_conversion_scores": 3,
     "backfill_kpi_history": 1,
+    "recovery_drill": 1,
 }
 
 
