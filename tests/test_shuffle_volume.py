@@ -29,6 +29,7 @@ NEEDED_MOVES = {
     "lead_conversion_scores": 3,
     "backfill_kpi_history": 1,
     "recovery_drill": 1,
+    "daily_production_run": 2,
 }
 
 
