@@ -30,6 +30,7 @@ NEEDED_MOVES = {
     "backfill_kpi_history": 1,
     "recovery_drill": 1,
     "daily_production_run": 2,
+    "merge_leads_canonical": 1,
 }
 
 
