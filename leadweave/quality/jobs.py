@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all twelve checks, storing the report and the violating rows of each failed check."""
     draft = Warehouse(spark, output_dir).draft()
-    draft.replace(quality_violations=find_violations(_built_models(spark, data_dir)))
+    models = _built_models(spark, data_dir).keep("mart_customer")
+    draft.replace(quality_violations=find_violations(models))
     draft.replace(quality_report=Report(draft["quality_violations"]).rows())
     draft.commit()
     return draft["quality_report"]

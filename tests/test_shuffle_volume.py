@@ -31,6 +31,7 @@ NEEDED_MOVES = {
     "recovery_drill": 1,
     "daily_production_run": 2,
     "merge_leads_canonical": 1,
+    "quality_report": 2,
 }
 
 
