@@ -19,7 +19,7 @@ _PROFILED = ("duplicate_rows", "duplicate_ids", "raw_emails", "normalized_emails
 def rebuild(warehouse: Warehouse, models: Models) -> None:
     """Store all eight models in one commit, and expose the five below the marts as views too."""
     draft = warehouse.draft()
-    models.write(draft, *in_layers(STAGING)).write(draft, *RESOLVED)
+    models.sifting().write(draft, *in_layers(STAGING)).write(draft, *RESOLVED)
     models.write(draft, "conversion_attribution").write_marts(draft)
     draft.commit()
     for name in in_layers(STAGING, INTERMEDIATE):

@@ -32,6 +32,7 @@ NEEDED_MOVES = {
     "daily_production_run": 2,
     "merge_leads_canonical": 1,
     "quality_report": 2,
+    "rebuild_models": 1,
 }
 
 
