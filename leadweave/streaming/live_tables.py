@@ -14,7 +14,9 @@ from leadweave.incremental.records import LEADS, merge_leads, store_lead_history
 from leadweave.models.attribution import MATCH_COLUMNS, attribute_conversions
 from leadweave.models.resolution import lead_attribute_values
 from leadweave.models.staging import stage_conversions, stage_leads
+from leadweave.operators.duplicates import repeated_keys
 from leadweave.operators.rows import literal_rows, stack, top_per_key
+from leadweave.operators.sieve import sift
 from leadweave.session import run_together
 from leadweave.sources.feeds import combine_feeds, separate_feeds
 from leadweave.sources.scratch import Scratch
@@ -73,7 +75,12 @@ def track_conflicts(warehouse: Warehouse, lead_records: DataFrame) -> DataStream
     def step(draft: Draft, scratch: Scratch, records: DataFrame) -> None:
         values = lead_attribute_values(stage_leads(records), carry=["ingested_at"])
         delivered = scratch.keep(first_sightings(values))
-        sightings = first_sightings(stack([SIGHTINGS.read_keys(draft, delivered), delivered]))
+        known, repeats = scratch.keep_all(
+            SIGHTINGS.read_keys(draft, records), repeated_keys(records, ["lead_id"])
+        )
+        # The first and only record of a lead contradicts nothing.
+        contested = sift(delivered, stack([known, repeats]), ["lead_id"]).possible
+        sightings = first_sightings(stack([known, contested]))
         # A conflict never goes away, so there is nothing to delete.
         conflicts = scratch.keep(_conflicts(sightings))
         writes = [

@@ -33,6 +33,7 @@ NEEDED_MOVES = {
     "merge_leads_canonical": 1,
     "quality_report": 2,
     "rebuild_models": 1,
+    "stream_lead_conflicts": 2,
 }
 
 
