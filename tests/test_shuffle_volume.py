@@ -34,6 +34,7 @@ NEEDED_MOVES = {
     "quality_report": 2,
     "rebuild_models": 1,
     "stream_lead_conflicts": 2,
+    "check_unique_grains": 2,
 }
 
 
