@@ -3,42 +3,46 @@
 The counts need only how many conversions each lead has. A lead gets those that validly name it, and
 those of its email that don't, from its own day until the email's next lead. Four tallies hold the
 terms of that sum, and a batch looks up only its own keys in them. Even an address with a third of
-all rows costs one day's leads and a timeline of one or two rows per day.
+all rows costs one day's leads and a short timeline.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadweave.functions.numbers import sum_where
+from leadweave.functions.numbers import or_zero
 from leadweave.functions.statuses import is_conversion
 from leadweave.incremental.keyed import Tally, add_to_tallies, create_tallies, negated, net
 from leadweave.incremental.records import LEADS, Revision
 from leadweave.incremental.timelines import (
-    DAY_LEADS,
     EMAIL,
     EMAIL_DAY,
     ENTRY,
+    RESERVES,
     TIMELINES,
-    last_lead_changes,
-    last_of_day,
+    place_first_leads,
+    place_leads,
     signing_days,
 )
-from leadweave.models.marts import COHORT_COUNTS, count_cohorts
+from leadweave.models.marts import COHORT, with_cohort
 from leadweave.operators.joins import lookup
-from leadweave.operators.rows import stack
+from leadweave.operators.rows import stack, stack_labelled
 from leadweave.operators.sieve import sift
 from leadweave.session import run_together
 from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft
 
-# Conversions by the lead they name.
+# Conversions by the lead they name. They are only ever summed, so equal entries may repeat.
 CLAIMS = Tally("claims_by_lead", ["lead_id"], ENTRY)
-# Per lead its attributes, and its number of conversions.
-ACCOUNTS = Tally(
-    "accounts_by_lead", ["lead_id"], f"{ENTRY}, is_lead boolean, vertical string, source string"
-)
+# The number of conversions of each lead that has any.
+CREDITS = Tally("credits_by_lead", ["lead_id"], "lead_id bigint, count bigint")
+
+
+def has_tallies(draft: Draft) -> bool:
+    """Whether the tables that :func:`count_changes` needs are stored."""
+    return all(tally.exists(draft) for tally in (CLAIMS, RESERVES, TIMELINES, CREDITS))
 
 
 def start_counts(
@@ -48,88 +52,111 @@ def start_counts(
 
     There is one lead per id and nothing to take back, so the leads are entered as they are.
     """
-    size, leads = leads.count(), _as_entries(leads.withColumn("count", F.lit(1)))
-    claims, placed = scratch.keep(_claims(Revision.from_nothing(conversions))), _placed(leads)
-    direct = scratch.keep(_valid(claims, sift(leads, claims, ["lead_id"]).possible))
-    by_email = stack([claims, negated(direct)]).drop("lead_id")
-    waiting = scratch.keep(net(by_email).withColumn("is_lead", F.lit(False)))
+    size, leads = leads.count(), _as_entries(_once(leads))
+    claims, claim_count = _claims(_once(conversions)), conversions.count()
+    routed = scratch.keep(_route(claims, sift(leads, claims, ["lead_id"], claim_count).possible))
+    waiting = scratch.keep(_waiting(routed))
+    on_timeline, in_reserve = place_first_leads(scratch, _placed(leads))
     create_tallies(
         draft,
-        (CLAIMS, claims.dropna(subset=["lead_id"]), claims.count()),
-        (DAY_LEADS, placed, size),
-        (TIMELINES, stack([last_of_day(placed), waiting]), size + waiting.count()),
+        (CLAIMS, claims.dropna(subset=["lead_id"]), claim_count),
+        (RESERVES, in_reserve, size),
+        (TIMELINES, stack([on_timeline, waiting]), size + waiting.count()),
     )
 
     timelines = sift(TIMELINES.read(draft), waiting, [EMAIL]).possible
-    credits = net(direct.select("lead_id", "count"), _credit_latest_leads(timelines))
-    credits = scratch.keep(credits.withColumn("is_lead", F.lit(False)))
-    ACCOUNTS.create_beside(draft, LEADS, leads, credits)
+    credits = scratch.keep(net(_direct(routed), _credit_latest_leads(timelines)))
+    CREDITS.create(draft, credits, claim_count)
     credited, idle = sift(leads, credits, ["lead_id"])
-    unconverted = ["day AS created_date", "0L AS conversion_count", "false AS has_conversion"]
-    idle = idle.selectExpr("vertical", "source", *unconverted)
-    return stack([_count(stack([credited, credits])), count_cohorts(idle)])
+    return stack([_count(credited, credits), _count(idle, credits.limit(0))])
 
 
 def count_changes(
     draft: Draft, scratch: Scratch, lead_revision: Revision, conversion_revision: Revision
 ) -> DataFrame:
-    """Enter the revisions in the tallies, and return what they add to each cohort's counts."""
+    """Enter stored revisions in the tallies, and return what they add to each cohort's counts."""
 
-    def read(*requests: tuple[Tally, DataFrame]) -> list[DataFrame]:
-        def fetch(tally: Tally, wanted: DataFrame) -> DataFrame:
-            rows = tally.read_keys(draft, wanted)
-            return scratch.keep(rows) if tally.exists(draft) else rows
+    def read(*requests: tuple[Callable[..., DataFrame], DataFrame]) -> list[DataFrame]:
+        def fetch(reader: Callable[..., DataFrame], wanted: DataFrame) -> DataFrame:
+            return scratch.keep(reader(draft, wanted))
 
         return run_together(draft.spark, [partial(fetch, *request) for request in requests])
 
-    leads, claims = scratch.keep_all(_lead_entries(lead_revision), _claims(conversion_revision))
-    placed = _placed(leads)
-    named, old_claims, day_leads = read((ACCOUNTS, claims), (CLAIMS, placed), (DAY_LEADS, placed))
-
-    current_leads = stack([named.where("is_lead"), leads])
-    direct = scratch.keep(net(_valid(claims, current_leads), _valid(old_claims, leads)))
-    by_email = stack([claims, negated(direct)]).drop("lead_id")
-    timeline_entries = scratch.keep(
-        net(by_email.withColumn("is_lead", F.lit(False)), last_lead_changes(day_leads, placed))
+    claims = net(_claims(conversion_revision.signed()))
+    leads, claims = scratch.keep_all(_lead_entries(lead_revision), claims)
+    placed, naming = _placed(leads), claims.dropna(subset=["lead_id"])
+    named, old_claims, reserves, timelines = read(
+        (_current_leads, naming),
+        (CLAIMS.read_around, placed),
+        (RESERVES.read_keys, placed),
+        (TIMELINES.read_around, stack([placed, claims])),
     )
 
-    (timelines,) = read((TIMELINES, timeline_entries))
-    credits = net(
-        direct.select("lead_id", "count"),
-        _credit_latest_leads(net(timelines, timeline_entries)),
-        negated(_credit_latest_leads(timelines)),
-    )
-    account_entries = scratch.keep(stack([leads, credits.withColumn("is_lead", F.lit(False))]))
+    # A changed lead takes the earlier claims that it validates off the timeline, or puts them back.
+    taken = _valid(old_claims, sift(placed, old_claims, ["lead_id"]).possible)
+    rerouted = [taken.drop(*EMAIL_DAY), negated(taken).drop("lead_id")]
+    routed = scratch.keep(stack([_route(claims, named), *rerouted]))
+    on_timeline, in_reserve = place_leads(scratch, placed, timelines.where("is_lead"), reserves)
+    entries, in_reserve = scratch.keep_all(stack([on_timeline, _waiting(routed)]), in_reserve)
+    credits = scratch.keep(net(_direct(routed), _fallback_changes(timelines, entries)))
 
-    (accounts,) = read((ACCOUNTS, account_entries))
+    credited, old_credits = read(
+        (_current_leads, credits), (CREDITS.read_around, stack([leads, credits]))
+    )
     add_to_tallies(
-        draft,
-        (CLAIMS, claims.dropna(subset=["lead_id"])),
-        (DAY_LEADS, placed),
-        (TIMELINES, timeline_entries),
-        (ACCOUNTS, account_entries),
+        draft, (CLAIMS, naming), (RESERVES, in_reserve), (TIMELINES, entries), (CREDITS, credits)
     )
-    taken_back = _count(accounts).withColumns({name: -F.col(name) for name in COHORT_COUNTS})
-    return stack([_count(net(accounts, account_entries)), taken_back])
+    # Changed leads move with their old conversions; then the credited ones swap those for the new.
+    moved = _count(stack([leads, negated(credited)]), old_credits)
+    return stack([moved, _count(credited, net(old_credits, credits))])
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("count", F.lit(1))
+
+
+def _current_leads(draft: Draft, wanted: DataFrame) -> DataFrame:
+    return _as_entries(_once(LEADS.read_around(draft, wanted)))
 
 
 def _lead_entries(revision: Revision) -> DataFrame:
-    return net(_as_entries(revision.signed()))
+    updated, inserted = sift(revision.new, revision.old, ["lead_id"])
+    changes = net(_as_entries(Revision(revision.old, updated).signed()))
+    return stack([changes, _as_entries(_once(inserted))])
 
 
 def _as_entries(counted_leads: DataFrame) -> DataFrame:
-    dated = counted_leads.withColumns({"day": F.col("created_date"), "is_lead": F.lit(True)})
-    return dated.select("lead_id", *EMAIL_DAY, "is_lead", "vertical", "source", "count")
+    dated = counted_leads.withColumnRenamed("created_date", "day")
+    return dated.select("lead_id", *EMAIL_DAY, "vertical", "source", "count")
 
 
 def _placed(lead_entries: DataFrame) -> DataFrame:
     return lead_entries.select("lead_id", *EMAIL_DAY, "count").dropna(subset=EMAIL_DAY)
 
 
-def _claims(revision: Revision) -> DataFrame:
-    counted = revision.signed().where(is_conversion()).withColumnRenamed("signed_date", "day")
-    matchable = counted.dropna(subset=["conversion_id", *EMAIL_DAY])
-    return net(matchable.select("lead_id", *EMAIL_DAY, "count"))
+def _claims(counted_conversions: DataFrame) -> DataFrame:
+    signed = counted_conversions.where(is_conversion()).withColumnRenamed("signed_date", "day")
+    matchable = signed.dropna(subset=["conversion_id", *EMAIL_DAY])
+    return matchable.select("lead_id", *EMAIL_DAY, "count")
+
+
+def _route(claims: DataFrame, current_leads: DataFrame) -> DataFrame:
+    """Leave each valid claim only its ``lead_id``, and any other only its email and day."""
+    leads = current_leads.selectExpr("lead_id", EMAIL, "day AS created_date")
+    is_valid = (F.col("created_date") <= F.col("day")).eqNullSafe(True)
+    return lookup(claims, leads, ["lead_id", EMAIL]).select(
+        F.when(is_valid, F.col("lead_id")).alias("lead_id"),
+        *[F.when(~is_valid, F.col(name)).alias(name) for name in EMAIL_DAY],
+        "count",
+    )
+
+
+def _direct(routed: DataFrame) -> DataFrame:
+    return routed.where(F.isnotnull("lead_id")).select("lead_id", "count")
+
+
+def _waiting(routed: DataFrame) -> DataFrame:
+    return net(routed.where(F.isnull("lead_id"))).withColumn("is_lead", F.lit(False))
 
 
 def _valid(claims: DataFrame, leads: DataFrame) -> DataFrame:
@@ -147,11 +174,21 @@ def _credit_latest_leads(timelines: DataFrame) -> DataFrame:
     return signing_days(timelines).select("latest.lead_id", "count").dropna()
 
 
-def _count(accounts: DataFrame) -> DataFrame:
-    leads = accounts.groupBy("lead_id").agg(
-        F.max("day").alias("created_date"),
-        F.max("vertical").alias("vertical"),
-        F.max("source").alias("source"),
-        sum_where(~F.col("is_lead"), "count").alias("conversion_count"),
+def _fallback_changes(timelines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The credits that new timeline entries move. An email without conversions has none."""
+    both = stack_labelled("origin", {"stored": timelines, "new": entries})
+    both = sift(both, both.where(~F.col("is_lead")), [EMAIL]).possible
+    before, after = both.where(F.col("origin") == "stored"), net(both.drop("origin"))
+    return stack([_credit_latest_leads(after), negated(_credit_latest_leads(before))])
+
+
+def _count(lead_entries: DataFrame, credits: DataFrame) -> DataFrame:
+    """What signed leads add to their cohorts if they have the conversions in ``credits``."""
+    leads = lead_entries.withColumnsRenamed({"day": "created_date", "count": "sign"})
+    sign, conversions = F.col("sign"), or_zero("count")
+    cohorts = with_cohort(leads.join(credits, "lead_id", "left")).groupBy(*COHORT)
+    return cohorts.agg(
+        F.sum(sign).alias("lead_count"),
+        F.sum(F.when(conversions > 0, sign).otherwise(0)).alias("converted_lead_count"),
+        F.sum(sign * conversions).alias("conversion_count"),
     )
-    return count_cohorts(leads.withColumn("has_conversion", F.col("conversion_count") > 0))

@@ -1,10 +1,11 @@
 """Stored tables that a batch can change by key, at a cost that follows the batch.
 
 A table is a large settled part and a small part of recent changes, both in folders by a hash of the
-key. A batch reads only the buckets of its own keys, and rewrites only their changes. When the
-changes of several batches have grown to an eighth of the table's capacity they are folded in.
-Neither step shuffles the settled rows of other keys. Only when the folded changes add up to the
-whole capacity is the number of buckets chosen anew. Null keys equal each other.
+key. A batch reads only the buckets of its own keys. A large one is stored as a layer of its own, on
+top of at most a few others; any other is merged with the earlier changes. When merged changes have
+grown to an eighth of the table's capacity they are folded in. No step shuffles the settled rows of
+other keys. Only when the folded changes add up to the whole capacity is the number of buckets
+chosen anew. Null keys equal each other.
 """
 
 from abc import ABC, abstractmethod
@@ -23,6 +24,9 @@ from leadweave.sources.scratch import Scratch
 from leadweave.sources.warehouse import Draft, Snapshot
 
 _FEWEST_BUCKETS = 32
+_MOST_LAYERS = 8
+# Fewer rows per bucket aren't worth files of their own.
+_FEWEST_LAYER_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -46,34 +50,54 @@ class _BucketedTable(ABC):
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current rows."""
-        if self._changes not in snapshot:
+        if not self._layers(snapshot):
             return snapshot[self._settled]
         return stack(self._revise(snapshot))
 
     def read_keys(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``."""
-        buckets, keys = self._bucket_sizes(snapshot, wanted), wanted.select(*self.keys).distinct()
-        stored = [snapshot.read_parts(part, buckets) for part in self._parts(snapshot)]
-        if not is_within_broadcast_limit(keys):
-            size = sum(buckets.values())
-            stored = [sift(rows, wanted, self.keys, size).possible for rows in stored]
-        return self._resolve(*[self._among(rows, keys, "semi") for rows in stored])
+        return self._fetch(snapshot, wanted, is_exact=True)
+
+    def read_around(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """Like :meth:`read_keys` with one shuffle less, but some other keys come along, whole."""
+        return self._fetch(snapshot, wanted, is_exact=False)
 
     @abstractmethod
-    def _resolve(self, settled: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-        """The rows that result from applying the changes."""
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        """The rows that result from parts stacked :func:`_by_age`."""
+
+    def _resolve_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """:meth:`_resolve` only the given distinct keys."""
+        return self._resolve(self._among(rows, keys))
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        """One layer with the effect of several that are stacked :func:`_by_age`."""
+        return self._resolve(changes)
+
+    def _fetch(self, snapshot: Snapshot, wanted: DataFrame, is_exact: bool) -> DataFrame:
+        buckets, keys = self._bucket_sizes(snapshot, wanted), wanted.select(*self.keys).distinct()
+        layers, are_few = self._layers(snapshot), is_within_broadcast_limit(keys)
+        rows = _by_age([snapshot.read_parts(part, buckets) for part in (self._settled, *layers)])
+        if not are_few:
+            rows = sift(rows, wanted, self.keys, sum(buckets.values())).possible
+            if is_exact and layers:
+                return self._resolve_keys(rows, keys)
+        if are_few or is_exact:
+            rows = self._among(rows, keys)
+        return self._resolve(rows) if layers else rows.drop("_age")
 
     def _revise(self, snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
         """The current rows of the keys that may have changes, and the other settled rows."""
-        changes, size = snapshot[self._changes], snapshot.layouts[self.name]["changes"]
-        touched, untouched = sift(snapshot[self._settled], changes, self.keys, size)
-        return self._resolve(touched, changes), untouched
+        layers = [snapshot[layer] for layer in self._layers(snapshot)]
+        size = snapshot.layouts[self.name]["changes"]
+        touched, untouched = sift(snapshot[self._settled], stack(layers), self.keys, size)
+        return self._resolve(_by_age([touched, *layers])), untouched
 
     def _settle(self, draft: Draft, rows: DataFrame, size: int) -> None:
         buckets = max(size // self.bucket_rows, _FEWEST_BUCKETS)
         draft.layouts[self.name] = {"buckets": buckets, "changes": 0}
         draft.replace_parts(self._settled, rows, self._bucket(draft))
-        draft.forget(self._changes)
+        draft.forget(*self._layers(draft))
 
     def _fold(self, draft: Draft) -> None:
         layout = draft.layouts[self.name]
@@ -83,36 +107,40 @@ class _BucketedTable(ABC):
             return
         revised, untouched = self._revise(draft)
         draft.replace_parts(self._settled, revised, self._bucket(draft), unmoved=untouched)
-        draft.forget(self._changes)
+        draft.forget(*self._layers(draft))
         layout.update(changes=0, folded=folded)
 
-    def _change(
-        self, draft: Draft, new: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Store ``new`` changes, or what ``combine`` makes of the earlier ones in their buckets."""
-        sizes, changes = self._bucket_sizes(draft, new), new
+    def _change(self, draft: Draft, new: DataFrame) -> None:
+        """Store ``new`` changes as a further layer, or merge them with the earlier ones."""
+        sizes = self._bucket_sizes(draft, new)
         if not sizes:
             return
-        has_earlier = self._changes in draft
-        if has_earlier:
-            changes = combine(draft.read_parts(self._changes, sizes))
-        draft.replace_parts(self._changes, changes, self._bucket(draft), sizes)
-        layout = draft.layouts[self.name]
-        layout["changes"] += sum(sizes.values())
-        # Folding saves copying earlier changes over and over, which a single batch hasn't begun.
-        if has_earlier and 8 * layout["changes"] > layout["buckets"] * self.bucket_rows:
+        layout, layers, size = draft.layouts[self.name], self._layers(draft), sum(sizes.values())
+        layout["changes"] += size
+        is_large = size >= _FEWEST_LAYER_ROWS * layout["buckets"]
+        if not layers or (is_large and len(layers) < _MOST_LAYERS):
+            draft.replace_parts(self._layer(len(layers)), new, self._bucket(draft))
+            return
+
+        lowest, *upper = layers
+        buckets = set(map(str, range(layout["buckets"]))) if upper else sizes
+        earlier = [draft.read_parts(layer, buckets) for layer in layers]
+        merged = self._merge(_by_age([*earlier, new]))
+        draft.replace_parts(lowest, merged, self._bucket(draft), buckets)
+        draft.forget(*upper)
+        # Folding saves copying earlier changes over and over, which only merging does.
+        if 8 * layout["changes"] > layout["buckets"] * self.bucket_rows:
             self._fold(draft)
 
     @property
     def _settled(self) -> str:
         return f"{self.name}_settled"
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}_changes"
+    def _layer(self, number: int) -> str:
+        return f"{self.name}_changes_{number}" if number else f"{self.name}_changes"
 
-    def _parts(self, snapshot: Snapshot) -> list[str]:
-        return [part for part in (self._settled, self._changes) if part in snapshot]
+    def _layers(self, snapshot: Snapshot) -> list[str]:
+        return [layer for layer in map(self._layer, range(_MOST_LAYERS)) if layer in snapshot]
 
     def _bucket(self, snapshot: Snapshot) -> Column:
         buckets = snapshot.layouts[self.name]["buckets"]
@@ -121,8 +149,13 @@ class _BucketedTable(ABC):
     def _bucket_sizes(self, snapshot: Snapshot, rows: DataFrame) -> dict[str, int]:
         return dict(rows.groupBy(self._bucket(snapshot)).count().collect())
 
-    def _among(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, keys.select(*self.keys), self.keys, how, nulls_match=True)
+    def _among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup(rows, keys, self.keys, "semi", nulls_match=True)
+
+
+def _by_age(parts: Sequence[DataFrame]) -> DataFrame:
+    """Stack parts that are given oldest first, with an ``_age`` that is 0 for the newest."""
+    return stack(rows.withColumn("_age", F.lit(len(parts) - n)) for n, rows in enumerate(parts, 1))
 
 
 class KeyedTable(_BucketedTable):
@@ -134,15 +167,30 @@ class KeyedTable(_BucketedTable):
         """Replace the rows of the keys in ``touched`` by ``rows``, and return those as computed."""
         marks = touched.select(*self.keys).distinct().withColumn("_replaced", F.lit(True))
         new = scratch.keep(stack([rows, marks]))
-        marks = new.where("_replaced")
-        self._change(draft, new, lambda old: stack([new, self._among(old, marks, "anti")]))
+        self._change(draft, new)
         return _without_marks(new)
 
-    def _resolve(self, settled: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-        if changes is None:
-            return settled
-        standing = self._among(settled, changes.where("_replaced"), "anti")
-        return standing.unionByName(_without_marks(changes))
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        marks = rows.where("_replaced").groupBy(*self.keys).agg(F.min("_age").alias("_newest"))
+        stored = _without_marks(rows)
+        older = lookup(stored.where("_age > 0"), marks, self.keys, nulls_match=True)
+        return stack([_standing(older), stored.where("_age = 0").drop("_age")])
+
+    def _resolve_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """One join both picks the keys and tells when each was last replaced."""
+        by_key = stack([rows.where("_replaced"), keys]).groupBy(*self.keys)
+        is_wanted = F.bool_or(F.isnull("_age")).alias("_is_wanted")
+        marks = by_key.agg(F.min("_age").alias("_newest"), is_wanted)
+        wanted = marks.where("_is_wanted").drop("_is_wanted")
+        return _standing(lookup(_without_marks(rows), wanted, self.keys, "inner", nulls_match=True))
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        marks = changes.where("_replaced").select(*self.keys, "_replaced").distinct()
+        return stack([self._resolve(changes), marks])
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where("_newest IS NULL OR _age <= _newest").drop("_age", "_newest")
 
 
 def _without_marks(changes: DataFrame) -> DataFrame:
@@ -190,18 +238,17 @@ class Tally(_BucketedTable):
         """Add entries that are computed already, and combined among themselves."""
         entries = stack([self._nothing(draft), entries])
         if self.exists(draft):
-            self._change(draft, entries, lambda old: self._resolve(old, entries))
+            self._change(draft, entries)
         else:
             self._settle(draft, entries, entries.count())
 
-    def read_keys(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
-        """The combined entries of the keys in ``wanted``."""
+    def _fetch(self, snapshot: Snapshot, wanted: DataFrame, is_exact: bool) -> DataFrame:
         if not self.exists(snapshot):
             return self._nothing(snapshot)
-        return super().read_keys(snapshot, wanted)
+        return super()._fetch(snapshot, wanted, is_exact)
 
-    def _resolve(self, settled: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-        return settled if changes is None else self.combine(stack([settled, changes]))
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows.drop("_age"))
 
     def _nothing(self, snapshot: Snapshot) -> DataFrame:
         return literal_rows(snapshot.spark, [], self.schema).limit(0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import or_zero
-from leadweave.incremental.cohorts import count_changes, start_counts
+from leadweave.incremental.cohorts import count_changes, has_tallies, start_counts
 from leadweave.incremental.records import apply_deliveries, current_records, store_history
 from leadweave.models.marts import COHORT, COHORT_COUNTS, rate_cohorts, sum_cohorts
 from leadweave.operators.rows import stack
@@ -27,6 +27,8 @@ def revise_cohorts(
     draft: Draft, scratch: Scratch, lead_records: DataFrame, conversion_records: DataFrame
 ) -> DataFrame:
     """Apply a batch of both feeds, and return what the stored monthly mart should now be."""
+    if not has_tallies(draft):
+        start_counts(draft, scratch, *current_records(draft))
     revisions = apply_deliveries(draft, scratch, lead_records, conversion_records)
     return rate_cohorts(sum_cohorts(draft[MONTHLY], count_changes(draft, scratch, *revisions)))
 

@@ -20,12 +20,12 @@ from leadweave.incremental.keyed import (
 )
 from leadweave.incremental.records import LEADS, Revision, merge_leads
 from leadweave.incremental.timelines import (
-    DAY_LEADS,
     EMAIL,
     EMAIL_DAY,
+    RESERVES,
     TIMELINES,
-    last_lead_changes,
-    last_of_day,
+    place_first_leads,
+    place_leads,
     signing_days,
 )
 from leadweave.models.attribution import MATCH_COLUMNS, attribute_conversions
@@ -44,7 +44,7 @@ _BY_DAY = Tally("contracts_by_day", EMAIL_DAY, _CONTRACT)
 
 def is_started(draft: Draft) -> bool:
     """Whether the attribution and its indexes are stored."""
-    return _BY_DAY.exists(draft)
+    return _BY_DAY.exists(draft) and RESERVES.exists(draft)
 
 
 def store_attribution(draft: Draft, contracts: DataFrame) -> None:
@@ -64,13 +64,15 @@ def store_attribution(draft: Draft, contracts: DataFrame) -> None:
         .dropna(subset=["conversion_id", *EMAIL_DAY])
     )
     signed = net(entries.select(*EMAIL_DAY, "count", F.lit(False).alias("is_lead")))
-    create_tallies(
-        draft,
-        (DAY_LEADS, placed, lead_count),
-        (TIMELINES, stack([last_of_day(placed), signed]), lead_count + size),
-        (_BY_NAMED_LEAD, entries.dropna(subset=["lead_id"]), size),
-        (_BY_DAY, entries, size),
-    )
+    with Scratch(draft.spark) as scratch:
+        on_timeline, in_reserve = place_first_leads(scratch, placed)
+        create_tallies(
+            draft,
+            (RESERVES, in_reserve, lead_count),
+            (TIMELINES, stack([on_timeline, signed]), lead_count + size),
+            (_BY_NAMED_LEAD, entries.dropna(subset=["lead_id"]), size),
+            (_BY_DAY, entries, size),
+        )
 
 
 def restate_attribution(draft: Draft, lead_records: DataFrame) -> DataFrame:
@@ -105,10 +107,11 @@ def _reopen(draft: Draft, scratch: Scratch, revision: Revision) -> tuple[DataFra
     def fetch(tally: Tally) -> DataFrame:
         return scratch.keep(tally.read_keys(draft, placed))
 
-    reads = [partial(fetch, tally) for tally in (DAY_LEADS, TIMELINES, _BY_NAMED_LEAD)]
-    day_leads, before, naming = run_together(draft.spark, reads)
-    changes = scratch.keep(net(last_lead_changes(day_leads, placed)))
-    add_to_tallies(draft, (DAY_LEADS, placed), (TIMELINES, changes))
+    reads = [partial(fetch, tally) for tally in (RESERVES, TIMELINES, _BY_NAMED_LEAD)]
+    reserves, before, naming = run_together(draft.spark, reads)
+    placement = place_leads(scratch, placed, before.where("is_lead"), reserves)
+    changes, reserve_changes = scratch.keep_all(*placement)
+    add_to_tallies(draft, (RESERVES, reserve_changes), (TIMELINES, changes))
 
     after = net(before, changes)
     days = scratch.keep(net(signing_days(after), negated(signing_days(before))))

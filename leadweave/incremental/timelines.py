@@ -1,6 +1,8 @@
 """Stored timelines, which tell the lead that an email's conversions of any day fall back to.
 
-A timeline has one or two rows per day, so even an address with a third of all rows has a short one.
+Most emails have all their leads on their timeline. A crowded one has each day's last lead there and
+the others in reserve, so even an address with a third of all rows has a short timeline. Every lead
+is in exactly one of the two tables.
 """
 
 from pyspark.sql import DataFrame
@@ -8,30 +10,58 @@ from pyspark.sql import functions as F
 
 from leadweave.incremental.keyed import Tally, negated, net
 from leadweave.operators.asof import up_to_day
-from leadweave.operators.rows import stack
+from leadweave.operators.rows import stack, stack_labelled
+from leadweave.operators.sieve import sift
+from leadweave.sources.scratch import Scratch
 
 EMAIL = "email_normalized"
 EMAIL_DAY = [EMAIL, "day"]
 ENTRY = f"lead_id bigint, {EMAIL} string, day date, count bigint"
 
-DAY_LEADS = Tally("leads_by_day", EMAIL_DAY, ENTRY)
-# Per day its last lead, and its conversions that may need the fallback.
+# A timeline with more leads than this is thinned out to the last of each day.
+CROWDED = 1_000
+
+# Per day at least its last lead, and its conversions that may need the fallback.
 TIMELINES = Tally("timelines_by_email", [EMAIL], f"{ENTRY}, is_lead boolean")
+# The other leads, one of which moves up when its day's last lead leaves.
+RESERVES = Tally("reserve_leads_by_day", EMAIL_DAY, ENTRY)
+
+
+def place_leads(
+    scratch: Scratch, entries: DataFrame, on_timeline: DataFrame, in_reserve: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """What signed lead ``entries`` add to the ``TIMELINES``, and what to the ``RESERVES``.
+
+    ``on_timeline`` are the leads stored so far for their emails, and ``in_reserve`` for their days.
+    """
+    origins = {"new": entries, "timeline": on_timeline, "reserve": in_reserve}
+    leads = stack_labelled("origin", origins).withColumn("_email", F.hash(EMAIL))
+    must_thin = (F.count("*") > CROWDED) | F.bool_or(F.col("origin") == "reserve")
+    emails = leads.groupBy("_email").agg(must_thin.alias("must_thin")).where("must_thin")
+    thinned, whole = sift(leads, scratch.keep(emails), ["_email"])
+
+    def of(rows: DataFrame, *wanted: str) -> DataFrame:
+        return rows.where(F.col("origin").isin(*wanted)).select(*entries.columns)
+
+    last = last_of_day(net(of(thinned, *origins)))
+    placed = stack([of(whole, "new"), net(last, negated(of(thinned, "timeline")))])
+    set_aside = net(of(thinned, "new", "timeline"), negated(last))
+    return placed.withColumn("is_lead", F.lit(True)), set_aside
 
 
-def last_lead_changes(day_leads: DataFrame, entries: DataFrame) -> DataFrame:
-    """The timeline entries that follow from adding signed ``entries`` to the leads of some days."""
-    return stack([last_of_day(net(day_leads, entries)), negated(last_of_day(day_leads))])
+def place_first_leads(scratch: Scratch, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`place_leads` while both tables are empty."""
+    return place_leads(scratch, leads, leads.limit(0), leads.limit(0))
 
 
 def last_of_day(leads: DataFrame) -> DataFrame:
-    """One timeline entry per email and day, for the lead with the highest id."""
+    """One entry per email and day, for the lead with the highest id."""
     last = leads.groupBy(*EMAIL_DAY).agg(F.max("lead_id").alias("lead_id"))
-    return last.withColumns({"is_lead": F.lit(True), "count": F.lit(1)})
+    return last.withColumn("count", F.lit(1))
 
 
 def signing_days(timelines: DataFrame) -> DataFrame:
     """The days with conversions, each with the ``lead_id`` and ``day`` of its ``latest`` lead."""
-    so_far = up_to_day([EMAIL]).orderBy("day", F.desc("is_lead"))
+    so_far = up_to_day([EMAIL]).orderBy("day", F.desc("is_lead"), F.asc_nulls_first("lead_id"))
     latest = F.last(F.when(F.col("is_lead"), F.struct("lead_id", "day")), ignorenulls=True)
     return timelines.withColumn("latest", latest.over(so_far)).where(~F.col("is_lead"))

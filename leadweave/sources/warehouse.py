@@ -147,9 +147,10 @@ class Draft(Snapshot):
         """Take over tables from one of this warehouse's areas, without copying them."""
         self._tables.update({name: built._tables[name] for name in names})
 
-    def forget(self, name: str) -> None:
-        """Leave a table out of the next commit. Its files stay."""
-        self._tables.pop(name, None)
+    def forget(self, *names: str) -> None:
+        """Leave tables out of the next commit. Their files stay."""
+        for name in names:
+            self._tables.pop(name, None)
 
     def commit(self, label: str | None = None) -> None:
         """Show all changes at once. ``label`` says which run or batch made them."""
