@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadweave.functions.numbers import or_zero
-from leadweave.models.catalog import MART, Models, in_layers
+from leadweave.models.catalog import INTERMEDIATE, MART, Models, in_layers
 from leadweave.models.marts import rate_cohorts, sum_cohorts
 from leadweave.models.scope import SUBSIDIARY
 from leadweave.operators.rows import literal_rows, stack
 from leadweave.quality.report import CHECKS, CRITICAL, POLICIES, find_violations, require_none
 from leadweave.sources.exports import EXPORTED_TABLES, lines_of, parse_lines
-from leadweave.sources.warehouse import Snapshot, Warehouse
+from leadweave.sources.warehouse import Draft, Snapshot, Warehouse
 
 HEAD_OFFICE = "head_office"
 GROUP_KPI = "group_monthly_kpi"
@@ -40,9 +40,7 @@ def consolidate(
     models.keep_intermediate()
 
     built = warehouse.draft()
-    for mart in in_layers(MART):
-        built.replace_parts(mart, models[mart], _folder())
-        models[mart] = built[mart]
+    models.update(_write_marts(built, models))
     built.replace(**{GROUP_KPI: rate_cohorts(sum_cohorts(built["mart_monthly_conversion_kpi"]))})
 
     draft = warehouse.draft()
@@ -59,8 +57,31 @@ def consolidate(
 
 def subsidiary_rows(snapshot: Snapshot, mart: str, subsidiary: str) -> DataFrame:
     """One subsidiary's rows of a mart, from its own folder."""
+    return snapshot.read_parts(mart, [_folder_of(subsidiary)])
+
+
+def _write_marts(draft: Draft, models: Models) -> dict[str, DataFrame]:
+    """Store the marts with a folder per subsidiary, and return them as written.
+
+    Only the rows of branches are shuffled to their folders. Head office's is known beforehand.
+    """
+    is_own = F.col(SUBSIDIARY) == HEAD_OFFICE
+    own, branches = (
+        Models({name: models[name].where(side) for name in in_layers(INTERMEDIATE)}).sifting()
+        for side in (is_own, ~is_own)
+    )
+    for mart in in_layers(MART):
+        draft.replace_parts(mart, branches[mart], _folder())
+        branches[mart] = draft[mart]
+        draft.replace_part(mart, own[mart], _folder_of(HEAD_OFFICE))
+        own[mart] = subsidiary_rows(draft, mart, HEAD_OFFICE)
+    return {mart: draft[mart] for mart in in_layers(MART)}
+
+
+def _folder_of(subsidiary: str) -> str:
+    """:func:`_folder` for one name."""
     readable = re.sub(_UNFIT_FOR_FOLDER, "", subsidiary)[:40]
-    return snapshot.read_parts(mart, [f"{readable}-{hashlib.md5(subsidiary.encode()).hexdigest()}"])
+    return f"{readable}-{hashlib.md5(subsidiary.encode()).hexdigest()}"
 
 
 def _folder() -> Column:

@@ -138,6 +138,15 @@ class Draft(Snapshot):
         written = [f"{folder}/part={value}" for value in filled if is_replaced(value)]
         self._tables[name] = _Stored(rows.schema.jsonValue(), kept + written)
 
+    def replace_part(self, name: str, rows: DataFrame, part: str) -> None:
+        """Rewrite one part as ``rows``. They share a folder, so they aren't shuffled or sorted."""
+        if not self._is_in_parts(name):
+            raise ValueError(f"{name} is not stored in parts.")
+        folder = f"{self._new_folder(name)}/part={part}"
+        rows.write.parquet(folder, compression=COMPRESSION)
+        kept = [old for old in self.folders(name) if _part(old) != part]
+        self._tables[name] = _Stored(rows.schema.jsonValue(), [*kept, folder])
+
     def compact(self, name: str) -> None:
         """Rewrite a table into one folder. One that is stored in parts keeps its layout."""
         if not self._is_in_parts(name):

@@ -77,3 +77,20 @@ def test_bystanders_are_shuffled_no_more_often_than_needed(spark, configure, tmp
     JOBS[job](spark, **inputs_of(JOBS[job], tmp_path)).collect()
     moves = (shuffled_bytes(spark) - before) / (BYSTANDERS * EMAIL_BYTES)
     assert 0 < moves < NEEDED_MOVES[job] + 0.9
+
+
+@pytest.fixture
+def moves_in(spark, configure, tmp_path):
+    """How often a job over the given tables shuffles the bystanders' long texts."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def measure(job, **tables):
+        data_dir, before = write_tables(tmp_path, **CLEAN_TABLES | tables), shuffled_bytes(spark)
+        JOBS[job](spark, data_dir).collect()
+        return (shuffled_bytes(spark) - before) / (BYSTANDERS * EMAIL_BYTES)
+
+    return measure
+
+
+def test_head_office_rows_are_not_shuffled_into_their_folder(moves_in):
+    assert 0 < moves_in("consolidate_subsidiaries", leads=bystanders()) < 2.9
