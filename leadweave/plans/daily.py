@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from leadweave.incremental.records import delivered_versions, historical_versions, latest_versions
 from leadweave.models.catalog import Models
 from leadweave.operators.rows import stack
+from leadweave.operators.sieve import sift
 from leadweave.plans.publishing import publish_if_valid
 from leadweave.session import run_together
 from leadweave.sources.raw_layer import land_records
@@ -37,10 +38,11 @@ def run_day(
     landed_leads, landed_conversions = run_together(warehouse.spark, landings)
     draft.commit(run_id)
 
-    versions = stack([historical_versions(conversions), delivered_versions(landed_conversions)])
+    delivered = delivered_versions(landed_conversions)
+    superseded, standing = sift(historical_versions(conversions), delivered, ["conversion_id"])
     models = Models(
         leads=stack([leads, landed_leads]),
         conversions=stack([conversions, landed_conversions]),
-        conversions_deduplicated=latest_versions(versions),
+        conversions_deduplicated=stack([latest_versions(stack([superseded, delivered])), standing]),
     )
     publish_if_valid(warehouse, models.keep_intermediate(), run_id, policy).raise_if_critical()

@@ -94,3 +94,12 @@ def moves_in(spark, configure, tmp_path):
 
 def test_head_office_rows_are_not_shuffled_into_their_folder(moves_in):
     assert 0 < moves_in("consolidate_subsidiaries", leads=bystanders()) < 2.9
+
+
+def test_contracts_without_a_new_version_are_not_shuffled_to_find_the_latest(moves_in):
+    _, lead_id, email, premium, signed, _ = CLEAN_TABLES["conversions"][0]
+    # The made-up long texts serve as unknown statuses, which only attribution has to carry along.
+    contracts = [(n, lead_id, email, premium, signed, text) for n, text, *_ in bystanders()]
+    resent = [(1, *contracts[0], "web", datetime(2025, 1, 1))]
+    # They move once more into the log of violations.
+    assert 0 < moves_in("daily_production_run", conversions=contracts, conversion_feed=resent) < 2.9
