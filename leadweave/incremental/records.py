@@ -19,6 +19,7 @@ from leadweave.models.resolution import (
 )
 from leadweave.models.staging import stage_conversions, stage_leads
 from leadweave.operators.rows import stack
+from leadweave.operators.sieve import sift_repeats
 from leadweave.session import run_together
 from leadweave.sources.raw_layer import append_unseen
 from leadweave.sources.scratch import Scratch
@@ -82,7 +83,9 @@ def merge_leads(draft: Draft, scratch: Scratch, records: DataFrame) -> Revision:
     fresh = append_unseen(draft, MERGED_RECORDS, records)
     delivered = as_canonical(stage_leads(fresh)).withColumn("change", F.lit("inserted"))
     old = scratch.keep(LEADS.read_keys(draft, fresh))
-    new = combine_canonical_leads(old.unionByName(delivered), change=_combined_change())
+    # The first and only record of a lead is canonical as it is.
+    several, only = sift_repeats(old.unionByName(delivered), ["lead_id"])
+    new = combine_canonical_leads(several, change=_combined_change()).unionByName(only)
     return Revision(old, LEADS.replace_keys(draft, scratch, fresh, new))
 
 

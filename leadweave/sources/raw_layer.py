@@ -9,7 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadweave.operators.joins import lookup
+from leadweave.operators.joins import is_within_broadcast_limit, lookup
+from leadweave.operators.sieve import sift
 from leadweave.sources.exports import list_files, read_lines
 from leadweave.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -65,10 +66,14 @@ def unseen(snapshot: Snapshot, table: str, rows: DataFrame, key: str) -> DataFra
     """The rows whose unique ``key`` is not in ``table``; all of them if it doesn't exist yet.
 
     Only the stored keys within the rows' own range are read. Ids are given in about the order of
-    landing, so Parquet's statistics skip nearly all of the past.
+    landing, so Parquet's statistics skip nearly all of the past. Where those keys are too many to
+    broadcast, only the rows that may be among them are shuffled.
     """
     if table not in snapshot:
         return rows
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
     nearby = snapshot[table].where(F.col(key).between(lowest, highest))
-    return rows.join(nearby, key, "anti").select(*rows.columns)
+    doubtful, new = rows, rows.limit(0)
+    if not is_within_broadcast_limit(nearby.select(key)):
+        doubtful, new = sift(rows, nearby, [key])
+    return doubtful.join(nearby, key, "anti").select(*rows.columns).union(new)

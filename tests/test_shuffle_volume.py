@@ -103,3 +103,9 @@ def test_contracts_without_a_new_version_are_not_shuffled_to_find_the_latest(mov
     resent = [(1, *contracts[0], "web", datetime(2025, 1, 1))]
     # They move once more into the log of violations.
     assert 0 < moves_in("daily_production_run", conversions=contracts, conversion_feed=resent) < 2.9
+
+
+def test_new_leads_are_shuffled_only_into_their_buckets(moves_in):
+    feed = [(n, *lead, "web", datetime(2025, 1, 1 + n % 2)) for n, lead in enumerate(bystanders())]
+    # Both batches are small, so the first one's half moves again when their changes are merged.
+    assert 0 < moves_in("merge_leads_canonical", lead_feed=feed) < 2.9
