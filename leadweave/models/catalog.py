@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadweave.models.attribution import attribute_conversions
 from leadweave.models.marts import COHORT, customer_mart, lead_mart, monthly_mart
 from leadweave.models.resolution import canonicalize_leads, deduplicate_conversions
+from leadweave.models.scope import scoped
 from leadweave.models.staging import stage_conversions, stage_leads
 from leadweave.sources.scratch import Scratch
 from leadweave.sources.tables import read_tables
@@ -88,6 +89,11 @@ class Models(dict[str, DataFrame]):
         self.update(zip(names, Scratch(frames[0].sparkSession).keep_all(*frames)))
         return self
 
+    def keep_columns(self, name: str, *columns: str) -> "Models":
+        """:meth:`keep` only a model's grain and the given columns, where nothing reads the rest."""
+        self[name] = self[name].select(*scoped(self[name], *CATALOG[name].grain), *columns)
+        return self.keep(name)
+
     def keep_intermediate(self) -> "Models":
         """:meth:`keep` the whole intermediate layer, :meth:`sifting` from here on."""
         return self.sifting().keep(*RESOLVED).keep("conversion_attribution")

@@ -67,7 +67,16 @@ def check_required_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every model against its declared grain, before and after duplicates are resolved."""
-    models = _built_models(spark, data_dir)
+    contract = ("premium", "signed_date", "status")
+    lead = ("created_date", "vertical", "source", "has_conversion", "conversion_count")
+    models = (
+        Models.read(spark, data_dir)
+        .sifting()
+        .keep("leads_canonical")
+        .keep_columns("conversions_deduplicated", "lead_id", "email_normalized", *contract)
+        .keep_columns("conversion_attribution", "matched_lead_id", *contract)
+        .keep_columns("mart_lead_conversion", *lead)
+    )
     summaries = {name: audits.grain_summary(models[name], m.grain) for name, m in CATALOG.items()}
     return stack_labelled("model", summaries)
 

@@ -109,3 +109,10 @@ def test_new_leads_are_shuffled_only_into_their_buckets(moves_in):
     feed = [(n, *lead, "web", datetime(2025, 1, 1 + n % 2)) for n, lead in enumerate(bystanders())]
     # Both batches are small, so the first one's half moves again when their changes are merged.
     assert 0 < moves_in("merge_leads_canonical", lead_feed=feed) < 2.9
+
+
+def test_raw_texts_are_not_shuffled_to_check_grains(moves_in):
+    _, lead_id, email, _, signed, status = CLEAN_TABLES["conversions"][0]
+    # The made-up long texts serve as unreadable premiums.
+    contracts = [(n, lead_id, email, text, signed, status) for n, text, *_ in bystanders()]
+    assert 0 < moves_in("check_unique_grains", conversions=contracts) < 0.9
